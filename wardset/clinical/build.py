@@ -90,22 +90,13 @@ class DatabaseBuild(CohortExtract):
 
     def run(self) -> Database:
         """Save all requested tables and the cut-offs, and return the database as saved."""
-        cutoffs, notes = None, {}
-        if set(self) - {"patients", "d_items"}:
-            log.info("The cohort has %d stay rows", self._stay_rows)
-
-        def build_imaging_tables() -> None:
-            nonlocal cutoffs
-            if "studies" in self:
-                cutoffs = self.cutoffs
-            if "findings" in self:
-                self["findings"]
-                notes["orphan_findings"] = self.orphan_findings()
-                log.info("Dropped %d findings that have no study", notes["orphan_findings"])
-
-        others = [partial(self.get, name) for name in self if name not in ("studies", "findings")]
-        run_concurrently(self.spark, lambda job: job(), [build_imaging_tables, *others])
-        publish(self.spark, self.folder, self, cutoffs, **notes)
+        steps = {name: partial(self.__getitem__, name) for name in self}
+        if "studies" in self:
+            steps["cutoffs"] = lambda: self.cutoffs
+        if "findings" in self:
+            steps["orphans"] = self.report_orphan_findings
+        done = run_concurrently(self.spark, lambda step: steps[step](), steps)
+        publish(self.spark, self.folder, self, done.get("cutoffs"), orphan_findings=done.get("orphans"))
         return Database.load(self.spark, self.folder)
 
     def _provide(self, name: str) -> DataFrame:

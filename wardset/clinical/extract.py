@@ -1,7 +1,8 @@
 """Cutting the raw tables down to a cohort."""
 
+import logging
 from collections.abc import Iterator
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +17,28 @@ from wardset.operators.integrity import drop_orphans, integrity_report
 from wardset.sources.tables import Source
 from wardset.sources.workspace import checkpoint_table
 
+log = logging.getLogger(__name__)
+
 # Other tables and most jobs read these several times, so they are computed only once.
-SHARED_TABLES = ("patients", "icustays", "studies")
+SHARED_TABLES = ("icustays", "studies")
 
 
 class CohortExtract(Database):
-    """The cohort database as a view of the raw tables. A table is cut when first asked for."""
+    """The cohort database as a view of the raw tables.
+
+    A table is cut when it is first asked for, by whichever thread asks first.
+    """
 
     def __init__(self, spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, {})
         self.source = Source(spark, source)
         self.settings = settings
+        self._locks = {name: Lock() for name in DATABASE_TABLES}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._provide(name)
+        with self._locks[name]:
+            if name not in self._tables:
+                self._tables[name] = self._provide(name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -45,12 +53,14 @@ class CohortExtract(Database):
 
     def scope(self, df: DataFrame) -> DataFrame:
         """The rows of any table whose patient, admission and stay keys are those of the stays."""
-        return scope_to_cohort(df, self["icustays"], cohort_rows=self._stay_rows)
+        return scope_to_cohort(df, self["icustays"])
 
-    def orphan_findings(self) -> int:
-        """How many of the cohort's findings are dropped because their study is unknown."""
+    def report_orphan_findings(self) -> int:
+        """Count and log the cohort's findings that are dropped because their study is unknown."""
         report = integrity_report(self.scope(self._raw("findings")), self["studies"], "study_id")
-        return report.first().rows_dropped
+        dropped = report.first().rows_dropped
+        log.info("Dropped %d findings that have no study", dropped)
+        return dropped
 
     def _provide(self, name: str) -> DataFrame:
         return checkpoint_table(self.cut(name)) if name in SHARED_TABLES else self.cut(name)
@@ -64,15 +74,14 @@ class CohortExtract(Database):
             case "patients":
                 return select_cohort(raw, self._raw("studies"), self.settings.cohort)
             case "icustays":
-                patients = self["patients"]
                 stays = raw.select(*COHORT_KEYS, "intime", "first_careunit")
-                stays = scope_to_cohort(stays, patients, cohort_rows=patients.count())
+                stays = scope_to_cohort(stays, self["patients"])
                 return enrich_stays(stays, self._raw("patients"), "stay_id", "los_icu")
             case "d_items":
                 return raw
             case "chartevents":
-                match = self.settings.numeric_match
-                return cleaning.filter_numeric_events(self.scope(raw), "value", "valuenum", match)
+                rule = self.settings.numeric_match
+                return cleaning.filter_numeric_events(self.scope(raw), "value", "valuenum", rule)
             case "studies":
                 return first_images(self.scope(raw))
             case "findings":
@@ -80,10 +89,6 @@ class CohortExtract(Database):
                 return cleaning.replace_nan(cleaning.canonicalize_key(findings, "study_id"))
         return self.scope(raw)
 
-    @cached_property
-    def _stay_rows(self) -> int:
-        return self["icustays"].count()
-
 
 def _keys(name: str, rows: DataFrame) -> TableKeys:
     """Patients are the root of the graph; in other tables every key points to its owner."""

@@ -1,14 +1,26 @@
 """Helpers for naming and ordering columns."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, so that dots, spaces and backticks in it mean nothing special."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with this literal name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with this literal name."""
+    return F.expr(quoted(name))
+
+
+def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with these literal names, in this order."""
+    return df.selectExpr(*map(quoted, names))
 
 
 def nulls_last(value: Column) -> list[Column]:
     """Sort keys that order ``value`` ascending with its nulls at the end, inside a struct."""
-    return [value.isNull(), value]
+    return [F.isnull(value), value]

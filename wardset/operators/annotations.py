@@ -5,8 +5,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from wardset.functions.columns import named
-
 # Names of event-time columns, in order of preference.
 TIME_COLUMNS = (
     "admittime",
@@ -42,21 +40,16 @@ def annotate_table(df: DataFrame, keys: TableKeys) -> DataFrame:
     if unknown:
         raise ValueError(f"The table has no columns {sorted(unknown)}")
 
-    def roles(name: str) -> dict:
-        return {
-            "primary_key": name == keys.primary_key,
-            "points_to": keys.foreign_keys.get(name, ""),
-            "time_column": name == keys.time_column,
+    for column in df.schema:
+        claims = {
+            "primary_key": column.name == keys.primary_key,
+            "points_to": keys.foreign_keys.get(column.name),
+            "time_column": column.name == keys.time_column,
         }
-
-    return df.select(
-        *(
-            named(column.name).alias(
-                column.name, metadata={**column.metadata, _ROLES: roles(column.name)}
-            )
-            for column in df.schema
-        )
-    )
+        roles = {role: value for role, value in claims.items() if value}
+        if roles != column.metadata.get(_ROLES, {}):
+            df = df.withMetadata(column.name, {**column.metadata, _ROLES: roles})
+    return df
 
 
 def table_keys(df: DataFrame) -> TableKeys:

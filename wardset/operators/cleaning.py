@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardset.functions.columns import named
+from wardset.functions.columns import named, select_columns
 from wardset.functions.numbers import (
     LONGEST_TEXT_FORM,
     is_text_form,
@@ -26,7 +26,7 @@ def drop_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
     """Drop the columns of exactly these names. ``DataFrame.drop`` would ignore letter case."""
     if set(names).isdisjoint(df.columns):
         return df
-    return df.select(*(named(column) for column in df.columns if column not in names))
+    return select_columns(df, [column for column in df.columns if column not in names])
 
 
 def standardize_names(df: DataFrame, names: Collection[str]) -> DataFrame:
@@ -41,7 +41,7 @@ def canonicalize_key(df: DataFrame, key: str) -> DataFrame:
     df = standardize_names(df, [key])
     if df.columns.count(key) != 1:
         raise ValueError(f"Expected exactly one column named {key}, found {df.columns}")
-    return df.select(*(named(column) for column in df.columns if column != key), named(key))
+    return select_columns(df, [*(column for column in df.columns if column != key), key])
 
 
 def normalize_types(
@@ -53,12 +53,13 @@ def normalize_types(
     """
     changed = {}
     for field in df.schema:
-        if isinstance(field.dataType, T.IntegralType):
-            wide = named(field.name).cast("long")
-            changed[field.name] = wide if field.name in keys else F.coalesce(wide, F.lit(0))
-        elif isinstance(field.dataType, _FLOATS) and field.name in fill:
-            zero = F.lit(0).cast(field.dataType)
-            changed[field.name] = F.coalesce(nan_to_null(named(field.name)), zero)
+        name, kind = field.name, field.dataType
+        if isinstance(kind, T.IntegralType) and name not in keys:
+            changed[name] = F.coalesce(named(name), F.lit(0)).cast("long")
+        elif isinstance(kind, T.IntegralType) and kind != T.LongType():
+            changed[name] = named(name).cast("long")
+        elif isinstance(kind, _FLOATS) and name in fill:
+            changed[name] = F.coalesce(nan_to_null(named(name)), F.lit(0).cast(kind))
     return _replace_columns(df, changed)
 
 
@@ -113,11 +114,8 @@ def filter_numeric_events(
 
 def _replace_columns(df: DataFrame, changed: Mapping[str, Column]) -> DataFrame:
     """Swap in new values for some columns, which keep their place and annotations."""
-    if not changed:
-        return df
-    return df.select(
-        *(
-            changed[f.name].alias(f.name, metadata=f.metadata) if f.name in changed else named(f.name)
-            for f in df.schema
-        )
-    )
+    result = df.withColumns(dict(changed)) if changed else df
+    for name in changed:
+        if df.schema[name].metadata:
+            result = result.withMetadata(name, df.schema[name].metadata)
+    return result

@@ -12,7 +12,7 @@ from wardset.functions.numbers import at_least
 from wardset.functions.times import whole_seconds
 from wardset.operators.cleaning import standardize_names
 from wardset.operators.groups import latest_per_entity
-from wardset.operators.joins import KnownKeys, keep_known, require_related
+from wardset.operators.joins import keep_known, require_related
 from wardset.operators.ranking import dense_index
 from wardset.sources.workspace import checkpoint_table
 
@@ -87,19 +87,15 @@ def select_cohort(stays: DataFrame, images: DataFrame, rules: CohortRules) -> Da
 
 
 def scope_to_cohort(
-    df: DataFrame,
-    cohort: DataFrame,
-    keys: Sequence[str] = COHORT_KEYS,
-    cohort_rows: int | None = None,
+    df: DataFrame, cohort: DataFrame, keys: Sequence[str] = COHORT_KEYS
 ) -> DataFrame:
     """The rows of ``df`` whose ``keys``, as far as it has them, each occur in ``cohort``.
 
     Keys are found in any letter case and tested one by one, so a row that mixes the keys of two
-    members stays. ``cohort_rows``, if it is known, lets a small cohort be broadcast.
+    members stays.
     """
     df = standardize_names(df, keys)
-    present = [key for key in keys if key in df.columns]
-    return keep_known(df, {key: KnownKeys(cohort.select(key), cohort_rows) for key in present})
+    return keep_known(df, {key: cohort.select(key) for key in keys if key in df.columns})
 
 
 def enrich_stays(stays: DataFrame, details: DataFrame, on: str, column: str) -> DataFrame:

@@ -29,7 +29,7 @@ def latest_per_entity(
 
     Ties go to the smallest ``tiebreak`` columns. Nulls lose throughout.
     """
-    order = [-F.col(sequence), *map(F.col, tiebreak)]
+    order = [-named(sequence), *map(named, tiebreak)]
     return earliest_per_group(df, key, [part for value in order for part in nulls_last(value)])
 
 

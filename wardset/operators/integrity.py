@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.operators.annotations import table_keys
-from wardset.operators.joins import KnownKeys, keep_known, lookup, stack_tables
+from wardset.operators.joins import keep_known, lookup, stack_tables
 from wardset.session import run_concurrently
 
 
@@ -32,7 +32,7 @@ def drop_orphans(
     child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None
 ) -> DataFrame:
     """The rows of ``child`` whose key is not null and occurs in ``parent``."""
-    return keep_known(child, {key: KnownKeys(parent.select(parent_key or key))})
+    return keep_known(child, {key: parent.select(parent_key or key)})
 
 
 def integrity_report(
@@ -62,19 +62,15 @@ def cascade_drop_orphans(
     exactly once. ``save`` returns the saved rows. The keys must not form a cycle.
     """
     links = {name: [link for link in foreign_keys if link.child == name] for name in tables}
-    parents = {link.parent for link in foreign_keys}
     kept: dict[str, DataFrame] = {}
-    sizes: dict[str, int] = {}
 
     def clean(name: str) -> None:
         rows, known = tables[name], {}
         for link in links[name]:
             if link.key in known:
                 rows, known = keep_known(rows, known), {}
-            known[link.key] = KnownKeys(kept[link.parent].select(link.target), sizes[link.parent])
+            known[link.key] = kept[link.parent].select(link.target)
         kept[name] = save(name, keep_known(rows, known))
-        if name in parents:
-            sizes[name] = kept[name].count()
 
     order = TopologicalSorter({name: [link.parent for link in links[name]] for name in tables})
     order.prepare()

@@ -1,33 +1,22 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-from __future__ import annotations
+Nothing here forces a broadcast. Spark broadcasts a side whose size is within the session's
+threshold; these helpers ask for the same size and shape the join to suit either outcome.
+"""
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from wardset.functions.columns import named
+from wardset.functions.columns import select_columns
 
-_BYTES_PER_KEY = 8
 
-
-@dataclass(frozen=True)
-class KnownKeys:
-    """The values that a key may take, as one column, and a bound on its rows if one is known."""
-
-    values: DataFrame
-    at_most: int | None = None
-
-    def fits_broadcast(self) -> bool:
-        """Whether the bound proves that the values fit the session's broadcast threshold."""
-        if self.at_most is None or not isinstance(self.values.schema[0].dataType, IntegralType):
-            return False
-        return self.at_most * _BYTES_PER_KEY <= _broadcast_threshold(self.values.sparkSession)
+def will_broadcast(df: DataFrame) -> bool:
+    """Whether Spark finds ``df`` to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,39 +24,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from
     a shuffle. An aggregate is already partitioned by its key and would not be shuffled again,
-    so it is rebalanced: one more pass over the small side keeps the large side even.
+    so a large one is rebalanced: one more pass over the smaller side keeps the larger one even.
     """
-    joined = rows.join(table.hint("rebalance"), list(on), how)
-    added = [name for name in joined.columns if name not in rows.columns]
-    return _in_order(joined, rows.columns + added)
+    joined = rows.join(table if will_broadcast(table) else table.hint("rebalance"), list(on), how)
+    return select_columns(joined, dict.fromkeys(rows.columns + joined.columns))
 
 
 def require_related(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``, however often. A null key never does."""
-    return lookup(df, other.select(on).distinct(), [on], "left_semi")
+    return keep_known(df, {on: other.select(on)})
 
 
-def keep_known(df: DataFrame, known: Mapping[str, KnownKeys]) -> DataFrame:
-    """The rows of ``df`` in which each of the given columns holds one of its known values.
+def keep_known(df: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of ``df`` in which each given column holds a value of its one-column table.
 
-    Sets that are proven small are broadcast. The others are tested on the distinct key
+    Small tables filter the rows where they lie. Large ones are tested on the distinct key
     combinations of ``df``, so its rows are shuffled once however many keys there are.
     """
     kept, large = df, {}
-    for key, keys in known.items():
-        if keys.fits_broadcast():
-            kept = kept.join(F.broadcast(keys.values.toDF(key)), key, "left_semi")
+    for key, values in known.items():
+        if will_broadcast(values):
+            kept = kept.join(values.toDF(key), key, "left_semi")
         else:
-            large[key] = keys.values.toDF(key)
+            large[key] = values.toDF(key).distinct()
 
-    def require_all(rows: DataFrame) -> DataFrame:
-        return reduce(lambda left, key: require_related(left, large[key], key), large, rows)
+    def test_each(rows: DataFrame) -> DataFrame:
+        return reduce(lambda left, key: lookup(left, large[key], [key], "left_semi"), large, rows)
 
     if len(large) > 1 and not df.isStreaming:
-        kept = lookup(kept, require_all(df.select(*large).distinct()), list(large), "left_semi")
+        kept = lookup(kept, test_each(df.select(*large).distinct()), list(large), "left_semi")
     else:
-        kept = require_all(kept)
-    return _in_order(kept, df.columns)
+        kept = test_each(kept)
+    return select_columns(kept, df.columns)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -78,13 +66,3 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_tables(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     """All rows of the tables, after a first column ``label`` that holds each table's key."""
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
-
-
-def _in_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df if df.columns == columns else df.select(*map(named, columns))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -1,7 +1,5 @@
 """Jobs that cut one table down to the cohort and save it with its keys and time column."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardset.clinical.extract import CohortExtract
@@ -9,8 +7,6 @@ from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.operators.cohort import sort_table
 from wardset.sources.saved import save_table
 
-log = logging.getLogger(__name__)
-
 
 def extract_stays(
     spark: SparkSession,
@@ -84,5 +80,5 @@ def extract_findings(
 ) -> DataFrame:
     """Save the cohort's X-ray findings, and log how many were dropped for lack of a study."""
     extract = CohortExtract(spark, source, settings)
-    log.info("Dropped %d findings that have no study", extract.orphan_findings())
+    extract.report_orphan_findings()
     return save_table(extract.cut("findings"), output, "findings")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardset.functions.columns import named
+from wardset.functions.columns import named, select_columns
 from wardset.sources.filesystem import SharedPath
 from wardset.sources.tables import MissingTableError
 from wardset.sources.workspace import output_folder
@@ -133,7 +133,7 @@ class SavedTable:
             rows = _apply_changes(oldest, changes, list(key))
         else:
             rows = reader.parquet(*paths)
-        return rows.select(*map(named, schema.names))
+        return select_columns(rows, schema.names)
 
     def _parts_to_keep(self, parts: list[str]) -> int:
         """Leave alone every part that outweighs all newer ones, so big parts are seldom redone."""
