@@ -64,5 +64,5 @@ def _is_close(found: object, wanted: object, tolerance: float) -> bool:
         return len(found) == len(wanted) and all(_is_close(a, b, tolerance) for a, b in pairs)
     if isinstance(found, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        return both_nan or math.isclose(found, wanted, rel_tol=0, abs_tol=tolerance)
     return found == wanted

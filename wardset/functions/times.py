@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_SECONDS = 86_400
+
 _TYPED_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
@@ -25,8 +27,13 @@ def whole_seconds(time: Column) -> Column:
 
 
 def time_bucket(time: Column, seconds: Column) -> Column:
-    """The number of the ``seconds``-long period that holds ``time``."""
-    return F.call_function("div", whole_seconds(time), seconds)
+    """The number of the ``seconds``-long period that holds ``time``.
+
+    Periods of whole days are counted from the date, which is several times cheaper.
+    """
+    day = F.unix_date(time.cast("date")).cast("long")
+    elapsed = F.when(seconds % DAY_SECONDS == 0, day * DAY_SECONDS).otherwise(whole_seconds(time))
+    return F.floor(elapsed / seconds)
 
 
 def micros_between(start: Column, end: Column) -> Column:

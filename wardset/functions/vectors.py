@@ -17,12 +17,12 @@ def has_signal(vector: Column) -> Column:
 def channel_means(features: Column, channels: int, cells: int) -> Column:
     """The mean of each of ``channels`` consecutive runs of ``cells`` values.
 
-    Null if ``features`` has another length or holds a null.
+    Null if ``features`` has another length. A run that holds a null has a null mean.
     """
 
     def mean(channel: Column) -> Column:
         values = F.slice(features, channel * cells + 1, cells)
         return (F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / cells).cast("float")
 
-    is_whole = (F.size(features) == channels * cells) & F.forall(features, F.isnotnull)
-    return F.when(is_whole, F.transform(F.sequence(F.lit(0), F.lit(channels - 1)), mean))
+    means = F.transform(F.sequence(F.lit(0), F.lit(channels - 1)), mean)
+    return F.when(F.size(features) == channels * cells, means)

@@ -12,7 +12,7 @@ from wardset.functions.numbers import at_least
 from wardset.functions.times import whole_seconds
 from wardset.operators.cleaning import standardize_names
 from wardset.operators.groups import latest_per_entity
-from wardset.operators.joins import keep_known, require_related
+from wardset.operators.joins import keep_known, lookup, require_related
 from wardset.operators.ranking import dense_index
 from wardset.sources.workspace import checkpoint_table
 
@@ -101,7 +101,7 @@ def scope_to_cohort(
 def enrich_stays(stays: DataFrame, details: DataFrame, on: str, column: str) -> DataFrame:
     """Pair each stay with every detail row in which ``column`` is filled, and add that column."""
     filled = details.select(on, column).where(F.col(column).isNotNull())
-    return stays.join(filled, on).select(*stays.columns, column)
+    return lookup(stays, filled, [on], "inner")
 
 
 def sort_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -109,8 +109,12 @@ def infer_features(
 
 
 def pool_features(df: DataFrame, features: str, channels: int, cells: int) -> DataFrame:
-    """Reduce stored feature maps of ``channels`` times ``cells`` values to a mean per channel."""
-    return df.withColumn(features, channel_means(F.col(features), channels, cells))
+    """Reduce stored feature maps of ``channels`` times ``cells`` values to a mean per channel.
+
+    Maps of another length, or with a null in them, give null.
+    """
+    pooled = df.withColumn(features, channel_means(F.col(features), channels, cells))
+    return pooled.withColumn(features, F.when(F.forall(features, F.isnotnull), F.col(features)))
 
 
 def _each(function: Callable, images: Sequence[np.ndarray | None]) -> list:

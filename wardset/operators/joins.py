@@ -20,13 +20,17 @@ def will_broadcast(df: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has just been aggregated to one row per key.
+    """Join ``rows``, in which a key may be hot, to ``table``. The columns of ``rows`` come first.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from
-    a shuffle. An aggregate is already partitioned by its key and would not be shuffled again,
-    so a large one is rebalanced: one more pass over the smaller side keeps the larger one even.
+    Adaptive execution splits a hot key over many tasks, but only in a join that shares its
+    partitioning with no aggregate or join before or after it. Unless the table is broadcast, a
+    copy of the key therefore joins along: it changes no match, and no other step partitions by it.
     """
-    joined = rows.join(table if will_broadcast(table) else table.hint("rebalance"), list(on), how)
+    if will_broadcast(table):
+        joined = rows.join(table, list(on), how)
+    else:
+        left, right = (side.withColumn("_key_copy", side[on[0]]) for side in (rows, table))
+        joined = left.join(right, [*on, "_key_copy"], how).drop("_key_copy")
     return select_columns(joined, dict.fromkeys(rows.columns + joined.columns))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.numbers import nan_to_null
+from wardset.operators.joins import lookup, require_related
 
 UncertainPolicy = Literal["ones", "zeros"]
 
@@ -36,7 +37,7 @@ def resolve_uncertain_labels(
 def align_labels(anchors: DataFrame, labels: DataFrame, on: str) -> DataFrame:
     """Give each row of ``labels`` the columns of its anchor, in place of any it has itself."""
     own = [name for name in labels.columns if name not in anchors.columns]
-    return labels.select(on, *own).join(anchors, on)
+    return lookup(labels.select(on, *own), anchors, [on], "inner")
 
 
 def codes_labelled(dictionary: DataFrame, code: str, labels: Sequence[str]) -> DataFrame:
@@ -48,8 +49,7 @@ def filter_by_code_label(
     events: DataFrame, dictionary: DataFrame, code: str, labels: Sequence[str]
 ) -> DataFrame:
     """The events whose code has one of ``labels`` in the dictionary."""
-    wanted = codes_labelled(dictionary, code, labels)
-    return events.join(wanted, code, "left_semi").select(*events.columns)
+    return require_related(events, codes_labelled(dictionary, code, labels), code)
 
 
 def collect_targets(

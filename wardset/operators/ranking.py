@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardset.operators.joins import lookup
 from wardset.sources.workspace import checkpoint_table
 
 _PIECE = ["_group", "_range"]
@@ -51,7 +52,7 @@ def running_totals(
 def remap_keys(df: DataFrame, index: DataFrame, key: str, name: str | None = None) -> DataFrame:
     """Replace ``key`` by its ``node_index`` in ``index``, and drop the rows that have none."""
     columns = [F.col("node_index").alias(name or key) if c == key else c for c in df.columns]
-    return df.join(index.select(key, "node_index"), key).select(*columns)
+    return lookup(df, index.select(key, "node_index"), [key], "inner").select(*columns)
 
 
 def _save_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardset.functions.times import time_bucket, timestamp_literal, whole_seconds
+from wardset.functions.times import DAY_SECONDS, time_bucket, timestamp_literal, whole_seconds
 from wardset.sources.tables import literal_table
 
 SPLITS = ("train", "val", "test")
@@ -123,7 +123,7 @@ def _order_statistics(df: DataFrame, time: str, fractions: tuple[float, float])
     moment = F.col("time")
     times = df.select(F.col(time).cast("timestamp_ntz").alias("time"))
     brackets = {fraction: _Bracket(float(fraction)) for fraction in fractions}
-    for bucket in (time_bucket(moment, F.lit(86_400)), whole_seconds(moment), moment):
+    for bucket in (time_bucket(moment, F.lit(DAY_SECONDS)), whole_seconds(moment), moment):
         pending = [bracket for bracket in brackets.values() if bracket.first != bracket.last]
         if pending:
             narrowed = _narrow(times, pending, bucket)

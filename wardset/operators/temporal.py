@@ -125,11 +125,8 @@ def _flag(anchors, events, timeline, more_keys, seconds, flags, measure_first) -
     keys = [timeline.entity, *more_keys]
     summary = _summarize(events, keys, timeline.event_time, seconds, conditions)
     bucketed = anchors.withColumn("_bucket", time_bucket(F.col(timeline.anchor_time), seconds))
-    if measure_first:
-        joined = bucketed.join(checkpoint_table(summary), [*keys, "_bucket"], "left")
-    else:
-        joined = lookup(bucketed, summary, [*keys, "_bucket"])
-    return joined.select(
+    summary = checkpoint_table(summary) if measure_first else summary
+    return lookup(bucketed, summary, [*keys, "_bucket"]).select(
         *anchors.columns,
         *(F.when(_has_event(n, timeline.anchor_time), 1).otherwise(0).alias(n) for n in conditions),
     )

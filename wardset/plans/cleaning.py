@@ -43,14 +43,19 @@ def numeric_filter_report(spark: SparkSession, source: str) -> DataFrame:
     """Count per measurement code what each numeric filter keeps, to help choose between them."""
     tables = Source(spark, source)
     entry, number = F.col("value"), F.col("valuenum")
-    tested = tables["chartevents"].select(
-        "itemid",
-        nan_to_null(number).isNotNull().alias("with_number"),
-        is_text_form(entry, number).alias("kept_by_text"),
-        means_number(entry, number).alias("kept_by_value"),
+    # Entries repeat endlessly, so each distinct one is tested once. Text without a number is moot.
+    entries = tables["chartevents"].groupBy(
+        "itemid", "valuenum", F.when(number.isNotNull(), entry).alias("value")
     )
-    counts = tested.groupBy("itemid").agg(
-        F.count("*").alias("row_count"), *(F.count_if(c).alias(c) for c in tested.columns[1:])
+    tests = {
+        "row_count": F.lit(True),
+        "with_number": nan_to_null(number).isNotNull(),
+        "kept_by_text": is_text_form(entry, number),
+        "kept_by_value": means_number(entry, number),
+    }
+    passed = (F.when(test, F.col("count")).otherwise(0).alias(name) for name, test in tests.items())
+    counts = entries.count().select("itemid", *passed).groupBy("itemid").agg(
+        *(F.sum(name).alias(name) for name in tests)
     )
     labelled = counts.join(tables["d_items"].select("itemid", "label"), "itemid", "left")
     return labelled.select("itemid", "label", *counts.columns[1:])

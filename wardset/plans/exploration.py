@@ -32,8 +32,8 @@ HIGH_READINGS_PARAMETERS = {
     "min_value": 37.5,
 }
 
-# Sketches of 2^15 registers, whose standard error is about 0.6%.
-_SKETCH_BITS = 15
+# A sketch keeps 2^14 hashes: it is exact up to that many keys, with a standard error of 0.8% beyond.
+_SKETCH_BITS = 14
 
 
 def scan_sources(
@@ -72,7 +72,7 @@ def approx_distinct_keys(
         {
             "key_name": key,
             "filled_rows": F.count(key),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)),
+            "distinct_estimate": F.theta_sketch_estimate(F.theta_sketch_agg(key, _SKETCH_BITS)),
         }
         for key in (*COHORT_KEYS, "itemid")
     )

@@ -52,7 +52,7 @@ def pneumonia_training_set(
     output: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The same for the pneumonia task: a row per study with findings, however often it was read."""
+    """Save the pneumonia training set: a row per study with findings, however often it was read."""
     return _save_training_set(CohortExtract(spark, source, settings), PNEUMONIA, output)
 
 
@@ -120,7 +120,7 @@ def learn_procedure_links(
 def _labelled_studies(db: CohortExtract, task: BinaryTask) -> DataFrame:
     """One row per study of the task, with its split, patient facts and label."""
     labels = temporal_split(task.label_studies(db).distinct(), "study_time", db.cutoffs)
-    return labels.join(db["patients"], "subject_id").select(*_STUDY_FACTS, task.target)
+    return lookup(labels, db["patients"], ["subject_id"], "inner").select(*_STUDY_FACTS, task.target)
 
 
 def _with_vectors(db: CohortExtract, studies: DataFrame) -> DataFrame:

@@ -12,9 +12,13 @@ Result = TypeVar("Result")
 
 # Results never depend on these; they only suit the shape of the jobs.
 RECOMMENDED_SETTINGS = {
+    # Hot keys are split by adaptive execution, even where that takes another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state has no watermark to bound it, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

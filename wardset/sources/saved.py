@@ -109,7 +109,8 @@ class SavedTable:
         parts = self._write(df, parts, key, tag)
         if len(parts) > MAX_PARTS:
             kept = self._parts_to_keep(parts)
-            self._write(self._combine(parts[kept:], df.schema, key), parts[:kept], key, tag)
+            merged = self._combine(parts[kept:], df.schema, key).hint("rebalance")
+            self._write(merged, parts[:kept], key, tag)
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to remove."""

@@ -25,10 +25,16 @@ FEED_SCHEMAS = {
     "cxr_files": "path string, content binary, modified_at timestamp_ntz",
 }
 
+# By default Spark skips a file whose timestamp is a week older than the newest one it has seen.
+_ANY_AGE = "100000d"
+
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = 64 * 2**30
+    spark: SparkSession, inbox: str, table: str, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:
-    """The rows of one raw table as they land anywhere below ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
+    """The rows of one raw table as they land anywhere below ``inbox/table``."""
+    return (
+        spark.readStream.schema(FEED_SCHEMAS[table])
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
+        .parquet(f"{inbox}/{table}")
+    )

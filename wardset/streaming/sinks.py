@@ -27,23 +27,31 @@ class StreamSink:
         """The job's result, or one of its side tables."""
         return SavedTable(self.spark, f"{self.folder}/{name}")
 
+    def result_of(self, query: StreamingQuery) -> DataFrame:
+        """Wait until ``query`` ends, and return the table as it then is."""
+        query.awaitTermination()
+        return self.table().read()
+
     def append(self, rows: DataFrame) -> StreamingQuery:
-        """Add each batch of ``rows`` to the result, exactly once."""
+        """Add each batch of a stateless stream to the result, exactly once."""
         return self._start(rows.writeStream, self.table().append)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> StreamingQuery:
-        """Merge the rows of a streaming aggregate into the result whenever they change."""
+        """Merge the rows of a streaming aggregate into the result whenever they change.
+
+        A repeated batch is written again, which changes no row. Skipping it would leave the
+        aggregate's state behind, since Spark updates that only while the batch is being read.
+        """
         table = self.table()
-        return self._start(
-            rows.writeStream.outputMode("update"), lambda batch, tag: table.upsert(batch, key, tag)
-        )
+        changes = rows.writeStream.outputMode("update")
+        return self._start(changes, lambda batch, _: table.upsert(batch, key))
 
     def process(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch of new or changed ``rows``, and a tag for its writes.
 
         After a failure Spark repeats the last batch; tagged writes that were finished are then
         skipped. The batch is saved for the length of the call, so ``handle`` can read it several
-        times, and it joins with a known size and with adaptive execution, which streams turn off.
+        times and Spark knows its size in joins.
         """
 
         def handle_saved(batch: DataFrame, tag: str) -> None:
