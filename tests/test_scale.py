@@ -43,12 +43,11 @@ def test_size_check_follows_the_session_threshold(spark, spark_settings):
         assert not will_broadcast(spark.range(10))
 
 
-def test_a_hot_key_is_split_even_in_consecutive_joins_on_it(skewed, large_scale):
-    counts = skewed.groupBy("a").count()
-    plain = skewed.join(counts, "a").join(counts.toDF("a", "again"), "a")
-    balanced = lookup(lookup(skewed, counts, ["a"], "inner"), counts.toDF("a", "again"), ["a"], "inner")
-    assert largest_share(plain) >= 0.5
-    assert largest_share(balanced) < 0.25
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_hot_key_is_split_even_in_consecutive_joins_on_it(skewed, large_scale, how):
+    first, second = (skewed.where(F.col("a") < bound).select("a").distinct() for bound in (ROWS, ROWS - 9))
+    assert largest_share(skewed.join(first, "a", how).join(second, "a", how)) >= 0.5
+    assert largest_share(lookup(lookup(skewed, first, ["a"], how), second, ["a"], how)) < 0.25
 
 
 def test_copies_of_one_anchor_are_spread_over_tasks(skewed, large_scale):

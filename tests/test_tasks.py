@@ -9,6 +9,7 @@ from tests.compare import assert_rows, values
 from wardset.clinical.database import Database
 from wardset.clinical.tasks import PNEUMONIA, PROCEDURE_LINKS, VENTILATION
 from wardset.operators.annotations import TableKeys, table_keys
+from wardset.operators.labels import MAX_INLINE_CODES, filter_by_code_label
 
 ITEMS = [(900, "Non-Invasive Ventilation"), (500, "Invasive Ventilation"), (700, None)]
 
@@ -50,6 +51,12 @@ def test_unknown_labels_warn_and_give_zeros(database):
     assert_rows(labels, [(at(0), 1, 0)])
 
 
+def test_a_label_with_very_many_codes_loses_none(spark):
+    dictionary = spark.range(2 * MAX_INLINE_CODES).selectExpr("id", "'Scan' AS label")
+    events = spark.range(3 * MAX_INLINE_CODES)
+    assert filter_by_code_label(events, dictionary, "id", ["Scan"]).count() == 2 * MAX_INLINE_CODES
+
+
 def test_progression_looks_at_later_readings_only(database):
     days = {1: 0, 2: 7, 3: 9, 4: 10, 5: 15}
     db = database(

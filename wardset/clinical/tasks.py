@@ -3,7 +3,6 @@
 A task works alike on a ``CohortExtract`` of the raw tables and on a saved ``Database``.
 """
 
-import warnings
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
@@ -17,7 +16,6 @@ from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.labels import (
     UncertainPolicy,
     align_labels,
-    codes_labelled,
     collect_targets,
     filter_by_code_label,
     is_positive,
@@ -67,9 +65,7 @@ class EventOnsetTask(BinaryTask):
     labels: tuple[str, ...] = VENTILATION_LABELS
 
     def onsets(self, procedures: DataFrame, items: DataFrame) -> DataFrame:
-        """The procedures that count. Warns if the dictionary has none of the labels."""
-        if codes_labelled(items, "itemid", self.labels).isEmpty():
-            warnings.warn(f"No code is labelled {self.labels}, so all labels are 0", stacklevel=2)
+        """The procedures that count. If no code has the labels there are none, and a warning."""
         return filter_by_code_label(procedures, items, "itemid", self.labels)
 
     def label_studies(self, db: Database) -> DataFrame:

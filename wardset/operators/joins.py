@@ -6,12 +6,15 @@ threshold; these helpers ask for the same size and shape the join to suit either
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import select_columns
 
+_JOIN_NUMBERS = count()
+
 
 def will_broadcast(df: DataFrame) -> bool:
     """Whether Spark finds ``df`` to be within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -23,14 +26,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """Join ``rows``, in which a key may be hot, to ``table``. The columns of ``rows`` come first.
 
     Adaptive execution splits a hot key over many tasks, but only in a join that shares its
-    partitioning with no aggregate or join before or after it. Unless the table is broadcast, a
-    copy of the key therefore joins along: it changes no match, and no other step partitions by it.
+    partitioning with no aggregate or join before or after it. So unless the table is broadcast,
+    the join gets a marker of its own as a further key, which changes no match.
     """
     if will_broadcast(table):
         joined = rows.join(table, list(on), how)
     else:
-        left, right = (side.withColumn("_key_copy", side[on[0]]) for side in (rows, table))
-        joined = left.join(right, [*on, "_key_copy"], how).drop("_key_copy")
+        # The first term is always 0; it keeps the optimizer from folding the marker away.
+        marker = F.hash(on[0]) % 1 + next(_JOIN_NUMBERS)
+        left, right = (side.withColumn("_marker", marker) for side in (rows, table))
+        joined = left.join(right, [*on, "_marker"], how).drop("_marker")
     return select_columns(joined, dict.fromkeys(rows.columns + joined.columns))
 
 

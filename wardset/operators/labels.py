@@ -1,5 +1,6 @@
 """Building blocks of label tables."""
 
+import warnings
 from collections.abc import Sequence
 from typing import Literal
 
@@ -15,6 +16,8 @@ UncertainPolicy = Literal["ones", "zeros"]
 UNCERTAIN = -1.0
 UNCERTAIN_POLICIES = {"ones": 1.0, "zeros": 0.0}
 
+MAX_INLINE_CODES = 100
+
 
 def resolved_label(finding: str, policy: UncertainPolicy = "ones") -> Column:
     """A finding with "uncertain" replaced as the policy says and "not mentioned" by 0."""
@@ -40,16 +43,21 @@ def align_labels(anchors: DataFrame, labels: DataFrame, on: str) -> DataFrame:
     return lookup(labels.select(on, *own), anchors, [on], "inner")
 
 
-def codes_labelled(dictionary: DataFrame, code: str, labels: Sequence[str]) -> DataFrame:
-    """The codes whose ``label`` in the dictionary is exactly one of ``labels``."""
-    return dictionary.where(F.col("label").isin(list(labels))).select(code)
-
-
 def filter_by_code_label(
     events: DataFrame, dictionary: DataFrame, code: str, labels: Sequence[str]
 ) -> DataFrame:
-    """The events whose code has one of ``labels`` in the dictionary."""
-    return require_related(events, codes_labelled(dictionary, code, labels), code)
+    """The events whose code has exactly one of ``labels`` in the dictionary. Warns if none has.
+
+    A few codes become a filter, which reaches the scan ahead of any join in ``events``. More
+    than ``MAX_INLINE_CODES`` are joined.
+    """
+    wanted = dictionary.where(F.col("label").isin(list(labels))).select(code)
+    codes = [row[code] for row in wanted.take(MAX_INLINE_CODES + 1)]
+    if not codes:
+        warnings.warn(f"The dictionary has none of the labels {list(labels)}", stacklevel=2)
+    if len(codes) > MAX_INLINE_CODES:
+        return require_related(events, wanted, code)
+    return events.where(F.col(code).isin(codes))
 
 
 def collect_targets(

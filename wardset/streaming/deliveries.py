@@ -8,6 +8,7 @@ from wardset.clinical.tasks import STUDY_TO_PROCEDURE, VENTILATION, EventOnsetTa
 from wardset.operators.joins import require_related
 from wardset.operators.temporal import count_future_events
 from wardset.sources.saved import SavedTable
+from wardset.sources.workspace import temporary_table
 
 
 class ProcedureLedger:
@@ -25,18 +26,10 @@ class ProcedureLedger:
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge raw orders, one row per ``orderid``, and relabel the patients that they touch."""
-        orders = self._db.cut("procedureevents", delivery)
-        studies = timed_studies(self._db)
-        if not self.procedures.exists():
-            self.labels.replace(self._label(studies, orders))
-        else:
-            saved = self.procedures.read()
-            replaced = saved.join(orders, "orderid", "left_semi")
-            merged = saved.join(orders, "orderid", "left_anti").unionByName(orders)
-            touched = require_related(studies, orders.unionByName(replaced), "subject_id")
-            self.labels.upsert(self._label(touched, merged), ["study_id"])
-        # Last, because until now a second attempt can still see which rows are being replaced.
-        self.procedures.upsert(orders, ["orderid"])
+        with temporary_table(self._db.cut("procedureevents", delivery), self._db.spark) as orders:
+            self._relabel(orders)
+            # Last, because until now a second attempt can still see which rows are being replaced.
+            self.procedures.upsert(orders, ["orderid"])
 
     def changes_since(self, earlier: DataFrame) -> DataFrame:
         """Each study's label in ``earlier``, a former ``labels.read()``, next to its current one."""
@@ -51,6 +44,17 @@ class ProcedureLedger:
             "start_count",
         )
 
+    def _relabel(self, orders: DataFrame) -> None:
+        studies = timed_studies(self._db)
+        if not self.procedures.exists():
+            self.labels.replace(self._label(studies, orders))
+            return
+        saved = self.procedures.read()
+        replaced = saved.join(orders, "orderid", "left_semi")
+        merged = saved.join(orders, "orderid", "left_anti").unionByName(orders)
+        touched = require_related(studies, orders.unionByName(replaced), "subject_id")
+        self.labels.upsert(self._label(touched, merged), ["study_id"])
+
     def _label(self, studies: DataFrame, procedures: DataFrame) -> DataFrame:
         onsets = self._task.onsets(procedures, self._db["d_items"])
         counted = count_future_events(
