@@ -139,9 +139,13 @@ class _Hospital:
                 icu_intime=start + timedelta(seconds=self.pick(0, 0.9)),
                 icu_outtime=self.usually(start + timedelta(hours=hours, seconds=self.pick(0, 1)), None),
             )
-        unit = self.pick("Heart", "Trauma", None)
         self.add(
-            "icustays", self.usually(1, 0), **keys, first_careunit=unit, intime=self.usually(start, None)
+            "icustays",
+            copies=self.usually(1, 0),
+            **keys,
+            first_careunit=self.pick("Heart", "Trauma", None),
+            intime=self.usually(start, None),
+            outtime=self.usually(start + timedelta(hours=hours), None),
         )
         self.add(
             "admissions",
@@ -176,7 +180,7 @@ class _Hospital:
             orderid=next(self.ids),
             **event,
             starttime=time,
-            endtime=time,
+            endtime=self.usually(self.time_after(start), None),
             storetime=time and self.usually(time + timedelta(minutes=self.pick(30, 31)), None),
             value=self.pick(1.0, NAN, None),
             valueuom=self.pick("min", None),

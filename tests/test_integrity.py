@@ -1,7 +1,3 @@
-from graphlib import CycleError
-
-import pytest
-
 from tests.compare import assert_rows, values
 from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.integrity import (
@@ -38,16 +34,17 @@ def test_dropping_cascades_in_any_order_and_then_stands_still(table):
         assert_rows(result["leaves"], [(10,), (10,)])
 
 
-def test_one_column_can_need_two_parents(table):
-    tables = {name: table("id long", *((n,) for n in ids)) for name, ids in
-              {"child": [1, 2, 3], "first": [1, 2], "second": [2, 3]}.items()}
+def test_one_column_can_need_two_parents(spark):
+    tables = {"child": spark.range(1, 4), "first": spark.range(1, 3), "second": spark.range(2, 4)}
     keys = [ForeignKey("child", "id", "first"), ForeignKey("child", "id", "second")]
     assert values(cascade_drop_orphans(tables, keys, keep)["child"], "id") == [2]
 
 
-def test_cyclic_keys_are_refused(table):
-    with pytest.raises(CycleError):
-        cascade_drop_orphans({"t": table("id long")}, [ForeignKey("t", "id", "t")], keep)
+def test_a_table_that_points_to_itself_loses_broken_chains_and_keeps_loops(spark, table):
+    orders = table("id long, follows long", (1, 1), (2, 1), (3, 4), (4, 3), (5, 9), (6, 5), (7, 6))
+    keys = [ForeignKey("orders", "follows", "orders", "id"), ForeignKey("notes", "id", "orders")]
+    kept = cascade_drop_orphans({"notes": spark.range(9), "orders": orders}, keys, keep)
+    assert values(kept["orders"], "id") == values(kept["notes"], "id") == [1, 2, 3, 4]
 
 
 def test_validation_takes_its_checks_from_the_annotations(table):

@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from wardset.cli import JOBS
 from wardset.plans import (
+    audits_sql,
     cleaning_sql,
     cohort_sql,
     database_sql,
@@ -54,6 +55,9 @@ STATEMENTS = {
     "split_database": splits_sql.DATABASE_SPLIT_COUNTS,
     "split_task_tables": splits_sql.TASK_SPLIT_FIGURES,
     "purged_task_split": splits_sql.PURGED_TASK_ROWS,
+    "ventilation_risk_status": audits_sql.VENTILATION_RISK,
+    "pneumonia_follow_up_status": audits_sql.PNEUMONIA_FOLLOW_UP,
+    "split_patient_overlap": audits_sql.PATIENT_OVERLAP,
     "evaluate_ventilation": evaluation_sql.VENTILATION_METRICS,
     "evaluate_pneumonia": evaluation_sql.PNEUMONIA_METRICS,
     "evaluate_procedure_links": evaluation_sql.LINK_METRICS,

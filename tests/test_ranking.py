@@ -26,7 +26,7 @@ def test_running_totals_continue_across_partitions(table, large_scale):
     rows = [(group, -n, x) for group in amounts for n, x in enumerate(amounts[group])]
     df = table("name string, score int, x long", *rows)
     assert_rows(
-        running_totals(df, ["name"], F.col("score").desc(), ["x"]),
+        running_totals(df, ["name"], [F.desc("score")], ["x"]),
         [
             (group, -n, x, so_far, sum(xs))
             for group, xs in amounts.items()

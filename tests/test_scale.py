@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.tasks import PNEUMONIA, PROCEDURE_LINKS, VENTILATION
-from wardset.operators.joins import keep_known, lookup, will_broadcast
+from wardset.operators.joins import keep_known, lookup
 from wardset.operators.temporal import flag_future_self
+from wardset.sources.sizes import will_broadcast
 
 ROWS = 60_000
 

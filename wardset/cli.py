@@ -15,6 +15,7 @@ from wardset.imaging.models import PATCH_MODEL, onnx_model
 from wardset.operators.cohort import CohortRules
 from wardset.operators.embeddings import Embedder
 from wardset.plans import (
+    audits,
     cleaning,
     cohort,
     database,
@@ -47,6 +48,7 @@ _JOB_MODULES = (
     tasks,
     lookahead,
     splits,
+    audits,
     learning,
     evaluation,
     streams,

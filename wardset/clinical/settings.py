@@ -25,9 +25,10 @@ class Settings:
         unknown = {*self.tables, *self.drop} - set(DATABASE_TABLES)
         if unknown:
             raise ValueError(f"{sorted(unknown)} are not among the tables {list(DATABASE_TABLES)}")
-        keys = {name for names in self.drop.values() for name in names if name in KEY_OWNERS}
-        if keys:
-            raise ValueError(f"{sorted(keys)} link the tables and cannot be dropped")
+        for table in ("patients", "icustays", "studies"):
+            keys = sorted(set(self.drop.get(table, ())) & set(KEY_OWNERS))
+            if keys:
+                raise ValueError(f"{keys} of {table} cut other tables and cannot be dropped")
 
 
 DEFAULT_SETTINGS = Settings()

@@ -16,6 +16,7 @@ from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.labels import (
     UncertainPolicy,
     align_labels,
+    collect_distinct_targets,
     collect_targets,
     filter_by_code_label,
     is_positive,
@@ -26,6 +27,7 @@ from wardset.operators.temporal import (
     filter_valid_anchors,
     flag_future_event,
     flag_future_self,
+    future_event_kinds,
     join_future_events,
 )
 
@@ -125,16 +127,21 @@ class LinkTask:
         item_index: DataFrame,
         distinct: bool = False,
     ) -> DataFrame:
-        """The task table for the given procedures alone.
+        """The task table for the given procedures alone; ``distinct`` lists each index once.
 
         Studies of a patient at one instant share a row, in which each lists its procedures. They
-        are counted beforehand, so that such a group is paired with the procedures only once.
+        are counted beforehand, so that such a group meets the procedures only once.
         """
-        moments = studies.groupBy("study_time", "subject_id").agg(F.count("*").alias("studies"))
+        key = ["study_time", "subject_id"]
+        moments = studies.groupBy(*key).agg(F.count("*").alias("studies"))
         starts = procedures.select("subject_id", "starttime", "itemid")
-        known = remap_keys(starts, item_index, "itemid")
-        pairs = join_future_events(moments, known, STUDY_TO_PROCEDURE, self.horizon)
-        rows = collect_targets(pairs, ["study_time", "subject_id"], "itemid", "studies", distinct)
+        window = remap_keys(starts, item_index, "itemid"), STUDY_TO_PROCEDURE, self.horizon
+        if distinct:
+            kinds = future_event_kinds(moments, *window, kind="itemid")
+            rows = collect_distinct_targets(kinds, key, "itemid")
+        else:
+            pairs = join_future_events(moments, *window)
+            rows = collect_targets(pairs, key, "itemid", weight="studies")
         links = {"subject_id": "patients", "itemid": "d_items"}
         return annotate_table(rows, TableKeys(None, links, "study_time"))
 

@@ -23,11 +23,6 @@ def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
-def at_least(number: Column, bound: float) -> Column:
-    """``number >= bound``, false for NaN, which Spark would rank above every number."""
-    return (number >= bound) & ~F.isnan(number)
-
-
 def parse_number(text: Column) -> Column:
     """The finite double that ``text`` spells in decimal notation, or null.
 

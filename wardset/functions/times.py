@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 
-_TYPED_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
+_TYPED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?\z"
 
 
 def timestamp_literal(time: datetime | None) -> Column:

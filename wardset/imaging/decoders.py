@@ -19,6 +19,7 @@ from wardset.sources.workspace import shared_folder
 Decoder = Callable[[Column], Column]
 
 _FUNCTION = "wardset_decode_image"
+_IS_REGISTERED = "wardset.imageDecoder.registered"
 _CLASS = "wardset.imaging.ImageDecoder"
 _RESULT = from_arrow_type(DECODED_IMAGE)
 _REGISTERING = Lock()
@@ -32,8 +33,9 @@ def jvm_decoder(spark: SparkSession) -> Decoder:
     ships with Spark, so there is no build step and nothing to install.
     """
     with _REGISTERING:
-        if not spark.catalog.functionExists(_FUNCTION):
+        if not spark.conf.get(_IS_REGISTERED, None):
             _register(spark)
+            spark.conf.set(_IS_REGISTERED, "true")
     return lambda content: F.call_function(_FUNCTION, content)
 
 

@@ -75,7 +75,8 @@ class StudyClassifier:
 
 def _features(dimension: int) -> Column:
     """The inputs as one vector. A malformed image vector counts as missing."""
-    is_finite = F.forall(VECTOR, lambda value: F.abs(value) < math.inf)
+    # Null, and so not true, if the vector holds a null.
+    is_finite = ~F.arrays_overlap(VECTOR, F.lit([math.nan, math.inf, -math.inf]).cast("array<float>"))
     image = F.when((F.size(VECTOR) == dimension) & is_finite, F.col(VECTOR))
     facts = [
         F.col(VECTOR_OK),

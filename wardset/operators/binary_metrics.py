@@ -17,6 +17,9 @@ from wardset.sources.workspace import checkpoint_table
 DECISION_THRESHOLD = 0.5
 
 _CLASSES = ("positives", "negatives")
+_PAIRS = "double(sum(positives)) * sum(negatives)"
+_POSITIVES_ABOVE = "running_positives - positives"
+_NEGATIVES_ABOVE = "running_negatives - negatives"
 
 
 def score_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -27,35 +30,31 @@ def score_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
     """
     per_score = _scored(df, score).groupBy(*by, F.col(score).alias("threshold"))
     counts = per_score.agg(*_class_counts(label))
-    return running_totals(counts, by, F.col("threshold").desc(), _CLASSES)
+    return running_totals(counts, by, [F.desc("threshold")], _CLASSES)
 
 
 def roc_auc() -> Column:
     """The chance that a positive outscores a negative, ties counting half."""
-    outscoring = F.col("running_positives") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("negatives") * outscoring), pairs)
+    return _ratio("sum(negatives * (running_positives - positives / 2))", _PAIRS)
 
 
 def auprc() -> Column:
     """The trapezoid area under precision over recall, starting at a precision of 1."""
-    found, missed = _counts_above()
-    before = _precision(found, missed)
-    after = _precision(F.col("running_positives"), F.col("running_negatives"))
-    return F.try_divide(F.sum(F.col("positives") * (before + after) / 2), F.sum("positives"))
+    before = _precision(_POSITIVES_ABOVE, _NEGATIVES_ABOVE)
+    after = _precision("running_positives", "running_negatives")
+    return _ratio(f"sum(positives * ({before} + {after}) / 2)", "sum(positives)")
 
 
 def accuracy(threshold: float = DECISION_THRESHOLD) -> Column:
     """The share of rows whose label is predicted right."""
-    right = F.when(F.col("threshold") > threshold, F.col("positives")).otherwise(F.col("negatives"))
-    return F.try_divide(F.sum(right), F.sum("positives") + F.sum("negatives"))
+    right = f"if(threshold > {threshold}D, positives, negatives)"
+    return _ratio(f"sum({right})", "sum(positives + negatives)")
 
 
 def f1(threshold: float = DECISION_THRESHOLD) -> Column:
     """``2 TP / (2 TP + FP + FN)``, or null if there is neither a positive nor an alarm."""
-    is_alarm = (F.col("threshold") > threshold).cast("long")
-    true_alarms, false_alarms = (F.sum(is_alarm * F.col(name)) for name in _CLASSES)
-    return F.try_divide(2 * true_alarms, true_alarms + false_alarms + F.sum("positives"))
+    true_alarms, false_alarms = (f"sum(if(threshold > {threshold}D, {n}, 0))" for n in _CLASSES)
+    return _ratio(f"2 * {true_alarms}", f"{true_alarms} + {false_alarms} + sum(positives)")
 
 
 def binary_metrics(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -110,34 +109,30 @@ def _class_counts(label: str) -> list[Column]:
 
 
 def _sizes_and_areas() -> list[Column]:
-    positives, negatives = (F.coalesce(F.sum(name), F.lit(0)) for name in _CLASSES)
     return [
-        (positives + negatives).alias("row_count"),
-        positives.alias("positive_count"),
+        F.expr("coalesce(sum(positives + negatives), 0) AS row_count"),
+        F.expr("coalesce(sum(positives), 0) AS positive_count"),
         roc_auc().alias("roc_auc"),
         auprc().alias("auprc"),
     ]
 
 
-def _counts_above() -> list[Column]:
-    """The positives and negatives that score higher than a point's own rows."""
-    return [F.col(f"running_{name}") - F.col(name) for name in _CLASSES]
-
-
-def _precision(true_alarms: Column, false_alarms: Column) -> Column:
-    return F.coalesce(F.try_divide(true_alarms, true_alarms + false_alarms), F.lit(1.0))
-
-
 def _roc_uncertainty() -> Column:
     """Half the share of (positive, negative) pairs that a bin wrongly treats as tied."""
-    unordered = F.when(F.col("_is_mixed"), F.col("positives") / 2 * F.col("negatives"))
-    return F.try_divide(F.sum(unordered), F.sum("positives").cast("double") * F.sum("negatives"))
+    return _ratio("sum(positives / 2 * negatives) FILTER (WHERE _is_mixed)", _PAIRS)
 
 
 def _pr_uncertainty() -> Column:
     """The area between the best and the worst precision that each mixed bin can hide."""
-    found, missed = _counts_above()
-    best = _precision(F.col("running_positives"), missed)
-    worst = _precision(found, F.col("running_negatives"))
-    hidden = F.when(F.col("_is_mixed"), F.col("positives") * (best - worst))
-    return F.try_divide(F.sum(hidden), F.sum("positives"))
+    best = _precision("running_positives", _NEGATIVES_ABOVE)
+    worst = _precision(_POSITIVES_ABOVE, "running_negatives")
+    return _ratio(f"sum(positives * ({best} - {worst})) FILTER (WHERE _is_mixed)", "sum(positives)")
+
+
+def _precision(true_alarms: str, false_alarms: str) -> str:
+    return f"coalesce(try_divide({true_alarms}, {true_alarms} + {false_alarms}), 1)"
+
+
+def _ratio(part: str, whole: str) -> Column:
+    """The quotient of two aggregates over the points of a curve, or null for a zero divisor."""
+    return F.expr(f"try_divide({part}, {whole})")

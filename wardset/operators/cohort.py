@@ -8,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardset.functions.numbers import at_least
 from wardset.functions.times import whole_seconds
 from wardset.operators.cleaning import standardize_names
 from wardset.operators.groups import latest_per_entity
@@ -115,11 +114,12 @@ def sort_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _eligibility_tests(min_age: int, min_hours: int) -> list[Column]:
+    # Spark ranks NaN above every number, so it has to be ruled out by name.
     return [
-        F.col("hadm_id").isNotNull() & F.col("stay_id").isNotNull(),
-        (F.col("hospstay_seq") == 1) & (F.col("icustay_seq") == 1),
-        at_least(F.col("admission_age"), min_age),
-        at_least(F.col("los_icu"), min_hours / 24),
+        F.expr("hadm_id IS NOT NULL AND stay_id IS NOT NULL"),
+        F.expr("hospstay_seq = 1 AND icustay_seq = 1"),
+        F.expr(f"admission_age >= {float(min_age)}D AND NOT isnan(admission_age)"),
+        F.expr(f"los_icu >= {min_hours / 24}D AND NOT isnan(los_icu)"),
     ]
 
 

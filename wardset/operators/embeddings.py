@@ -12,7 +12,9 @@ from wardset.imaging.decoders import Decoder
 from wardset.imaging.models import BATCH_SIZE, EMBEDDING_DIMENSION, PATCH_MODEL, FeatureModel
 from wardset.imaging.pixels import model_input
 from wardset.operators.images import decode_images, infer_features
+from wardset.operators.joins import lookup
 from wardset.sources.saved import SavedTable
+from wardset.sources.workspace import checkpoint_table
 
 VECTOR = "image_embedding"
 VECTOR_OK = "embedding_ok"
@@ -51,16 +53,15 @@ def attach_embeddings(
 
     Failed images are stored as zeros, so a stored vector of zeros counts as unusable.
     """
-    return df.join(store.select(key, VECTOR), key, "left").select(
-        df["*"],
-        F.coalesce(VECTOR, zero_vector(dimension)).alias(VECTOR),
-        has_signal(F.col(VECTOR)).alias(VECTOR_OK),
+    vector = F.col(VECTOR)
+    return lookup(df, store.select(key, VECTOR), [key]).withColumns(
+        {VECTOR: F.coalesce(vector, zero_vector(dimension)), VECTOR_OK: has_signal(vector)}
     )
 
 
 def store_embeddings(df: DataFrame, key: str, store: SavedTable) -> None:
-    """Merge vectors into ``store`` by ``key``, writing only them."""
-    store.upsert(df.select(key, VECTOR), [key])
+    """Merge vectors into ``store`` by ``key``, with any further columns that the store has."""
+    store.upsert(df.select(store.read().columns if store.exists() else [key, VECTOR]), [key])
 
 
 def refresh_embeddings(
@@ -72,7 +73,8 @@ def refresh_embeddings(
     """
     if store.exists():
         states = store.read().select(key, has_signal(F.col(VECTOR)).alias("_usable"))
-        due = df.join(states, key, "left").where(~F.col("_usable").eqNullSafe(True))
+        # Usually few rows are due; once that is known, finding their files shuffles no image.
+        due = checkpoint_table(lookup(df, states, [key]).where("_usable IS NOT TRUE"))
     else:
         due = df.withColumn("_usable", F.lit(None))
     store_embeddings(embed(due.drop("_usable")), key, store)

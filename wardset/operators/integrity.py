@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from graphlib import TopologicalSorter
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from wardset.operators.annotations import table_keys
 from wardset.operators.joins import keep_known, lookup, stack_tables
 from wardset.session import run_concurrently
+from wardset.sources.workspace import checkpoint_table
 
 
 @dataclass(frozen=True)
@@ -58,27 +58,36 @@ def cascade_drop_orphans(
 ) -> dict[str, DataFrame]:
     """Drop orphans, and the rows orphaned by that, until every remaining key has its parent.
 
-    Parents are finished before their children, so each table is filtered and passed to ``save``
-    exactly once. ``save`` returns the saved rows. The keys must not form a cycle.
+    Each table is passed to ``save`` once, which returns the saved rows. Parents are finished
+    before their children, so one pass suffices unless the keys form a cycle.
     """
+    spark = next(iter(tables.values())).sparkSession
     links = {name: [link for link in foreign_keys if link.child == name] for name in tables}
-    kept: dict[str, DataFrame] = {}
+    current, pending = dict(tables), list(tables)
 
-    def clean(name: str) -> None:
-        rows, known = tables[name], {}
+    def without_orphans(name: str) -> DataFrame:
+        rows, known = current[name], {}
         for link in links[name]:
             if link.key in known:
                 rows, known = keep_known(rows, known), {}
-            known[link.key] = kept[link.parent].select(link.target)
-        kept[name] = save(name, keep_known(rows, known))
-
-    order = TopologicalSorter({name: [link.parent for link in links[name]] for name in tables})
-    order.prepare()
-    while order.is_active():
-        ready = order.get_ready()
-        run_concurrently(tables[ready[0]].sparkSession, clean, ready)
-        order.done(*ready)
-    return {name: kept[name] for name in tables}
+            known[link.key] = current[link.parent].select(link.target)
+        return keep_known(rows, known)
+
+    def finish(names: list[str]) -> None:
+        current.update(run_concurrently(spark, lambda name: save(name, without_orphans(name)), names))
+
+    while ready := [name for name in pending if all(k.parent not in pending for k in links[name])]:
+        finish(ready)
+        pending = [name for name in pending if name not in ready]
+
+    # What is left lies on a cycle or below one, and is filtered until it stops shrinking.
+    previous_size = None
+    while (size := sum(current[name].count() for name in pending)) != previous_size:
+        previous_size = size
+        for name in pending:
+            current[name] = checkpoint_table(without_orphans(name))
+    finish(pending)
+    return current
 
 
 def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,16 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import select_columns
+from wardset.sources.sizes import will_broadcast
 
 _JOIN_NUMBERS = count()
 
 
-def will_broadcast(df: DataFrame) -> bool:
-    """Whether Spark finds ``df`` to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``. The columns of ``rows`` come first.
 
@@ -32,6 +27,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if will_broadcast(table):
         joined = rows.join(table, list(on), how)
     else:
+        if how != "inner" and not rows.isStreaming and will_broadcast(rows.select(*on)):
+            # Spark cannot broadcast the side that a join preserves, but its keys can thin the other.
+            table = table.join(rows.select(*on), list(on), "left_semi")
         # The first term is always 0; it keeps the optimizer from folding the marker away.
         marker = F.hash(on[0]) % 1 + next(_JOIN_NUMBERS)
         left, right = (side.withColumn("_marker", marker) for side in (rows, table))

@@ -61,11 +61,7 @@ def filter_by_code_label(
 
 
 def collect_targets(
-    pairs: DataFrame,
-    keys: Sequence[str],
-    target: str,
-    weight: str | None = None,
-    distinct: bool = False,
+    pairs: DataFrame, keys: Sequence[str], target: str, weight: str | None = None
 ) -> DataFrame:
     """One ascending list of ``target`` values per ``keys``; a pair counts ``weight`` times.
 
@@ -75,10 +71,15 @@ def collect_targets(
     copies = F.sum(weight) if weight else F.count("*")
     counted = pairs.groupBy(*keys, target).agg(copies.cast("int").alias("copies"))
     runs = F.sort_array(F.collect_list(F.struct(target, "copies")))
-    lists = F.transform(runs, lambda run: F.array_repeat(run[target], 1 if distinct else run.copies))
+    lists = F.transform(runs, lambda run: F.array_repeat(run[target], run.copies))
     return counted.groupBy(*keys).agg(F.flatten(lists).alias(target))
 
 
+def collect_distinct_targets(pairs: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    """One ascending list per ``keys`` that names each value once, so at most the dictionary."""
+    return pairs.groupBy(*keys).agg(F.sort_array(F.collect_set(target)).alias(target))
+
+
 def prevalence_percent(positives: Column, total: Column) -> Column:
     """The share of positives in percent, or null without rows."""
     return F.try_divide(100.0 * positives, total).alias("prevalence_percent")

@@ -1,11 +1,9 @@
 """One-row descriptions of tables."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardset.functions.times import timestamp_literal
+from wardset.functions.columns import quoted
 from wardset.operators.annotations import detect_time_column, table_keys
 
 
@@ -16,18 +14,19 @@ def profile_table(df: DataFrame) -> DataFrame:
     """
     keys = table_keys(df)
     time_column = keys.time_column or detect_time_column(df)
-    time = F.col(time_column) if time_column else timestamp_literal(None)
-    return df.agg(
-        _texts(df.columns).alias("column_names"),
-        F.count("*").alias("row_count"),
-        F.lit(keys.primary_key).cast("string").alias("primary_key"),
-        _texts(sorted(keys.foreign_keys)).alias("foreign_keys"),
-        F.lit(time_column).cast("string").alias("time_column"),
-        F.min(time).alias("first_time"),
-        F.max(time).alias("last_time"),
-        (F.count_if(time.isNull()) if time_column else F.lit(None)).cast("long").alias("null_times"),
-    )
-
-
-def _texts(values: Iterable[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+    time = quoted(time_column) if time_column else "CAST(NULL AS TIMESTAMP_NTZ)"
+    figures = {
+        "column_names": _texts(df.columns),
+        "row_count": F.count("*"),
+        "primary_key": F.lit(keys.primary_key).cast("string"),
+        "foreign_keys": _texts(sorted(keys.foreign_keys)),
+        "time_column": F.lit(time_column).cast("string"),
+        "first_time": F.expr(f"min({time})"),
+        "last_time": F.expr(f"max({time})"),
+        "null_times": F.expr(f"count_if({time} IS NULL)" if time_column else "bigint(NULL)"),
+    }
+    return df.agg(*figures.values()).toDF(*figures)
+
+
+def _texts(values: list[str]) -> Column:
+    return F.lit(values).cast("array<string>")

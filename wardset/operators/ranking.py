@@ -31,20 +31,20 @@ def dense_index(
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Column, amounts: Sequence[str]
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_X``, up to and including each row, and its group's ``total_X`` per amount X.
 
     ``order`` must not repeat within a ``by`` group.
     """
-    ranges = _save_ranges(df.repartitionByRange(*by, order), by)
+    ranges = _save_ranges(df.repartitionByRange(*by, *order), by)
     pieces = ranges.groupBy(*_PIECE).agg(*(F.sum(name).alias(name) for name in amounts))
     shifts = pieces.select(
         *_PIECE,
         *(_earlier_total(name).alias(f"running_{name}") for name in amounts),
         *(F.sum(name).over(Window.partitionBy("_group")).alias(f"total_{name}") for name in amounts),
     )
-    so_far = Window.partitionBy(*_PIECE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in amounts}
     return ranges.join(shifts, _PIECE).withColumns(running).drop(*_PIECE)
 

@@ -1,6 +1,7 @@
 """Shaping small reports so that they have all their rows even when there is nothing to count."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 def rows_of(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator with one output row per mapping of column names to expressions or values."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    structs = (F.named_struct(*map(F.lit, chain(*row.items()))) for row in rows)
     return F.inline(F.array(*structs))
 
 

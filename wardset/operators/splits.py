@@ -2,13 +2,11 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardset.functions.times import DAY_SECONDS, time_bucket, timestamp_literal, whole_seconds
+from wardset.functions.times import timestamp_literal, whole_seconds
 from wardset.sources.tables import literal_table
 
 SPLITS = ("train", "val", "test")
@@ -46,6 +44,13 @@ class _Bracket:
     inside: int = 0
     after: int = 0
 
+    def holds(self, time: str) -> str:
+        """The SQL condition that ``time`` lies in this span."""
+        return f"{time} BETWEEN TIMESTAMP_NTZ '{self.first}' AND TIMESTAMP_NTZ '{self.last}'"
+
+    def as_struct(self) -> str:
+        return f"struct({self.fraction}D AS p, {self.before}L AS below, {self.after}L AS above)"
+
 
 def split_cutoffs(
     df: DataFrame, time: str, fractions: tuple[float, float] = SPLIT_FRACTIONS
@@ -120,50 +125,32 @@ def _order_statistics(df: DataFrame, time: str, fractions: tuple[float, float])
     """
     if not 0 <= fractions[0] <= fractions[1] < 1:
         raise ValueError(f"Expected two ascending fractions from 0 to below 1, got {fractions}")
-    moment = F.col("time")
-    times = df.select(F.col(time).cast("timestamp_ntz").alias("time"))
+    moment = F.col(time).cast("timestamp_ntz")
     brackets = {fraction: _Bracket(float(fraction)) for fraction in fractions}
-    for bucket in (time_bucket(moment, F.lit(DAY_SECONDS)), whole_seconds(moment), moment):
+    for bucket in (F.to_date(moment), whole_seconds(moment), moment):
         pending = [bracket for bracket in brackets.values() if bracket.first != bracket.last]
         if pending:
-            narrowed = _narrow(times, pending, bucket)
+            narrowed = _narrow(df.select(moment, bucket).toDF("time", "bucket"), pending)
             if not narrowed:
                 raise NoTimesError(f"Cannot choose split times: no row has a {time}")
             brackets.update({bracket.fraction: bracket for bracket in narrowed})
     return [brackets[fraction] for fraction in fractions]
 
 
-def _narrow(times: DataFrame, brackets: list[_Bracket], bucket: Column) -> list[_Bracket]:
+def _narrow(times: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:
     """Shrink each bracket to the one of its buckets that holds the wanted position."""
-
-    def covers(bracket: _Bracket, time: str) -> Column:
-        return F.col(time).between(*map(timestamp_literal, (bracket.first, bracket.last)))
-
-    def search(bracket: _Bracket) -> Column:
-        state = F.struct(
-            F.lit(bracket.fraction).alias("fraction"),
-            F.lit(bracket.before).cast("long").alias("below"),
-            F.lit(bracket.after).cast("long").alias("above"),
-        )
-        return F.when(covers(bracket, "first"), state)
-
     histogram = (
-        times.where(reduce(or_, (covers(bracket, "time") for bracket in brackets)))
-        .groupBy(bucket)
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("inside"))
-        .select("first", "last", "inside", F.inline(F.array(*map(search, brackets))))
-        .where(F.col("fraction").isNotNull())
+        times.where(" OR ".join(bracket.holds("time") for bracket in brackets))
+        .groupBy("bucket")
+        .agg(F.min("time"), F.max("time"), F.count("*"))
+        .toDF("bucket", "first", "last", "inside")
     )
-    buckets = Window.partitionBy("fraction")
-    through = F.col("below") + F.sum("inside").over(buckets.orderBy("first"))
-    total = F.col("below") + F.sum("inside").over(buckets) + F.col("above")
-    counted = histogram.withColumns(
-        {
-            "before": through - F.col("inside"),
-            "after": total - through,
-            "position": F.floor(total * F.col("fraction")),
-        }
+    searches = ", ".join(f"if({b.holds('first')}, {b.as_struct()}, null)" for b in brackets)
+    placed = histogram.selectExpr("*", f"inline(array({searches}))").selectExpr(
+        "*",
+        "below + sum(inside) OVER (PARTITION BY p ORDER BY first) - inside AS before",
+        "below + sum(inside) OVER (PARTITION BY p) + above AS total",
     )
-    holders = counted.where((F.col("position") - F.col("before")).between(0, F.col("inside") - 1))
-    found = holders.select("fraction", "first", "last", "before", "inside", "after").collect()
-    return [_Bracket(*row) for row in found]
+    holders = placed.where("p IS NOT NULL AND floor(total * p) - before BETWEEN 0 AND inside - 1")
+    found = holders.selectExpr("p", "first", "last", "before", "inside", "total - before - inside")
+    return [_Bracket(*row) for row in found.collect()]

@@ -9,12 +9,15 @@ with a long history over many tasks.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.times import time_bucket
-from wardset.operators.joins import lookup
+from wardset.operators.joins import lookup, union_all
+from wardset.operators.ranking import running_totals
 from wardset.sources.workspace import checkpoint_table
 
 
@@ -97,15 +100,36 @@ def join_future_events(
 def count_future_events(
     anchors: DataFrame, events: DataFrame, timeline: Timeline, horizon: timedelta, count: str
 ) -> DataFrame:
-    """Add to every anchor the number of events in its window.
+    """Add to every anchor the number of events in its window, without pairing the two."""
+    time = F.col(timeline.event_time)
+    seen_from = {count: events.select(timeline.entity, time - F.lit(horizon), time)}
+    return count_open_intervals(anchors, timeline.entity, timeline.anchor_time, seen_from)
 
-    Both sides are first reduced to their distinct instants, so copies are never paired.
+
+def count_open_intervals(
+    anchors: DataFrame, entity: str, time: str, intervals: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add to every anchor how many intervals of each kind have started and not yet ended.
+
+    ``intervals`` maps the new columns to tables of three columns: entity, start and end. A start
+    counts +1 and an end -1. An entity's steps add up to zero, so one running total over all
+    entities gives every count, however long the intervals or an entity's history are.
     """
-    instant = [timeline.entity, timeline.anchor_time]
-    moments = events.groupBy(timeline.entity, timeline.event_time).agg(F.count("*").alias(count))
-    pairs = join_future_events(anchors.select(*instant).distinct(), moments, timeline, horizon)
-    counts = pairs.groupBy(*instant).agg(F.sum(count).alias(count))
-    return lookup(anchors, counts, instant).fillna({count: 0})
+    steps = [anchors.select(entity, time, F.lit(None).alias("_kind"), F.lit(0).alias("_step"))]
+    for kind, table in intervals.items():
+        valid = table.toDF(entity, "_start", "_end").where("_start < _end")
+        ends = F.expr("stack(2, _start, 1, _end, -1)").alias(time, "_step")
+        steps.append(valid.select(entity, ends, F.lit(kind).alias("_kind")))
+    instants = filter_valid_anchors(union_all(steps), time, entity).groupBy(entity, time)
+    changes = instants.agg(
+        F.bool_or(F.isnull("_kind")).alias("_is_anchor"),
+        *(F.sum(F.when(F.col("_kind") == k, F.col("_step")).otherwise(0)).alias(k) for k in intervals),
+    )
+    totals = running_totals(changes, [], [F.col(entity), F.col(time)], list(intervals))
+    counts = totals.where("_is_anchor").select(
+        entity, time, *(F.col(f"running_{kind}").alias(kind) for kind in intervals)
+    )
+    return lookup(anchors, counts, [entity, time]).fillna(0, list(intervals))
 
 
 def future_event_kinds(
@@ -141,7 +165,7 @@ def _summarize(
     the next bucket if it lies at most a horizon before the first of those.
     """
     moment, is_next = F.col(time), F.col("_ahead") == 1
-    wanted = events.where(moment.isNotNull() & _any(kinds.values()))
+    wanted = events.where(moment.isNotNull() & reduce(or_, kinds.values()))
     bucketed = wanted.withColumn("_own", time_bucket(moment, seconds))
     both = bucketed.withColumn("_ahead", F.explode(F.lit([0, 1])))
     horizon = seconds * F.lit(timedelta(seconds=1))
@@ -156,11 +180,6 @@ def _has_event(name: str, time: str) -> Column:
     return (F.col(time) < F.col(f"_{name}_until")) | (F.col(time) >= F.col(f"_{name}_from"))
 
 
-def _any(conditions) -> Column:
-    first, *rest = conditions
-    return first | _any(rest) if rest else first
-
-
 def _whole_seconds(horizon: timedelta) -> int:
     if horizon <= timedelta(0) or horizon.microseconds:
         raise ValueError(f"A horizon must be a positive number of whole seconds, not {horizon}")

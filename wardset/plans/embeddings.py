@@ -12,10 +12,12 @@ from wardset.functions.paths import image_path
 from wardset.functions.vectors import has_signal
 from wardset.imaging.models import onnx_model
 from wardset.operators import embeddings, images
+from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder
+from wardset.operators.joins import lookup
 from wardset.sources.saved import SavedTable, save_table
 from wardset.sources.tables import scan_table
-from wardset.sources.workspace import output_folder
+from wardset.sources.workspace import checkpoint_table, output_folder
 
 
 def embed_images(
@@ -29,7 +31,7 @@ def embed_images(
     """Save a store with a vector per study: fetch its image, prepare it, run the model and pool."""
     db = CohortExtract(spark, source, settings)
     vectors = embed_studies(db["studies"], image_store(db.source, image_folder), embedder)
-    return save_table(vectors, output, "embeddings")
+    return save_table(annotate_table(vectors, TableKeys("study_id")), output, "embeddings")
 
 
 def embed_images_pretrained(
@@ -88,19 +90,19 @@ def embedding_coverage(
 ) -> DataFrame:
     """Count the studies by the state of their cached vector and of their image file."""
     db = CohortExtract(spark, source, settings)
-    wanted = db["studies"].select("study_id", "subject_id", image_path().alias("path"))
-    fetched = image_store(db.source, image_folder).fetch(wanted)
+    cache_state = F.when(has_signal(F.col(VECTOR)), "vector").otherwise("zeros")
+    cached = db.source["embedding_cache"].select("study_id", cache_state.alias("cache_state"))
+    studies = lookup(db["studies"], cached, ["study_id"]).fillna({"cache_state": "absent"})
+    wanted = studies.select("subject_id", "cache_state", image_path().alias("path"))
+
+    fetched = image_store(db.source, image_folder).fetch(checkpoint_table(wanted))
     decoded = images.decode_images(fetched.withColumn("is_missing", F.isnull("content")))
     file_state = (
         F.when(F.col("is_missing"), "missing")
         .when(F.isnull("image"), "unreadable")
         .otherwise("readable")
     )
-    files = decoded.select("study_id", "subject_id", file_state.alias("file_state"))
-    cache_state = F.when(has_signal(F.col(VECTOR)), "vector").otherwise("zeros")
-    cached = db.source["embedding_cache"].select("study_id", cache_state.alias("cache_state"))
-    states = files.join(cached, "study_id", "left").fillna({"cache_state": "absent"})
-    return states.groupBy("cache_state", "file_state").agg(
+    return decoded.groupBy("cache_state", file_state.alias("file_state")).agg(
         F.count("*").alias("study_count"), F.count_distinct("subject_id").alias("patient_count")
     )
 

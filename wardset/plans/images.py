@@ -9,8 +9,8 @@ from wardset.functions.paths import image_path
 from wardset.imaging import pixels
 from wardset.operators import images
 from wardset.operators.joins import lookup
-from wardset.sources.image_store import spread
 from wardset.sources.saved import save_table
+from wardset.sources.sizes import spread
 from wardset.sources.tables import Source, scan_table
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
@@ -25,11 +26,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
-    def child_names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a glob pattern, each fetched only when needed."""
+        matches = self._filesystem.globStatus((self / pattern)._path) or []
+        for index in reversed(range(len(matches))):
+            yield matches[index].getPath().getName()
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""

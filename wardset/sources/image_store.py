@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from wardset.sources.sizes import spread
+
 # Files are read and passed on in groups this small, because one can have many megabytes.
 _FILES_PER_BATCH = 64
 
@@ -61,7 +63,10 @@ class ImageFolder:
                     yield rows.append_column("content", pa.array(content, pa.binary()))
 
         schema = StructType([*images.schema, StructField("content", BinaryType())])
-        return _repartition(images, at_least=_shuffle_partitions(images)).mapInArrow(read, schema)
+        # A path is tiny next to its file, so the size of the rows says nothing about the work.
+        cores = images.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, int(images.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return images.repartition(tasks).mapInArrow(read, schema)
 
     def write(self, files: DataFrame) -> int:
         """Write each row's ``content`` at its ``path`` and return the number of files."""
@@ -80,25 +85,6 @@ class ImageFolder:
         return written.agg(F.sum("files")).first()[0] or 0
 
 
-def spread(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of ``df`` if it, or ``like``, is stored in too few files for that.
-
-    Image work costs far more per byte than Spark assumes when it sizes its partitions. A store
-    of many files is parallel as it is and is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    stored = df if like is None else like
-    return _repartition(df) if len(stored.inputFiles()) < cores else df
-
-
-def _repartition(df: DataFrame, at_least: int = 1) -> DataFrame:
-    return df.repartition(max(at_least, df.sparkSession.sparkContext.defaultParallelism))
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _absolute(root: str) -> str:
     return str(root) if ":/" in str(root) else str(Path(root).absolute())
 

@@ -8,8 +8,7 @@ table readable, and a DataFrame that was read before a write keeps its rows.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +32,13 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = SharedPath(spark, folder)
 
-    def names(self) -> list[str]:
-        """All versions, finished or not, oldest first."""
-        return sorted(n for n in self.folder.child_names() if re.fullmatch(r"v\d{8}", n))
+    def names(self) -> Iterator[str]:
+        """All versions, finished or not, newest first."""
+        return self.folder.names_descending("v" + "[0-9]" * 8)
 
     def next_name(self) -> str:
-        return f"v{max((int(name[1:]) for name in self.names()), default=0) + 1:08d}"
+        newest = next(self.names(), "v0")
+        return f"v{int(newest[1:]) + 1:08d}"
 
     def finish(self, name: str, record: dict) -> None:
         content = json.dumps({"version": name, **record}, indent=1)
@@ -46,7 +46,7 @@ class Versions:
 
     def record(self, name: str | None = None) -> dict | None:
         """The record of the named version, or of the newest finished one."""
-        for candidate in [name] if name else reversed(self.names()):
+        for candidate in [name] if name else self.names():
             path = self.folder / candidate / _RECORD
             if path.exists():
                 return json.loads(path.read_bytes())

@@ -51,9 +51,10 @@ class ProcedureLedger:
             return
         saved = self.procedures.read()
         replaced = saved.join(orders, "orderid", "left_semi")
-        merged = saved.join(orders, "orderid", "left_anti").unionByName(orders)
-        touched = require_related(studies, orders.unionByName(replaced), "subject_id")
-        self.labels.upsert(self._label(touched, merged), ["study_id"])
+        touched = orders.unionByName(replaced)
+        others = require_related(saved.join(orders, "orderid", "left_anti"), touched, "subject_id")
+        studies = require_related(studies, touched, "subject_id")
+        self.labels.upsert(self._label(studies, others.unionByName(orders)), ["study_id"])
 
     def _label(self, studies: DataFrame, procedures: DataFrame) -> DataFrame:
         onsets = self._task.onsets(procedures, self._db["d_items"])

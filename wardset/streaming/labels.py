@@ -14,8 +14,8 @@ from wardset.clinical.tasks import (
     ProgressionTask,
     timed_studies,
 )
+from wardset.operators.joins import lookup, require_related
 from wardset.operators.labels import align_labels, is_positive
-from wardset.operators.joins import require_related
 from wardset.operators.ranking import dense_index
 from wardset.sources.workspace import checkpoint_table
 from wardset.streaming.sinks import StreamSink
@@ -83,7 +83,7 @@ def stream_links(
         if lists.exists():
             saved = lists.read().withColumnRenamed(task.target, "saved")
             both = F.concat(task.target, F.coalesce("saved", F.array()))
-            added = added.join(saved, key, "left").select(*key, F.sort_array(both).alias(task.target))
+            added = lookup(added, saved, key).select(*key, F.sort_array(both).alias(task.target))
         lists.upsert(added, key, tag)
 
     procedures = db.cut("procedureevents", orders)

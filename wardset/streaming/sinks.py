@@ -32,9 +32,12 @@ class StreamSink:
         query.awaitTermination()
         return self.table().read()
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Add each batch of a stateless stream to the result, exactly once."""
-        return self._start(rows.writeStream, self.table().append)
+    def append(
+        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    ) -> StreamingQuery:
+        """Add each batch of a stateless stream to the result exactly once, after ``prepare``."""
+        table = self.table()
+        return self._start(rows.writeStream, lambda batch, tag: table.append(prepare(batch), tag))
 
     def upsert(self, rows: DataFrame, key: list[str]) -> StreamingQuery:
         """Merge the rows of a streaming aggregate into the result whenever they change.

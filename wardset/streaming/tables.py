@@ -1,14 +1,19 @@
 """Streaming counterparts of the extraction and embedding jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.studies import image_order, image_time
+from wardset.imaging.decoders import jvm_decoder
 from wardset.operators.cleaning import replace_nan
 from wardset.operators.embeddings import Embedder
 from wardset.operators.groups import first_row
+from wardset.operators.joins import lookup
+from wardset.sources.sizes import spread
 from wardset.streaming.sinks import StreamSink
 
 
@@ -32,7 +37,9 @@ def stream_embeddings(
     files: DataFrame, sink: StreamSink, embedder: Embedder = Embedder()
 ) -> StreamingQuery:
     """Append a vector for each image file as it lands; a corrupt file gets zeros."""
-    return sink.append(embedder.embed(files.select("path", "content")))
+    # Batches run in a copy of the session, which must be made after the decoder is registered.
+    embedder = replace(embedder, decoder=embedder.decoder or jvm_decoder(sink.spark))
+    return sink.append(files.select("path", "content"), lambda batch: embedder.embed(spread(batch)))
 
 
 def stream_findings(findings: DataFrame, images: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -54,8 +61,8 @@ def stream_findings(findings: DataFrame, images: DataFrame, sink: StreamSink) ->
         if waiting.exists():
             candidates = candidates.unionByName(waiting.read())
         known = studies.read()
-        released.append(candidates.join(known, "study_id", "left_semi"), tag)
+        released.append(lookup(candidates, known, ["study_id"], "left_semi"), tag)
         # This write is last: a batch that is repeated before it finds the same candidates again.
-        waiting.replace(candidates.join(known, "study_id", "left_anti"), tag=tag)
+        waiting.replace(lookup(candidates, known, ["study_id"], "left_anti"), tag=tag)
 
     return sink.process(arrivals, release)
