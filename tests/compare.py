@@ -18,7 +18,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan=true)")
+        rows = f"read_parquet('{files}', can_have_nan=true)"
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM {rows}")
     return connection
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from tests.hospital import write_hospital
 from wardset.sources.tables import literal_table
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,6 +22,9 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving exposes any expression that passes through the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
+        # The rest trades peak speed, which tiny tables never reach, for a quick start of each job.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.driver.memory", "3g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "20")

@@ -61,6 +61,7 @@ _TYPED_TIMES = [
     "",
     None,
 ]
+_FINDING_CODES = (1.0, -1.0, 0.0, 0.0, 2.0, NAN, None, None)
 _NARROW_COLUMNS = {"isopenbag", "warning", "n_rows", "n_columns", "hospital_expire_flag"}
 
 
@@ -124,6 +125,7 @@ class _Hospital:
     def add_stay(self, keys: dict, start: datetime, sequence: int) -> None:
         hours = self.usually(self.pick(48, 130), 20, 30, 36, 240)
         for _ in range(self.pick(1, 1, 2)):
+            end = start + timedelta(hours=hours, seconds=self.pick(0, 1))
             self.add(
                 "icustay_detail",
                 copies=self.usually(1, 2),
@@ -137,7 +139,7 @@ class _Hospital:
                 icustay_seq=self.usually(1, 2),
                 los_icu=self.usually(hours / 24, 1.5, 0.2, NAN, None),
                 icu_intime=start + timedelta(seconds=self.pick(0, 0.9)),
-                icu_outtime=self.usually(start + timedelta(hours=hours, seconds=self.pick(0, 1)), None),
+                icu_outtime=self.usually(end, None),
             )
         self.add(
             "icustays",
@@ -211,13 +213,15 @@ class _Hospital:
         for _ in range(self.usually(self.pick(1, 1, 2), 0)):
             self.add_image(self.usually(subject_id, self.stays[0]["subject_id"]), study_id, time)
         for _ in range(self.usually(1, 0, 2)):
-            codes = {name: self.pick(1.0, -1.0, 0.0, 0.0, 2.0, NAN, None, None) for name in FINDINGS}
+            codes = {name: self.pick(*_FINDING_CODES) for name in FINDINGS}
             patient = self.usually(subject_id, self.pick(*self.stays)["subject_id"])
-            self.add("cxr_findings", self.usually(1, 2), study_id=study_id, subject_id=patient, **codes)
+            copies = self.usually(1, 2)
+            self.add("cxr_findings", copies, study_id=study_id, subject_id=patient, **codes)
         vector = self.usually([self.random.randint(-8, 8) / 4 for _ in range(1024)], [0.0] * 1024)
         self.add("embedding_cache", self.pick(0, 1), study_id=study_id, image_embedding=vector)
         for model in ("first", "second"):
-            guesses = [self.usually(self.random.randrange(20), None) for _ in range(self.pick(3, 20))]
+            length = self.pick(3, 20)
+            guesses = [self.usually(self.random.randrange(20), None) for _ in range(length)]
             self.add(
                 "model_predictions",
                 copies=self.usually(1, 0),

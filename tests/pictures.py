@@ -51,14 +51,14 @@ def expected_square(samples: np.ndarray) -> np.ndarray:
     return rows @ gray @ columns.T
 
 
-def expected_vector(content: bytes | None) -> np.ndarray:
-    """The patch model's pooled output for a file from ``png_bytes``, or zeros."""
+def expected_embedding(content: bytes | None) -> tuple[list[float], bool]:
+    """The patch model's vector for a file from ``png_bytes`` and true, or zeros and false."""
     samples = png_samples(content)
     if samples is None:
-        return np.zeros(1024)
-    square = expected_square(samples)
-    starts = range(0, 224, 32)
-    return np.mean([square[a : a + 32, b : b + 32] for a in starts for b in starts], axis=0).ravel()
+        return [0.0] * 1024, False
+    square, starts = expected_square(samples), range(0, 224, 32)
+    patches = [square[top : top + 32, left : left + 32] for top in starts for left in starts]
+    return np.mean(patches, axis=0).ravel().tolist(), True
 
 
 def _weights(old: int, new: int) -> np.ndarray:

@@ -8,7 +8,6 @@ from wardset.clinical.build import CachedVectors, ComputedVectors, DatabaseBuild
 from wardset.clinical.database import Database, read_manifest
 from wardset.clinical.schema import DATABASE_TABLES, DEFAULT_DROPS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
-from wardset.clinical.tasks import VENTILATION
 from wardset.imaging.models import PATCH_MODEL
 from wardset.operators.annotations import table_keys
 from wardset.operators.cohort import CohortRules
@@ -17,6 +16,7 @@ from wardset.operators.splits import NoTimesError
 from wardset.plans import embeddings_sql, extraction_sql, tasks_sql
 from wardset.plans.database import resume_build
 from wardset.plans.embeddings import embed_images
+from wardset.plans.tasks import ventilation_task
 from wardset.sources.tables import MissingTableError
 
 
@@ -37,7 +37,9 @@ def test_saved_tables_hold_the_extracted_rows_and_serve_tasks(spark, hospital, b
     assert list(db) == list(DATABASE_TABLES)
     assert_matches_sql(db["chartevents"], extraction_sql.MEASUREMENTS, hospital)
     assert_matches_sql(db["findings"], extraction_sql.FINDINGS, hospital)
-    assert_matches_sql(VENTILATION.table(db), tasks_sql.VENTILATION_LABELS, hospital)
+    assert_matches_sql(ventilation_task(spark, built), tasks_sql.VENTILATION_LABELS, hospital)
+    with pytest.raises(ValueError, match="already built"):
+        ventilation_task(spark, built, settings=Settings(CohortRules(min_age=18)))
     vectors = embed_images(spark, hospital)
     assert_rows(db["studies"].select(vectors.columns), vectors.collect())
 
@@ -83,7 +85,8 @@ def test_changed_source_files_are_noticed(spark, table, tmp_path):
 
 
 def test_a_stopped_build_is_invisible_until_it_is_resumed(spark, hospital, tmp_path):
-    source = shutil.copytree(hospital, tmp_path / "source", ignore=shutil.ignore_patterns("cxr_files*"))
+    without_images = shutil.ignore_patterns("cxr_files*")
+    source = shutil.copytree(hospital, tmp_path / "source", ignore=without_images)
     folder = str(tmp_path / "db")
     with pytest.raises(ConnectionError):
         DatabaseBuild(spark, source, folder, vectors=Outage()).run()

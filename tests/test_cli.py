@@ -1,7 +1,12 @@
+from datetime import timedelta
+
 import pytest
 
+from tests.compare import assert_rows
 from wardset.cli import JOBS, main
 from wardset.clinical.database import Database
+from wardset.clinical.extract import CohortExtract
+from wardset.clinical.tasks import EventOnsetTask
 from wardset.sources.saved import SavedTable
 
 
@@ -18,6 +23,22 @@ def test_a_report_can_be_saved(spark, hospital, tmp_path):
     assert SavedTable(spark, str(tmp_path)).read().count() == 8
 
 
+def test_a_task_can_be_varied(spark, hospital, tmp_path):
+    options = ["--labels", "Scan", "Line 1", "--horizon", "6", "--target", "soon"]
+    main(["ventilation_task", "--source", hospital, "--output", str(tmp_path), *options], spark)
+    task = EventOnsetTask(target="soon", horizon=timedelta(hours=6), labels=("Scan", "Line 1"))
+    saved = SavedTable(spark, str(tmp_path)).read()
+    assert saved.columns[-1] == "soon"
+    assert_rows(saved, task.table(CohortExtract(spark, hospital)).collect())
+
+
+def test_sql_and_its_parameters_are_given_separately(spark, hospital, capsys):
+    text = "SELECT 1000 + count(*) FROM {d_items} WHERE label = :label"
+    options = ["--text", text, "--parameters", '{"label": "Scan"}']
+    main(["parameterized_query", "--source", hospital, *options], spark)
+    assert "1002" in capsys.readouterr().out
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
@@ -25,7 +46,9 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in JOBS)
 
 
-@pytest.mark.parametrize("arguments", [["select_cohort"], ["scan_sources", "--source=x", "--min-age=3"]])
+@pytest.mark.parametrize(
+    "arguments", [["select_cohort"], ["scan_sources", "--source=x", "--min-age=3"]]
+)
 def test_missing_and_useless_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

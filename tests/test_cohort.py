@@ -53,12 +53,13 @@ def test_earliest_row_puts_nulls_first(table):
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_keys_are_tested_one_by_one_in_any_spelling(table, spark_settings, threshold):
-    members = table("subject_id long, hadm_id long, stay_id long", (1, 10, 5), (2, 20, 6), (2, 20, 6))
-    rows = table("SUBJECT_ID int, hadm_id long", (1, 10), (1, 10), (1, 20), (1, 30), (1, None), (3, 10))
+    members = table("subject_id long, hadm_id long, stay_id long", (1, 10, 5), *[(2, 20, 6)] * 2)
+    kept = [(1, 10), (1, 10), (1, 20)]
+    rows = table("SUBJECT_ID int, hadm_id long", *kept, (1, 30), (1, None), (3, 10))
     with spark_settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
         scoped = cohort.scope_to_cohort(rows, members)
         assert scoped.columns == ["subject_id", "hadm_id"]
-        assert_rows(scoped, [(1, 10), (1, 10), (1, 20)])
+        assert_rows(scoped, kept)
         assert_rows(cohort.scope_to_cohort(table("itemid int", (7,)), members), [(7,)])
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_rows, connect, values
 from tests.hospital import path_of, read_rows
-from tests.pictures import expected_vector, noise, png_bytes, png_samples
+from tests.pictures import expected_embedding, noise, png_bytes, png_samples
 from wardset.imaging.models import PATCH_MODEL, FeatureModel
 from wardset.imaging.pixels import model_input
 from wardset.operators import images
@@ -28,11 +28,8 @@ def studies(hospital) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def cache(hospital) -> dict:
-    return {row["study_id"]: row["image_embedding"] for row in read_rows(hospital, "embedding_cache")}
-
-
-def embedded(content: bytes | None) -> tuple:
-    return expected_vector(content).tolist(), png_samples(content) is not None
+    rows = read_rows(hospital, "embedding_cache")
+    return {row["study_id"]: row["image_embedding"] for row in rows}
 
 
 def patch_network() -> bytes:
@@ -73,13 +70,14 @@ def test_fused_and_stepwise_embedding_agree(table):
     content = png_bytes(noise(30, 41, 3))
     files = table(FILES, (0, content))
     squares = images.transform_images(images.decode_images(files), model_input)
-    stepwise = images.pool_features(images.infer_features(squares, PATCH_MODEL), "features", 1024, 49)
-    assert_rows(stepwise, [(0, expected_vector(content).tolist())], tolerance=0.01)
-    assert_rows(Embedder().embed(files), [(0, *embedded(content))], tolerance=0.01)
+    maps = images.infer_features(squares, PATCH_MODEL)
+    vector, _ = expected_embedding(content)
+    assert_rows(images.pool_features(maps, "features", 1024, 49), [(0, vector)], tolerance=0.01)
+    assert_rows(Embedder().embed(files), [(0, *expected_embedding(content))], tolerance=0.01)
 
 
 def test_every_study_gets_the_vector_of_its_own_file(spark, hospital, studies, tmp_path):
-    expected = [(s["study_id"], s["dicom_id"], *embedded(s["content"])) for s in studies]
+    expected = [(s["study_id"], s["dicom_id"], *expected_embedding(s["content"])) for s in studies]
     assert {row[-1] for row in expected} == {True, False}
     assert_rows(jobs.embed_images(spark, hospital), expected, tolerance=0.01)
 
@@ -90,8 +88,10 @@ def test_every_study_gets_the_vector_of_its_own_file(spark, hospital, studies, t
 
 def test_refreshing_embeds_only_due_studies_and_settles(spark, hospital, studies, cache, tmp_path):
     due = {s["study_id"]: s["content"] for s in studies if not any(cache.get(s["study_id"], []))}
-    expected = [(key, "kept", vector, any(vector)) for key, vector in cache.items() if key not in due]
-    expected += [(key, "retried" if key in cache else "inserted", *embedded(due[key])) for key in due]
+    expected = [(key, "kept", cache[key], any(cache[key])) for key in cache.keys() - due.keys()]
+    for key, content in due.items():
+        action = "retried" if key in cache else "inserted"
+        expected.append((key, action, *expected_embedding(content)))
     seen = spark.sparkContext.accumulator(0)
 
     def counting(batch):
@@ -114,6 +114,7 @@ def test_coverage_classifies_every_study(spark, hospital, studies, cache):
         vector, content = cache.get(study["study_id"]), study["content"]
         cache_state = "absent" if vector is None else "vector" if any(vector) else "zeros"
         readable = "unreadable" if png_samples(content) is None else "readable"
-        patients[cache_state, "missing" if content is None else readable].append(study["subject_id"])
+        file_state = "missing" if content is None else readable
+        patients[cache_state, file_state].append(study["subject_id"])
     expected = [(*states, len(ids), len(set(ids))) for states, ids in patients.items()]
     assert_rows(jobs.embedding_coverage(spark, hospital), expected)

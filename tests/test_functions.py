@@ -43,7 +43,7 @@ def test_text_form_is_exactly_what_python_prints(table):
 
 
 def test_parse_number_reads_decimal_notation_only(table):
-    good = {" 98.6\t": 98.6, "+4.5": 4.5, ".5": 0.5, "5.": 5.0, "007": 7.0, "1.0E7": 1e7, "1e-999": 0}
+    good = {" 98.6\t": 98.6, "+4.5": 4.5, ".5": 0.5, "5.": 5, "007": 7, "1.0E7": 1e7, "1e-999": 0}
     bad = [None, "", ".", "98,6", ">100", "98.6F", "1d", "0x1p3", "NaN", "Infinity", "８０", "1e999"]
     bad += ["-1e999", "1e", "1 2", "\x001", " 1", "9" * 8000, "9" * 8000 + "x"]
     df = table("text string", *((text,) for text in [*good, *bad]))

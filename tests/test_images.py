@@ -45,7 +45,8 @@ def test_other_kinds_of_png_become_plain_samples(decode):
 def test_jpeg_gray_levels_and_channel_order_are_kept(spark, decode):
     ramp = np.add.outer(np.arange(30) * 3, np.arange(41) * 2).astype(np.uint8)[:, :, None]
     red = np.full((16, 16, 3), (200, 40, 10), np.uint8)
-    for found, original in zip(decode(jpeg_bytes(spark, ramp), jpeg_bytes(spark, red)), (ramp, red)):
+    decoded = decode(jpeg_bytes(spark, ramp), jpeg_bytes(spark, red))
+    for found, original in zip(decoded, (ramp, red)):
         np.testing.assert_allclose(found.astype(int), original, atol=3)
 
 
@@ -78,10 +79,13 @@ def test_crops_start_on_the_even_side_and_pad_small_images():
     assert pixels.center_crop(np.ones((1, 4, 1)), 2)[:, :, 0].tolist() == [[1, 1], [0, 0]]
 
 
-@pytest.mark.parametrize("shape", [(1, 1, 1), (20, 33, 4), (227, 224, 1), (700, 451, 3), (2, 30_000, 1)])
+@pytest.mark.parametrize(
+    "shape", [(1, 1, 1), (20, 33, 4), (227, 224, 1), (700, 451, 3), (2, 30_000, 1)]
+)
 def test_model_input_equals_plain_interpolation(shape):
     samples = noise(*shape)
-    np.testing.assert_allclose(pixels.model_input(samples)[:, :, 0], expected_square(samples), atol=0.01)
+    square = pixels.model_input(samples)[:, :, 0]
+    np.testing.assert_allclose(square, expected_square(samples), atol=0.01)
 
 
 def test_the_steps_one_by_one_give_the_model_input(table):
@@ -137,7 +141,8 @@ def test_resizing_job(spark, hospital):
 
 
 def test_every_complete_sample_file_has_its_recorded_size(spark, sample):
-    sizes = {path_of(row): (row["n_rows"], row["n_columns"]) for row in read_rows(sample, "cxr_metadata")}
+    records = read_rows(sample, "cxr_metadata")
+    sizes = {path_of(row): (row["n_rows"], row["n_columns"]) for row in records}
     expected = [
         (row["path"], *(sizes[row["path"].lower()] if len(row["content"]) > 60 else (None, None)))
         for row in read_rows(sample, "cxr_files")

@@ -27,7 +27,10 @@ def test_dropping_cascades_in_any_order_and_then_stands_still(table):
         "branches": table("branch long, root long", (10, 1), (20, 2), (30, None)),
         "roots": table("id long", (1,)),
     }
-    keys = [ForeignKey("leaves", "branch", "branches"), ForeignKey("branches", "root", "roots", "id")]
+    keys = [
+        ForeignKey("leaves", "branch", "branches"),
+        ForeignKey("branches", "root", "roots", "id"),
+    ]
     once = cascade_drop_orphans(tables, keys, keep)
     for result in (once, cascade_drop_orphans(once, keys[::-1], keep)):
         assert_rows(result["branches"], [(10, 1)])

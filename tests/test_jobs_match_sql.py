@@ -95,7 +95,8 @@ def comparisons(request, spark, sample, hospital):
     def compare(job: str, data: str) -> None:
         assert_matches_sql(JOBS[job](spark, folders[data]), STATEMENTS[job], folders[data])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

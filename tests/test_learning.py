@@ -16,11 +16,15 @@ EXAMPLES = "image_embedding array<float>, embedding_ok boolean, age double, gend
 
 @pytest.mark.parametrize(
     ("job", "target"),
-    [(learning.learn_ventilation, "ventilation_24h"), (learning.learn_pneumonia, "pneumonia_next_7d")],
+    [
+        (learning.learn_ventilation, "ventilation_24h"),
+        (learning.learn_pneumonia, "pneumonia_next_7d"),
+    ],
 )
 def test_classifiers_beat_chance_on_held_out_studies(spark, data_folder, tmp_path, job, target):
     scores = job(spark, str(data_folder / "sf0.1"), str(tmp_path))
-    assert scores.count() == scores.where("score BETWEEN 0 AND 1").select("study_id").distinct().count()
+    scored_studies = scores.where("score BETWEEN 0 AND 1").select("study_id").distinct()
+    assert scored_studies.count() == scores.count()
     held_out = scores.where("split != 'train' AND embedding_ok")
     assert binary_metrics(held_out, target, "score").first().roc_auc > 0.62
     assert values(SavedTable(spark, str(tmp_path / "metrics")).read(), "split") == ["test", "val"]
@@ -38,7 +42,8 @@ def test_a_reloaded_classifier_scores_alike_and_copes_with_odd_rows(spark, table
     )
     fitted = StudyClassifier.fit(train, "y", dimension=2)
     fitted.save(spark, str(tmp_path))
-    scores = dict(StudyClassifier.load(spark, str(tmp_path)).score(odd).select("y", "score").collect())
+    reloaded = StudyClassifier.load(spark, str(tmp_path))
+    scores = dict(reloaded.score(odd).select("y", "score").collect())
     assert_rows(fitted.score(odd).select("y", "score"), list(scores.items()))
     assert all(0 < score < 1 for score in scores.values())
     assert scores[1] > scores[0]
@@ -71,7 +76,8 @@ def test_recommender_beats_popularity_on_held_out_rows(spark, data_folder, tmp_p
     sizes = ranked.groupBy("split", F.size(F.array_distinct("ranked_items"))).count()
     learned = SavedTable(spark, str(tmp_path / "metrics")).read().select("split", "map_at_12")
     with connect(source) as connection:
-        baseline = connection.sql(POPULARITY_METRICS).select("split, case_count, map_at_12").fetchall()
+        popularity = connection.sql(POPULARITY_METRICS)
+        baseline = popularity.select("split, case_count, map_at_12").fetchall()
     assert_rows(sizes, [(split, 12, cases) for split, cases, _ in baseline])
     learned = dict(learned.collect())
     assert all(learned[split] > score for split, _, score in baseline if split != "train")

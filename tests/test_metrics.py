@@ -41,8 +41,8 @@ def random_groups() -> dict:
 
 def test_binary_metrics_on_cases_worked_out_by_hand(table):
     groups = {
-        "mixed": [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 1), (0.3, 0), (0.1, 0), (None, 1), (math.nan, 1)],
-        "tied": [(0.9, 1), (0.9, 0)],
+        "mixed": [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 1), (0.3, 0), (0.1, 0)],
+        "tied": [(0.9, 1), (0.9, 0), (None, 1), (math.nan, 1)],
         "negative": [(0.5, 0)],
         "positive": [(0.1, 1)],
     }
@@ -68,7 +68,8 @@ def test_areas_are_exact_when_a_group_spans_many_partitions(table, large_scale):
 @pytest.mark.parametrize("bins", [4, 200, 16_384])
 def test_estimated_areas_keep_their_error_bound_however_scores_lie(table, bins):
     groups = random_groups()
-    rows = approx_curve_areas(scored(table, groups), "label", "score", ["model"], bins=bins).collect()
+    pairs = scored(table, groups)
+    rows = approx_curve_areas(pairs, "label", "score", ["model"], bins=bins).collect()
     assert len(rows) == len(groups)
     for row in rows:
         roc, pr = areas_by_definition(groups[row.model])
@@ -88,8 +89,8 @@ def test_estimated_areas_of_both_tasks_are_close_to_the_exact_ones(spark, hospit
             for task, sql in statements.items()
             for row in connection.sql(sql).fetchall()
         }
-    estimates = {row[:3]: row[3:] for row in evaluation.approx_curve_areas(spark, hospital).collect()}
-    assert estimates == {
+    estimates = evaluation.approx_curve_areas(spark, hospital).collect()
+    assert {row[:3]: row[3:] for row in estimates} == {
         group: (rows, positives, pytest.approx(roc, abs=0.005), pytest.approx(pr, abs=0.02))
         for group, (rows, positives, roc, pr) in exact.items()
     }

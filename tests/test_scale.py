@@ -46,7 +46,8 @@ def test_size_check_follows_the_session_threshold(spark, spark_settings):
 
 @pytest.mark.parametrize("how", ["inner", "left_semi"])
 def test_a_hot_key_is_split_even_in_consecutive_joins_on_it(skewed, large_scale, how):
-    first, second = (skewed.where(F.col("a") < bound).select("a").distinct() for bound in (ROWS, ROWS - 9))
+    first = skewed.select("a").distinct()
+    second = first.where("a != 1")
     assert largest_share(skewed.join(first, "a", how).join(second, "a", how)) >= 0.5
     assert largest_share(lookup(lookup(skewed, first, ["a"], how), second, ["a"], how)) < 0.25
 

@@ -28,8 +28,8 @@ def test_positions_are_computed_in_double_precision(table, n, val, test):
 @pytest.mark.parametrize("spread_seconds", [0, 1e-5, 3, 1e5, 1e10])
 def test_cutoffs_equal_those_of_a_full_sort(table, spread_seconds):
     generator = random.Random(0)
-    moments = [START + timedelta(seconds=generator.uniform(-1, 1) * spread_seconds) for _ in range(200)]
-    moments = sorted(moments + [START] * 100)
+    offsets = [generator.uniform(-1, 1) * spread_seconds for _ in range(200)] + [0] * 100
+    moments = sorted(START + timedelta(seconds=offset) for offset in offsets)
     val, test = moments[int(300 * 0.7)], moments[int(300 * 0.85)]
     train, held_in = bisect_left(moments, val), bisect_left(moments, test)
     sizes = splits.split_sizes(times(table, moments), "time")
@@ -47,16 +47,15 @@ def test_purging_drops_windows_that_touch_the_next_split(table):
     days = [START + timedelta(days=day) for day in range(7)]
     df, cutoffs = times(table, [None, *days]), splits.Cutoffs(days[2], days[5])
     assert values(splits.temporal_split(df, "time", cutoffs), "split").count(None) == 1
-    assert_rows(
-        splits.purged_split(df, "time", cutoffs, timedelta(days=1)),
-        [(days[0], "train"), (days[2], "val"), (days[3], "val"), (days[5], "test"), (days[6], "test")],
-    )
+    kept = {0: "train", 2: "val", 3: "val", 5: "test", 6: "test"}
+    purged = splits.purged_split(df, "time", cutoffs, timedelta(days=1))
+    assert_rows(purged, [(days[day], split) for day, split in kept.items()])
 
 
 @pytest.mark.parametrize("data", ["sample", "hospital"])
 def test_estimated_cutoffs_are_close_in_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    moments = sorted(row["charttime"] for row in read_rows(folder, "chartevents") if row["charttime"])
+    moments = sorted(filter(None, (row["charttime"] for row in read_rows(folder, "chartevents"))))
     estimates = {row.cutoff_name: row for row in approx_split_cutoffs(spark, folder).collect()}
     for name, fraction in (("val", 0.7), ("test", 0.85)):
         time, slack = estimates[name].cutoff_time, 0.001 * len(moments) + 2
@@ -66,7 +65,8 @@ def test_estimated_cutoffs_are_close_in_rank(spark, request, data):
 
 
 def test_estimated_cutoffs_of_no_times_are_null(table):
-    assert_rows(splits.approx_cutoffs(times(table, [None]), "time"), [("val", 0, None), ("test", 0, None)])
+    estimates = splits.approx_cutoffs(times(table, [None]), "time")
+    assert_rows(estimates, [("val", 0, None), ("test", 0, None)])
 
 
 def test_task_tables_are_replaced_by_a_second_run(spark, hospital, tmp_path):

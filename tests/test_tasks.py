@@ -11,6 +11,8 @@ from wardset.clinical.tasks import PNEUMONIA, PROCEDURE_LINKS, VENTILATION
 from wardset.operators.annotations import TableKeys, table_keys
 from wardset.operators.labels import MAX_INLINE_CODES, filter_by_code_label
 
+STUDIES = "study_id long, subject_id long, study_time timestamp_ntz"
+PROCEDURES = "subject_id long, starttime timestamp_ntz, itemid long"
 ITEMS = [(900, "Non-Invasive Ventilation"), (500, "Invasive Ventilation"), (700, None)]
 
 
@@ -22,8 +24,8 @@ def at(hours: float) -> datetime:
 def database(spark, table):
     def build(studies, procedures=(), findings=()) -> Database:
         tables = {
-            "studies": table("study_id long, subject_id long, study_time timestamp_ntz", *studies),
-            "procedureevents": table("subject_id long, starttime timestamp_ntz, itemid long", *procedures),
+            "studies": table(STUDIES, *studies),
+            "procedureevents": table(PROCEDURES, *procedures),
             "findings": table("study_id long, Pneumonia double", *findings),
             "d_items": table("itemid long, label string", *ITEMS),
         }

@@ -71,10 +71,8 @@ def test_several_horizons_at_once_equal_brute_force(table, anchors, events):
     flagged = temporal.flag_by_horizon(
         table(ANCHORS, *anchors), table(EVENTS, *events), TIMELINE, hours, "flag"
     )
-    assert_rows(
-        flagged,
-        [(*a, n, int(bool(following(a, events, timedelta(hours=n))))) for a in anchors for n in hours],
-    )
+    found = [(a, n, following(a, events, timedelta(hours=n))) for a in anchors for n in hours]
+    assert_rows(flagged, [(*anchor, n, int(bool(hits))) for anchor, n, hits in found])
 
 
 @few_examples

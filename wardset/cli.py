@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,16 @@ _TEXT_OPTIONS = {
     "model_file": "an ONNX file with the feature model",
 }
 
+# The fields of a task that can be changed.
+_TASK_OPTIONS = {
+    "target": {"help": "the name of the label column"},
+    "horizon": {"type": lambda hours: timedelta(hours=int(hours)), "metavar": "HOURS"},
+    "labels": {"nargs": "+", "help": "the dictionary labels of the procedures that count"},
+    "finding": {"help": "the findings column to look for"},
+    "uncertain": {"choices": ["ones", "zeros"], "help": "what uncertain findings count as"},
+    "top_k": {"type": int, "help": "how many ranked guesses count"},
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that ``arguments`` name and print the first rows of its result."""
@@ -90,6 +102,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         computed = ComputedVectors(_embedder(spark, options), options.image_folder)
         values["vectors"] = {"computed": computed, "cached": CachedVectors()}.get(options.vectors)
 
+    if "task" in parameters:
+        changes = {name: getattr(options, name, None) for name in _TASK_OPTIONS}
+        given = {name: value for name, value in changes.items() if value is not None}
+        values["task"] = replace(parameters["task"].default, **given)
+    if "text" in parameters and options.text:
+        values |= {"text": options.text, "parameters": options.parameters}
+
     result = job(spark, **values)
     if options.output and "output" not in parameters:
         result = save_table(result, options.output, options.job)
@@ -113,22 +132,34 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         offered.add("model_file")
     if "vectors" in parameters:
         offered.add("image_folder")
-        command.add_argument("--vectors", choices=["computed", "cached", "none"], default="computed")
+        kinds = ["computed", "cached", "none"]
+        command.add_argument("--vectors", choices=kinds, default="computed")
     for name, purpose in _TEXT_OPTIONS.items():
         if name in offered:
             required = name in parameters and parameters[name].default is inspect.Parameter.empty
             command.add_argument(_flag(name), required=required, help=purpose)
     if "settings" in parameters:
-        for rule in fields(CohortRules):
-            command.add_argument(
-                _flag(rule.name), type=int, default=rule.default, help=f"default {rule.default}"
-            )
-        command.add_argument("--tables", nargs="+", choices=DATABASE_TABLES, metavar="TABLE")
+        _add_settings_options(command)
+    if "task" in parameters:
+        for name in (field.name for field in fields(parameters["task"].default)):
+            if name in _TASK_OPTIONS:
+                command.add_argument(_flag(name), **_TASK_OPTIONS[name])
+    if "text" in parameters:
+        command.add_argument("--text", help="SQL with tables as {name} and parameters as :name")
+        command.add_argument("--parameters", type=json.loads, default={}, help="a JSON object")
+    command.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+
+
+def _add_settings_options(command: argparse.ArgumentParser) -> None:
+    for rule in fields(CohortRules):
         command.add_argument(
-            "--drop", nargs="*", metavar="TABLE.COLUMN", help="instead of the default drop lists"
+            _flag(rule.name), type=int, default=rule.default, help=f"default {rule.default}"
         )
-        command.add_argument("--numeric-match", choices=["text", "value"], default="text")
-    command.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    command.add_argument("--tables", nargs="+", choices=DATABASE_TABLES, metavar="TABLE")
+    command.add_argument(
+        "--drop", nargs="*", metavar="TABLE.COLUMN", help="instead of the default drop lists"
+    )
+    command.add_argument("--numeric-match", choices=["text", "value"], default="text")
 
 
 def _settings(options: argparse.Namespace) -> Settings:

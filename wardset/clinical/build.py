@@ -96,14 +96,16 @@ class DatabaseBuild(CohortExtract):
         if "findings" in self:
             steps["orphans"] = self.report_orphan_findings
         done = run_concurrently(self.spark, lambda step: steps[step](), steps)
-        publish(self.spark, self.folder, self, done.get("cutoffs"), orphan_findings=done.get("orphans"))
+        cutoffs, orphans = done.get("cutoffs"), done.get("orphans")
+        publish(self.spark, self.folder, self, cutoffs, orphan_findings=orphans)
         return Database.load(self.spark, self.folder)
 
     def _provide(self, name: str) -> DataFrame:
         if name not in self:
             return super()._provide(name)
         table = saved_table(self.spark, self.folder, name)
-        self.reused[name] = materialize_table(table, partial(self._finish, name), self._inputs(name))
+        compute = partial(self._finish, name)
+        self.reused[name] = materialize_table(table, compute, self._inputs(name))
         log.info("%s table %s", "Reused" if self.reused[name] else "Saved", name)
         return table.read()
 

@@ -47,11 +47,12 @@ class Database(Mapping[str, DataFrame]):
     def save(self, folder: str) -> None:
         """Write each table to a folder of its name below ``folder``, and the cut-offs with them."""
         cutoffs = self.cutoffs if "studies" in self else self._cutoffs
-        tables = dict(self)
-        run_concurrently(
-            self.spark, lambda name: saved_table(self.spark, folder, name).replace(tables[name]), tables
-        )
-        publish(self.spark, folder, tables, cutoffs)
+
+        def write(name: str) -> None:
+            saved_table(self.spark, folder, name).replace(self[name])
+
+        run_concurrently(self.spark, write, self)
+        publish(self.spark, folder, self, cutoffs)
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> Database:
@@ -85,6 +86,11 @@ def publish(
     manifest.finish(manifest.next_name(), {**record, **notes})
 
 
+def is_saved_database(spark: SparkSession, folder: str) -> bool:
+    """Whether a database has been published in ``folder``."""
+    return Versions(spark, f"{folder}/{_MANIFEST}").record() is not None
+
+
 def read_manifest(spark: SparkSession, folder: str) -> dict:
     """What ``publish`` last recorded in ``folder``."""
     manifest = Versions(spark, f"{folder}/{_MANIFEST}").record()

@@ -6,7 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardset.clinical.database import Database
+from wardset.clinical.database import Database, is_saved_database
 from wardset.clinical.schema import DATABASE_TABLES, KEY_OWNERS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.studies import first_images
@@ -14,7 +14,7 @@ from wardset.operators import cleaning
 from wardset.operators.annotations import TableKeys, annotate_table, detect_time_column
 from wardset.operators.cohort import COHORT_KEYS, enrich_stays, scope_to_cohort, select_cohort
 from wardset.operators.integrity import drop_orphans, integrity_report
-from wardset.sources.tables import Source
+from wardset.sources.tables import CATALOG_PREFIX, Source
 from wardset.sources.workspace import checkpoint_table
 
 log = logging.getLogger(__name__)
@@ -90,6 +90,17 @@ class CohortExtract(Database):
         return self.scope(raw)
 
 
+def open_database(
+    spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
+) -> Database:
+    """The database saved in ``source`` if there is one, else an extract of its raw tables."""
+    if str(source).startswith(CATALOG_PREFIX) or not is_saved_database(spark, source):
+        return CohortExtract(spark, source, settings)
+    if settings != DEFAULT_SETTINGS:
+        raise ValueError(f"{source} is already built; other settings need the raw tables")
+    return Database.load(spark, source)
+
+
 def _keys(name: str, rows: DataFrame) -> TableKeys:
     """Patients are the root of the graph; in other tables every key points to its owner."""
     present = {key: owner for key, owner in KEY_OWNERS.items() if key in rows.columns}

@@ -75,14 +75,13 @@ class StudyClassifier:
 
 def _features(dimension: int) -> Column:
     """The inputs as one vector. A malformed image vector counts as missing."""
-    # Null, and so not true, if the vector holds a null.
-    is_finite = ~F.arrays_overlap(VECTOR, F.lit([math.nan, math.inf, -math.inf]).cast("array<float>"))
-    image = F.when((F.size(VECTOR) == dimension) & is_finite, F.col(VECTOR))
+    not_finite = F.lit([math.nan, math.inf, -math.inf]).cast("array<float>")
+    # The overlap is null, and so fails the test as well, if the vector holds a null.
+    is_sound = (F.size(VECTOR) == dimension) & ~F.arrays_overlap(VECTOR, not_finite)
+    image = F.when(is_sound, F.col(VECTOR)).otherwise(zero_vector(dimension))
     facts = [
         F.col(VECTOR_OK),
         F.least("age", F.lit(_OLDEST_AGE)),
         *(F.col("gender").eqNullSafe(gender) for gender in _GENDERS),
     ]
-    return array_to_vector(
-        F.concat(image.otherwise(zero_vector(dimension)), F.array(*(f.cast("float") for f in facts)))
-    )
+    return array_to_vector(F.concat(image, F.array(*(fact.cast("float") for fact in facts))))

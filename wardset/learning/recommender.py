@@ -21,15 +21,17 @@ def fit_recommender(
     k: int,
     smoothing: float = 50.0,
 ) -> DataFrame:
-    """The best ``k`` items of ``catalog`` for each context, and under a null context for all others.
+    """The best ``k`` items of ``catalog`` per context; the null context serves unknown ones.
 
     A context's counts are topped up with ``smoothing`` pseudo-counts that follow the overall
     frequencies, so a rare context stays close to the overall ranking. An item that a context has
-    never seen can only be among its best if it is among the overall best, so only those are tried.
+    never seen can be among its best only if it is among the overall best, so trying just those
+    gives the same lists as scoring the whole catalog.
     """
     counts = checkpoint_table(_count_items(examples, items, context))
     unseen = catalog.toDF("item").withColumn("uses", F.lit(0))
-    overall = counts.drop(context).unionByName(unseen).groupBy("item").agg(F.sum("uses").alias("uses"))
+    per_item = counts.drop(context).unionByName(unseen).groupBy("item")
+    overall = per_item.agg(F.sum("uses").alias("uses"))
     total = counts.agg(F.sum("uses")).first()[0] or 1
     fallback = _top_items(overall, k)
 

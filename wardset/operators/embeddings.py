@@ -36,7 +36,8 @@ class Embedder:
         images = decode_images(files, self.decoder)
         prepare = partial(model_input, size=self.model.input_size)
         pooled = infer_features(images, self.model, self.batch_size, prepare, pooled=True)
-        return zero_fill_failures(pooled.withColumnRenamed("features", VECTOR), self.model.dimension)
+        vectors = pooled.withColumnRenamed("features", VECTOR)
+        return zero_fill_failures(vectors, self.model.dimension)
 
 
 def zero_fill_failures(df: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:

@@ -38,7 +38,10 @@ def transform_images(images: DataFrame, *steps: Step) -> DataFrame:
     def run(image: np.ndarray) -> np.ndarray:
         return reduce(lambda result, step: step(result), steps, image)
 
-    return _map_batches(images, lambda: lambda batch: pack_images(_each(run, batch)), "image", FLOAT_IMAGE)
+    def transform_batch(batch: list[np.ndarray | None]) -> pa.Array:
+        return pack_images(_each(run, batch))
+
+    return _map_batches(images, lambda: transform_batch, "image", FLOAT_IMAGE)
 
 
 def grayscale_images(images: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def cascade_drop_orphans(
         return keep_known(rows, known)
 
     def finish(names: list[str]) -> None:
-        current.update(run_concurrently(spark, lambda name: save(name, without_orphans(name)), names))
+        saved = run_concurrently(spark, lambda name: save(name, without_orphans(name)), names)
+        current.update(saved)
 
     while ready := [name for name in pending if all(k.parent not in pending for k in links[name])]:
         finish(ready)

@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         joined = rows.join(table, list(on), how)
     else:
         if how != "inner" and not rows.isStreaming and will_broadcast(rows.select(*on)):
-            # Spark cannot broadcast the side that a join preserves, but its keys can thin the other.
+            # The side that a join preserves cannot be broadcast, but its keys can thin the other.
             table = table.join(rows.select(*on), list(on), "left_semi")
         # The first term is always 0; it keeps the optimizer from folding the marker away.
         marker = F.hash(on[0]) % 1 + next(_JOIN_NUMBERS)

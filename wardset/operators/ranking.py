@@ -27,7 +27,7 @@ def dense_index(
     ranges = _save_ranges(ranges.withColumn("_row", F.monotonically_increasing_id()), by)
     pieces = ranges.groupBy(*_PIECE).agg(F.count("*").alias("_keys"), F.min("_row").alias("_first"))
     shifts = pieces.select(*_PIECE, (_earlier_total("_keys") - F.col("_first")).alias("_shift"))
-    return ranges.join(shifts, _PIECE).select(*order, (F.col("_row") + F.col("_shift")).alias(index))
+    return ranges.join(shifts, _PIECE).select(*order, F.expr("_row + _shift").alias(index))
 
 
 def running_totals(
@@ -39,10 +39,11 @@ def running_totals(
     """
     ranges = _save_ranges(df.repartitionByRange(*by, *order), by)
     pieces = ranges.groupBy(*_PIECE).agg(*(F.sum(name).alias(name) for name in amounts))
+    group = Window.partitionBy("_group")
     shifts = pieces.select(
         *_PIECE,
         *(_earlier_total(name).alias(f"running_{name}") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy("_group")).alias(f"total_{name}") for name in amounts),
+        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
     so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in amounts}

@@ -121,10 +121,11 @@ def count_open_intervals(
         ends = F.expr("stack(2, _start, 1, _end, -1)").alias(time, "_step")
         steps.append(valid.select(entity, ends, F.lit(kind).alias("_kind")))
     instants = filter_valid_anchors(union_all(steps), time, entity).groupBy(entity, time)
-    changes = instants.agg(
-        F.bool_or(F.isnull("_kind")).alias("_is_anchor"),
-        *(F.sum(F.when(F.col("_kind") == k, F.col("_step")).otherwise(0)).alias(k) for k in intervals),
+    net_steps = (
+        F.sum(F.when(F.col("_kind") == kind, F.col("_step")).otherwise(0)).alias(kind)
+        for kind in intervals
     )
+    changes = instants.agg(F.bool_or(F.isnull("_kind")).alias("_is_anchor"), *net_steps)
     totals = running_totals(changes, [], [F.col(entity), F.col(time)], list(intervals))
     counts = totals.where("_is_anchor").select(
         entity, time, *(F.col(f"running_{kind}").alias(kind) for kind in intervals)

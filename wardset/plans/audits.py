@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import PNEUMONIA, VENTILATION, timed_studies
 from wardset.operators.labels import align_labels, is_positive
@@ -25,7 +25,8 @@ def ventilation_risk_status(
         "subject_id", F.col("intime") - F.lit(VENTILATION.horizon), "outtime"
     )
     orders = VENTILATION.onsets(db.scope(db.source["procedureevents"]), db["d_items"])
-    intervals = {"stays": stays, "ventilations": orders.select("subject_id", "starttime", "endtime")}
+    ventilations = orders.select("subject_id", "starttime", "endtime")
+    intervals = {"stays": stays, "ventilations": ventilations}
     studies = count_open_intervals(timed_studies(db), "subject_id", "study_time", intervals)
     status = (
         F.when(F.col("ventilations") > 0, "ventilated")
@@ -43,9 +44,10 @@ def pneumonia_follow_up_status(
     A 1 is ``persisting`` if the study already shows pneumonia and ``new`` if not. A 0 is
     ``ruled_out`` if a later study in the window was read, and ``unobserved`` if none was.
     """
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     shown = F.bool_or(is_positive(PNEUMONIA.finding, PNEUMONIA.uncertain)).alias("shown")
-    read = align_labels(timed_studies(db), db["findings"].groupBy("study_id").agg(shown), "study_id")
+    per_study = db["findings"].groupBy("study_id").agg(shown)
+    read = align_labels(timed_studies(db), per_study, "study_id")
     flags = {PNEUMONIA.target: F.col("shown"), "is_followed": F.lit(True)}
     is_labelled = F.col(PNEUMONIA.target) == 1
     status = (
@@ -66,7 +68,7 @@ def split_patient_overlap(
 
     Splitting by time lets a model be tested on patients it was trained on; this shows how often.
     """
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     studies = temporal_split(timed_studies(db), "study_time", db.cutoffs)
     memberships = {f"in_{split}": F.bool_or(F.col("split") == split) for split in SPLITS}
     patients = studies.groupBy("subject_id").agg(

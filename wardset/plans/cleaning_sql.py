@@ -7,7 +7,8 @@ _PARSED_ENTRIES = r"""
     SELECT *, CASE WHEN isfinite(number) THEN number END AS parsed_value
     FROM (
         SELECT *, try_cast(regexp_extract(
-            value, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1) AS DOUBLE) AS number
+            value, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1
+        ) AS DOUBLE) AS number
         FROM chartevents
     )
 """

@@ -58,7 +58,7 @@ RELOADED_DATABASE = f"""
 def _rebuilt(name: str, rows: str, columns: str, time: str = "") -> str:
     return f"""
         SELECT '{name}' AS table_name, count(*) AS row_count,
-               (SELECT list_sort(list(column_name)) FROM (DESCRIBE {columns})) AS column_names,
+               (SELECT list_sort(list(column_name)) FROM (DESCRIBE FROM {columns})) AS column_names,
                nullif('{time}', '') AS time_column
         FROM {rows}
     """
@@ -66,11 +66,11 @@ def _rebuilt(name: str, rows: str, columns: str, time: str = "") -> str:
 
 OLDER_PATIENTS_DATABASE = with_tables(cohort(65, 24, 120)) + " UNION ALL ".join(
     [
-        _rebuilt("patients", "patients", "FROM patients"),
-        _rebuilt("icustays", "stays", "FROM stays", "intime"),
-        _rebuilt("admissions", "visits", "FROM admissions SELECT * EXCLUDE deathtime", "admittime"),
-        _rebuilt("procedureevents", "procedures", "FROM procedureevents", "starttime"),
-        _rebuilt("d_items", "items", "FROM d_items"),
-        _rebuilt("chartevents", "measurements", "FROM chartevents SELECT * EXCLUDE value", "charttime"),
+        _rebuilt("patients", "patients", "patients"),
+        _rebuilt("icustays", "stays", "stays", "intime"),
+        _rebuilt("admissions", "visits", "admissions SELECT * EXCLUDE deathtime", "admittime"),
+        _rebuilt("procedureevents", "procedures", "procedureevents", "starttime"),
+        _rebuilt("d_items", "items", "d_items"),
+        _rebuilt("chartevents", "measurements", "chartevents SELECT * EXCLUDE value", "charttime"),
     ]
 )

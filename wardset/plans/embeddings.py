@@ -111,5 +111,6 @@ def pool_features(
     spark: SparkSession, source: str, channels: int = 16, cells: int = 64
 ) -> DataFrame:
     """Read each cached vector as a stack of feature maps and reduce it to a mean per channel."""
-    maps = scan_table(spark, source, "embedding_cache").select("study_id", F.col(VECTOR).alias("pooled"))
+    cache = scan_table(spark, source, "embedding_cache")
+    maps = cache.select("study_id", F.col(VECTOR).alias("pooled"))
     return images.pool_features(maps, "pooled", channels, cells)

@@ -82,7 +82,8 @@ def approx_curve_areas(
     """Estimate both curve areas on both binary tasks from histograms, without sorting scores."""
     db = CohortExtract(spark, source, settings)
     pairs = {task.name: _scored_labels(db, task) for task in (VENTILATION, PNEUMONIA)}
-    return metrics.approx_curve_areas(stack_tables(pairs, "task"), "label", "score", ("task", *_GROUP))
+    groups = ("task", *_GROUP)
+    return metrics.approx_curve_areas(stack_tables(pairs, "task"), "label", "score", groups)
 
 
 def _scored_labels(db: CohortExtract, task: BinaryTask) -> DataFrame:

@@ -32,7 +32,7 @@ HIGH_READINGS_PARAMETERS = {
     "min_value": 37.5,
 }
 
-# A sketch keeps 2^14 hashes: it is exact up to that many keys, with a standard error of 0.8% beyond.
+# A sketch keeps 2^14 hashes: exact up to that many keys, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import open_database
 from wardset.clinical.schema import KEY_OWNERS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.operators import graph, ranking
@@ -25,9 +25,9 @@ def remap_keys(spark: SparkSession, source: str) -> DataFrame:
     """All measurements with node indices for their stay and code; unknown ones are dropped."""
     tables = Source(spark, source)
     measurements = tables["chartevents"].select("stay_id", "itemid", "charttime", "value")
-    for key, owner, name in (("itemid", "d_items", "item_index"), ("stay_id", "icustays", "stay_index")):
+    for key, name in (("itemid", "item_index"), ("stay_id", "stay_index")):
         # Once saved, an index has a known size, and a small one spares the measurements a shuffle.
-        index = checkpoint_table(ranking.dense_index(tables[owner], key))
+        index = checkpoint_table(ranking.dense_index(tables[KEY_OWNERS[key]], key))
         measurements = ranking.remap_keys(measurements, index, key, name)
     return measurements
 
@@ -38,9 +38,9 @@ def graph_edges(
     output: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Save the database as a graph, in ``nodes`` and ``edges`` below ``output``; return the edges."""
+    """Save the database as a graph, in ``output/nodes`` and ``output/edges``; return the edges."""
     folder = output_folder(spark, output, "graph")
-    extract = CohortExtract(spark, source, settings)
-    tables = {name: extract[name] for name in extract if name in KEY_OWNERS.values()}
+    db = open_database(spark, source, settings)
+    tables = {name: db[name] for name in db if name in KEY_OWNERS.values()}
     nodes = save_table(graph.graph_nodes(tables), f"{folder}/nodes", "nodes", ["table_name"])
     return save_table(graph.graph_edges(tables, nodes), f"{folder}/edges", "edges")

@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import open_database
 from wardset.clinical.schema import SOURCE_FOREIGN_KEYS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.operators import integrity
 from wardset.operators.integrity import ForeignKey
-from wardset.operators.joins import stack_tables, union_all
-from wardset.operators.reports import with_empty_groups
+from wardset.operators.joins import union_all
 from wardset.sources.saved import save_table
-from wardset.sources.tables import Source
+from wardset.sources.tables import Source, literal_table
 from wardset.sources.workspace import output_folder
 
 # For a cascade, an image also needs a patient who has been in intensive care.
@@ -52,17 +50,16 @@ def cascade_drop_orphans(
         raw, foreign_keys, save=lambda name, rows: save_table(rows, f"{folder}/{name}", name)
     )
 
-    def rows(version: dict[str, DataFrame]) -> DataFrame:
-        return stack_tables({name: df.select() for name, df in version.items()}, "table_name")
+    def sizes(name: str) -> dict:
+        before, after = raw[name].count(), kept[name].count()
+        return {"table_name": name, "rows_before": before, "rows_after": after}
 
-    counts = stack_tables({False: rows(raw), True: rows(kept)}, "is_kept").groupBy("table_name").agg(
-        F.count_if(~F.col("is_kept")).alias("rows_before"), F.count_if("is_kept").alias("rows_after")
-    )
-    return with_empty_groups(counts, {"table_name": list(raw)})
+    rows = list(run_concurrently(spark, sizes, raw).values())
+    return literal_table(spark, rows, "table_name string, rows_before long, rows_after long")
 
 
 def validate_database(
     spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Count repeated primary keys, dangling foreign keys and missing times in the database."""
-    return integrity.validate_tables(CohortExtract(spark, source, settings))
+    return integrity.validate_tables(open_database(spark, source, settings))

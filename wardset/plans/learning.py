@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import (
     PNEUMONIA,
@@ -83,10 +83,10 @@ def popular_procedures_baseline(
     task: LinkTask = PROCEDURE_LINKS,
 ) -> DataFrame:
     """Score the guess that everyone gets the procedures most common in the training split."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     rows = checkpoint_table(temporal_split(task.table(db, distinct=True), "study_time", db.cutoffs))
     guess = most_common_items(rows.where(F.col("split") == "train"), task.target, task.top_k)
-    metrics = ranking_metrics(rows.withColumn(RANKED, guess), task.target, RANKED, task.top_k, ["split"])
+    metrics = _link_metrics(rows.withColumn(RANKED, guess), task)
     return metrics.select("split", guess.alias(RANKED), *metrics.columns[1:])
 
 
@@ -99,7 +99,7 @@ def learn_procedure_links(
 ) -> DataFrame:
     """Learn which procedures follow an X-ray in each care unit, and rank them for every X-ray."""
     folder = output_folder(spark, output, f"{task.name}-model")
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     items = dense_index(db["d_items"], "itemid")
     links = task.link(timed_studies(db), db["procedureevents"], items, distinct=True)
     units = db["icustays"].groupBy("subject_id").agg(F.min(_CARE_UNIT).alias(_CARE_UNIT))
@@ -113,14 +113,15 @@ def learn_procedure_links(
 
     ranked = recommend(temporal_split(rows, "study_time", db.cutoffs), model, _CARE_UNIT)
     predictions = save_table(ranked, f"{folder}/predictions", "predictions")
-    _report(ranking_metrics(_held_out(predictions), task.target, RANKED, task.top_k, ["split"]), folder)
+    _report(_link_metrics(_held_out(predictions), task), folder)
     return predictions.select("study_time", "subject_id", "split", RANKED)
 
 
 def _labelled_studies(db: CohortExtract, task: BinaryTask) -> DataFrame:
     """One row per study of the task, with its split, patient facts and label."""
     labels = temporal_split(task.label_studies(db).distinct(), "study_time", db.cutoffs)
-    return lookup(labels, db["patients"], ["subject_id"], "inner").select(*_STUDY_FACTS, task.target)
+    with_facts = lookup(labels, db["patients"], ["subject_id"], "inner")
+    return with_facts.select(*_STUDY_FACTS, task.target)
 
 
 def _with_vectors(db: CohortExtract, studies: DataFrame) -> DataFrame:
@@ -146,6 +147,10 @@ def _learn_labels(db: CohortExtract, task: BinaryTask, output: str | None) -> Da
     return predictions
 
 
+def _link_metrics(predictions: DataFrame, task: LinkTask) -> DataFrame:
+    return ranking_metrics(predictions, task.target, RANKED, task.top_k, ["split"])
+
+
 def _held_out(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("split") != "train")
 

@@ -29,6 +29,8 @@ POPULARITY_METRICS = f"""
         FROM (SELECT unnest(list_distinct(itemid)) AS item FROM cases WHERE split = 'train')
         GROUP BY item
     ),
-    guess AS (SELECT coalesce(list(item ORDER BY uses DESC, item)[:12], []) AS ranked_items FROM counts)
+    guess AS (
+        SELECT coalesce(list(item ORDER BY uses DESC, item)[:12], []) AS ranked_items FROM counts
+    )
     {ranking_metrics("FROM cases, guess", by="split, ranked_items")}
 """

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import STUDY_TO_PROCEDURE, VENTILATION, EventOnsetTask, timed_studies
 from wardset.functions.times import micros_between
@@ -49,7 +49,7 @@ def join_future_events(
     horizon: timedelta = _DAY,
 ) -> DataFrame:
     """Pair every study with each procedure that follows it in time, with its label and delay."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     orders = db["procedureevents"].select("orderid", "subject_id", "itemid", "starttime")
     labelled = orders.join(db["d_items"].select("itemid", "label"), "itemid", "left")
     pairs = temporal.join_future_events(timed_studies(db), labelled, STUDY_TO_PROCEDURE, horizon)

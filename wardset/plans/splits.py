@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import PNEUMONIA, PROCEDURE_LINKS, VENTILATION
 from wardset.operators.annotations import detect_time_column, table_keys
@@ -31,7 +31,7 @@ def split_cutoffs(
     spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Find the exact times that split the cohort's studies 70/15/15, and the size of each part."""
-    return split_sizes(CohortExtract(spark, source, settings)["studies"], "study_time")
+    return split_sizes(open_database(spark, source, settings)["studies"], "study_time")
 
 
 def split_cutoffs_by_table(spark: SparkSession, source: str) -> DataFrame:
@@ -60,7 +60,7 @@ def split_database(
     All tables are cut at the studies' split times. Rows without a time go to the split ``none``.
     """
     folder = output_folder(spark, output, "splits")
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     tables = {
         name: temporal_split(db[name], table_keys(db[name]).time_column, db.cutoffs, _UNTIMED)
         for name in (*_EVENT_TABLES, "studies")
@@ -85,7 +85,7 @@ def split_task_tables(
 ) -> DataFrame:
     """Save a table per task and split, as ``output/TASK/SPLIT``, and describe what was saved."""
     folder = output_folder(spark, output, "tasks")
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     cutoffs = db.cutoffs
     tasks = {task.name: task for task in (VENTILATION, PNEUMONIA, PROCEDURE_LINKS)}
     tables = run_concurrently(spark, lambda name: checkpoint_table(tasks[name].table(db)), tasks)
@@ -117,7 +117,7 @@ def purged_task_split(
     spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Split both binary tasks, without the rows whose label would leak from the next split."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     tables = {
         task.name: purged_split(task.table(db), "study_time", db.cutoffs, task.horizon).select(
             "split", "study_time", "subject_id", F.col(task.target).alias("target")

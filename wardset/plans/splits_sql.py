@@ -54,7 +54,8 @@ DATABASE_SPLIT_COUNTS = f"""
            count(DISTINCT subject_id) AS patient_count
     FROM (VALUES ('icustays'), ('procedureevents'), ('chartevents'), ('studies')) a(table_name)
     CROSS JOIN (VALUES ('train'), ('val'), ('test'), ('none')) b(split)
-    LEFT JOIN (SELECT *, {split_of("moment")} AS split FROM events, cutoffs) USING (table_name, split)
+    LEFT JOIN (SELECT *, {split_of("moment")} AS split FROM events, cutoffs)
+        USING (table_name, split)
     GROUP BY ALL
 """
 

@@ -2,7 +2,8 @@
 
 New Parquet files of a raw table land below ``inbox/TABLE``. Without an ``interval`` a job takes
 in what has arrived since its last run and returns the table, which suits a scheduler; with one,
-such as ``"1 minute"``, it runs until it is stopped.
+such as ``"1 minute"``, it runs until it is stopped. The cohort, studies and dictionary come from
+``source``; they and the settings must stay the same for as long as an ``output`` is in use.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ def follow_measurements(
 ) -> DataFrame:
     """Keep the cohort's numeric measurements up to date as bedside entries arrive."""
     db, sink = CohortExtract(spark, source, settings), StreamSink(spark, output, interval)
-    return sink.result_of(tables.stream_measurements(read_feed(spark, inbox, "chartevents"), db, sink))
+    entries = read_feed(spark, inbox, "chartevents")
+    return sink.result_of(tables.stream_measurements(entries, db, sink))
 
 
 def follow_studies(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.extract import open_database
 from wardset.clinical.schema import FINDINGS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import (
@@ -44,7 +44,7 @@ def ventilation_task(
     task: EventOnsetTask = VENTILATION,
 ) -> DataFrame:
     """Save for each X-ray study whether invasive ventilation starts within the next 24 hours."""
-    return save_table(task.table(CohortExtract(spark, source, settings)), output, task.name)
+    return save_table(task.table(open_database(spark, source, settings)), output, task.name)
 
 
 def pneumonia_task(
@@ -55,7 +55,7 @@ def pneumonia_task(
     task: ProgressionTask = PNEUMONIA,
 ) -> DataFrame:
     """Save for each X-ray reading whether a later study shows pneumonia within seven days."""
-    return save_table(task.table(CohortExtract(spark, source, settings)), output, task.name)
+    return save_table(task.table(open_database(spark, source, settings)), output, task.name)
 
 
 def procedure_link_task(
@@ -66,7 +66,7 @@ def procedure_link_task(
     task: LinkTask = PROCEDURE_LINKS,
 ) -> DataFrame:
     """Save for each patient and X-ray time the procedures that start within the next 24 hours."""
-    return save_table(task.table(CohortExtract(spark, source, settings)), output, task.name)
+    return save_table(task.table(open_database(spark, source, settings)), output, task.name)
 
 
 def ventilation_prevalence(
@@ -76,7 +76,7 @@ def ventilation_prevalence(
     task: EventOnsetTask = VENTILATION,
 ) -> DataFrame:
     """Report how many studies the ventilation task has and how many of them are positive."""
-    return label_prevalence(task.label_studies(CohortExtract(spark, source, settings)), task.target)
+    return label_prevalence(task.label_studies(open_database(spark, source, settings)), task.target)
 
 
 def ventilation_by_horizon(
@@ -86,7 +86,7 @@ def ventilation_by_horizon(
     hours: Sequence[int] = (6, 12, 24, 48, 168),
 ) -> DataFrame:
     """Label each study for ventilation at several horizons, in one pass over the procedures."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     onsets = VENTILATION.onsets(db["procedureevents"], db["d_items"])
     labels = flag_by_horizon(timed_studies(db), onsets, STUDY_TO_PROCEDURE, hours, "ventilation")
     return labels.select("study_id", "horizon_hours", "subject_id", "study_time", "ventilation")
@@ -96,7 +96,7 @@ def onset_prevalence_by_procedure(
     spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Report how often each procedure follows a study within a day, to find usable onset tasks."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     studies = timed_studies(db)
     names = db["d_items"].select("itemid", "label").where(F.col("label").isNotNull())
     procedures = db["procedureevents"].join(names, "itemid")
@@ -122,7 +122,7 @@ def progression_all_findings(
     findings: Sequence[str] = FINDINGS,
 ) -> DataFrame:
     """Tell for each study and finding whether it is present now and within the next seven days."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     present = db["findings"].groupBy("study_id").agg(
         *(F.bool_or(is_positive(name)).alias(name) for name in findings)
     )
@@ -150,7 +150,7 @@ def pneumonia_label_variants(
     days: Sequence[int] = (1, 4, 7),
 ) -> DataFrame:
     """Report how the pneumonia labels change with the horizon and the policy on uncertainty."""
-    db = CohortExtract(spark, source, settings)
+    db = open_database(spark, source, settings)
     per_study = db["findings"].groupBy("study_id").agg(
         F.count("*").alias("readings"),
         *(F.bool_or(is_positive(PNEUMONIA.finding, p)).alias(p) for p in UNCERTAIN_POLICIES),

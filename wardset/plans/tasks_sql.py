@@ -104,7 +104,9 @@ PROGRESSION_BY_FINDING = f"""
 
 PNEUMONIA_VARIANTS = f"""
     {WITH_TASKS},
-    variants AS (FROM (VALUES (1), (4), (7)) a(horizon_days), (VALUES ('ones'), ('zeros')) b(policy)),
+    variants AS (
+        FROM (VALUES (1), (4), (7)) a(horizon_days), (VALUES ('ones'), ('zeros')) b(policy)
+    ),
     relabelled AS (
         SELECT horizon_days, policy, target, EXISTS (
             FROM readings e

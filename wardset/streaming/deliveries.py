@@ -32,7 +32,7 @@ class ProcedureLedger:
             self.procedures.upsert(orders, ["orderid"])
 
     def changes_since(self, earlier: DataFrame) -> DataFrame:
-        """Each study's label in ``earlier``, a former ``labels.read()``, next to its current one."""
+        """Each study's label in ``earlier``, a former ``labels.read()``, and its current one."""
         target = F.col(self._task.target)
         before = earlier.select("study_id", target.alias("label_before"))
         return self.labels.read().join(before, "study_id").select(

@@ -60,7 +60,7 @@ def stream_progression_labels(
             F.sum("reading_count").alias("reading_count"),
             F.bool_or("is_positive").alias("is_positive"),
             # Null for a study with a new reading, so that it is written whatever its label.
-            F.when(F.bool_and(F.isnotnull("saved_label")), F.max("saved_label")).alias("saved_label"),
+            F.expr("if(every(saved_label IS NOT NULL), max(saved_label), NULL) AS saved_label"),
         )
         changed = task.flag(merged).where(~F.col(task.target).eqNullSafe(F.col("saved_label")))
         labels.upsert(changed.drop("saved_label"), ["study_id"], tag)

@@ -49,11 +49,9 @@ def stream_findings(findings: DataFrame, images: DataFrame, sink: StreamSink) ->
     without it, but would have to keep every findings row in its state for good.
     """
     released, waiting, studies = sink.table(), sink.table("waiting"), sink.table("studies")
-    arrivals = (
-        replace_nan(findings)
-        .withColumn("is_image", F.lit(False))
-        .unionByName(images.select("study_id", F.lit(True).alias("is_image")), allowMissingColumns=True)
-    )
+    new_findings = replace_nan(findings).withColumn("is_image", F.lit(False))
+    new_images = images.select("study_id", F.lit(True).alias("is_image"))
+    arrivals = new_findings.unionByName(new_images, allowMissingColumns=True)
 
     def release(batch: DataFrame, tag: str) -> None:
         studies.append(batch.where("is_image").select("study_id").distinct(), tag)
