@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable
 from importlib import resources
 from threading import Lock
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,8 @@ def _register(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as entries:
         for name, bytecode in compiler.getBytecodes().items():
             entries.writestr(zipfile.ZipInfo(name.replace(".", "/") + ".class"), bytes(bytecode))
-    jar = ScratchFolder(shared_folder(spark), "decoder") / "wardset-image-decoder.jar"
+    # Jar names must differ among all sessions of an application.
+    jar = ScratchFolder(shared_folder(spark), "decoder") / f"wardset-{uuid4().hex}.jar"
     jar.create(archive.getvalue())
     spark.sql(f"ADD JAR '{jar}'")
 
