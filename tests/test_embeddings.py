@@ -48,7 +48,8 @@ def patch_network() -> bytes:
     return field(1, 8) + field(7, node, field(2, b"patches"), ends) + field(8, field(2, 13))
 
 
-def test_the_model_sees_only_readable_images_in_bounded_batches(table):
+@pytest.mark.parametrize("arrow_rows", ["7", "10000"])
+def test_the_model_sees_only_readable_images_in_full_batches(table, spark_settings, arrow_rows):
     def batch_sizes(batch):
         assert batch.shape[1:] == (1, 224, 224) and batch.dtype == np.float32
         return np.full((len(batch), 2), len(batch))
@@ -57,7 +58,8 @@ def test_the_model_sees_only_readable_images_in_bounded_batches(table):
     files = table(FILES, *enumerate([b""] * 64 + [good] * 65 + [None])).coalesce(1)
     vectors = Embedder(FeatureModel("sizes", lambda: batch_sizes, dimension=2)).embed(files)
     sizes = [0] * 64 + [64] * 64 + [1, 0]
-    assert_rows(vectors, [(n, [size, size], size > 0) for n, size in enumerate(sizes)])
+    with spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows}):
+        assert_rows(vectors, [(n, [size, size], size > 0) for n, size in enumerate(sizes)])
 
 
 def test_a_model_of_the_wrong_shape_fails_instead_of_giving_zeros(table):

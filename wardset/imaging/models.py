@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -31,6 +32,17 @@ class FeatureModel:
     dimension: int = EMBEDDING_DIMENSION
     input_size: int = INPUT_SIZE
 
+    def feature_maps(self, images: np.ndarray) -> np.ndarray:
+        """The model's output for a batch, in the shape (n, dimension, cells)."""
+        maps = np.asarray(self._predict(images), np.float32)
+        if maps.shape[:2] != (len(images), self.dimension):
+            raise ValueError(f"{self.name} gave shape {maps.shape} for {len(images)} images")
+        return maps.reshape(len(images), self.dimension, -1)
+
+    @cached_property
+    def _predict(self) -> Predict:
+        return self.load()
+
 
 def patch_features(images: np.ndarray, patch: int = 32) -> np.ndarray:
     """Cut each image into square patches; channel c holds the c-th pixel of every patch."""

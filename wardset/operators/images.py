@@ -4,8 +4,8 @@ An unreadable file has a null image, and whatever is derived from it is null too
 large, so chain steps inside one call where possible: each call is a trip to a Python worker.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from wardset.imaging.decoders import Decoder, jvm_decoder
 from wardset.imaging.models import BATCH_SIZE, FeatureModel
 
 Step = Callable[[np.ndarray], np.ndarray]
-BatchFunction = Callable[[list[np.ndarray | None]], pa.Array]
 
 _FLOATS = pa.list_(pa.float32())
 
@@ -38,10 +37,7 @@ def transform_images(images: DataFrame, *steps: Step) -> DataFrame:
     def run(image: np.ndarray) -> np.ndarray:
         return reduce(lambda result, step: step(result), steps, image)
 
-    def transform_batch(batch: list[np.ndarray | None]) -> pa.Array:
-        return pack_images(_each(run, batch))
-
-    return _map_batches(images, lambda: transform_batch, "image", FLOAT_IMAGE)
+    return _map_images(images, run, pack_images, pa.field("image", FLOAT_IMAGE))
 
 
 def grayscale_images(images: DataFrame) -> DataFrame:
@@ -69,12 +65,8 @@ def measure_images(
 ) -> DataFrame:
     """Replace each image by the columns of ``schema``, whose values ``measure`` returns."""
     kind = to_arrow_type(StructType.fromDDL(schema))
-
-    def measure_batch(batch: list[np.ndarray | None]) -> pa.Array:
-        return pa.array(_each(measure, batch), kind)
-
-    measured = _map_batches(images, lambda: measure_batch, "_measures", kind)
-    return measured.select("*", "_measures.*").drop("_measures")
+    measured = _map_images(images, measure, partial(pa.array, type=kind), pa.field("_all", kind))
+    return measured.select("*", "_all.*").drop("_all")
 
 
 def infer_features(
@@ -91,24 +83,16 @@ def infer_features(
     nor its feature maps leave the worker.
     """
 
-    def start_task() -> BatchFunction:
-        load = cache(model.load)
+    def infer(batch: list[np.ndarray | None]) -> pa.Array:
+        inputs = [image for image in batch if image is not None]
+        if not inputs:
+            return pa.nulls(len(batch), _FLOATS)
+        maps = model.feature_maps(np.stack(inputs, dtype=np.float32).transpose(0, 3, 1, 2))
+        rows = iter(maps.mean(axis=2) if pooled else maps.reshape(len(inputs), -1))
+        return pa.array([None if image is None else next(rows) for image in batch], _FLOATS)
 
-        def infer(batch: list[np.ndarray | None]) -> pa.Array:
-            inputs = [prepare(i) if prepare else i for i in batch if i is not None]
-            if not inputs:
-                return pa.nulls(len(batch), _FLOATS)
-            stacked = np.stack(inputs, dtype=np.float32).transpose(0, 3, 1, 2)
-            maps = np.asarray(load()(stacked), np.float32)
-            if maps.shape[:2] != (len(inputs), model.dimension):
-                raise ValueError(f"{model.name} gave shape {maps.shape} for {len(inputs)} images")
-            maps = maps.reshape(len(inputs), model.dimension, -1)
-            rows = iter(maps.mean(axis=2) if pooled else maps.reshape(len(inputs), -1))
-            return pa.array(_each(lambda _: next(rows), batch), _FLOATS)
-
-        return infer
-
-    return _map_batches(images, start_task, "features", _FLOATS, batch_size)
+    features = pa.field("features", _FLOATS)
+    return _map_images(images, prepare or np.asarray, infer, features, batch_size)
 
 
 def pool_features(df: DataFrame, features: str, channels: int, cells: int) -> DataFrame:
@@ -120,26 +104,42 @@ def pool_features(df: DataFrame, features: str, channels: int, cells: int) -> Da
     return pooled.withColumn(features, F.when(F.forall(features, F.isnotnull), F.col(features)))
 
 
-def _each(function: Callable, images: Sequence[np.ndarray | None]) -> list:
-    return [None if image is None else function(image) for image in images]
-
-
-def _map_batches(
+def _map_images(
     images: DataFrame,
-    start_task: Callable[[], BatchFunction],
-    name: str,
-    kind: pa.DataType,
+    step: Callable[[np.ndarray], object],
+    finish: Callable[[list], pa.Array],
+    result: pa.Field,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Replace ``image`` by the column ``name``, computed for a few images at a time."""
+    """Replace ``image`` by ``result``: ``step`` takes each image, ``finish`` a batch of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = start_task()
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_size):
-                rows = batch.slice(start, batch_size)
-                result = compute(list(unpack_images(rows["image"])))
-                yield rows.drop_columns("image").append_column(name, result)
+        for rows, values in _regroup(batches, step, batch_size):
+            yield rows.append_column(result, finish(values))
 
     others = [field for field in images.schema if field.name != "image"]
-    return images.mapInArrow(run, StructType([*others, StructField(name, from_arrow_type(kind))]))
+    added = StructField(result.name, from_arrow_type(result.type))
+    return images.mapInArrow(run, StructType([*others, added]))
+
+
+def _regroup(
+    batches: Iterator[pa.RecordBatch], step: Callable[[np.ndarray], object], size: int
+) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Groups of ``size`` rows without their images, and what ``step`` makes of each image.
+
+    Spark's batches hold thousands of thumbnails or a handful of full-size X-rays. Shrinking each
+    image as it comes keeps memory low in the first case and a model's batches full in the second.
+    """
+    rows, values = [], []
+    for batch in batches:
+        while batch.num_rows:
+            room = size - len(values)
+            part, batch = batch[:room], batch[room:]
+            values += [None if i is None else step(i) for i in unpack_images(part["image"])]
+            # This copies the other columns, which lets go of the buffer that holds the pixels.
+            rows = [pa.concat_batches([*rows, part.drop_columns("image")])]
+            if len(values) == size:
+                yield rows[0], values
+                rows, values = [], []
+    if values:
+        yield rows[0], values

@@ -25,6 +25,9 @@ MAX_PARTS = 16
 
 _RECORD = "_finished.json"
 
+# By default Parquet buffers 100 rows before it checks their size, too many for decoded X-rays.
+_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 
 class Versions:
     """The numbered subfolders of a folder, each finished by a JSON record. For one writer."""
@@ -120,7 +123,8 @@ class SavedTable:
 
     def _write(self, df, earlier_parts, key, tag, partition_by=()) -> list[str]:
         name = self._versions.next_name()
-        df.write.partitionBy(*partition_by).parquet(str(self._versions.folder / name))
+        writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(str(self._versions.folder / name))
         parts = [*earlier_parts, name]
         layout = {"parts": parts, "key": list(key), "partition_by": list(partition_by)}
         self._versions.finish(name, {**layout, "tag": tag, "schema": df.schema.jsonValue()})
