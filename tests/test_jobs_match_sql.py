@@ -39,6 +39,7 @@ STATEMENTS = {
     "build_database": database_sql.BUILT_DATABASE,
     "reload_database": database_sql.RELOADED_DATABASE,
     "rebuild_with_settings": database_sql.OLDER_PATIENTS_DATABASE,
+    "snapshot_database": database_sql.DATABASE_BEFORE_TEST,
     "ventilation_task": tasks_sql.VENTILATION_LABELS,
     "pneumonia_task": tasks_sql.PNEUMONIA_LABELS,
     "procedure_link_task": tasks_sql.PROCEDURE_LISTS,
@@ -97,7 +98,7 @@ def comparisons(request, spark, sample, hospital):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -37,7 +37,7 @@ def test_cutoffs_equal_those_of_a_full_sort(table, spread_seconds):
 
 
 def test_cutoffs_need_a_time_and_ordered_fractions(table):
-    with pytest.raises(splits.NoTimesError, match="no row has a time"):
+    with pytest.raises(splits.NoTimesError, match="the column time has no value"):
         splits.split_cutoffs(times(table, [None]), "time")
     with pytest.raises(ValueError, match="ascending"):
         splits.split_cutoffs(times(table, [START]), "time", (0.9, 0.5))

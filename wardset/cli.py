@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _TEXT_OPTIONS = {
     "source": "the folder of tables, or catalog:NAMESPACE",
     "inbox": "the folder below which new files arrive",
+    "delivery": "a Parquet file or folder of new or corrected rows",
     "output": "the folder to save in",
     "interval": "keep running and look for new files this often, such as '1 minute'",
     "image_folder": "read images from this folder instead of the table cxr_files",
@@ -89,7 +90,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardset").setLevel(logging.INFO)
-    spark = spark or start_session(f"wardset {options.job}")
+    spark = spark or start_session(SparkSession.builder.appName(f"wardset {options.job}"))
 
     job = JOBS[options.job]
     parameters = inspect.signature(job).parameters

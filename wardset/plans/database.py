@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardset.clinical.build import CachedVectors, ComputedVectors, DatabaseBuild, StudyVectors
 from wardset.clinical.database import Database
+from wardset.clinical.extract import open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.operators.cohort import CohortRules
 from wardset.operators.joins import stack_tables
 from wardset.operators.profiling import profile_table
-from wardset.operators.splits import split_cutoffs
+from wardset.operators.splits import snapshot_tables, split_cutoffs
 from wardset.sources.workspace import output_folder
 
 # A variant without the imaging tables: older patients with shorter stays, and nearly all columns.
@@ -89,5 +90,18 @@ def describe_database(spark: SparkSession, source: str) -> DataFrame:
     return _profile(db).drop("column_names", "null_times").select("*", *by_stay.columns("stay_"))
 
 
+def snapshot_database(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Save the database as it stood before the test period, so that training cannot see into it."""
+    folder = output_folder(spark, output, "snapshot")
+    db = open_database(spark, source, settings)
+    Database(spark, snapshot_tables(db, db.cutoffs.test), db.cutoffs).save(folder)
+    return _profile(Database.load(spark, folder)).select("table_name", "row_count", "last_time")
+
+
 def _profile(db: Database) -> DataFrame:
     return stack_tables({name: profile_table(db[name]) for name in db}, "table_name")

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from wardset.plans.cohort_sql import cohort
 from wardset.plans.extraction_sql import WITH_TABLES, with_tables
-from wardset.plans.splits_sql import cutoffs_of
+from wardset.plans.splits_sql import WITH_CUTOFFS, cutoffs_of
 
 
 class BuiltTable(NamedTuple):
@@ -55,6 +55,20 @@ RELOADED_DATABASE = f"""
 """
 
 
+def _before_test(table: BuiltTable) -> BuiltTable:
+    is_known = f"{table.time} < test_timestamp" if table.time else "true"
+    if table.name == "findings":
+        is_known = "study_id IN (SELECT study_id FROM studies WHERE study_time < test_timestamp)"
+    return table._replace(rows=f"(FROM {table.rows}, cutoffs WHERE {is_known})")
+
+
+DATABASE_BEFORE_TEST = f"""
+    {WITH_CUTOFFS}
+    SELECT table_name, row_count, last_time
+    FROM ({" UNION ALL ".join(_profile(_before_test(table)) for table in BUILT_TABLES)})
+"""
+
+
 def _rebuilt(name: str, rows: str, columns: str, time: str = "") -> str:
     return f"""
         SELECT '{name}' AS table_name, count(*) AS row_count,

@@ -12,6 +12,7 @@ from wardset.clinical.extract import CohortExtract
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.operators.embeddings import Embedder
 from wardset.streaming import labels, tables
+from wardset.streaming.deliveries import ProcedureLedger
 from wardset.streaming.feeds import read_feed
 from wardset.streaming.sinks import StreamSink
 
@@ -99,3 +100,16 @@ def follow_procedure_links(
     """Keep the lists of procedures that follow each X-ray up to date as orders arrive."""
     db, sink = CohortExtract(spark, source, settings), StreamSink(spark, output, interval)
     return sink.result_of(labels.stream_links(read_feed(spark, inbox, "procedureevents"), db, sink))
+
+
+def merge_procedures(
+    spark: SparkSession,
+    source: str,
+    delivery: str,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Merge one delivery of late or corrected orders by id, and return the ventilation labels."""
+    ledger = ProcedureLedger(CohortExtract(spark, source, settings), output)
+    ledger.merge(spark.read.parquet(delivery))
+    return ledger.labels.read()

@@ -11,13 +11,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results never depend on these; they only suit the shape of the jobs.
-RECOMMENDED_SETTINGS = {
-    # Hot keys are split by adaptive execution, even where that takes another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_RECOMMENDED_SETTINGS = {
+    # Split a hot join key even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python line of every expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has no watermark to bound it, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,9 +21,14 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(name: str = "wardset") -> SparkSession:
-    """The session that ``spark-submit`` describes, with the recommended settings."""
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def start_session(builder: SparkSession.Builder) -> SparkSession:
+    """The builder's session, with the recommended settings wherever the user chose none."""
+    # Recording the Python line of every expression makes building a plan several times slower.
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    for name, value in _RECOMMENDED_SETTINGS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_concurrently(
