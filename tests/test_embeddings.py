@@ -6,12 +6,15 @@ import pytest
 from tests.compare import assert_rows, connect, values
 from tests.hospital import path_of, read_rows
 from tests.pictures import expected_embedding, noise, png_bytes, png_samples
+from wardset.clinical.studies import refresh_study_vectors
 from wardset.imaging.models import PATCH_MODEL, FeatureModel
 from wardset.imaging.pixels import model_input
 from wardset.operators import images
 from wardset.operators.embeddings import Embedder
 from wardset.plans import embeddings as jobs
 from wardset.plans.extraction_sql import STUDIES
+from wardset.sources.image_store import ImageTable
+from wardset.sources.saved import SavedTable
 
 FILES = "id int, content binary"
 
@@ -110,6 +113,17 @@ def test_refreshing_embeds_only_due_studies_and_settles(spark, hospital, studies
     assert "inserted" not in values(second, "action")
 
 
+def test_a_study_whose_first_image_changes_is_embedded_again(spark, table, tmp_path):
+    contents = {name: png_bytes(noise(4, 4, seed=ord(name))) for name in "ab"}
+    files = [(f"files/p1/p1/s2/{name}.jpg", content) for name, content in contents.items()]
+    store = ImageTable(table("path string, content binary", *files))
+    vectors = SavedTable(spark, str(tmp_path))
+    for name, content in contents.items():
+        study = table("subject_id long, study_id long, dicom_id string", (1, 2, name))
+        refresh_study_vectors(study, vectors, store, Embedder())
+        assert_rows(vectors.read(), [(2, name, *expected_embedding(content))], tolerance=0.01)
+
+
 def test_coverage_classifies_every_study(spark, hospital, studies, cache):
     patients = defaultdict(list)
     for study in studies:

@@ -11,9 +11,9 @@ from wardset.clinical.database import Database, publish, saved_table
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.schema import DATABASE_TABLES
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
-from wardset.clinical.studies import embed_studies, image_store
+from wardset.clinical.studies import image_store, refresh_study_vectors
 from wardset.operators.cohort import sort_table
-from wardset.operators.embeddings import Embedder, attach_embeddings, refresh_embeddings
+from wardset.operators.embeddings import Embedder, attach_embeddings
 from wardset.session import run_concurrently
 from wardset.sources.saved import SavedTable, materialize_table
 from wardset.sources.tables import Source
@@ -24,6 +24,14 @@ log = logging.getLogger(__name__)
 # The raw tables that decide who is in the cohort and which stays cut the other tables.
 _COHORT_SOURCES = ("icustay_detail", "cxr_metadata", "icustays")
 
+# The tables of a stage are cut by those of earlier stages, and are built side by side.
+_STAGES = (
+    ("patients", "d_items"),
+    ("icustays",),
+    ("admissions", "procedureevents", "chartevents", "studies"),
+    ("findings",),
+)
+
 
 class StudyVectors(Protocol):
     """Where a build gets the image vectors of its studies from."""
@@ -45,9 +53,7 @@ class ComputedVectors:
     def attach(self, studies: DataFrame, source: Source, folder: str) -> DataFrame:
         model = self.embedder.model
         store = SavedTable(source.spark, f"{folder}/embeddings/{model.name}")
-        images = image_store(source, self.image_folder)
-        embed = partial(embed_studies, store=images, embedder=self.embedder)
-        refresh_embeddings(studies, "study_id", store, embed)
+        refresh_study_vectors(studies, store, image_store(source, self.image_folder), self.embedder)
         return attach_embeddings(studies, store.read(), "study_id", model.dimension)
 
     def signature(self, source: Source) -> list[str]:
@@ -90,13 +96,10 @@ class DatabaseBuild(CohortExtract):
 
     def run(self) -> Database:
         """Save all requested tables and the cut-offs, and return the database as saved."""
-        steps = {name: partial(self.__getitem__, name) for name in self}
-        if "studies" in self:
-            steps["cutoffs"] = lambda: self.cutoffs
-        if "findings" in self:
-            steps["orphans"] = self.report_orphan_findings
-        done = run_concurrently(self.spark, lambda step: steps[step](), steps)
-        cutoffs, orphans = done.get("cutoffs"), done.get("orphans")
+        for stage in _STAGES:
+            run_concurrently(self.spark, self.__getitem__, [name for name in stage if name in self])
+        cutoffs = self.cutoffs if "studies" in self else None
+        orphans = self.report_orphan_findings() if "findings" in self else None
         publish(self.spark, self.folder, self, cutoffs, orphan_findings=orphans)
         return Database.load(self.spark, self.folder)
 

@@ -46,7 +46,7 @@ class CohortExtract(Database):
 
     def cut(self, name: str, raw: DataFrame | None = None) -> DataFrame:
         """The plan of one annotated table, from its raw table or from a new delivery of rows."""
-        rows = self._rows(name, self._raw(name, raw))
+        rows = self._rows(name, self._raw(DATABASE_TABLES[name], raw))
         rows = cleaning.drop_columns(rows, self.settings.drop.get(name, ()))
         rows = cleaning.coerce_timestamps(cleaning.normalize_types(rows, KEY_OWNERS))
         return annotate_table(rows, _keys(name, rows))
@@ -57,26 +57,28 @@ class CohortExtract(Database):
 
     def report_orphan_findings(self) -> int:
         """Count and log the cohort's findings that are dropped because their study is unknown."""
-        report = integrity_report(self.scope(self._raw("findings")), self["studies"], "study_id")
-        dropped = report.first().rows_dropped
+        findings = self.scope(self._raw("cxr_findings"))
+        dropped = integrity_report(findings, self["studies"], "study_id").first().rows_dropped
         log.info("Dropped %d findings that have no study", dropped)
         return dropped
 
     def _provide(self, name: str) -> DataFrame:
         return checkpoint_table(self.cut(name)) if name in SHARED_TABLES else self.cut(name)
 
-    def _raw(self, name: str, rows: DataFrame | None = None) -> DataFrame:
-        rows = self.source[DATABASE_TABLES[name]] if rows is None else rows
+    def _raw(self, table: str, rows: DataFrame | None = None) -> DataFrame:
+        """A raw table, or ``rows`` in its place, with its keys spelled in lower case."""
+        rows = self.source[table] if rows is None else rows
         return cleaning.standardize_names(rows, KEY_OWNERS)
 
     def _rows(self, name: str, raw: DataFrame) -> DataFrame:
         match name:
             case "patients":
-                return select_cohort(raw, self._raw("studies"), self.settings.cohort)
+                details = cleaning.coerce_timestamps(raw)
+                return select_cohort(details, self._raw("cxr_metadata"), self.settings.cohort)
             case "icustays":
                 stays = raw.select(*COHORT_KEYS, "intime", "first_careunit")
                 stays = scope_to_cohort(stays, self["patients"])
-                return enrich_stays(stays, self._raw("patients"), "stay_id", "los_icu")
+                return enrich_stays(stays, self._raw("icustay_detail"), "stay_id", "los_icu")
             case "d_items":
                 return raw
             case "chartevents":
@@ -87,7 +89,8 @@ class CohortExtract(Database):
             case "findings":
                 findings = drop_orphans(self.scope(raw), self["studies"], "study_id")
                 return cleaning.replace_nan(cleaning.canonicalize_key(findings, "study_id"))
-        return self.scope(raw)
+            case _:
+                return self.scope(raw)
 
 
 def open_database(

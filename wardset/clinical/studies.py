@@ -1,14 +1,17 @@
 """X-ray studies: which image stands for a study, when it was taken and what its vector is."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.numbers import nan_to_null
 from wardset.functions.paths import image_path
 from wardset.functions.times import compose_timestamp
-from wardset.operators.embeddings import Embedder
+from wardset.operators.embeddings import Embedder, refresh_embeddings
 from wardset.operators.groups import earliest_per_group
 from wardset.sources.image_store import ImageFolder, ImageStore, ImageTable
+from wardset.sources.saved import SavedTable
 from wardset.sources.tables import Source
 
 
@@ -37,3 +40,11 @@ def embed_studies(studies: DataFrame, store: ImageStore, embedder: Embedder) ->
     """``study_id``, ``dicom_id``, vector and flag of each study. No other image is read."""
     wanted = studies.select("study_id", "dicom_id", image_path().alias("path"))
     return embedder.embed(store.fetch(wanted).drop("path"))
+
+
+def refresh_study_vectors(
+    studies: DataFrame, vectors: SavedTable, store: ImageStore, embedder: Embedder
+) -> DataFrame:
+    """``refresh_embeddings`` for studies that are new, failed before or have a new first image."""
+    embed = partial(embed_studies, store=store, embedder=embedder)
+    return refresh_embeddings(studies, "study_id", vectors, embed, image="dicom_id")

@@ -61,21 +61,28 @@ def attach_embeddings(
 
 
 def store_embeddings(df: DataFrame, key: str, store: SavedTable) -> None:
-    """Merge vectors into ``store`` by ``key``, with any further columns that the store has."""
-    store.upsert(df.select(store.read().columns if store.exists() else [key, VECTOR]), [key])
+    """Merge the vectors of ``df`` into ``store`` by ``key``. The first merge sets its columns."""
+    store.upsert(df.select(store.read().columns) if store.exists() else df, [key])
 
 
 def refresh_embeddings(
-    df: DataFrame, key: str, store: SavedTable, embed: Callable[[DataFrame], DataFrame]
+    df: DataFrame,
+    key: str,
+    store: SavedTable,
+    embed: Callable[[DataFrame], DataFrame],
+    image: str | None = None,
 ) -> DataFrame:
     """Run ``embed`` on just the rows that ``store`` has no usable vector for, and store the result.
 
-    Returns the keys of those rows with their ``action``: inserted, or retried after a failure.
+    If the store has the column ``image``, a vector that was made from another image is not usable.
+    Returns the keys of the embedded rows and their ``action``: inserted, or retried after failing.
     """
     if store.exists():
-        states = store.read().select(key, has_signal(F.col(VECTOR)).alias("_usable"))
+        saved = store.read()
+        identity = [key, image] if image in saved.columns else [key]
+        states = saved.select(*identity, has_signal(F.col(VECTOR)).alias("_usable"))
         # Usually few rows are due; once that is known, finding their files shuffles no image.
-        due = checkpoint_table(lookup(df, states, [key]).where("_usable IS NOT TRUE"))
+        due = checkpoint_table(lookup(df, states, identity).where("_usable IS NOT TRUE"))
     else:
         due = df.withColumn("_usable", F.lit(None))
     store_embeddings(embed(due.drop("_usable")), key, store)

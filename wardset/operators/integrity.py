@@ -92,22 +92,25 @@ def cascade_drop_orphans(
 
 
 def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count per table the rows that break the keys and time column it is annotated with."""
+    """Count per table the rows that break the keys and time column it is annotated with.
+
+    A foreign key is checked only if the table that it points to is among ``tables``.
+    """
     return stack_tables({name: _violations(tables[name], tables) for name in tables}, "table_name")
 
 
 def _violations(table: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     keys = table_keys(table)
     is_untimed = F.col(keys.time_column).isNull() if keys.time_column else F.lit(False)
-    key_columns = sorted({keys.primary_key, *keys.foreign_keys} - {None})
+    parents = {key: tables[name] for key, name in keys.foreign_keys.items() if name in tables}
+    key_columns = sorted({keys.primary_key, *parents} - {None})
     checked = table.groupBy(*key_columns).agg(
         F.count("*").alias("_rows"), F.count_if(is_untimed).alias("_untimed")
     )
-    for key, name in keys.foreign_keys.items():
-        parent = tables[name]
+    for key, parent in parents.items():
         checked = lookup(checked, _known_values(parent, table_keys(parent).primary_key, key), [key])
 
-    is_dangling = reduce(or_, (~_is_known(key) for key in keys.foreign_keys), F.lit(False))
+    is_dangling = reduce(or_, (~_is_known(key) for key in parents), F.lit(False))
     rows = _rows_where(F.lit(True))
     unique_rows = F.count_distinct(keys.primary_key) if keys.primary_key else rows
     return checked.agg(

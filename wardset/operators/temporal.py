@@ -50,8 +50,8 @@ def flag_future_event(
     No anchor is paired with an event. With ``measure_first`` the summary of the events is saved
     before the anchors are read, so that very many anchors are not shuffled if it is small.
     """
-    seconds = F.lit(_whole_seconds(horizon))
-    return _flag(anchors, events, timeline, [], seconds, flags, measure_first)
+    seconds = F.lit(_horizon_seconds(horizon))
+    return _flag(anchors, events, timeline, seconds, flags, measure_first=measure_first)
 
 
 def flag_future_self(
@@ -74,19 +74,19 @@ def flag_by_horizon(
     flags: str | Mapping[str, Column],
 ) -> DataFrame:
     """``flag_future_event`` for several horizons in one pass: a row per ``horizon_hours``."""
-    for horizon in hours:
-        _whole_seconds(timedelta(hours=horizon))
+    if min(hours) < 1:
+        raise ValueError(f"Horizons must be positive numbers of hours, not {hours}")
     horizons = F.explode(F.lit(sorted(set(hours))))
     anchors, events = (df.withColumn("horizon_hours", horizons) for df in (anchors, events))
     seconds = F.col("horizon_hours").cast("long") * 3600
-    return _flag(anchors, events, timeline, ["horizon_hours"], seconds, flags, False)
+    return _flag(anchors, events, timeline, seconds, flags, by=["horizon_hours"])
 
 
 def join_future_events(
     anchors: DataFrame, events: DataFrame, timeline: Timeline, horizon: timedelta
 ) -> DataFrame:
     """One row per anchor and event in its window. The tables may share only the entity column."""
-    seconds = F.lit(_whole_seconds(horizon))
+    seconds = F.lit(_horizon_seconds(horizon))
     start, time = F.col(timeline.anchor_time), F.col(timeline.event_time)
     bucket = time_bucket(start, seconds)
     windows = anchors.withColumn("_end", start + F.lit(horizon))
@@ -137,7 +137,7 @@ def future_event_kinds(
     anchors: DataFrame, events: DataFrame, timeline: Timeline, horizon: timedelta, kind: str
 ) -> DataFrame:
     """One row per anchor and ``kind`` of event in its window, however often that occurs."""
-    seconds = F.lit(_whole_seconds(horizon))
+    seconds = F.lit(_horizon_seconds(horizon))
     keys = [timeline.entity, kind]
     summary = _summarize(events, keys, timeline.event_time, seconds, {"event": F.lit(True)})
     bucketed = anchors.withColumn("_bucket", time_bucket(F.col(timeline.anchor_time), seconds))
@@ -145,9 +145,17 @@ def future_event_kinds(
     return nearby.where(_has_event("event", timeline.anchor_time)).select(*anchors.columns, kind)
 
 
-def _flag(anchors, events, timeline, more_keys, seconds, flags, measure_first) -> DataFrame:
+def _flag(
+    anchors: DataFrame,
+    events: DataFrame,
+    timeline: Timeline,
+    seconds: Column,
+    flags: str | Mapping[str, Column],
+    by: Sequence[str] = (),
+    measure_first: bool = False,
+) -> DataFrame:
     conditions = {flags: F.lit(True)} if isinstance(flags, str) else flags
-    keys = [timeline.entity, *more_keys]
+    keys = [timeline.entity, *by]
     summary = _summarize(events, keys, timeline.event_time, seconds, conditions)
     bucketed = anchors.withColumn("_bucket", time_bucket(F.col(timeline.anchor_time), seconds))
     summary = checkpoint_table(summary) if measure_first else summary
@@ -181,7 +189,7 @@ def _has_event(name: str, time: str) -> Column:
     return (F.col(time) < F.col(f"_{name}_until")) | (F.col(time) >= F.col(f"_{name}_from"))
 
 
-def _whole_seconds(horizon: timedelta) -> int:
+def _horizon_seconds(horizon: timedelta) -> int:
     if horizon <= timedelta(0) or horizon.microseconds:
         raise ValueError(f"A horizon must be a positive number of whole seconds, not {horizon}")
     return horizon // timedelta(seconds=1)

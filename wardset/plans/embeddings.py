@@ -1,13 +1,11 @@
 """Jobs that give the cohort's studies their image vectors."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
-from wardset.clinical.studies import embed_studies, image_store
+from wardset.clinical.studies import embed_studies, image_store, refresh_study_vectors
 from wardset.functions.paths import image_path
 from wardset.functions.vectors import has_signal
 from wardset.imaging.models import onnx_model
@@ -72,8 +70,8 @@ def refresh_embedding_store(
     store = SavedTable(spark, output_folder(spark, output, "embeddings"))
     if not store.exists():
         embeddings.store_embeddings(db.source["embedding_cache"], "study_id", store)
-    embed = partial(embed_studies, store=image_store(db.source, image_folder), embedder=embedder)
-    actions = embeddings.refresh_embeddings(db["studies"], "study_id", store, embed)
+    files = image_store(db.source, image_folder)
+    actions = refresh_study_vectors(db["studies"], store, files, embedder)
     return store.read().join(actions, "study_id", "left").select(
         "study_id",
         F.coalesce("action", F.lit("kept")).alias("action"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardset.sources.filesystem import SharedPath
+from wardset.sources.sizes import estimated_bytes
 
 CATALOG_PREFIX = "catalog:"
 
@@ -34,9 +35,9 @@ class Source:
         return self._tables[name]
 
     def signature(self, name: str) -> str:
-        """A text that identifies the table and, for files, changes when they are replaced."""
+        """A text that identifies the table and changes when its files or its reported size do."""
         if self.location.startswith(CATALOG_PREFIX):
-            return f"{self.location}.{name}"
+            return f"{self.location}.{name}, {estimated_bytes(self[name])} bytes"
         path = self._find(name)
         return f"{path}, {path.size()} bytes, modified {path.modified_millis()}"
 
