@@ -45,7 +45,7 @@ def test_text_form_is_exactly_what_python_prints(table):
 def test_parse_number_reads_decimal_notation_only(table):
     good = {" 98.6\t": 98.6, "+4.5": 4.5, ".5": 0.5, "5.": 5, "007": 7, "1.0E7": 1e7, "1e-999": 0}
     bad = [None, "", ".", "98,6", ">100", "98.6F", "1d", "0x1p3", "NaN", "Infinity", "８０", "1e999"]
-    bad += ["-1e999", "1e", "1 2", "\x001", " 1", "9" * 8000, "9" * 8000 + "x"]
+    bad += ["-1e999", "1e", "1 2", "\x001", "\xa01", "9" * 8000, "9" * 8000 + "x"]
     df = table("text string", *((text,) for text in [*good, *bad]))
     assert evaluate(df, numbers.parse_number(F.col("text"))) == [*good.values(), *[None] * len(bad)]
 
@@ -81,7 +81,7 @@ def test_differences_ignore_daylight_saving_and_keep_microseconds(table):
     df = table("a timestamp_ntz, b timestamp_ntz", (start, start + timedelta(seconds=1800.100001)))
     a, b = F.col("a"), F.col("b")
     assert evaluate(df, times.whole_seconds(b) - times.whole_seconds(a)) == [1801]
-    assert evaluate(df, times.micros_between(a, b)) == [1_800_100_001]
+    assert evaluate(df, times.whole_micros(b) - times.whole_micros(a)) == [1_800_100_001]
 
 
 @pytest.mark.parametrize("hours", [5, 24, 168])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.tasks import PNEUMONIA, PROCEDURE_LINKS, VENTILATION
-from wardset.operators.joins import keep_known, lookup
+from wardset.operators.joins import join_in_slices, keep_known, lookup
 from wardset.operators.temporal import flag_future_self
 from wardset.sources.sizes import will_broadcast
 
@@ -57,6 +57,16 @@ def test_copies_of_one_anchor_are_spread_over_tasks(skewed, large_scale):
     assert largest_share(flagged.where("flag = 0")) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_is_sliced_without_losing_a_pair(spark, spark_settings):
+    few = spark.range(1000).selectExpr("nullif(least(id, 3), 0) AS key", "id AS x")
+    many = spark.range(300).selectExpr("least(id, 3) AS key", "id AS y", "'row' AS payload")
+    sliced, plain = join_in_slices(few, many, ["key"], slice_rows=20), few.join(many, "key")
+    assert sliced.columns == plain.columns
+    assert sliced.count() == plain.count() and plain.exceptAll(sliced).isEmpty()
+    with spark_settings({"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(sliced) < 0.3
+
+
 def test_large_key_sets_cost_the_rows_a_single_shuffle(spark, skewed, large_scale):
     kept = keep_known(skewed, {"a": spark.range(ROWS), "b": spark.range(-10, 1)})
     joins = [line for line in plan_of(kept).splitlines() if "Join" in line]

@@ -64,6 +64,15 @@ def test_flags_pairs_counts_and_kinds_equal_brute_force(table, anchors, events,
     )
 
 
+def test_pairs_of_a_crowded_day_equal_brute_force(table):
+    minutes = [datetime(2150, 1, 1) + timedelta(minutes=11 * n) for n in range(300)]
+    anchors = [(1, at) for at in minutes] + [(2, minutes[0])] * 70 + [(1, None)] * 70
+    events = [(who, at, "a") for who in (1, 2) for at in minutes[::9]]
+    tables = table(ANCHORS, *anchors), table(EVENTS, *events)
+    pairs = temporal.join_future_events(*tables, TIMELINE, DAY)
+    assert_rows(pairs, [(*a, *hit[1:]) for a in anchors for hit in following(a, events, DAY)])
+
+
 @few_examples
 @given(anchor_rows, event_rows)
 def test_several_horizons_at_once_equal_brute_force(table, anchors, events):

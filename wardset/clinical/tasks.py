@@ -30,6 +30,7 @@ from wardset.operators.temporal import (
     future_event_kinds,
     join_future_events,
 )
+from wardset.sources.workspace import checkpoint_table
 
 STUDY_TO_PROCEDURE = Timeline(entity="subject_id", anchor_time="study_time", event_time="starttime")
 
@@ -40,6 +41,11 @@ def timed_studies(db: Database) -> DataFrame:
     return filter_valid_anchors(studies, "study_time", "subject_id")
 
 
+def item_nodes(db: Database) -> DataFrame:
+    """The node index of each code. It is saved, so that joins know how small it is."""
+    return checkpoint_table(dense_index(db["d_items"], "itemid"))
+
+
 class BinaryTask(ABC):
     """A task whose ``target`` is 0 or 1. To add one, implement ``label_studies``."""
 
@@ -117,8 +123,7 @@ class LinkTask:
 
     def table(self, db: Database, distinct: bool = False) -> DataFrame:
         """The annotated task table: time, patient and the ascending list of node indices."""
-        item_index = dense_index(db["d_items"], "itemid")
-        return self.link(timed_studies(db), db["procedureevents"], item_index, distinct)
+        return self.link(timed_studies(db), db["procedureevents"], item_nodes(db), distinct)
 
     def link(
         self,

@@ -23,7 +23,12 @@ def whole_seconds(time: Column) -> Column:
     ``unix_seconds`` and ``timestamp_diff`` pass through the session's zone and so shift times
     that fall into a daylight-saving gap; a subtraction does not.
     """
-    return (time.cast("timestamp_ntz") - timestamp_literal(datetime.min)).cast("long")
+    return _since_year_one(time).cast("long")
+
+
+def whole_micros(time: Column) -> Column:
+    """Microseconds since the start of year 1."""
+    return (_since_year_one(time).cast("decimal(18, 6)") * 1_000_000).cast("long")
 
 
 def time_bucket(time: Column, seconds: Column) -> Column:
@@ -36,11 +41,6 @@ def time_bucket(time: Column, seconds: Column) -> Column:
     return F.floor(elapsed / seconds)
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in microseconds."""
-    return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")
-
-
 def parse_timestamp(text: Column) -> Column:
     """An ISO date with an optional clock time, padded with spaces or not; anything else is null."""
     trimmed = F.trim(text)
@@ -60,6 +60,10 @@ def compose_timestamp(date: Column, clock: Column) -> Column:
     return F.try_make_timestamp_ntz(*_digit_groups(day), *_digit_groups(second))
 
 
+def _since_year_one(time: Column) -> Column:
+    return time.cast("timestamp_ntz") - timestamp_literal(datetime.min)
+
+
 def _digit_groups(number: Column) -> list[Column]:
     """Split off the last two pairs of digits: 21500102 gives 2150, 1 and 2."""
     return [group.cast("int") for group in (number / 10_000, number % 10_000 / 100, number % 100)]

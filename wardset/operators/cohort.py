@@ -20,8 +20,8 @@ COHORT_KEYS = ("subject_id", "hadm_id", "stay_id")
 # The number of patients that a limit of -1 stands for.
 DEFAULT_PATIENTS_LIMIT = 20_000
 
-# Spark merges a top-n in one task, so larger limits are found by a distributed ranking.
-_MAX_TOP_N = 100_000
+# A top-n sends n rows of every partition to one task, so larger limits use a distributed ranking.
+_MAX_TOP_N = 1_000
 
 
 @dataclass(frozen=True)

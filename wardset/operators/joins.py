@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardset.functions.columns import select_columns
 from wardset.sources.sizes import will_broadcast
+from wardset.sources.workspace import checkpoint_table
 
 _JOIN_NUMBERS = count()
 
@@ -37,6 +38,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return select_columns(joined, dict.fromkeys(rows.columns + joined.columns))
 
 
+def join_in_slices(
+    few: DataFrame, many: DataFrame, on: Sequence[str], slice_rows: int = 64
+) -> DataFrame:
+    """The inner join of two tables in which a key may be hot on both sides.
+
+    Such a key makes far more rows than its size shows, so Spark would leave it to one task. Its
+    rows in ``few`` are salted into slices of about ``slice_rows``, and each slice meets a copy of
+    its rows in ``many``. No row then has many partners, and even shuffles mean even work.
+    """
+    slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
+    hot_keys = few.groupBy(*on).agg(slices).where("_slices > 1")
+    if hot_keys.isEmpty():
+        return few.join(many, list(on))
+    hot_keys = checkpoint_table(hot_keys)
+    few, many = (lookup(side, hot_keys, on).fillna({"_slices": 1}) for side in (few, many))
+    salted = few.withColumn("_slice", F.pmod(F.hash("*"), "_slices"))
+    copied = many.withColumn("_slice", F.explode(F.expr("sequence(0, _slices - 1)")))
+    return salted.hint("merge").join(copied, [*on, "_slice"]).drop("_slice", "_slices")
+
+
 def require_related(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``, however often. A null key never does."""
     return keep_known(df, {on: other.select(on)})

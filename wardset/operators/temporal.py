@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.times import time_bucket
-from wardset.operators.joins import lookup, union_all
+from wardset.operators.joins import join_in_slices, lookup, union_all
 from wardset.operators.ranking import running_totals
 from wardset.sources.workspace import checkpoint_table
 
@@ -91,9 +91,8 @@ def join_future_events(
     bucket = time_bucket(start, seconds)
     windows = anchors.withColumn("_end", start + F.lit(horizon))
     windows = windows.withColumn("_bucket", F.explode(F.array(bucket, bucket + 1)))
-    nearby = windows.join(
-        events.withColumn("_bucket", time_bucket(time, seconds)), [timeline.entity, "_bucket"]
-    )
+    events = events.withColumn("_bucket", time_bucket(time, seconds))
+    nearby = join_in_slices(windows, events, [timeline.entity, "_bucket"])
     return nearby.where((time > start) & (time <= F.col("_end"))).drop("_bucket", "_end")
 
 

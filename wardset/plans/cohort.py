@@ -17,6 +17,7 @@ from wardset.operators.joins import lookup, stack_tables
 from wardset.operators.reports import rows_of
 from wardset.sources.saved import save_table
 from wardset.sources.tables import Source
+from wardset.sources.workspace import checkpoint_table
 
 
 def select_cohort(
@@ -37,7 +38,7 @@ def limit_cohort(
 ) -> DataFrame:
     """List the cohort under each patient limit: a small trial, the default cap and no cap."""
     unlimited = replace(settings, cohort=replace(settings.cohort, patients_limit=0))
-    patients = CohortExtract(spark, source, unlimited)["patients"]
+    patients = checkpoint_table(CohortExtract(spark, source, unlimited)["patients"])
     capped = {limit: cohort.limit_cohort(patients, "subject_id", limit) for limit in limits}
     return stack_tables(capped, "patients_limit")
 

@@ -17,6 +17,7 @@ from wardset.clinical.tasks import (
     VENTILATION,
     BinaryTask,
     LinkTask,
+    item_nodes,
     timed_studies,
 )
 from wardset.learning.classifier import StudyClassifier
@@ -24,7 +25,6 @@ from wardset.learning.recommender import RANKED, fit_recommender, most_common_it
 from wardset.operators.binary_metrics import binary_metrics
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, attach_embeddings
 from wardset.operators.joins import lookup
-from wardset.operators.ranking import dense_index
 from wardset.operators.ranking_metrics import ranking_metrics
 from wardset.operators.splits import purged_split, temporal_split
 from wardset.sources.saved import save_table
@@ -100,7 +100,7 @@ def learn_procedure_links(
     """Learn which procedures follow an X-ray in each care unit, and rank them for every X-ray."""
     folder = output_folder(spark, output, f"{task.name}-model")
     db = open_database(spark, source, settings)
-    items = dense_index(db["d_items"], "itemid")
+    items = item_nodes(db)
     links = task.link(timed_studies(db), db["procedureevents"], items, distinct=True)
     units = db["icustays"].groupBy("subject_id").agg(F.min(_CARE_UNIT).alias(_CARE_UNIT))
     rows = checkpoint_table(lookup(links, units, ["subject_id"]))

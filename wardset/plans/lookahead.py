@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardset.clinical.extract import open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import STUDY_TO_PROCEDURE, VENTILATION, EventOnsetTask, timed_studies
-from wardset.functions.times import micros_between
+from wardset.functions.times import whole_micros
 from wardset.operators import temporal
 from wardset.sources.tables import Source, scan_table
 
@@ -52,6 +52,11 @@ def join_future_events(
     db = open_database(spark, source, settings)
     orders = db["procedureevents"].select("orderid", "subject_id", "itemid", "starttime")
     labelled = orders.join(db["d_items"].select("itemid", "label"), "itemid", "left")
-    pairs = temporal.join_future_events(timed_studies(db), labelled, STUDY_TO_PROCEDURE, horizon)
-    delay = micros_between(F.col("study_time"), F.col("starttime")).alias("delay_micros")
+    pairs = temporal.join_future_events(
+        timed_studies(db).withColumn("study_micros", whole_micros(F.col("study_time"))),
+        labelled.withColumn("start_micros", whole_micros(F.col("starttime"))),
+        STUDY_TO_PROCEDURE,
+        horizon,
+    )
+    delay = F.expr("start_micros - study_micros AS delay_micros")
     return pairs.select("study_id", "orderid", "subject_id", "study_time", "itemid", "label", delay)

@@ -121,7 +121,15 @@ class SavedTable:
         older = [name for name in self._versions.names() if name < record["version"]]
         return [str(self._versions.folder / n) for n in older if n not in record["parts"]]
 
-    def _write(self, df, earlier_parts, key, tag, partition_by=()) -> list[str]:
+    def _write(
+        self,
+        df: DataFrame,
+        earlier_parts: list[str],
+        key: Sequence[str],
+        tag: str | None,
+        partition_by: Sequence[str] = (),
+    ) -> list[str]:
+        """Write ``df`` as the part after ``earlier_parts``, and return all parts."""
         name = self._versions.next_name()
         writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
         writer.parquet(str(self._versions.folder / name))

@@ -12,12 +12,11 @@ from wardset.clinical.tasks import (
     EventOnsetTask,
     LinkTask,
     ProgressionTask,
+    item_nodes,
     timed_studies,
 )
 from wardset.operators.joins import lookup, require_related
 from wardset.operators.labels import align_labels, is_positive
-from wardset.operators.ranking import dense_index
-from wardset.sources.workspace import checkpoint_table
 from wardset.streaming.sinks import StreamSink
 
 
@@ -76,7 +75,7 @@ def stream_links(
     lists = sink.table()
     key = ["study_time", "subject_id"]
     studies = timed_studies(db)
-    item_index = checkpoint_table(dense_index(db["d_items"], "itemid"))
+    item_index = item_nodes(db)
 
     def extend(procedures: DataFrame, tag: str) -> None:
         added = task.link(studies, procedures, item_index)
