@@ -67,14 +67,27 @@ def test_a_key_that_is_hot_on_both_sides_is_sliced_without_losing_a_pair(spark,
         assert largest_share(sliced) < 0.3
 
 
-def test_large_key_sets_cost_the_rows_a_single_shuffle(spark, skewed, large_scale):
-    kept = keep_known(skewed, {"a": spark.range(ROWS), "b": spark.range(-10, 1)})
+def test_key_sets_beyond_a_broadcast_cost_a_huge_table_one_shuffle(spark, skewed, large_scale):
+    kept = keep_known(skewed, {"a": spark.range(1000), "b": spark.range(-10, 1)})
     joins = [line for line in plan_of(kept).splitlines() if "Join" in line]
     assert len(joins) == 3 and all(key in joins[0] for key in ("a#", "b#"))
     assert "Broadcast" not in plan_of(kept)
     assert kept.count() == ROWS // 2 + 5
 
 
+def test_key_sets_as_large_as_the_table_are_joined_directly(spark, skewed, large_scale):
+    kept = keep_known(skewed, {"a": spark.range(ROWS), "b": spark.range(-10, 1)})
+    assert plan_of(kept).count("Join") == 2
+    assert kept.count() == ROWS // 2 + 5
+
+
+def test_few_rows_thin_a_large_table_before_it_is_shuffled(spark, spark_settings):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup(spark.range(-1, 2), spark.range(ROWS).withColumn("x", F.lit(7)), ["id"])
+        assert sorted(joined.collect()) == [(-1, None), (0, 7), (1, 7)]
+    assert any("Broadcast" in line and "LeftSemi" in line for line in plan_of(joined).splitlines())
+
+
 @pytest.mark.parametrize("task", [VENTILATION, PNEUMONIA, PROCEDURE_LINKS], ids=lambda t: t.name)
 def test_tasks_use_equi_joins_only_and_give_the_same_rows_without_broadcasts(
     spark, hospital, spark_settings, task

@@ -15,7 +15,7 @@ from wardset.operators.annotations import TableKeys, annotate_table, detect_time
 from wardset.operators.cohort import COHORT_KEYS, enrich_stays, scope_to_cohort, select_cohort
 from wardset.operators.integrity import drop_orphans, integrity_report
 from wardset.sources.tables import CATALOG_PREFIX, Source
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,10 @@ class CohortExtract(Database):
         return dropped
 
     def _provide(self, name: str) -> DataFrame:
-        return checkpoint_table(self.cut(name)) if name in SHARED_TABLES else self.cut(name)
+        rows = self.cut(name)
+        if name == "patients":
+            return checkpoint_if_large(rows)
+        return checkpoint_table(rows) if name in SHARED_TABLES else rows
 
     def _raw(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """A raw table, or ``rows`` in its place, with its keys spelled in lower case."""

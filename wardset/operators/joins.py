@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import select_columns
-from wardset.sources.sizes import will_broadcast
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.sizes import estimated_bytes, will_broadcast
+from wardset.sources.workspace import checkpoint_if_large
 
 _JOIN_NUMBERS = count()
 
+# Testing key combinations pays once a table is this many times larger than its key sets.
+_WORTH_COMBINING = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``. The columns of ``rows`` come first.
@@ -51,7 +54,7 @@ def join_in_slices(
     hot_keys = few.groupBy(*on).agg(slices).where("_slices > 1")
     if hot_keys.isEmpty():
         return few.join(many, list(on))
-    hot_keys = checkpoint_table(hot_keys)
+    hot_keys = checkpoint_if_large(hot_keys)
     few, many = (lookup(side, hot_keys, on).fillna({"_slices": 1}) for side in (few, many))
     salted = few.withColumn("_slice", F.pmod(F.hash("*"), "_slices"))
     copied = many.withColumn("_slice", F.explode(F.expr("sequence(0, _slices - 1)")))
@@ -66,8 +69,8 @@ def require_related(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
 def keep_known(df: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of ``df`` in which each given column holds a value of its one-column table.
 
-    Small tables filter the rows where they lie. Large ones are tested on the distinct key
-    combinations of ``df``, so its rows are shuffled once however many keys there are.
+    Small tables filter the rows where they lie. If ``df`` dwarfs the others, they are tested on
+    its distinct key combinations, so that its rows are shuffled once however many keys there are.
     """
     kept, large = df, {}
     for key, values in known.items():
@@ -79,7 +82,10 @@ def keep_known(df: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     def test_each(rows: DataFrame) -> DataFrame:
         return reduce(lambda left, key: lookup(left, large[key], [key], "left_semi"), large, rows)
 
-    if len(large) > 1 and not df.isStreaming:
+    def dwarfs_key_sets() -> bool:
+        return estimated_bytes(df) > _WORTH_COMBINING * sum(map(estimated_bytes, large.values()))
+
+    if len(large) > 1 and not df.isStreaming and dwarfs_key_sets():
         kept = lookup(kept, test_each(df.select(*large).distinct()), list(large), "left_semi")
     else:
         kept = test_each(kept)

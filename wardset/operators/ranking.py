@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardset.operators.joins import lookup
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 
 _PIECE = ["_group", "_range"]
 
@@ -27,7 +27,8 @@ def dense_index(
     ranges = _save_ranges(ranges.withColumn("_row", F.monotonically_increasing_id()), by)
     pieces = ranges.groupBy(*_PIECE).agg(F.count("*").alias("_keys"), F.min("_row").alias("_first"))
     shifts = pieces.select(*_PIECE, (_earlier_total("_keys") - F.col("_first")).alias("_shift"))
-    return ranges.join(shifts, _PIECE).select(*order, F.expr("_row + _shift").alias(index))
+    shifted = ranges.join(checkpoint_if_large(shifts), _PIECE)
+    return shifted.select(*order, F.expr("_row + _shift").alias(index))
 
 
 def running_totals(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardset.functions.times import time_bucket
 from wardset.operators.joins import join_in_slices, lookup, union_all
 from wardset.operators.ranking import running_totals
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_if_large
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def flag_future_event(
     """Add to every anchor a 0/1 flag: does its entity have an event in the window?
 
     ``flags`` is the new column's name, or maps several names to conditions on ``events``.
-    No anchor is paired with an event. With ``measure_first`` the summary of the events is saved
+    No anchor is paired with an event. With ``measure_first`` the summary of the events is sized
     before the anchors are read, so that very many anchors are not shuffled if it is small.
     """
     seconds = F.lit(_horizon_seconds(horizon))
@@ -157,7 +157,7 @@ def _flag(
     keys = [timeline.entity, *by]
     summary = _summarize(events, keys, timeline.event_time, seconds, conditions)
     bucketed = anchors.withColumn("_bucket", time_bucket(F.col(timeline.anchor_time), seconds))
-    summary = checkpoint_table(summary) if measure_first else summary
+    summary = checkpoint_if_large(summary) if measure_first else summary
     return lookup(bucketed, summary, [*keys, "_bucket"]).select(
         *anchors.columns,
         *(F.when(_has_event(n, timeline.anchor_time), 1).otherwise(0).alias(n) for n in conditions),

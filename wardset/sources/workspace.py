@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wardset.sources.filesystem import ScratchFolder, SharedPath
+from wardset.sources.sizes import will_broadcast
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -40,6 +41,15 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     return _write_and_read(df, ScratchFolder(shared_folder(spark), "intermediate"), spark)
 
 
+def checkpoint_if_large(df: DataFrame) -> DataFrame:
+    """``checkpoint_table``, unless ``df`` is already known to be small enough to broadcast.
+
+    Spark overestimates filtered and aggregated tables. Saving one shows its true size before
+    the other side of a join is shuffled for nothing.
+    """
+    return df if will_broadcast(df) else checkpoint_table(df)
+
+
 @contextmanager
 def temporary_table(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``checkpoint_table``, but read through ``spark`` and removed when the block ends."""
