@@ -1,19 +1,41 @@
 import math
+import shutil
+from datetime import timedelta
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, connect, values
+from tests.hospital import read_rows
+from wardset.clinical.extract import CohortExtract
 from wardset.learning.classifier import StudyClassifier
 from wardset.learning.recommender import fit_recommender, recommend
 from wardset.operators.binary_metrics import binary_metrics
 from wardset.plans import learning
 from wardset.plans.learning_sql import POPULARITY_METRICS
+from wardset.session import run_concurrently
 from wardset.sources.saved import SavedTable
 
 EXAMPLES = "image_embedding array<float>, embedding_ok boolean, age double, gender string, y int"
 
 
+@pytest.fixture(scope="module")
+def learned(spark, data_folder, tmp_path_factory) -> dict:
+    """The predictions and the saved metrics of each learning job on the larger sample."""
+    root = tmp_path_factory.mktemp("models")
+
+    def run(job) -> tuple:
+        output = root / job.__name__
+        predictions = job(spark, str(data_folder / "sf0.1"), str(output))
+        return predictions, SavedTable(spark, str(output / "metrics")).read()
+
+    jobs = (learning.learn_ventilation, learning.learn_pneumonia, learning.learn_procedure_links)
+    return run_concurrently(spark, run, jobs)
+
+
 @pytest.mark.parametrize(
     ("job", "target"),
     [
@@ -21,13 +43,13 @@ EXAMPLES = "image_embedding array<float>, embedding_ok boolean, age double, gend
         (learning.learn_pneumonia, "pneumonia_next_7d"),
     ],
 )
-def test_classifiers_beat_chance_on_held_out_studies(spark, data_folder, tmp_path, job, target):
-    scores = job(spark, str(data_folder / "sf0.1"), str(tmp_path))
+def test_classifiers_beat_chance_on_held_out_studies(learned, job, target):
+    scores, metrics = learned[job]
     scored_studies = scores.where("score BETWEEN 0 AND 1").select("study_id").distinct()
     assert scored_studies.count() == scores.count()
     held_out = scores.where("split != 'train' AND embedding_ok")
     assert binary_metrics(held_out, target, "score").first().roc_auc > 0.62
-    assert values(SavedTable(spark, str(tmp_path / "metrics")).read(), "split") == ["test", "val"]
+    assert values(metrics, "split") == ["test", "val"]
 
 
 def test_a_reloaded_classifier_scores_alike_and_copes_with_odd_rows(spark, table, tmp_path):
@@ -70,14 +92,38 @@ def test_recommender_trusts_large_contexts_and_fills_up_from_the_catalog(spark,
     assert values(recommend(units, untrained, "unit"), "ranked_items") == [[0, 1, 2]] * 5
 
 
-def test_recommender_beats_popularity_on_held_out_rows(spark, data_folder, tmp_path):
-    source = str(data_folder / "sf0.1")
-    ranked = learning.learn_procedure_links(spark, source, str(tmp_path))
+def test_recommender_beats_popularity_on_held_out_rows(learned, data_folder):
+    ranked, metrics = learned[learning.learn_procedure_links]
     sizes = ranked.groupBy("split", F.size(F.array_distinct("ranked_items"))).count()
-    learned = SavedTable(spark, str(tmp_path / "metrics")).read().select("split", "map_at_12")
-    with connect(source) as connection:
+    with connect(data_folder / "sf0.1") as connection:
         popularity = connection.sql(POPULARITY_METRICS)
         baseline = popularity.select("split, case_count, map_at_12").fetchall()
     assert_rows(sizes, [(split, 12, cases) for split, cases, _ in baseline])
-    learned = dict(learned.collect())
-    assert all(learned[split] > score for split, _, score in baseline if split != "train")
+    reached = dict(metrics.select("split", "map_at_12").collect())
+    assert all(reached[split] > score for split, _, score in baseline if split != "train")
+
+
+@pytest.mark.parametrize(
+    ("job", "delay", "columns"),
+    [
+        (learning.learn_ventilation, timedelta(hours=24), ["study_id", "score"]),
+        (learning.learn_procedure_links, timedelta(0), ["*"]),
+    ],
+)
+def test_the_held_out_period_never_affects_a_prediction(
+    spark, hospital, tmp_path, job, delay, columns
+):
+    unseen_from = CohortExtract(spark, hospital).cutoffs.val + delay
+    codes = [row["itemid"] for row in read_rows(hospital, "d_items")]
+    swapped = dict(zip(codes, reversed(codes)))
+    orders = pq.read_table(f"{hospital}/procedureevents.parquet")
+    rows = orders.to_pylist()
+    for row in rows:
+        if row["starttime"] and row["starttime"] >= unseen_from:
+            row["itemid"] = swapped.get(row["itemid"], row["itemid"])
+    assert [row["itemid"] for row in rows] != orders["itemid"].to_pylist()
+    altered = shutil.copytree(hospital, tmp_path / "altered")
+    pq.write_table(pa.Table.from_pylist(rows, orders.schema), altered / "procedureevents.parquet")
+
+    first, second = run_concurrently(spark, partial(job, spark), [hospital, str(altered)]).values()
+    assert_rows(second.select(columns), first.select(columns).collect())

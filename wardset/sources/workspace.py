@@ -1,5 +1,6 @@
 """The folder that all machines of a cluster share, and the intermediate tables kept in it."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardset.sources.filesystem import ScratchFolder, SharedPath
 from wardset.sources.sizes import will_broadcast
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """This library's part of the folder named by ``spark.checkpoint.dir``.
@@ -28,7 +31,10 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     """``output``, or a new folder in the shared folder if the caller named none."""
-    return str(output or shared_folder(spark) / f"{label}-{uuid4().hex}")
+    if not output:
+        output = shared_folder(spark) / f"{label}-{uuid4().hex}"
+        log.info("No output folder was named; saving in %s", output)
+    return str(output)
 
 
 def checkpoint_table(df: DataFrame) -> DataFrame:
