@@ -59,7 +59,7 @@ def test_both_image_stores_give_null_for_a_missing_file(table, tmp_path):
     stored = {"a/b/one.jpg": b"1", "a/Two.JPG": b"2", "empty.jpg": b"", "a b/%41*.gz": b"3"}
     files = table("path string, content binary", *stored.items())
     (tmp_path / "outside").write_bytes(b"4")
-    folder = ImageFolder(str(tmp_path / "images"))
+    folder = ImageFolder(str(tmp_path / "chest röntgen"))
     assert folder.write(files) == 4
 
     wanted = [*stored, "a/b/one.jpg", "a/Two.jpg", "a/b", "empty.jpg/x", "../outside", None]

@@ -98,8 +98,10 @@ class DatabaseBuild(CohortExtract):
         """Save all requested tables and the cut-offs, and return the database as saved."""
         for stage in _STAGES:
             run_concurrently(self.spark, self.__getitem__, [name for name in stage if name in self])
-        cutoffs = self.cutoffs if "studies" in self else None
-        orphans = self.report_orphan_findings() if "findings" in self else None
+        summaries = {"studies": lambda: self.cutoffs, "findings": self.report_orphan_findings}
+        wanted = [name for name in summaries if name in self]
+        done = run_concurrently(self.spark, lambda name: summaries[name](), wanted)
+        cutoffs, orphans = done.get("studies"), done.get("findings")
         publish(self.spark, self.folder, self, cutoffs, orphan_findings=orphans)
         return Database.load(self.spark, self.folder)
 

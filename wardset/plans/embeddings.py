@@ -64,7 +64,8 @@ def refresh_embedding_store(
 ) -> DataFrame:
     """Embed just the new and the failed studies into the store, and list what happened to each.
 
-    A store that does not exist yet starts from the source's cached vectors.
+    A store that does not exist yet starts from the source's cached vectors. Vectors are comparable
+    only if ``embedder`` has the model that made those.
     """
     db = CohortExtract(spark, source, settings)
     store = SavedTable(spark, output_folder(spark, output, "embeddings"))

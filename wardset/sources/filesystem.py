@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The full address. A path without a scheme lies on the session's default file system."""
+        return self._filesystem.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 

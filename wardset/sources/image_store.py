@@ -3,15 +3,15 @@
 import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from wardset.sources.filesystem import SharedPath
 from wardset.sources.sizes import spread
 
 # Files are read and passed on in groups this small, because one can have many megabytes.
@@ -49,7 +49,7 @@ class ImageFolder:
     root: str
 
     def fetch(self, images: DataFrame) -> DataFrame:
-        root = _absolute(self.root)
+        root = _address(images.sparkSession, self.root)
         filesystem, base = _open_folder(root)
         if filesystem.get_file_info(base).type != fs.FileType.Directory:
             raise FileNotFoundError(f"The image folder {self.root} does not exist")
@@ -70,7 +70,7 @@ class ImageFolder:
 
     def write(self, files: DataFrame) -> int:
         """Write each row's ``content`` at its ``path`` and return the number of files."""
-        root = _absolute(self.root)
+        root = _address(files.sparkSession, self.root)
         filesystem, base = _open_folder(root)
         filesystem.create_dir(base)
 
@@ -85,8 +85,9 @@ class ImageFolder:
         return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _absolute(root: str) -> str:
-    return str(root) if ":/" in str(root) else str(Path(root).absolute())
+def _address(spark: SparkSession, root: str) -> str:
+    """Resolve a bare path as Spark does, so that no task mistakes it for one on its own disk."""
+    return str(root) if "://" in str(root) else SharedPath(spark, root).uri()
 
 
 def _open_folder(root: str) -> tuple[fs.FileSystem, str]:
