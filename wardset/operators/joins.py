@@ -10,6 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from wardset.functions.columns import select_columns
 from wardset.sources.sizes import estimated_bytes, will_broadcast
@@ -29,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     the join gets a marker of its own as a further key, which changes no match.
     """
     if will_broadcast(table):
-        joined = rows.join(table, list(on), how)
+        joined = _join_small(rows, table, on, how)
     else:
         if how != "inner" and not rows.isStreaming and will_broadcast(rows.select(*on)):
             # The side that a join preserves cannot be broadcast, but its keys can thin the other.
@@ -100,3 +101,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_tables(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     """All rows of the tables, after a first column ``label`` that holds each table's key."""
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
+
+
+def _join_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join several 64-bit keys through their hash: Spark finds a single one over twice as fast."""
+    kinds = {key.dataType for side in (rows, table) for key in side.schema if key.name in on}
+    if len(on) == 1 or kinds != {LongType()}:
+        return rows.join(table, list(on), how)
+    twins = {key: f"_table_{key}" for key in on}
+    # The keys are still compared, but as a range, or Spark would make them part of the lookup.
+    conditions = [F.col(key).between(F.col(twin), F.col(twin)) for key, twin in twins.items()]
+    conditions.append(F.xxhash64(*twins) == F.xxhash64(*twins.values()))
+    return rows.join(table.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
