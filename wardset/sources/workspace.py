@@ -2,7 +2,7 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -13,6 +13,8 @@ from wardset.sources.sizes import will_broadcast
 
 log = logging.getLogger(__name__)
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """This library's part of the folder named by ``spark.checkpoint.dir``.
@@ -44,7 +46,7 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     load only the columns they use, and Spark knows the true size when it picks a join strategy.
     """
     spark = df.sparkSession
-    return _write_and_read(df, ScratchFolder(shared_folder(spark), "intermediate"), spark)
+    return _write_and_read(df, ScratchFolder(shared_folder(spark), "intermediate") / "rows", spark)
 
 
 def checkpoint_if_large(df: DataFrame) -> DataFrame:
@@ -57,15 +59,25 @@ def checkpoint_if_large(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``checkpoint_table``, but read through ``spark`` and removed when the block ends."""
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A function like ``checkpoint_table`` whose tables are removed when the block ends.
+
+    They are read through ``spark``. A result that outlives the block must not depend on them.
+    """
     folder = ScratchFolder(shared_folder(spark), "temporary")
     try:
-        yield _write_and_read(df, folder, spark)
+        yield lambda df: _write_and_read(df, folder / uuid4().hex, spark)
     finally:
         folder.remove()
 
 
-def _write_and_read(df: DataFrame, folder: ScratchFolder, spark: SparkSession) -> DataFrame:
-    df.write.parquet(str(folder / "rows"))
-    return spark.read.schema(df.schema).parquet(str(folder / "rows"))
+@contextmanager
+def temporary_table(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``checkpoint_table``, but read through ``spark`` and removed when the block ends."""
+    with scratch_tables(spark) as save:
+        yield save(df)
+
+
+def _write_and_read(df: DataFrame, path: SharedPath, spark: SparkSession) -> DataFrame:
+    df.write.parquet(str(path))
+    return spark.read.schema(df.schema).parquet(str(path))
