@@ -5,19 +5,30 @@ and ``benchmark`` (item_id, text). The classifier jobs learn from all but one fo
 mark that fold as ``held_out``, so that their accuracy can be measured on it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardset.llm.decontamination import flag_contaminated, match_benchmark
 from wardset.llm.exact_duplicates import find_exact_duplicates
 from wardset.llm.language import fit_language_model, identify_language
+from wardset.llm.mixing import fit_domain_classifier, plan_mix
+from wardset.llm.near_duplicates import jaccard_join
 from wardset.llm.quality import QualityModel, fit_quality_model, score_quality
 from wardset.llm.secrets import KNOWN_PATTERNS, RANDOM, scan_secrets
+from wardset.llm.sharding import write_shards
+from wardset.llm.substrings import remove_repeated_passages
 from wardset.llm.toxicity import fit_toxicity_model, score_toxicity
+from wardset.operators.joins import lookup
 from wardset.sources.tables import scan_table
+from wardset.sources.workspace import output_folder
 
 # The score from which a classifier's answer is 1.
 THRESHOLD = 0.3
 
+SHARD_BYTES = 16 << 20
+
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for quality."""
@@ -31,6 +42,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(docs, labels.where(~_in_fold(0, of=5)), metadata=["n_chars"])
 
 
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, as it is or with other values."""
+    docs = scan_table(spark, source, "documents")
+    return flag_contaminated(docs, match_benchmark(docs, scan_table(spark, source, "benchmark")))
+
+
 def secret_findings(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
     """Count and locate the secrets of every document, without showing them.
 
@@ -77,11 +94,55 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return _verdicts(score_toxicity(docs, model), "toxic_score", held_out)
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its group of near copies and its number of links."""
+    return jaccard_join(scan_table(spark, source, "documents"))
+
+
+def mixing_rates(
+    spark: SparkSession,
+    source: str,
+    domain: str = "lang",
+    weights: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Give every document its posteriors and the rate that brings the domains to ``weights``.
+
+    The domains are learned from the documents that have a value in the column ``domain``. No
+    document is repeated, and by default the large domains are thinned in favour of the small ones.
+    """
+    docs = scan_table(spark, source, "documents")
+    return plan_mix(docs, fit_domain_classifier(docs, domain), weights=weights)
+
+
+def texts_without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's text without the passages that occur earlier in the corpus."""
+    cut = remove_repeated_passages(scan_table(spark, source, "documents"))
+    return cut.selectExpr(
+        "doc_id",
+        "size(removed_spans) > 0 AS has_repeats",
+        "aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start) AS removed_chars",
+        "removed_spans",
+        "n_chunks",
+        "text",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every document which copy of its text stays."""
     return find_exact_duplicates(scan_table(spark, source, "documents"))
 
 
+def shard_documents(
+    spark: SparkSession, source: str, output: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Write the documents as shards of at most ``max_bytes`` of text, and list where each went."""
+    docs = scan_table(spark, source, "documents")
+    saved, directory = write_shards(docs, output_folder(spark, output, "shards"), max_bytes)
+    shards = directory.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"})
+    listed = saved.selectExpr("doc_id", "coalesce(octet_length(text), 0L) AS n_bytes", "shard_id")
+    return lookup(listed, shards, ["shard_id"], "inner")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 
