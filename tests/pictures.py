@@ -40,6 +40,43 @@ def jpeg_bytes(spark, samples: np.ndarray) -> bytes:
     return bytes(output.toByteArray())
 
 
+def jpeg_with_known_samples(blocks_high: int, blocks_wide: int) -> tuple[bytes, np.ndarray]:
+    """A gray baseline JPEG of random coefficients, written by hand, and its exact samples."""
+    shape = (blocks_high, blocks_wide, 8, 8)
+    coefficients = np.random.default_rng(0).choice([*range(-60, 0), *range(1, 61)], shape)
+    zigzag = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
+    bits, last_mean = [], 0
+    for block in coefficients.reshape(-1, 8, 8).tolist():
+        for value in [block[0][0] - last_mean, *(block[v][u] for v, u in zigzag[1:])]:
+            # Both tables give the symbol for a value of n bits the four-bit code n.
+            size = abs(value).bit_length()
+            bits.append(f"{size << size | (value - (value < 0)) % 2**size:0{4 + size}b}")
+        last_mean = block[0][0]
+    stream = "".join(bits) + "1" * 7
+    data = int(stream[: len(stream) // 8 * 8], 2).to_bytes(len(stream) // 8)
+    codes = bytes([0, 0, 0, 11, *[0] * 12, *range(11)])
+    segments = {
+        0xDB: bytes([0, *[1] * 64]),
+        0xC0: struct.pack(">BHHBBBB", 8, 8 * blocks_high, 8 * blocks_wide, 1, 1, 0x11, 0),
+        0xC4: b"\x00" + codes + b"\x10" + codes,
+        0xDA: bytes([1, 1, 0, 0, 63, 0]),
+    }
+    header = (struct.pack(">BBH", 255, m, len(body) + 2) + body for m, body in segments.items())
+    content = b"\xff\xd8" + b"".join(header) + data.replace(b"\xff", b"\xff\0") + b"\xff\xd9"
+    basis = np.cos(np.outer(np.arange(8) + 0.5, np.arange(8)) * np.pi / 8) / np.sqrt([8, *[4] * 7])
+    samples = (basis @ coefficients @ basis.T + 128).swapaxes(1, 2).reshape(8 * blocks_high, -1, 1)
+    return content, samples.clip(0, 255)
+
+
+def with_claimed_size(content: bytes, height: int, width: int) -> bytes:
+    """A deliberately corrupted copy of a JPEG or PNG file, whose header names another size."""
+    if content.startswith(b"\xff"):
+        at = content.index(b"\xff\xc0") + 5
+        return content[:at] + struct.pack(">HH", height, width) + content[at + 4 :]
+    header = png_chunk(b"IHDR", struct.pack(">II", width, height) + content[24:29])
+    return content[:8] + header + content[33:]
+
+
 def noise(height: int, width: int, channels: int = 1, seed: int = 0) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 256, (height, width, channels), dtype=np.uint8)
 
@@ -56,9 +93,13 @@ def expected_embedding(content: bytes | None) -> tuple[list[float], bool]:
     samples = png_samples(content)
     if samples is None:
         return [0.0] * 1024, False
+    return expected_vector(samples), True
+
+
+def expected_vector(samples: np.ndarray) -> list[float]:
     square, starts = expected_square(samples), range(0, 224, 32)
     patches = [square[top : top + 32, left : left + 32] for top in starts for left in starts]
-    return np.mean(patches, axis=0).ravel().tolist(), True
+    return np.mean(patches, axis=0).ravel().tolist()
 
 
 def _weights(old: int, new: int) -> np.ndarray:

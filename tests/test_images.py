@@ -5,11 +5,24 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.hospital import path_of, read_rows
-from tests.pictures import expected_square, jpeg_bytes, noise, png_bytes, png_chunk, png_samples
+from tests.pictures import (
+    expected_square,
+    expected_vector,
+    jpeg_bytes,
+    jpeg_with_known_samples,
+    noise,
+    png_bytes,
+    png_chunk,
+    png_samples,
+    with_claimed_size,
+)
 from wardset.imaging import pixels
+from wardset.imaging.arrays import unpack_images
 from wardset.imaging.decoders import python_decoder
 from wardset.operators import images
+from wardset.operators.embeddings import Embedder
 from wardset.plans import images as jobs
+from wardset.plans.streams import follow_image_files
 from wardset.sources.image_store import ImageFolder
 from wardset.sources.tables import scan_table
 
@@ -18,8 +31,8 @@ from wardset.sources.tables import scan_table
 def decode(table):
     def run(*contents, decoder=None) -> list:
         files = table("id int, content binary", *enumerate(contents))
-        decoded = [row.image for row in sorted(images.decode_images(files, decoder).collect())]
-        return [i and np.frombuffer(i.pixels, np.uint8).reshape(i[:3]) for i in decoded]
+        decoded = images.decode_images(files, decoder).toArrow().sort_by("id")
+        return list(unpack_images(decoded["image"].combine_chunks()))
 
     return run
 
@@ -61,6 +74,41 @@ def test_damaged_files_are_null_and_do_not_disturb_the_next(spark, table):
     assert decoded.count() == len(rows)
 
 
+def test_a_jpeg_of_known_samples_is_within_the_allowed_errors(table, decode):
+    content, samples = jpeg_with_known_samples(5, 7)
+    np.testing.assert_allclose(decode(content)[0], samples, atol=1)
+    vectors = Embedder().embed(table("content binary", (content,)))
+    assert_rows(vectors, [(expected_vector(samples), True)], tolerance=8.2)
+
+
+def test_sixteen_bit_samples_keep_their_depth(decode):
+    twelve_bits = np.arange(4096, dtype=np.uint16).reshape(64, 64, 1)
+    by_python = decode(b"", decoder=python_decoder(lambda content: twelve_bits))
+    for found in (*decode(png_bytes(twelve_bits.astype(">u2"))), *by_python):
+        np.testing.assert_allclose(found * 257, twelve_bits, atol=0.01)
+
+
+def test_a_false_huge_header_gives_null_in_batch_and_stream(spark, table, tmp_path):
+    # Made-up damage. Each header claims about 2 GB, and the tasks share a heap of 3 GB.
+    jpeg, png = jpeg_bytes(spark, noise(800, 800)), png_bytes(noise(600, 600))
+    long_jpeg = jpeg + b"\0" * 5_000_000
+    damaged = [with_claimed_size(content, 46_000, 46_000) for content in (jpeg, long_jpeg, png)]
+    damaged.append(with_claimed_size(png, 1, 2_000_000_000))
+    assert min(map(len, damaged)) > 300_000
+    rows = [("bad", content) for content in damaged * 4] + [("good", jpeg), ("good", png)]
+    files = table("path string, content binary", *rows).repartition(4)
+    files.write.parquet(str(tmp_path / "cxr_files"))
+    streamed = follow_image_files(spark, str(tmp_path), str(tmp_path / "output"))
+    for vectors in (Embedder().embed(files.sortWithinPartitions("path")), streamed):
+        assert_rows(vectors.select("path", "embedding_ok"), [(p, p == "good") for p, _ in rows])
+
+
+def test_a_valid_large_flat_image_is_decoded(spark, decode):
+    flat = np.full((4_200, 4_100, 1), 90, np.uint8)
+    for found in decode(png_bytes(flat), jpeg_bytes(spark, flat)):
+        assert np.array_equal(found, flat)
+
+
 def test_a_python_function_can_decode_other_formats(decode):
     two_rows = python_decoder(lambda content: np.frombuffer(content, np.uint8).reshape(2, -1))
     good, odd, missing = decode(b"\1\2\3\4", b"\1\2\3", None, decoder=two_rows)

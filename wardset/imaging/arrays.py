@@ -1,5 +1,6 @@
 """Images as Arrow structs and as NumPy arrays of shape (height, width, channels)."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,13 +8,17 @@ import pyarrow as pa
 
 _SHAPE = [("height", pa.int32()), ("width", pa.int32()), ("channels", pa.int32())]
 
-# Samples run row by row and pixel by pixel: one byte each when decoded, floats once processed.
+# Samples run row by row and pixel by pixel. Decoded ones take a byte each, or two with the high
+# byte first if the file has 16 bits; processed ones are floats.
 DECODED_IMAGE = pa.struct([*_SHAPE, ("pixels", pa.binary())])
 FLOAT_IMAGE = pa.struct([*_SHAPE, ("pixels", pa.list_(pa.float32()))])
 
 
 def unpack_images(images: pa.StructArray) -> Iterator[np.ndarray | None]:
-    """A view of each image's samples, without copying them; None for a null image."""
+    """Each image's samples, or None for a null image.
+
+    Decoded samples run from 0 to 255 whatever their depth: those of 16 bits become fractions.
+    """
     heights, widths, channels, samples = images.flatten()
     is_bytes = pa.types.is_binary(samples.type) or pa.types.is_large_binary(samples.type)
     shapes = zip(heights.to_pylist(), widths.to_pylist(), channels.to_pylist())
@@ -21,7 +26,9 @@ def unpack_images(images: pa.StructArray) -> Iterator[np.ndarray | None]:
         if not pixels.is_valid:
             yield None
         elif is_bytes:
-            yield np.frombuffer(pixels.as_buffer(), np.uint8).reshape(shape)
+            data = np.frombuffer(pixels.as_buffer(), np.uint8)
+            is_deep = len(data) > math.prod(shape)
+            yield (data.view(">u2") / np.float32(257) if is_deep else data).reshape(shape)
         else:
             yield pixels.values.to_numpy().reshape(shape)
 

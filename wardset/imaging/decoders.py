@@ -43,8 +43,8 @@ def jvm_decoder(spark: SparkSession) -> Decoder:
 def python_decoder(decode: Callable[[bytes], np.ndarray]) -> Decoder:
     """Decode other formats, such as DICOM, with a library that the executors have.
 
-    ``decode`` returns 8-bit samples of shape (height, width) or (height, width, channels) and
-    raises ``ValueError`` or ``OSError`` for a file it cannot read.
+    ``decode`` returns unsigned 8- or 16-bit samples of shape (height, width) or (height, width,
+    channels) and raises ``ValueError`` or ``OSError`` for a file it cannot read.
     """
 
     def decode_one(content: bytes | None) -> dict | None:
@@ -54,7 +54,7 @@ def python_decoder(decode: Callable[[bytes], np.ndarray]) -> Decoder:
             samples = np.atleast_3d(decode(content))
         except (ValueError, OSError):
             return None
-        pixels = samples.astype(np.uint8, casting="safe").tobytes()
+        pixels = samples.astype("u1" if samples.itemsize == 1 else ">u2", casting="safe").tobytes()
         return dict(zip(DECODED_IMAGE.names, (*samples.shape, pixels)))
 
     def decode_batch(contents: pa.Array) -> pa.Array:
