@@ -76,3 +76,9 @@ def test_sorting_spreads_a_hot_key_and_keeps_the_order(spark, large_scale):
     ordered = cohort.sort_table(rows, ["key"])
     assert [row.key for row in ordered.collect()] == values(rows, "key")
     assert max(values(ordered.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+
+
+@pytest.mark.parametrize("limit", [1, 1_000, 1_001])
+def test_a_limit_counts_distinct_keys_at_every_size(spark, limit):
+    twice = spark.range(3_000).selectExpr("id DIV 2 AS key")
+    assert values(cohort.limit_cohort(twice, "key", limit), "key") == sorted([*range(limit)] * 2)

@@ -1,15 +1,22 @@
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.compare import assert_rows, values
 from tests.hospital import read_rows
+from wardset.clinical.extract import CohortExtract
 from wardset.plans.exploration import approx_distinct_keys, scan_sources
 from wardset.sources.image_store import ImageFolder, ImageTable
 from wardset.sources.sql import run_sql
 from wardset.sources.tables import MissingTableError, Source, scan_table
-from wardset.sources.workspace import checkpoint_table, shared_folder, temporary_table
+from wardset.sources.workspace import (
+    checkpoint_table,
+    removing_intermediates,
+    shared_folder,
+    temporary_table,
+)
 
 
 def test_tables_are_found_in_folders_and_catalogs(spark, tmp_path):
@@ -86,6 +93,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, tmp_path):
     assert not any(file.exists() for file in files)
 
 
+def test_spent_intermediate_tables_are_removed_but_those_of_the_cohort_stay(spark, hospital):
+    db = CohortExtract(spark, hospital)
+    with removing_intermediates():
+        stays = checkpoint_table(db["icustays"])
+        count = stays.count()
+    assert not any(Path(file.removeprefix("file://")).exists() for file in stays.inputFiles())
+    assert db["icustays"].count() == count > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

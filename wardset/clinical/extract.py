@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Iterator
+from contextvars import Context
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +40,8 @@ class CohortExtract(Database):
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._tables:
-                self._tables[name] = self._provide(name)
+                # The table outlives any ``removing_intermediates`` block that asks for it first.
+                self._tables[name] = Context().run(self._provide, name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -46,14 +49,14 @@ class CohortExtract(Database):
 
     def cut(self, name: str, raw: DataFrame | None = None) -> DataFrame:
         """The plan of one annotated table, from its raw table or from a new delivery of rows."""
-        rows = self._rows(name, self._raw(DATABASE_TABLES[name], raw))
+        rows = self._rows(name, self._raw(DATABASE_TABLES[name], raw), is_delivery=raw is not None)
         rows = cleaning.drop_columns(rows, self.settings.drop.get(name, ()))
         rows = cleaning.coerce_timestamps(cleaning.normalize_types(rows, KEY_OWNERS))
         return annotate_table(rows, _keys(name, rows))
 
-    def scope(self, df: DataFrame) -> DataFrame:
+    def scope(self, df: DataFrame, **options) -> DataFrame:
         """The rows of any table whose patient, admission and stay keys are those of the stays."""
-        return scope_to_cohort(df, self["icustays"])
+        return scope_to_cohort(df, self["icustays"], **options)
 
     def report_orphan_findings(self) -> int:
         """Count and log the cohort's findings that are dropped because their study is unknown."""
@@ -73,7 +76,7 @@ class CohortExtract(Database):
         rows = self.source[table] if rows is None else rows
         return cleaning.standardize_names(rows, KEY_OWNERS)
 
-    def _rows(self, name: str, raw: DataFrame) -> DataFrame:
+    def _rows(self, name: str, raw: DataFrame, is_delivery: bool) -> DataFrame:
         match name:
             case "patients":
                 details = cleaning.coerce_timestamps(raw)
@@ -85,15 +88,16 @@ class CohortExtract(Database):
             case "d_items":
                 return raw
             case "chartevents":
-                rule = self.settings.numeric_match
-                return cleaning.filter_numeric_events(self.scope(raw), "value", "valuenum", rule)
+                rule = {"text": "value", "number": "valuenum", "match": self.settings.numeric_match}
+                numeric = partial(cleaning.filter_numeric_events, **rule)
+                return self.scope(raw, shrink=numeric, shuffle_once=is_delivery)
             case "studies":
                 return first_images(self.scope(raw))
             case "findings":
                 findings = drop_orphans(self.scope(raw), self["studies"], "study_id")
                 return cleaning.replace_nan(cleaning.canonicalize_key(findings, "study_id"))
             case _:
-                return self.scope(raw)
+                return self.scope(raw, shuffle_once=is_delivery)
 
 
 def open_database(

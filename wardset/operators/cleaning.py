@@ -102,7 +102,7 @@ def filter_numeric_events(
     """
     entry, value = named(text), named(number).cast("double")
     if match == "text":
-        # The cheap tests reach the scan; the exact one runs after any join that thins the rows.
+        # The cheap tests reach the scan; the exact one cannot move and runs where it is put.
         plausible = value.isNotNull() & (F.octet_length(entry) <= LONGEST_TEXT_FORM)
         kept = df.where(plausible).where(is_text_form(entry, value))
     elif match == "value":

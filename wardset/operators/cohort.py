@@ -8,21 +8,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardset.functions.columns import named
 from wardset.functions.times import whole_seconds
 from wardset.operators.cleaning import standardize_names
 from wardset.operators.groups import latest_per_entity
 from wardset.operators.joins import keep_known, lookup, require_related
 from wardset.operators.ranking import dense_index
-from wardset.sources.workspace import checkpoint_table
 
 COHORT_KEYS = ("subject_id", "hadm_id", "stay_id")
 
 # The number of patients that a limit of -1 stands for.
 DEFAULT_PATIENTS_LIMIT = 20_000
 
-# A top-n sends n rows of every partition to one task, so larger limits use a distributed ranking.
-_MAX_TOP_N = 1_000
-
 
 @dataclass(frozen=True)
 class CohortRules:
@@ -59,17 +56,15 @@ def project_cohort(stays: DataFrame) -> DataFrame:
 
 
 def limit_cohort(df: DataFrame, key: str, limit: int) -> DataFrame:
-    """The rows with the ``limit`` smallest values of the unique ``key``.
+    """The rows with the ``limit`` smallest distinct values of ``key``.
 
     -1 stands for ``DEFAULT_PATIENTS_LIMIT``, and any other limit below 1 for all rows.
     """
     limit = DEFAULT_PATIENTS_LIMIT if limit == -1 else limit
     if limit < 1:
         return df
-    if limit <= _MAX_TOP_N:
-        return df.orderBy(key).limit(limit)
     smallest = dense_index(df, key).where(F.col("node_index") < limit)
-    return df.join(smallest, key, "left_semi").select(*df.columns)
+    return lookup(df, smallest, [key], "left_semi")
 
 
 def select_cohort(stays: DataFrame, images: DataFrame, rules: CohortRules) -> DataFrame:
@@ -86,15 +81,15 @@ def select_cohort(stays: DataFrame, images: DataFrame, rules: CohortRules) -> Da
 
 
 def scope_to_cohort(
-    df: DataFrame, cohort: DataFrame, keys: Sequence[str] = COHORT_KEYS
+    df: DataFrame, cohort: DataFrame, keys: Sequence[str] = COHORT_KEYS, **options
 ) -> DataFrame:
     """The rows of ``df`` whose ``keys``, as far as it has them, each occur in ``cohort``.
 
     Keys are found in any letter case and tested one by one, so a row that mixes the keys of two
-    members stays.
+    members stays. ``options`` are those of ``keep_known``.
     """
     df = standardize_names(df, keys)
-    return keep_known(df, {key: cohort.select(key) for key in keys if key in df.columns})
+    return keep_known(df, {key: cohort.select(key) for key in keys if key in df.columns}, **options)
 
 
 def enrich_stays(stays: DataFrame, details: DataFrame, on: str, column: str) -> DataFrame:
@@ -106,10 +101,11 @@ def enrich_stays(stays: DataFrame, details: DataFrame, on: str, column: str) ->
 def sort_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` in the order of ``keys``, for writing.
 
-    A salt lets one hot key span many partitions. It is saved first, so that a task that is run
-    again sends each row where it sent it before.
+    A salt lets one hot key span many partitions. The rows are numbered in sorted order, so that a
+    task that is run again sends each row where it sent it before.
     """
-    salted = checkpoint_table(df.withColumn("_salt", F.monotonically_increasing_id()))
+    in_order = df.sortWithinPartitions(*map(named, df.columns))
+    salted = in_order.withColumn("_salt", F.monotonically_increasing_id())
     return salted.orderBy(*keys, "_salt").drop("_salt")
 
 

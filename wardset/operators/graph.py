@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardset.functions.times import timestamp_literal
 from wardset.operators.annotations import table_keys
-from wardset.operators.joins import stack_tables
+from wardset.operators.joins import lookup, stack_tables
 from wardset.operators.ranking import dense_index
 
 
@@ -35,7 +35,8 @@ def graph_edges(tables: Mapping[str, DataFrame], nodes: DataFrame) -> DataFrame:
     links = sources.select(
         "src_table", "src_index", "edge_time", F.inline("links").alias("dst_table", "dst_key")
     )
-    edges = links.join(nodes.toDF("dst_table", "dst_key", "dst_index"), ["dst_table", "dst_key"])
+    targets = nodes.toDF("dst_table", "dst_key", "dst_index")
+    edges = lookup(links, targets, ["dst_table", "dst_key"], "inner")
     return edges.select("src_table", "src_index", "dst_table", "dst_index", "edge_time")
 
 

@@ -4,13 +4,12 @@ Nothing here forces a broadcast. Spark broadcasts a side whose size is within th
 threshold; these helpers ask for the same size and shape the join to suit either outcome.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from wardset.functions.columns import select_columns
 from wardset.sources.sizes import estimated_bytes, will_broadcast
@@ -21,6 +20,8 @@ _JOIN_NUMBERS = count()
 # Testing key combinations pays once a table is this many times larger than its key sets.
 _WORTH_COMBINING = 16
 
+MAX_INLINE_KEYS = 500
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``. The columns of ``rows`` come first.
@@ -30,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     the join gets a marker of its own as a further key, which changes no match.
     """
     if will_broadcast(table):
-        joined = _join_small(rows, table, on, how)
+        joined = rows.join(table, list(on), how)
     else:
         if how != "inner" and not rows.isStreaming and will_broadcast(rows.select(*on)):
             # The side that a join preserves cannot be broadcast, but its keys can thin the other.
@@ -43,13 +44,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def join_in_slices(
-    few: DataFrame, many: DataFrame, on: Sequence[str], slice_rows: int = 64
+    few: DataFrame, many: DataFrame, on: Sequence[str], slice_rows: int = 64, pin: bool = False
 ) -> DataFrame:
     """The inner join of two tables in which a key may be hot on both sides.
 
     Such a key makes far more rows than its size shows, so Spark would leave it to one task. Its
     rows in ``few`` are salted into slices of about ``slice_rows``, and each slice meets a copy of
     its rows in ``many``. No row then has many partners, and even shuffles mean even work.
+
+    ``pin`` keeps adaptive execution from merging the tasks, which read little but make much. It
+    then cannot split them either, so this suits a ``many`` with a bounded number of rows per key.
     """
     slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
     hot_keys = few.groupBy(*on).agg(slices).where("_slices > 1")
@@ -59,6 +63,9 @@ def join_in_slices(
     few, many = (lookup(side, hot_keys, on).fillna({"_slices": 1}) for side in (few, many))
     salted = few.withColumn("_slice", F.pmod(F.hash("*"), "_slices"))
     copied = many.withColumn("_slice", F.explode(F.expr("sequence(0, _slices - 1)")))
+    if pin:
+        tasks = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = salted.repartition(tasks, *on, "_slice")
     return salted.hint("merge").join(copied, [*on, "_slice"]).drop("_slice", "_slices")
 
 
@@ -67,11 +74,30 @@ def require_related(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
     return keep_known(df, {on: other.select(on)})
 
 
-def keep_known(df: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+def touched_by(df: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``require_related`` for a large saved table and a batch, which tends to name few keys.
+
+    Up to ``MAX_INLINE_KEYS`` become a filter. Unlike a join it reaches the scan, which skips the
+    row groups and pages of other keys if the files are sorted by ``key``.
+    """
+    keys = batch.select(key).dropna().distinct()
+    values = [row[key] for row in keys.take(MAX_INLINE_KEYS + 1)]
+    if len(values) > MAX_INLINE_KEYS:
+        return require_related(df, keys, key)
+    return df.where(F.col(key).isin(values))
+
+
+def keep_known(
+    df: DataFrame,
+    known: Mapping[str, DataFrame],
+    shrink: Callable[[DataFrame], DataFrame] | None = None,
+    shuffle_once: bool = False,
+) -> DataFrame:
     """The rows of ``df`` in which each given column holds a value of its one-column table.
 
-    Small tables filter the rows where they lie. If ``df`` dwarfs the others, they are tested on
-    its distinct key combinations, so that its rows are shuffled once however many keys there are.
+    Small tables filter the rows where they lie. Then ``shrink`` may drop rows and other columns,
+    ahead of any shuffle. If ``df`` dwarfs the remaining tables, or with ``shuffle_once``, they are
+    tested on its distinct key combinations, so that its rows are shuffled once for all keys.
     """
     kept, large = df, {}
     for key, values in known.items():
@@ -79,6 +105,7 @@ def keep_known(df: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
             kept = kept.join(values.toDF(key), key, "left_semi")
         else:
             large[key] = values.toDF(key).distinct()
+    kept = shrink(kept) if shrink else kept
 
     def test_each(rows: DataFrame) -> DataFrame:
         return reduce(lambda left, key: lookup(left, large[key], [key], "left_semi"), large, rows)
@@ -86,11 +113,11 @@ def keep_known(df: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     def dwarfs_key_sets() -> bool:
         return estimated_bytes(df) > _WORTH_COMBINING * sum(map(estimated_bytes, large.values()))
 
-    if len(large) > 1 and not df.isStreaming and dwarfs_key_sets():
+    if len(large) > 1 and not df.isStreaming and (shuffle_once or dwarfs_key_sets()):
         kept = lookup(kept, test_each(df.select(*large).distinct()), list(large), "left_semi")
     else:
         kept = test_each(kept)
-    return select_columns(kept, df.columns)
+    return select_columns(kept, [name for name in df.columns if name in kept.columns])
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -101,15 +128,3 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_tables(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     """All rows of the tables, after a first column ``label`` that holds each table's key."""
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
-
-
-def _join_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join several 64-bit keys through their hash: Spark finds a single one over twice as fast."""
-    kinds = {key.dataType for side in (rows, table) for key in side.schema if key.name in on}
-    if len(on) == 1 or kinds != {LongType()}:
-        return rows.join(table, list(on), how)
-    twins = {key: f"_table_{key}" for key in on}
-    # The keys are still compared, but as a range, or Spark would make them part of the lookup.
-    conditions = [F.col(key).between(F.col(twin), F.col(twin)) for key, twin in twins.items()]
-    conditions.append(F.xxhash64(*twins) == F.xxhash64(*twins.values()))
-    return rows.join(table.withColumnsRenamed(twins), conditions, how).drop(*twins.values())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardset.operators.joins import lookup
+from wardset.sources.sizes import will_broadcast
 from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 
 _PIECE = ["_group", "_range"]
@@ -22,6 +23,10 @@ def dense_index(
     """Number the distinct non-null keys of each ``by`` group from 0, in ascending order."""
     order = [*by, key]
     keys = df.select(*order).where(F.col(key).isNotNull()).distinct()
+    if will_broadcast(keys):
+        # What every executor may hold, one task may sort.
+        place = F.row_number().over(Window.partitionBy(F.isnull(key), *by).orderBy(key))
+        return keys.withColumn(index, place.cast("long") - 1)
     ranges = keys.repartitionByRange(*order).sortWithinPartitions(*order)
     # These ids are consecutive within a partition, which spares the shuffle of a window.
     ranges = _save_ranges(ranges.withColumn("_row", F.monotonically_increasing_id()), by)

@@ -112,7 +112,8 @@ def count_open_intervals(
 
     ``intervals`` maps the new columns to tables of three columns: entity, start and end. A start
     counts +1 and an end -1. An entity's steps add up to zero, so one running total over all
-    entities gives every count, however long the intervals or an entity's history are.
+    entities gives every count, however long the intervals or an entity's history are. An interval
+    with a null bound counts nowhere, so fill such bounds first.
     """
     steps = [anchors.select(entity, time, F.lit(None).alias("_kind"), F.lit(0).alias("_step"))]
     for kind, table in intervals.items():
@@ -140,7 +141,7 @@ def future_event_kinds(
     keys = [timeline.entity, kind]
     summary = _summarize(events, keys, timeline.event_time, seconds, {"event": F.lit(True)})
     bucketed = anchors.withColumn("_bucket", time_bucket(F.col(timeline.anchor_time), seconds))
-    nearby = bucketed.join(summary, [timeline.entity, "_bucket"])
+    nearby = join_in_slices(bucketed, summary, [timeline.entity, "_bucket"], pin=True)
     return nearby.where(_has_event("event", timeline.anchor_time)).select(*anchors.columns, kind)
 
 

@@ -4,6 +4,7 @@ import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 
 Save = Callable[[DataFrame], DataFrame]
 
+_SPENT_AT_END: ContextVar[list[ScratchFolder]] = ContextVar("spent_at_end")
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """This library's part of the folder named by ``spark.checkpoint.dir``.
@@ -46,7 +49,26 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     load only the columns they use, and Spark knows the true size when it picks a join strategy.
     """
     spark = df.sparkSession
-    return _write_and_read(df, ScratchFolder(shared_folder(spark), "intermediate") / "rows", spark)
+    folder = ScratchFolder(shared_folder(spark), "intermediate")
+    _SPENT_AT_END.get([]).append(folder)
+    return _write_and_read(df, folder / "rows", spark)
+
+
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Remove the tables that this thread checkpoints in the block as soon as the block ends.
+
+    For work that saves its own result, such as one batch of a stream. Elsewhere an intermediate
+    table lasts as long as the application, because a returned DataFrame may still read it.
+    """
+    folders: list[ScratchFolder] = []
+    token = _SPENT_AT_END.set(folders)
+    try:
+        yield
+    finally:
+        _SPENT_AT_END.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpoint_if_large(df: DataFrame) -> DataFrame:
