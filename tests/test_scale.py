@@ -1,15 +1,24 @@
 """What keeps the jobs efficient on large data, checked on small data with lowered thresholds."""
 
+import re
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from wardset.clinical.extract import CohortExtract
+from wardset.clinical.studies import embed_studies, image_store
 from wardset.clinical.tasks import PNEUMONIA, PROCEDURE_LINKS, VENTILATION
-from wardset.operators.joins import join_in_slices, keep_known, lookup
-from wardset.operators.temporal import flag_future_self
+from wardset.operators.annotations import TableKeys, annotate_table
+from wardset.operators.bloom import BloomFilter
+from wardset.operators.embeddings import Embedder
+from wardset.operators.graph import graph_edges, graph_nodes
+from wardset.operators.joins import join_in_slices, keep_known, lookup, touched_by
+from wardset.operators.temporal import Timeline, flag_future_self, future_event_kinds
+from wardset.plans.evaluation import _scored_labels
 from wardset.sources.sizes import will_broadcast
 
 ROWS = 60_000
@@ -19,6 +28,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of the plan carries."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\d\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def largest_share(df: DataFrame) -> float:
     """The share of the payload that the busiest task produces."""
     per_task = df.groupBy(F.spark_partition_id()).agg(F.sum(F.length("payload")))
@@ -105,3 +121,71 @@ def test_scans_skip_dropped_columns_and_rows_without_a_number(spark, hospital, s
         plan = plan_of(CohortExtract(spark, hospital)["chartevents"])
     [scan] = [line for line in plan.splitlines() if "chartevents.parquet" in line]
     assert "IsNotNull(valuenum)" in scan and "storetime" not in scan
+
+
+def test_measurements_are_filtered_first_and_a_delivery_is_shuffled_once(
+    spark, hospital, large_scale
+):
+    db = CohortExtract(spark, hospital)
+    delivered = db.cut("chartevents", db.source["chartevents"])
+    assert not any("value" in columns for columns in shuffled_columns(db["chartevents"]))
+    assert sum("charttime" in columns for columns in shuffled_columns(delivered)) == 1
+    assert_rows(delivered, db["chartevents"].collect())
+
+
+def test_image_bytes_stay_where_they_lie(spark, hospital, spark_settings):
+    db = CohortExtract(spark, hospital)
+    arguments = db["studies"], image_store(db.source), Embedder()
+    expected = embed_studies(*arguments).collect()
+    huge = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "1k"}
+    with spark_settings(huge):
+        in_place, only_wanted = embed_studies(*arguments), embed_studies(*arguments, True)
+        shuffles = shuffled_columns(in_place)
+        assert shuffles and not any("content" in columns for columns in shuffles)
+        assert "_bloom_bits" in plan_of(only_wanted)
+        assert_rows(in_place, expected, tolerance=0)
+        assert_rows(only_wanted, expected, tolerance=0)
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1 << 20, 1_050), (256, 2_000), (1, ROWS)])
+def test_a_bloom_filter_misses_nothing_however_small_it_is(spark, max_words, most):
+    bloom = BloomFilter(spark.range(1_000), F.xxhash64("id"), max_words)
+    passed = sorted(row.id for row in bloom.thin(spark.range(ROWS), F.xxhash64("id")).collect())
+    assert passed[:1_000] == list(range(1_000)) and len(passed) <= most
+    hashes = spark.range(ROWS).select(F.xxhash64("id")).toArrow()[0].to_numpy()
+    assert np.flatnonzero(bloom.tester()(hashes.view(np.uint64))).tolist() == passed
+
+
+def test_the_event_kinds_of_one_crowded_day_are_spread_over_tasks(spark):
+    entity = "if(id % 3 = 0, -1, id) AS entity"
+    time = "TIMESTAMP_NTZ '2150-01-01' + id * INTERVAL 1 SECOND"
+    anchors = spark.range(12_000).selectExpr(entity, f"{time} AS seen", "'row' AS payload")
+    events = spark.range(13_000, 13_900).selectExpr(entity, f"{time} AS start", "id AS kind")
+    timeline = Timeline("entity", "seen", "start")
+    kinds = future_event_kinds(anchors, events, timeline, timedelta(days=1), "kind")
+    assert kinds.count() == 4_000 * 300 and largest_share(kinds) < 0.3
+
+
+def test_the_edges_to_one_common_node_are_spread_over_tasks(spark, large_scale):
+    orders = spark.range(ROWS).selectExpr("id", "id % 2 * id AS code")
+    tables = {
+        "orders": annotate_table(orders, TableKeys("id", {"code": "codes"})),
+        "codes": annotate_table(spark.range(ROWS).toDF("code"), TableKeys("code")),
+    }
+    edges = graph_edges(tables, graph_nodes(tables))
+    assert largest_share(edges.selectExpr("string(src_index) AS payload")) < 0.3
+
+
+def test_the_scores_of_one_often_read_study_are_spread_over_tasks(spark, skewed, large_scale):
+    cases = skewed.selectExpr("a AS study_id", "payload AS split", "1 AS pneumonia_next_7d")
+    guesses = spark.range(ROWS).selectExpr("id AS study_id", "'m' model_name", "id pneumonia_score")
+    pairs = _scored_labels(cases, guesses.distinct(), PNEUMONIA)
+    assert largest_share(pairs.selectExpr("split AS payload")) < 0.3
+
+
+@pytest.mark.parametrize("patients", [0, 3, 2_000])
+def test_a_batch_reads_only_the_saved_rows_of_its_keys(spark, tmp_path, patients):
+    spark.range(5_000).write.parquet(str(tmp_path / "saved"))
+    rows = touched_by(spark.read.parquet(str(tmp_path / "saved")), spark.range(patients), "id")
+    assert rows.count() == patients
+    assert ("PushedFilters: [In(id" in plan_of(rows)) == (patients == 3)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardset.functions.numbers import nan_to_null
 from wardset.functions.paths import image_path
 from wardset.functions.times import compose_timestamp
-from wardset.operators.embeddings import Embedder, refresh_embeddings
+from wardset.operators.embeddings import Embedder, refresh_embeddings, zero_fill_failures
 from wardset.operators.groups import earliest_per_group
 from wardset.sources.image_store import ImageFolder, ImageStore, ImageTable
 from wardset.sources.saved import SavedTable
@@ -36,15 +36,24 @@ def image_store(source: Source, image_folder: str | None = None) -> ImageStore:
     return ImageFolder(image_folder) if image_folder else ImageTable(source["cxr_files"])
 
 
-def embed_studies(studies: DataFrame, store: ImageStore, embedder: Embedder) -> DataFrame:
-    """``study_id``, ``dicom_id``, vector and flag of each study. No other image is read."""
+def embed_studies(
+    studies: DataFrame, store: ImageStore, embedder: Embedder, only_wanted: bool = False
+) -> DataFrame:
+    """``study_id``, ``dicom_id``, vector and flag of each study.
+
+    Files are embedded where they lie, among them perhaps a few that no study wants. With
+    ``only_wanted`` no other file is decoded, at the price of moving the wanted ones.
+    """
     wanted = studies.select("study_id", "dicom_id", image_path().alias("path"))
-    return embedder.embed(store.fetch(wanted).drop("path"))
+    if only_wanted:
+        return embedder.embed(store.fetch(wanted).drop("path"))
+    vectors = store.process(wanted, embedder.vectors).drop("path")
+    return zero_fill_failures(vectors, embedder.model.dimension)
 
 
 def refresh_study_vectors(
     studies: DataFrame, vectors: SavedTable, store: ImageStore, embedder: Embedder
 ) -> DataFrame:
     """``refresh_embeddings`` for studies that are new, failed before or have a new first image."""
-    embed = partial(embed_studies, store=store, embedder=embedder)
+    embed = partial(embed_studies, store=store, embedder=embedder, only_wanted=vectors.exists())
     return refresh_embeddings(studies, "study_id", vectors, embed, image="dicom_id")

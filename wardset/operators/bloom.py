@@ -28,7 +28,7 @@ class BloomFilter:
         return df.join(F.broadcast(self._words), in_word & all_set, "left_semi")
 
     def tester(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The same test for Python tasks: from unsigned hashes to whether each may be in the set."""
+        """The same test for Python tasks: whether each of some unsigned hashes may be there."""
         numbers, bits = (column.to_numpy() for column in self._words.toArrow().columns)
         words = np.zeros(self._size, np.uint64)
         words[numbers] = bits.view(np.uint64)

@@ -14,7 +14,7 @@ from wardset.imaging.pixels import model_input
 from wardset.operators.images import decode_images, infer_features
 from wardset.operators.joins import lookup
 from wardset.sources.saved import SavedTable
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_table, temporary_table
 
 VECTOR = "image_embedding"
 VECTOR_OK = "embedding_ok"
@@ -33,11 +33,14 @@ class Embedder:
 
         A missing or unreadable file gives zeros and false. Works on streams too.
         """
+        return zero_fill_failures(self.vectors(files), self.model.dimension)
+
+    def vectors(self, files: DataFrame) -> DataFrame:
+        """Like ``embed``, but a missing or unreadable file gives null and there is no flag."""
         images = decode_images(files, self.decoder)
         prepare = partial(model_input, size=self.model.input_size)
         pooled = infer_features(images, self.model, self.batch_size, prepare, pooled=True)
-        vectors = pooled.withColumnRenamed("features", VECTOR)
-        return zero_fill_failures(vectors, self.model.dimension)
+        return pooled.withColumnRenamed("features", VECTOR)
 
 
 def zero_fill_failures(df: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
@@ -76,6 +79,7 @@ def refresh_embeddings(
 
     If the store has the column ``image``, a vector that was made from another image is not usable.
     Returns the keys of the embedded rows and their ``action``: inserted, or retried after failing.
+    A row that fails again is not written again, so a refresh that gains nothing changes nothing.
     """
     if store.exists():
         saved = store.read()
@@ -83,8 +87,13 @@ def refresh_embeddings(
         states = saved.select(*identity, has_signal(F.col(VECTOR)).alias("_usable"))
         # Usually few rows are due; once that is known, finding their files shuffles no image.
         due = checkpoint_table(lookup(df, states, identity).where("_usable IS NOT TRUE"))
+        with temporary_table(embed(due.drop("_usable")), df.sparkSession) as vectors:
+            tried = vectors.join(due.select(key, "_usable"), key)
+            gained = tried.where(F.col(VECTOR_OK) | F.isnull("_usable"))
+            if not gained.isEmpty():
+                store_embeddings(gained, key, store)
     else:
         due = df.withColumn("_usable", F.lit(None))
-    store_embeddings(embed(due.drop("_usable")), key, store)
+        store_embeddings(embed(df), key, store)
     action = F.when(F.col("_usable").isNull(), "inserted").otherwise("retried")
     return due.select(key, action.alias("action"))

@@ -94,14 +94,13 @@ def embedding_coverage(
     studies = lookup(db["studies"], cached, ["study_id"]).fillna({"cache_state": "absent"})
     wanted = studies.select("subject_id", "cache_state", image_path().alias("path"))
 
-    fetched = image_store(db.source, image_folder).fetch(checkpoint_table(wanted))
-    decoded = images.decode_images(fetched.withColumn("is_missing", F.isnull("content")))
-    file_state = (
-        F.when(F.col("is_missing"), "missing")
-        .when(F.isnull("image"), "unreadable")
-        .otherwise("readable")
-    )
-    return decoded.groupBy("cache_state", file_state.alias("file_state")).agg(
+    def file_states(files: DataFrame) -> DataFrame:
+        decoded = images.decode_images(files.withColumn("exists", F.isnotnull("content")))
+        state = F.when(F.isnotnull("image"), "readable").when(F.col("exists"), "unreadable")
+        return decoded.withColumn("file_state", state).drop("image", "exists")
+
+    states = image_store(db.source, image_folder).process(checkpoint_table(wanted), file_states)
+    return states.fillna({"file_state": "missing"}).groupBy("cache_state", "file_state").agg(
         F.count("*").alias("study_count"), F.count_distinct("subject_id").alias("patient_count")
     )
 

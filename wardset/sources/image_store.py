@@ -1,7 +1,7 @@
 """Image stores: a table with one row per file, or a nested folder of files."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,17 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from wardset.operators.bloom import BloomFilter
 from wardset.sources.filesystem import SharedPath
-from wardset.sources.sizes import spread
+from wardset.sources.sizes import spread, will_broadcast
 
 # Files are read and passed on in groups this small, because one can have many megabytes.
 _FILES_PER_BATCH = 64
 
+FileStep = Callable[[DataFrame], DataFrame]
+
 
 class ImageStore(Protocol):
     def fetch(self, images: DataFrame) -> DataFrame:
         """``images`` plus ``content``: the bytes at each row's ``path``, null for no such file."""
 
+    def process(self, images: DataFrame, step: FileStep) -> DataFrame:
+        """``step(fetch(images))``, for a step that shrinks ``content`` and turns null into nulls.
+
+        To leave the bytes where they lie, a store may run the step on a few unwanted files too.
+        """
+
 
 @dataclass(frozen=True)
 class ImageTable:
@@ -32,11 +41,24 @@ class ImageTable:
     def fetch(self, images: DataFrame) -> DataFrame:
         # A left join would shuffle the bytes of every file. With an inner join Spark can instead
         # filter the files where they lie whenever the wanted paths are few enough to broadcast.
-        found = images.join(self.files.select("path", "content"), "path")
-        missing = images.join(self.files.select("path"), "path", "left_anti")
+        files = self.files if will_broadcast(images) else self._likely_files(images)
+        found = images.join(files.select("path", "content"), "path")
+        missing = images.join(files.select("path"), "path", "left_anti")
         fetched = found.unionByName(missing, allowMissingColumns=True)
         return spread(fetched.select(*images.columns, "content"), like=self.files)
 
+    def process(self, images: DataFrame, step: FileStep) -> DataFrame:
+        if will_broadcast(images):
+            return step(self.fetch(images))
+        results = step(spread(self._likely_files(images), like=self.files))
+        added = results.drop("path").columns
+        return images.join(results, "path", "left").select(*images.columns, *added)
+
+    def _likely_files(self, images: DataFrame) -> DataFrame:
+        """The wanted files and a few others, picked during the scan."""
+        files = self.files.select("path", "content")
+        return BloomFilter(images, F.xxhash64("path")).thin(files, F.xxhash64("path"))
+
 
 @dataclass(frozen=True)
 class ImageFolder:
@@ -68,6 +90,9 @@ class ImageFolder:
         tasks = max(cores, int(images.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         return images.repartition(tasks).mapInArrow(read, schema)
 
+    def process(self, images: DataFrame, step: FileStep) -> DataFrame:
+        return step(self.fetch(images))
+
     def write(self, files: DataFrame) -> int:
         """Write each row's ``content`` at its ``path`` and return the number of files."""
         root = _address(files.sparkSession, self.root)
