@@ -1,6 +1,9 @@
+import math
 import shutil
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, connect
@@ -12,12 +15,14 @@ from wardset.imaging.models import PATCH_MODEL
 from wardset.operators.annotations import table_keys
 from wardset.operators.cohort import CohortRules
 from wardset.operators.embeddings import Embedder
+from wardset.operators.profiling import count_changes
 from wardset.operators.splits import NoTimesError
 from wardset.plans import embeddings_sql, extraction_sql, tasks_sql
-from wardset.plans.database import resume_build
+from wardset.plans.database import refresh_database, resume_build
 from wardset.plans.embeddings import embed_images
 from wardset.plans.tasks import ventilation_task
-from wardset.sources.tables import MissingTableError
+from wardset.sources.image_store import ImageFolder
+from wardset.sources.tables import MissingTableError, scan_table
 
 
 class Outage(CachedVectors):
@@ -84,6 +89,55 @@ def test_changed_source_files_are_noticed(spark, table, tmp_path):
     assert {path.name for path in (tmp_path / "db").iterdir()} == {"d_items", "manifest"}
 
 
+@pytest.mark.parametrize("kind", ["folder", "catalog table", "view"])
+def test_a_correction_of_the_same_size_inside_a_partition_is_noticed(spark, tmp_path, kind):
+    table_folder, namespace = tmp_path / "d_items", kind.replace(" ", "_") + "_source"
+    file = table_folder / "part=1" / "rows.parquet"
+    file.parent.mkdir(parents=True)
+    source = tmp_path if kind == "folder" else f"catalog:{namespace}"
+
+    def build() -> tuple:
+        job = DatabaseBuild(spark, source, tmp_path / "db", Settings(tables=["d_items"]))
+        return job.run()["d_items"].first().itemid, job.reused["d_items"], file.stat().st_size
+
+    pq.write_table(pa.table({"itemid": [1]}), file)
+    size = file.stat().st_size
+    spark.sql(f"CREATE DATABASE {namespace}")
+    if kind == "view":
+        spark.sql(f"CREATE VIEW {namespace}.d_items AS SELECT * FROM parquet.`{table_folder}`")
+    else:
+        spark.catalog.createTable(f"{namespace}.d_items", str(file.parent))
+    assert [build(), build()] == [(1, False, size), (1, kind != "view", size)]
+    pq.write_table(pa.table({"itemid": [2]}), file)
+    assert build() == (2, False, size)
+
+
+def test_images_that_arrive_in_a_folder_reach_a_rebuild(spark, hospital, built, tmp_path):
+    files, store = scan_table(spark, hospital, "cxr_files"), ImageFolder(str(tmp_path / "images"))
+    folder = tmp_path / "db"
+    arguments = (hospital, str(folder), Settings(tables=["studies"]))
+    arguments += (ComputedVectors(image_folder=store.root),)
+    store.write(files.where("crc32(path) % 2 = 0"))
+    usable = DatabaseBuild(spark, *arguments).run()["studies"].where("embedding_ok").count()
+    store.write(files)
+
+    fresh = Database.load(spark, built)["studies"].collect()
+    late = sum(row.embedding_ok for row in fresh) - usable
+    assert late > 0
+    assert_rows(refresh_database(spark, *arguments), [("studies", *[len(fresh)] * 2, late, late)])
+    assert_rows(Database.load(spark, str(folder))["studies"], fresh, tolerance=0)
+    written = sorted(folder.rglob("*"))
+    assert_rows(refresh_database(spark, *arguments), [("studies", *[len(fresh)] * 2, 0, 0)])
+    assert sorted(folder.rglob("*")) == written
+
+
+def test_changes_are_counted_by_whole_rows_with_their_repeats(table):
+    schema, same = "n long, x array<float>", [(None, None), (1, [math.nan])]
+    before = table(schema, *same, (2, [1.0]), (3, []), (3, []), (3, []))
+    after = table(schema, *same, (2, [2.0]), (3, []), (None, None))
+    assert_rows(count_changes(before, after), [(6, 5, 2, 3)])
+
+
 def test_a_stopped_build_is_invisible_until_it_is_resumed(spark, hospital, tmp_path):
     without_images = shutil.ignore_patterns("cxr_files*")
     source = shutil.copytree(hospital, tmp_path / "source", ignore=without_images)

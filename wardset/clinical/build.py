@@ -1,11 +1,13 @@
 """Building the cohort database into a folder, reusing what an earlier build finished."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardset.clinical.database import Database, publish, saved_table
 from wardset.clinical.extract import CohortExtract
@@ -13,11 +15,12 @@ from wardset.clinical.schema import DATABASE_TABLES
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.studies import image_store, refresh_study_vectors
 from wardset.operators.cohort import sort_table
-from wardset.operators.embeddings import Embedder, attach_embeddings
+from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder, attach_embeddings
+from wardset.operators.joins import lookup
 from wardset.session import run_concurrently
 from wardset.sources.saved import SavedTable, materialize_table
 from wardset.sources.tables import Source
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_table, removing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +43,12 @@ class StudyVectors(Protocol):
         """``studies`` with a vector and its flag."""
 
     def signature(self, source: Source) -> list[str]:
-        """Everything that the vectors depend on."""
+        """Everything that the vectors depend on and that can be known without reading an image."""
+
+    def is_current(
+        self, saved: DataFrame, studies: Callable[[], DataFrame], source: Source, folder: str
+    ) -> bool:
+        """Whether, under an unchanged signature, ``studies()`` would get the ``saved`` vectors."""
 
 
 @dataclass(frozen=True)
@@ -51,14 +59,29 @@ class ComputedVectors:
     image_folder: str | None = None
 
     def attach(self, studies: DataFrame, source: Source, folder: str) -> DataFrame:
-        model = self.embedder.model
-        store = SavedTable(source.spark, f"{folder}/embeddings/{model.name}")
-        refresh_study_vectors(studies, store, image_store(source, self.image_folder), self.embedder)
-        return attach_embeddings(studies, store.read(), "study_id", model.dimension)
+        vectors = self._refresh(studies, source, folder).select("study_id", VECTOR, VECTOR_OK)
+        return lookup(studies, vectors, ["study_id"])
 
     def signature(self, source: Source) -> list[str]:
         return [self.embedder.model.name, self.image_folder or source.signature("cxr_files")]
 
+    def is_current(
+        self, saved: DataFrame, studies: Callable[[], DataFrame], source: Source, folder: str
+    ) -> bool:
+        """A folder is too large to list, so the files that failed are simply tried again."""
+        if not self.image_folder:
+            return True
+        failed = saved.where(~F.col(VECTOR_OK))
+        if "dicom_id" not in saved.columns:
+            failed = studies().join(failed, "study_id", "left_semi")
+        embedded = self._refresh(failed.drop(VECTOR), source, folder).where(VECTOR_OK)
+        return embedded.join(failed, "study_id", "left_semi").isEmpty()
+
+    def _refresh(self, studies: DataFrame, source: Source, folder: str) -> DataFrame:
+        store = SavedTable(source.spark, f"{folder}/embeddings/{self.embedder.model.name}")
+        refresh_study_vectors(studies, store, image_store(source, self.image_folder), self.embedder)
+        return store.read()
+
 
 @dataclass(frozen=True)
 class CachedVectors:
@@ -72,6 +95,11 @@ class CachedVectors:
     def signature(self, source: Source) -> list[str]:
         return [source.signature(self.table)]
 
+    def is_current(
+        self, saved: DataFrame, studies: Callable[[], DataFrame], source: Source, folder: str
+    ) -> bool:
+        return True
+
 
 class DatabaseBuild(CohortExtract):
     """An extract whose tables are saved in ``folder`` as they are cut.
@@ -96,6 +124,8 @@ class DatabaseBuild(CohortExtract):
 
     def run(self) -> Database:
         """Save all requested tables and the cut-offs, and return the database as saved."""
+        raw_tables = {table for name in self for table in _sources(name)}
+        run_concurrently(self.spark, self.source.signature, raw_tables)
         for stage in _STAGES:
             run_concurrently(self.spark, self.__getitem__, [name for name in stage if name in self])
         summaries = {"studies": lambda: self.cutoffs, "findings": self.report_orphan_findings}
@@ -109,8 +139,9 @@ class DatabaseBuild(CohortExtract):
         if name not in self:
             return super()._provide(name)
         table = saved_table(self.spark, self.folder, name)
-        compute = partial(self._finish, name)
-        self.reused[name] = materialize_table(table, compute, self._inputs(name))
+        compute, is_current = partial(self._finish, name), partial(self._is_current, name, table)
+        with removing_intermediates():
+            self.reused[name] = materialize_table(table, compute, self._inputs(name), is_current)
         log.info("%s table %s", "Reused" if self.reused[name] else "Saved", name)
         return table.read()
 
@@ -122,15 +153,24 @@ class DatabaseBuild(CohortExtract):
             return self.vectors.attach(checkpoint_table(rows), self.source, self.folder)
         return rows
 
+    def _is_current(self, name: str, table: SavedTable) -> bool:
+        if name != "studies" or not self.vectors:
+            return True
+        studies = partial(self.cut, name)
+        return self.vectors.is_current(table.read(), studies, self.source, self.folder)
+
     def _inputs(self, name: str) -> dict:
         """All that decides the rows and columns of a table, and nothing else."""
-        sources = {DATABASE_TABLES[name]}
         inputs = {"drop": sorted(self.settings.drop.get(name, ()))}
         if name != "d_items":
-            sources.update(_COHORT_SOURCES)
             inputs["cohort"] = asdict(self.settings.cohort)
         if name == "chartevents":
             inputs["numeric_match"] = self.settings.numeric_match
         if name == "studies" and self.vectors:
             inputs["vectors"] = self.vectors.signature(self.source)
-        return {**inputs, "sources": [self.source.signature(table) for table in sorted(sources)]}
+        return {**inputs, "sources": [self.source.signature(table) for table in _sources(name)]}
+
+
+def _sources(name: str) -> list[str]:
+    """The raw tables that the rows of a table depend on."""
+    return sorted({DATABASE_TABLES[name], *(() if name == "d_items" else _COHORT_SOURCES)})

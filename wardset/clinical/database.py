@@ -82,8 +82,11 @@ def publish(
     record = {
         "tables": {name: saved_table(spark, folder, name).version for name in names},
         "cutoffs": cutoffs and [cutoffs.val.isoformat(), cutoffs.test.isoformat()],
+        **notes,
     }
-    manifest.finish(manifest.next_name(), {**record, **notes})
+    current = manifest.record() or {}
+    if any(current.get(entry) != value for entry, value in record.items()):
+        manifest.finish(manifest.next_name(), record)
 
 
 def is_saved_database(spark: SparkSession, folder: str) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardset.functions.columns import quoted
+from wardset.functions.columns import named, quoted
 from wardset.operators.annotations import detect_time_column, table_keys
 
 
@@ -30,3 +30,25 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_removed``.
+
+    Whole rows are compared and repeats count. Null equals null, NaN equals NaN, and a column that
+    one side lacks is null there. A table is not compared with itself, only counted.
+    """
+    if before is after:
+        copies = after.selectExpr("1 AS _old", "1 AS _new")
+    else:
+        old, new = before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))
+        rows = old.unionByName(new, allowMissingColumns=True)
+        distinct = rows.groupBy(*map(named, rows.drop("_old", "_new").columns))
+        copies = distinct.agg(F.count("_old").alias("_old"), F.count("_new").alias("_new"))
+    amounts = {
+        "rows_before": "_old",
+        "rows_after": "_new",
+        "rows_added": "greatest(_new - _old, 0)",
+        "rows_removed": "greatest(_old - _new, 0)",
+    }
+    return copies.selectExpr(*(f"coalesce(sum({x}), 0) AS {name}" for name, x in amounts.items()))

@@ -1,6 +1,5 @@
 """Splitting rows by time into training, validation and test data."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.times import timestamp_literal, whole_seconds
-from wardset.operators.annotations import table_keys
-from wardset.operators.joins import keep_known
 from wardset.sources.tables import literal_table
 
 SPLITS = ("train", "val", "test")
@@ -120,29 +117,6 @@ def purged_split(df: DataFrame, time: str, cutoffs: Cutoffs, horizon: timedelta)
     )
 
 
-def snapshot_tables(tables: Mapping[str, DataFrame], cutoff: datetime) -> dict[str, DataFrame]:
-    """Annotated tables without the rows that are not known to lie before ``cutoff``.
-
-    A table with no time column is dated by the time-stamped tables that it points to, if any.
-    """
-    keys = {name: table_keys(table) for name, table in tables.items()}
-    timed = {
-        name: tables[name].where(F.col(keys[name].time_column) < timestamp_literal(cutoff))
-        for name in tables
-        if keys[name].time_column
-    }
-
-    def by_parents(name: str) -> DataFrame:
-        known = {
-            key: timed[parent].select(keys[parent].primary_key)
-            for key, parent in keys[name].foreign_keys.items()
-            if parent in timed
-        }
-        return keep_known(tables[name], known)
-
-    return {name: timed[name] if name in timed else by_parents(name) for name in tables}
-
-
 def _order_statistics(df: DataFrame, time: str, fractions: tuple[float, float]) -> list[_Bracket]:
     """Narrow each wanted position to its day, second and instant, stopping once it is unique.
 

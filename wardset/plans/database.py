@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.clinical.build import CachedVectors, ComputedVectors, DatabaseBuild, StudyVectors
-from wardset.clinical.database import Database
-from wardset.clinical.extract import open_database
+from wardset.clinical.database import Database, read_manifest
+from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
+from wardset.clinical.snapshot import database_before
 from wardset.operators.cohort import CohortRules
 from wardset.operators.joins import stack_tables
-from wardset.operators.profiling import profile_table
-from wardset.operators.splits import snapshot_tables, split_cutoffs
+from wardset.operators.profiling import count_changes, profile_table
+from wardset.operators.splits import split_cutoffs
 from wardset.sources.workspace import output_folder
 
 # A variant without the imaging tables: older patients with shorter stays, and nearly all columns.
@@ -54,6 +55,28 @@ def resume_build(
     return tables.select("table_name", reused.alias("reused"), "row_count")
 
 
+def refresh_database(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    vectors: StudyVectors | None = ComputedVectors(),
+) -> DataFrame:
+    """Bring the database in ``output`` up to date with its source, and count the changed rows.
+
+    Only tables whose raw files changed are made again, and only studies without a usable vector
+    are embedded. A changed row counts as both removed and added.
+    """
+    before, old_versions = Database.load(spark, output), read_manifest(spark, output)["tables"]
+    after = DatabaseBuild(spark, source, output, settings, vectors).run()
+    changes = {}
+    for name, version in read_manifest(spark, output)["tables"].items():
+        is_reused = old_versions.get(name) == version
+        earlier = after[name] if is_reused else before.get(name, after[name].limit(0))
+        changes[name] = count_changes(earlier, after[name])
+    return stack_tables(changes, "table_name")
+
+
 def rebuild_with_settings(
     spark: SparkSession,
     source: str,
@@ -99,7 +122,8 @@ def snapshot_database(
     """Save the database as it stood before the test period, so that training cannot see into it."""
     folder = output_folder(spark, output, "snapshot")
     db = open_database(spark, source, settings)
-    Database(spark, snapshot_tables(db, db.cutoffs.test), db.cutoffs).save(folder)
+    raw = db.source if isinstance(db, CohortExtract) else None
+    database_before(db, db.cutoffs.test, raw).save(folder)
     return _profile(Database.load(spark, folder)).select("table_name", "row_count", "last_time")
 
 

@@ -55,17 +55,39 @@ RELOADED_DATABASE = f"""
 """
 
 
-def _before_test(table: BuiltTable) -> BuiltTable:
-    is_known = f"{table.time} < test_timestamp" if table.time else "true"
-    if table.name == "findings":
-        is_known = "study_id IN (SELECT study_id FROM studies WHERE study_time < test_timestamp)"
-    return table._replace(rows=f"(FROM {table.rows}, cutoffs WHERE {is_known})")
-
+_EARLIER_PROFILES = " UNION ALL ".join(
+    _profile(table._replace(rows=f"earlier_{table.rows}")) for table in BUILT_TABLES
+)
 
 DATABASE_BEFORE_TEST = f"""
-    {WITH_CUTOFFS}
-    SELECT table_name, row_count, last_time
-    FROM ({" UNION ALL ".join(_profile(_before_test(table)) for table in BUILT_TABLES)})
+    {WITH_CUTOFFS},
+    earlier_items AS (FROM items),
+    earlier_procedures AS (FROM procedures, cutoffs WHERE starttime < test_timestamp),
+    earlier_measurements AS (FROM measurements, cutoffs WHERE charttime < test_timestamp),
+    earlier_studies AS (FROM studies, cutoffs WHERE study_time < test_timestamp),
+    earlier_findings AS (FROM findings SEMI JOIN earlier_studies USING (study_id)),
+    earlier_events AS (
+        SELECT subject_id, stay_id FROM earlier_procedures
+        UNION SELECT subject_id, stay_id FROM earlier_measurements
+    ),
+    earlier_stays AS (
+        FROM stays s, cutoffs WHERE coalesce(intime < test_timestamp, EXISTS (
+            FROM earlier_events e WHERE e.subject_id = s.subject_id AND e.stay_id = s.stay_id
+        ))
+    ),
+    earlier_visits AS (
+        FROM visits WHERE hadm_id IN (
+            SELECT hadm_id FROM admissions, cutoffs WHERE admittime < test_timestamp
+        )
+    ),
+    earlier_patients AS (
+        FROM patients WHERE subject_id IN (
+            SELECT subject_id FROM earlier_events UNION SELECT subject_id FROM earlier_stays
+            UNION SELECT subject_id FROM earlier_visits UNION SELECT subject_id FROM earlier_studies
+            UNION SELECT subject_id FROM earlier_findings
+        )
+    )
+    SELECT table_name, row_count, last_time FROM ({_EARLIER_PROFILES})
 """
 
 

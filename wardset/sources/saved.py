@@ -60,11 +60,13 @@ class SavedTable:
     """A table in a folder of its own.
 
     A write may carry a ``tag``, such as a digest of its settings or the number of a stream's
-    batch. It is skipped if the last finished write had the same tag.
+    batch. It is skipped if the last finished write had the same tag. Each file is sorted by
+    ``sort_by``, so that readers who filter on those columns can skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sort_by: Sequence[str] = ()):
         self._spark = spark
+        self._sort_by = list(sort_by)
         self._versions = Versions(spark, folder)
 
     @property
@@ -92,6 +94,10 @@ class SavedTable:
         if not self.has_tag(tag):
             self._write(df, [], [], tag, partition_by)
 
+    def rewrite(self, df: DataFrame, tag: str) -> None:
+        """``replace``, even if the last write had the same tag."""
+        self._write(df, [], [], tag)
+
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Add the rows of ``df``."""
         self.upsert(df, [], tag)
@@ -131,7 +137,8 @@ class SavedTable:
     ) -> list[str]:
         """Write ``df`` as the part after ``earlier_parts``, and return all parts."""
         name = self._versions.next_name()
-        writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+        rows = df.sortWithinPartitions(self._sort_by) if self._sort_by else df
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
         writer.parquet(str(self._versions.folder / name))
         parts = [*earlier_parts, name]
         layout = {"parts": parts, "key": list(key), "partition_by": list(partition_by)}
@@ -166,12 +173,21 @@ def save_table(
     return table.read()
 
 
-def materialize_table(table: SavedTable, compute: Callable[[], DataFrame], settings: dict) -> bool:
-    """Save ``compute()`` unless ``table`` was finished under equal settings; true if it was."""
+def materialize_table(
+    table: SavedTable,
+    compute: Callable[[], DataFrame],
+    settings: dict,
+    is_current: Callable[[], bool] = lambda: True,
+) -> bool:
+    """Save ``compute()`` unless ``table`` can be reused, and tell whether it could.
+
+    It can if it was finished under equal settings and ``is_current``, the test for what no setting
+    can show.
+    """
     tag = json.dumps(settings, sort_keys=True)
-    reused = table.has_tag(tag)
+    reused = table.has_tag(tag) and is_current()
     if not reused:
-        table.replace(compute(), tag=tag)
+        table.rewrite(compute(), tag)
     return reused
 
 

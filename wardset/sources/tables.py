@@ -1,13 +1,16 @@
 """Raw tables, found by name in a folder or a catalog."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+from uuid import uuid4
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardset.sources.filesystem import SharedPath
-from wardset.sources.sizes import estimated_bytes
 
 CATALOG_PREFIX = "catalog:"
 
@@ -28,6 +31,7 @@ class Source:
         self.spark = spark
         self.location = str(location)
         self._tables: dict[str, DataFrame] = {}
+        self._signatures: dict[str, str] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -35,11 +39,31 @@ class Source:
         return self._tables[name]
 
     def signature(self, name: str) -> str:
-        """A text that identifies the table and changes when its files or its reported size do."""
-        if self.location.startswith(CATALOG_PREFIX):
-            return f"{self.location}.{name}, {estimated_bytes(self[name])} bytes"
-        path = self._find(name)
-        return f"{path}, {path.size()} bytes, modified {path.modified_millis()}"
+        """A text that changes with the name, size or time of any file of the table.
+
+        A view, or a table that is not kept in files, has no version that could be compared. It
+        gets a new text from every ``Source``, so nothing made from it is ever taken for current.
+        """
+        if name not in self._signatures:
+            paths = self._paths(name)
+            self._signatures.setdefault(name, self._digest(paths) if paths else uuid4().hex)
+        return self._signatures[name]
+
+    def _paths(self, name: str) -> list[str]:
+        if not self.location.startswith(CATALOG_PREFIX):
+            return [str(self._find(name))]
+        try:
+            # Only a plain scan of files has this column.
+            return list(map(unquote, self[name].select("_metadata.file_path").inputFiles()))
+        except AnalysisException:
+            return []
+
+    def _digest(self, paths: list[str]) -> str:
+        """Spark sums up the listing, however long it is, and opens no file."""
+        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        entry = F.xxhash64("path", "length", "modificationTime")
+        count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(entry))).first()
+        return f"{count} files, {digest}"
 
     def _open(self, name: str) -> DataFrame:
         if not self.location.startswith(CATALOG_PREFIX):
@@ -47,6 +71,7 @@ class Source:
         qualified = f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
         if not self.spark.catalog.tableExists(qualified):
             raise MissingTableError(f"The catalog has no table {qualified}")
+        self.spark.catalog.refreshTable(qualified)
         return self.spark.table(qualified)
 
     def _find(self, name: str) -> SharedPath:
