@@ -1,36 +1,52 @@
 """Jobs that show where the labels and the split say less than they seem to."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import PNEUMONIA, VENTILATION, timed_studies
+from wardset.functions.times import timestamp_literal
+from wardset.operators.joins import lookup
 from wardset.operators.labels import align_labels, is_positive
 from wardset.operators.splits import SPLITS, temporal_split
 from wardset.operators.temporal import count_open_intervals, flag_future_self
+from wardset.sources.workspace import checkpoint_table
 
 
 def ventilation_risk_status(
     spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Tell for each study whether its patient could start ventilation at all.
+    """Tell for each study whether its patient was in the cohort's stay and on a ventilator.
+
+    The status is the first that applies: ``ventilated`` if ventilation is under way,
+    ``outside_stay`` if the label's window misses the stay, ``unknown`` if a ventilation without a
+    start time may be under way, and else ``at_risk``. Missing times of a stay come from its
+    details, and a ventilation without an end time lasts as long as the patient's stay.
 
-    The status is ``ventilated`` if ventilation is already under way, ``outside_stay`` if the
-    label's window misses the cohort's stay, and ``at_risk`` otherwise. The first two are easy
-    negatives, which flatter a model that is scored on them.
+    Only ``outside_stay`` marks easy negatives, which flatter a model that is scored on them. A
+    ventilated patient often gets a further order, so those positives are renewals, not onsets.
     """
     db = CohortExtract(spark, source, settings)
-    stays = db.scope(db.source["icustays"]).select(
-        "subject_id", F.col("intime") - F.lit(VENTILATION.horizon), "outtime"
-    )
+    stays = checkpoint_table(_stay_times(db))
+    last_out = stays.groupBy("subject_id").agg(F.max("outtime").alias("outtime"))
     orders = VENTILATION.onsets(db.scope(db.source["procedureevents"]), db["d_items"])
-    ventilations = orders.select("subject_id", "starttime", "endtime")
-    intervals = {"stays": stays, "ventilations": ventilations}
+    spans = lookup(orders, last_out, ["subject_id"]).select(
+        "subject_id", "starttime", F.coalesce("endtime", "outtime")
+    )
+    ever = timestamp_literal(datetime.min)
+    intervals = {
+        "stays": stays.withColumn("intime", F.col("intime") - F.lit(VENTILATION.horizon)),
+        "ventilations": spans,
+        "undated": spans.where("starttime IS NULL").withColumn("starttime", ever),
+    }
     studies = count_open_intervals(timed_studies(db), "subject_id", "study_time", intervals)
     status = (
         F.when(F.col("ventilations") > 0, "ventilated")
         .when(F.col("stays") == 0, "outside_stay")
+        .when(F.col("undated") > 0, "unknown")
         .otherwise("at_risk")
     )
     return VENTILATION.flag(studies.withColumn("status", status).drop(*intervals), orders)
@@ -77,3 +93,14 @@ def split_patient_overlap(
     return patients.groupBy(*memberships).agg(
         F.count("*").alias("patient_count"), F.sum("studies").alias("study_count")
     )
+
+
+def _stay_times(db: CohortExtract) -> DataFrame:
+    """The patient, start and end of each stay of the cohort, completed from its details."""
+    details = db.source["icustay_detail"].groupBy("stay_id")
+    details = details.agg(F.min("icu_intime").alias("entered"), F.max("icu_outtime").alias("left"))
+    return lookup(db.scope(db.source["icustays"]), details, ["stay_id"]).select(
+        "subject_id",
+        F.coalesce("intime", "entered").alias("intime"),
+        F.coalesce("outtime", "left").alias("outtime"),
+    )

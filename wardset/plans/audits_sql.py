@@ -4,19 +4,27 @@ from wardset.plans.splits_sql import STUDY_SPLIT, WITH_CUTOFFS
 from wardset.plans.tasks_sql import WITH_TASKS, follows
 
 VENTILATION_RISK = f"""
-    {WITH_TASKS}
+    {WITH_TASKS},
+    stay_times AS (
+        SELECT e.subject_id, coalesce(intime, min(icu_intime)) AS entered,
+               coalesce(outtime, max(icu_outtime)) AS departed
+        FROM icustays e JOIN icustay_detail USING (stay_id)
+        WHERE stay_id IN (SELECT stay_id FROM stays)
+        GROUP BY e.subject_id, stay_id, intime, outtime
+    ),
+    unfinished AS (
+        SELECT study_id, starttime <= study_time AS has_begun
+        FROM timed JOIN procedureevents USING (subject_id) JOIN stay_times USING (subject_id)
+        WHERE orderid IN (SELECT orderid FROM onsets) AND study_time < coalesce(endtime, departed)
+    )
     SELECT study_id, subject_id, study_time,
-        CASE WHEN EXISTS (
-            FROM procedureevents e
-            WHERE orderid IN (SELECT orderid FROM onsets) AND e.subject_id = s.subject_id
-              AND starttime <= study_time AND study_time < endtime
-        ) THEN 'ventilated'
-        WHEN EXISTS (
-            FROM icustays e
-            WHERE stay_id IN (SELECT stay_id FROM stays) AND e.subject_id = s.subject_id
-              AND intime <= study_time + INTERVAL 24 HOURS AND study_time < outtime
-        ) THEN 'at_risk'
-        ELSE 'outside_stay' END AS status,
+        CASE WHEN study_id IN (SELECT study_id FROM unfinished WHERE has_begun) THEN 'ventilated'
+        WHEN NOT EXISTS (
+            FROM stay_times e WHERE e.subject_id = s.subject_id
+            AND entered <= study_time + INTERVAL 24 HOURS AND study_time < departed
+        ) THEN 'outside_stay'
+        WHEN study_id IN (SELECT study_id FROM unfinished WHERE has_begun IS NULL) THEN 'unknown'
+        ELSE 'at_risk' END AS status,
         target AS ventilation_24h
     FROM ventilation s
 """

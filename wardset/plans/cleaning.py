@@ -44,9 +44,11 @@ def numeric_filter_report(spark: SparkSession, source: str) -> DataFrame:
     tables = Source(spark, source)
     entry, number = F.col("value"), F.col("valuenum")
     # Entries repeat endlessly, so each distinct one is tested once. Text without a number is moot.
-    entries = tables["chartevents"].groupBy(
-        "itemid", "valuenum", F.when(number.isNotNull(), entry).alias("value")
-    )
+    typed = F.when(number.isNotNull(), entry).alias("value")
+    # Grouping turns -0.0 into 0.0, so a zero travels as text.
+    zero = F.when(number == 0, number.cast("string")).alias("zero")
+    entries = tables["chartevents"].groupBy("itemid", "valuenum", typed, zero).count()
+    entries = entries.withColumn("valuenum", F.coalesce(F.col("zero").cast("double"), number))
     tests = {
         "row_count": F.lit(True),
         "with_number": nan_to_null(number).isNotNull(),
@@ -54,7 +56,7 @@ def numeric_filter_report(spark: SparkSession, source: str) -> DataFrame:
         "kept_by_value": means_number(entry, number),
     }
     passed = (F.when(test, F.col("count")).otherwise(0).alias(name) for name, test in tests.items())
-    counts = entries.count().select("itemid", *passed).groupBy("itemid").agg(
+    counts = entries.select("itemid", *passed).groupBy("itemid").agg(
         *(F.sum(name).alias(name) for name in tests)
     )
     labelled = counts.join(tables["d_items"].select("itemid", "label"), "itemid", "left")
