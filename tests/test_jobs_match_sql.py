@@ -63,6 +63,8 @@ STATEMENTS = {
     "evaluate_pneumonia": evaluation_sql.PNEUMONIA_METRICS,
     "evaluate_procedure_links": evaluation_sql.LINK_METRICS,
     "score_threshold_curve": evaluation_sql.VENTILATION_CURVES,
+    "rank_submitted_models": evaluation_sql.MODEL_PLACES,
+    "resolve_procedure_links": evaluation_sql.RESOLVED_LINKS,
     "catalog_images": images_sql.IMAGE_CATALOG,
     "attach_embeddings": embeddings_sql.STUDIES_WITH_VECTORS,
     "pool_features": embeddings_sql.POOLED_FEATURES,

@@ -8,14 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, connect, values
+from tests.compare import assert_matches_sql, assert_rows, connect, values
 from tests.hospital import read_rows
+from wardset.clinical.build import ComputedVectors, DatabaseBuild
 from wardset.clinical.extract import CohortExtract
+from wardset.imaging.models import FeatureModel
 from wardset.learning.classifier import StudyClassifier
 from wardset.learning.recommender import fit_recommender, recommend
 from wardset.operators.binary_metrics import binary_metrics
+from wardset.operators.embeddings import Embedder
 from wardset.plans import learning
+from wardset.plans.evaluation import evaluate_ventilation
+from wardset.plans.evaluation_sql import VENTILATION_METRICS
 from wardset.plans.learning_sql import POPULARITY_METRICS
+from wardset.plans.tasks_sql import VENTILATION_LABELS
 from wardset.session import run_concurrently
 from wardset.sources.saved import SavedTable
 
@@ -71,6 +77,40 @@ def test_a_reloaded_classifier_scores_alike_and_copes_with_odd_rows(spark, table
     assert scores[1] > scores[0]
 
 
+def test_ages_count_as_they_are_unless_they_are_not_finite(table):
+    train = table(EXAMPLES, *(([0.0], True, 10.0 * n, "F", int(n > 9)) for n in range(20)))
+    ages = [120.0, 150.0, None, math.nan, -math.inf, 1e300]
+    rows = table(EXAMPLES, *(([0.0], True, age, "F", n) for n, age in enumerate(ages)))
+    scores = [row.score for row in StudyClassifier.fit(train, "y").score(rows).sort("y").collect()]
+    assert scores[0] < scores[1] and len(set(scores[2:])) == 1
+
+
+def test_a_build_with_another_model_is_trained_on_and_scored_without_its_source(
+    spark, hospital, tmp_path
+):
+    source = shutil.copytree(hospital, tmp_path / "source")
+    corners = FeatureModel("corners", lambda: lambda batch: batch[:, 0, 0, :3], dimension=3)
+    folder, output = str(tmp_path / "database"), tmp_path / "models"
+    db = DatabaseBuild(spark, source, folder, vectors=ComputedVectors(Embedder(corners))).run()
+    source.rename(tmp_path / "elsewhere")
+
+    predictions = learning.train_from_database(spark, folder, str(output))
+    columns = ["study_id", "study_time", "image_embedding", "embedding_ok"]
+    assert_rows(predictions.select(columns), db["studies"].select(columns).dropna().collect())
+    labels = predictions.select("study_time", "subject_id", "ventilation_24h")
+    assert_matches_sql(labels, VENTILATION_LABELS, hospital)
+    rows = predictions.collect()
+    assert all(len(set(row.ranked_items)) == 12 and 0 < row.pneumonia_score < 1 for row in rows)
+    assert len({row.ventilation_score for row in rows}) > len(rows) / 2
+    assert {row.pneumonia_next_7d for row in rows} == {0, 1, None}
+    assert len(list(output.glob("*/training_set/v*/split=train"))) == 3
+    index = SavedTable(spark, str(output / "procedure_link" / "item_index")).read()
+    items = sorted((row["itemid"], row["label"]) for row in read_rows(hospital, "d_items"))
+    assert_rows(index, [(number, *item) for number, item in enumerate(items)])
+    scores = evaluate_ventilation(spark, folder, predictions=hospital)
+    assert_matches_sql(scores, VENTILATION_METRICS, hospital)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.0), ([1], 1.0)])
 def test_without_both_labels_all_scores_are_equal(spark, table, tmp_path, labels, score):
     rows = table(EXAMPLES, ([1.0], True, 20.0, "F", 0), ([9.0], True, 90.0, "M", 1))

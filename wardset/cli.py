@@ -66,6 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # Job parameters that are passed on as text.
 _TEXT_OPTIONS = {
     "source": "the folder of tables, or catalog:NAMESPACE",
+    "predictions": "where the table model_predictions is, if not in the source",
     "inbox": "the folder below which new files arrive",
     "delivery": "a Parquet file or folder of new or corrected rows",
     "output": "the folder to save in",

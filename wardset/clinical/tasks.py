@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardset.clinical.database import Database
 from wardset.clinical.schema import VENTILATION_LABELS
 from wardset.operators.annotations import TableKeys, annotate_table
+from wardset.operators.joins import lookup
 from wardset.operators.labels import (
     UncertainPolicy,
     align_labels,
@@ -30,7 +31,8 @@ from wardset.operators.temporal import (
     future_event_kinds,
     join_future_events,
 )
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.saved import save_table
+from wardset.sources.workspace import checkpoint_if_large
 
 STUDY_TO_PROCEDURE = Timeline(entity="subject_id", anchor_time="study_time", event_time="starttime")
 
@@ -42,8 +44,16 @@ def timed_studies(db: Database) -> DataFrame:
 
 
 def item_nodes(db: Database) -> DataFrame:
-    """The node index of each code. It is saved, so that joins know how small it is."""
-    return checkpoint_table(dense_index(db["d_items"], "itemid"))
+    """The node index of each code, saved unless joins can already tell that it is small."""
+    return checkpoint_if_large(dense_index(db["d_items"], "itemid"))
+
+
+def save_item_index(db: Database, folder: str) -> DataFrame:
+    """Save what each node index stands for, beside the table or model in ``folder``."""
+    nodes = item_nodes(db).select("node_index", "itemid")
+    label = F.min("label") if "label" in db["d_items"].columns else F.lit(None).cast("string")
+    labels = db["d_items"].groupBy("itemid").agg(label.alias("label"))
+    return save_table(lookup(nodes, labels, ["itemid"]), f"{folder}/item_index", "item-index")
 
 
 class BinaryTask(ABC):
@@ -125,6 +135,12 @@ class LinkTask:
         """The annotated task table: time, patient and the ascending list of node indices."""
         return self.link(timed_studies(db), db["procedureevents"], item_nodes(db), distinct)
 
+    def save(self, db: Database, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Save the task table in ``folder`` and its ``item_index`` beside it, and return both."""
+        index = save_item_index(db, folder)
+        rows = self.link(timed_studies(db), db["procedureevents"], index)
+        return save_table(rows, folder, self.name), index
+
     def link(
         self,
         studies: DataFrame,

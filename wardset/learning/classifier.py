@@ -16,7 +16,6 @@ from wardset.operators.embeddings import VECTOR, VECTOR_OK
 from wardset.sources.saved import Versions
 
 _GENDERS = ("F", "M")
-_OLDEST_AGE = 120.0
 
 
 @dataclass(frozen=True)
@@ -36,10 +35,14 @@ class StudyClassifier:
         examples: DataFrame,
         label: str,
         penalty: float = 1.0,
-        dimension: int = EMBEDDING_DIMENSION,
+        dimension: int | None = None,
     ) -> StudyClassifier:
-        """Fit with a strong L2 ``penalty``, since a thousand correlated inputs overfit quickly."""
-        base_rate = examples.agg(F.avg(label)).first()[0]
+        """Fit with a strong L2 ``penalty``, since a thousand correlated inputs overfit quickly.
+
+        ``dimension`` is the length of a sound vector, by default the most common one.
+        """
+        base_rate, usual = examples.agg(F.avg(label), F.mode(F.size(VECTOR), True)).first()
+        dimension = dimension or usual or EMBEDDING_DIMENSION
         if base_rate in (None, 0, 1):
             return cls(None, 0.5 if base_rate is None else base_rate, dimension)
         rows = examples.select(F.col(label).alias("label"), _features(dimension).alias("features"))
@@ -74,14 +77,17 @@ class StudyClassifier:
 
 
 def _features(dimension: int) -> Column:
-    """The inputs as one vector. A malformed image vector counts as missing."""
+    """The inputs as one vector. A malformed image vector or age counts as missing."""
     not_finite = F.lit([math.nan, math.inf, -math.inf]).cast("array<float>")
     # The overlap is null, and so fails the test as well, if the vector holds a null.
     is_sound = (F.size(VECTOR) == dimension) & ~F.arrays_overlap(VECTOR, not_finite)
     image = F.when(is_sound, F.col(VECTOR)).otherwise(zero_vector(dimension))
+    # Spark ranks NaN above infinity, so this rules out both.
+    has_age = (F.abs(F.col("age").cast("float")) < math.inf).eqNullSafe(True)
     facts = [
         F.col(VECTOR_OK),
-        F.least("age", F.lit(_OLDEST_AGE)),
+        has_age,
+        F.when(has_age, F.col("age")).otherwise(0),
         *(F.col("gender").eqNullSafe(gender) for gender in _GENDERS),
     ]
     return array_to_vector(F.concat(image, F.array(*(fact.cast("float") for fact in facts))))

@@ -1,13 +1,16 @@
 """Jobs that score the predictions of outside models, per model and split.
 
 The table ``model_predictions`` has a row per study and model, with a column ``TASK_score`` for
-each binary task and ``ranked_items`` for the link task.
+each binary task and ``ranked_items`` for the link task. It is read from the location
+``predictions`` or, by default, from the source. The source may be a built database.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.extract import CohortExtract
+from wardset.clinical.build import CachedVectors, DatabaseBuild
+from wardset.clinical.database import Database
+from wardset.clinical.extract import open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import (
     PNEUMONIA,
@@ -21,24 +24,37 @@ from wardset.operators import binary_metrics as metrics
 from wardset.operators.joins import lookup, stack_tables
 from wardset.operators.ranking_metrics import ranking_metrics
 from wardset.operators.splits import temporal_split
+from wardset.session import run_concurrently
+from wardset.sources.tables import scan_table
+from wardset.sources.workspace import checkpoint_table, output_folder
 
 _GROUP = ("model_name", "split")
+_MOMENT = ["study_time", "subject_id"]
+
+# Models whose metric differs by no more than this share a place.
+_TIE = 1e-9
 
 
 def evaluate_ventilation(
-    spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    predictions: str | None = None,
 ) -> DataFrame:
     """Score the ventilation predictions by ROC area, precision-recall area, accuracy and F1."""
-    pairs = _scored_labels(CohortExtract(spark, source, settings), VENTILATION)
-    return metrics.binary_metrics(pairs, "label", "score", _GROUP)
+    db, guesses = _inputs(spark, source, settings, predictions)
+    return _metrics(_cases(db, VENTILATION), guesses, VENTILATION)
 
 
 def evaluate_pneumonia(
-    spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    predictions: str | None = None,
 ) -> DataFrame:
     """Score the pneumonia predictions by ROC area, precision-recall area, accuracy and F1."""
-    pairs = _scored_labels(CohortExtract(spark, source, settings), PNEUMONIA)
-    return metrics.binary_metrics(pairs, "label", "score", _GROUP)
+    db, guesses = _inputs(spark, source, settings, predictions)
+    return _metrics(_cases(db, PNEUMONIA), guesses, PNEUMONIA)
 
 
 def evaluate_procedure_links(
@@ -46,14 +62,11 @@ def evaluate_procedure_links(
     source: str,
     settings: Settings = DEFAULT_SETTINGS,
     task: LinkTask = PROCEDURE_LINKS,
+    predictions: str | None = None,
 ) -> DataFrame:
     """Score the ranked procedures by precision, recall and mean average precision."""
-    db = CohortExtract(spark, source, settings)
-    truth = task.table(db, distinct=True)
-    studies = temporal_split(timed_studies(db), "study_time", db.cutoffs)
-    cases = lookup(studies, truth, ["study_time", "subject_id"], "inner")
-    guessed = cases.join(db.source["model_predictions"], "study_id")
-    return ranking_metrics(guessed, task.target, "ranked_items", task.top_k, _GROUP)
+    db, guesses = _inputs(spark, source, settings, predictions)
+    return _metrics(_cases(db, task), guesses, task)
 
 
 def score_threshold_curve(
@@ -61,9 +74,11 @@ def score_threshold_curve(
     source: str,
     settings: Settings = DEFAULT_SETTINGS,
     task: BinaryTask = VENTILATION,
+    predictions: str | None = None,
 ) -> DataFrame:
     """List every point of the ROC and precision-recall curves, to choose an alarm threshold."""
-    pairs = _scored_labels(CohortExtract(spark, source, settings), task)
+    db, guesses = _inputs(spark, source, settings, predictions)
+    pairs = _scored_labels(_cases(db, task), guesses, task)
     true_alarms, false_alarms = F.col("running_positives"), F.col("running_negatives")
     return metrics.score_curve(pairs, "label", "score", _GROUP).select(
         *_GROUP,
@@ -77,18 +92,128 @@ def score_threshold_curve(
 
 
 def approx_curve_areas(
-    spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    predictions: str | None = None,
 ) -> DataFrame:
     """Estimate both curve areas on both binary tasks from histograms, without sorting scores."""
-    db = CohortExtract(spark, source, settings)
-    pairs = {task.name: _scored_labels(db, task) for task in (VENTILATION, PNEUMONIA)}
+    db, guesses = _inputs(spark, source, settings, predictions)
+    tasks = (VENTILATION, PNEUMONIA)
+    pairs = {task.name: _scored_labels(_cases(db, task), guesses, task) for task in tasks}
     groups = ("task", *_GROUP)
     return metrics.approx_curve_areas(stack_tables(pairs, "task"), "label", "score", groups)
 
 
-def _scored_labels(db: CohortExtract, task: BinaryTask) -> DataFrame:
-    """Each row of the task, once for every model that has an entry for its study."""
-    labels = temporal_split(task.label_studies(db), "study_time", db.cutoffs)
-    return labels.join(db.source["model_predictions"], "study_id").select(
-        *_GROUP, F.col(task.target).alias("label"), F.col(f"{task.name}_score").alias("score")
+def rank_models(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    predictions: str | None = None,
+) -> DataFrame:
+    """Rank the models by every metric of all three tasks, with the cases each left unscored.
+
+    A model that skips hard cases looks better than it is, so read ``place`` with that count.
+    """
+    db, guesses = _inputs(spark, source, settings, predictions)
+    tasks = {task.name: task for task in (VENTILATION, PNEUMONIA, PROCEDURE_LINKS)}
+    results = run_concurrently(spark, lambda name: _metric_rows(db, guesses, tasks[name]), tasks)
+    rivals = "PARTITION BY task, split, metric"
+    frame = f"ORDER BY metric_value RANGE BETWEEN UNBOUNDED PRECEDING AND {_TIE}D FOLLOWING"
+    better = f"count(metric_value) OVER ({rivals}) - count(metric_value) OVER ({rivals} {frame})"
+    return stack_tables(results, "task").selectExpr(
+        *("task", "split", "metric", "model_name", "metric_value"),
+        f"if(metric_value IS NULL, NULL, int(1 + {better})) AS place",
+        *("scored_count", "unscored_count"),
     )
+
+
+def rank_submitted_models(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    predictions: str | None = None,
+) -> DataFrame:
+    """Save the database with its cached image vectors, and rank the models against that copy."""
+    folder = output_folder(spark, output, "database")
+    DatabaseBuild(spark, source, folder, settings, CachedVectors()).run()
+    return rank_models(spark, folder, predictions=predictions or source)
+
+
+def resolve_procedure_links(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    task: LinkTask = PROCEDURE_LINKS,
+    predictions: str | None = None,
+) -> DataFrame:
+    """List by code and label each procedure that followed a study or that a model expected.
+
+    The link task and its index are saved first, and the names come from that saved index. An index
+    that stands for no code keeps its row. A ``hit`` is a true procedure among the counted guesses.
+    """
+    db, guesses = _inputs(spark, source, settings, predictions)
+    links, index = task.save(db, output_folder(spark, output, task.name))
+    counts = links.select(*_MOMENT, F.explode(task.target).alias("item"))
+    counts = counts.groupBy(*_MOMENT, "item").count()
+    truth = F.map_from_entries(F.collect_list(F.struct("item", "count"))).alias("truth")
+    studies = lookup(timed_studies(db), counts.groupBy(_MOMENT).agg(truth), _MOMENT)
+    true, guessed = (F.coalesce(own, F.array()) for own in (F.map_keys("truth"), "ranked_items"))
+    lists = guesses.select("study_id", "model_name", "ranked_items")
+    items = lookup(studies, lists, ["study_id"], "inner")
+    items = items.withColumn("item_index", F.explode(F.array_compact(F.array_union(true, guessed))))
+    items = items.selectExpr(
+        *("study_id", "model_name", "item_index", "subject_id", "study_time"),
+        "int(nullif(array_position(ranked_items, item_index), 0)) AS predicted_rank",
+        "coalesce(truth[item_index], 0) AS true_count",
+    )
+    named = lookup(items, index.withColumnRenamed("node_index", "item_index"), ["item_index"])
+    return named.selectExpr(
+        *items.columns[:-2],
+        *("itemid", "label", "predicted_rank", "true_count"),
+        f"(predicted_rank <= {task.top_k} AND true_count > 0) IS TRUE AS hit",
+    )
+
+
+def _inputs(
+    spark: SparkSession, source: str, settings: Settings, predictions: str | None
+) -> tuple[Database, DataFrame]:
+    guesses = scan_table(spark, predictions or source, "model_predictions")
+    return open_database(spark, source, settings), guesses
+
+
+def _cases(db: Database, task: BinaryTask | LinkTask) -> DataFrame:
+    """What a model has to predict: rows of ``study_id``, ``split`` and the task's target."""
+    if isinstance(task, LinkTask):
+        rows = lookup(timed_studies(db), task.table(db, distinct=True), _MOMENT, "inner")
+    else:
+        rows = task.label_studies(db)
+    return temporal_split(rows, "study_time", db.cutoffs).select("study_id", "split", task.target)
+
+
+def _scored_labels(cases: DataFrame, guesses: DataFrame, task: BinaryTask) -> DataFrame:
+    """Each case, once for every model that has an entry for its study."""
+    scores = guesses.select("study_id", "model_name", F.col(f"{task.name}_score").alias("score"))
+    pairs = lookup(cases, scores, ["study_id"], "inner")
+    return pairs.select(*_GROUP, F.col(task.target).alias("label"), "score")
+
+
+def _metrics(cases: DataFrame, guesses: DataFrame, task: BinaryTask | LinkTask) -> DataFrame:
+    """Per model and split: the number of scored cases first, the task's metrics last."""
+    if isinstance(task, LinkTask):
+        lists = guesses.select("study_id", "model_name", "ranked_items")
+        pairs = lookup(cases, lists, ["study_id"], "inner")
+        return ranking_metrics(pairs, task.target, "ranked_items", task.top_k, _GROUP)
+    return metrics.binary_metrics(_scored_labels(cases, guesses, task), "label", "score", _GROUP)
+
+
+def _metric_rows(db: Database, guesses: DataFrame, task: BinaryTask | LinkTask) -> DataFrame:
+    cases = checkpoint_table(_cases(db, task))
+    results = _metrics(cases, guesses, task)
+    names = [name for name, kind in results.dtypes if kind == "double"]
+    scored = F.col(results.columns[len(_GROUP)]).alias("scored_count")
+    rows = results.unpivot([*_GROUP, scored], names, "metric", "metric_value")
+    with_totals = rows.join(cases.groupBy("split").count(), "split")
+    return with_totals.selectExpr(*rows.columns, "count - scored_count AS unscored_count")

@@ -82,3 +82,59 @@ LINK_METRICS = WITH_CUTOFFS + ranking_metrics(
     """,
     by="model_name, split",
 )
+
+
+def _metric_rows(task: str, results: str, scored: str, names: list[str], cases: str) -> str:
+    return f"""
+        SELECT '{task}' AS task, split, unnest({names}) AS metric, model_name,
+               unnest([{", ".join(names)}]) AS metric_value,
+               {scored} AS scored_count, total - {scored} AS unscored_count
+        FROM ({results}) JOIN (
+            {WITH_CUTOFFS}
+            SELECT {STUDY_SPLIT}, count(*) AS total FROM {cases}, cutoffs GROUP BY ALL
+        ) USING (split)
+    """
+
+
+_BINARY = ["roc_auc", "auprc", "accuracy", "f1"]
+_RANKING = ["precision_at_12", "recall_at_12", "map_at_12"]
+_LINK_CASES = "timed JOIN links USING (study_time, subject_id)"
+
+MODEL_PLACES = f"""
+    WITH results AS (
+        {_metric_rows("ventilation", VENTILATION_METRICS, "row_count", _BINARY, "ventilation")}
+        UNION ALL
+        {_metric_rows("pneumonia", PNEUMONIA_METRICS, "row_count", _BINARY, "progression")}
+        UNION ALL
+        {_metric_rows("procedure_link", LINK_METRICS, "case_count", _RANKING, _LINK_CASES)}
+    )
+    SELECT task, split, metric, model_name, metric_value,
+        if(metric_value IS NULL, NULL, (
+            SELECT 1 + count(*) FROM results o
+            WHERE o.task = r.task AND o.split = r.split AND o.metric = r.metric
+              AND o.metric_value - r.metric_value > 1e-9
+        ))::INT AS place,
+        scored_count, unscored_count
+    FROM results r
+"""
+
+RESOLVED_LINKS = f"""
+    {WITH_CUTOFFS},
+    mentions AS (
+        SELECT study_id, model_name, unnest(ranked_items) AS item_index,
+               generate_subscripts(ranked_items, 1) AS place
+        FROM model_predictions
+        UNION ALL
+        SELECT study_id, model_name, unnest(itemid), NULL
+        FROM timed JOIN links USING (study_time, subject_id) JOIN model_predictions USING (study_id)
+    ),
+    codes AS (SELECT *, row_number() OVER (ORDER BY itemid) - 1 AS item_index FROM d_items)
+    SELECT *, coalesce(predicted_rank <= 12 AND true_count > 0, false) AS hit
+    FROM (
+        SELECT study_id, model_name, item_index, subject_id, study_time, itemid, label,
+               min(place)::INT AS predicted_rank, count(*) - count(place) AS true_count
+        FROM mentions JOIN timed USING (study_id) LEFT JOIN codes USING (item_index)
+        WHERE item_index IS NOT NULL
+        GROUP BY ALL
+    )
+"""

@@ -2,6 +2,7 @@
 
 A learning job saves ``model``, ``predictions`` and ``metrics`` below its output folder. The
 model sees the training split only; the metrics are those of the validation and test splits.
+Image vectors are those of the source if that is a built database, and else its cached ones.
 """
 
 import logging
@@ -9,6 +10,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardset.clinical.build import ComputedVectors, DatabaseBuild, StudyVectors
+from wardset.clinical.database import Database
 from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import (
@@ -17,7 +20,7 @@ from wardset.clinical.tasks import (
     VENTILATION,
     BinaryTask,
     LinkTask,
-    item_nodes,
+    save_item_index,
     timed_studies,
 )
 from wardset.learning.classifier import StudyClassifier
@@ -27,6 +30,7 @@ from wardset.operators.embeddings import VECTOR, VECTOR_OK, attach_embeddings
 from wardset.operators.joins import lookup
 from wardset.operators.ranking_metrics import ranking_metrics
 from wardset.operators.splits import purged_split, temporal_split
+from wardset.session import run_concurrently
 from wardset.sources.saved import save_table
 from wardset.sources.workspace import checkpoint_table, output_folder
 
@@ -43,7 +47,7 @@ def ventilation_training_set(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Save label, patient facts and image vector of each study, with a partition per split."""
-    return _save_training_set(CohortExtract(spark, source, settings), VENTILATION, output)
+    return _save_training_set(open_database(spark, source, settings), VENTILATION, output)
 
 
 def pneumonia_training_set(
@@ -53,7 +57,7 @@ def pneumonia_training_set(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Save the pneumonia training set: a row per study with findings, however often it was read."""
-    return _save_training_set(CohortExtract(spark, source, settings), PNEUMONIA, output)
+    return _save_training_set(open_database(spark, source, settings), PNEUMONIA, output)
 
 
 def learn_ventilation(
@@ -63,7 +67,7 @@ def learn_ventilation(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit a classifier for ventilation within 24 hours and score every study with it."""
-    return _learn_labels(CohortExtract(spark, source, settings), VENTILATION, output)
+    return _learn_labels(open_database(spark, source, settings), VENTILATION, output)
 
 
 def learn_pneumonia(
@@ -73,7 +77,7 @@ def learn_pneumonia(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit a classifier for pneumonia within seven days and score every study with it."""
-    return _learn_labels(CohortExtract(spark, source, settings), PNEUMONIA, output)
+    return _learn_labels(open_database(spark, source, settings), PNEUMONIA, output)
 
 
 def popular_procedures_baseline(
@@ -100,47 +104,122 @@ def learn_procedure_links(
     """Learn which procedures follow an X-ray in each care unit, and rank them for every X-ray."""
     folder = output_folder(spark, output, f"{task.name}-model")
     db = open_database(spark, source, settings)
-    items = item_nodes(db)
+    items = save_item_index(db, folder)
+    rows = checkpoint_table(_link_examples(db, task, items))
+    ranked = recommend(rows, _fit_recommender(db, task, rows, items, folder), _CARE_UNIT)
+    predictions = save_table(ranked, f"{folder}/predictions", "predictions")
+    _report(_link_metrics(_held_out(predictions), task), folder)
+    return predictions.select("study_time", "subject_id", "split", RANKED)
+
+
+def train_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Train the models of all three tasks on a built database, and predict for every timed study.
+
+    Nothing but the database is read. Each task gets a folder below the output with its
+    ``training_set``, partitioned by split, and its ``model``; the link task also has its
+    ``item_index``. The ``predictions`` come from the models as they were saved.
+    """
+    folder, db = output_folder(spark, output, "models"), Database.load(spark, source)
+    studies = temporal_split(timed_studies(db), "study_time", db.cutoffs)
+    facts = db["patients"].select("subject_id", "age", "gender")
+    rows = lookup(lookup(studies, facts, ["subject_id"]), _care_units(db), ["subject_id"])
+
+    def train(task: BinaryTask | LinkTask) -> tuple[DataFrame, StudyClassifier | DataFrame]:
+        home = f"{folder}/{task.name}"
+        if isinstance(task, BinaryTask):
+            examples = _save_training_set(db, task, f"{home}/training_set")
+            return examples, _fit_classifier(examples, task, home)
+        items = save_item_index(db, home)
+        examples = _link_examples(db, task, items)
+        examples = save_table(examples, f"{home}/training_set", task.name, partition_by=["split"])
+        return examples, _fit_recommender(db, task, examples, items, home)
+
+    binary_tasks = (VENTILATION, PNEUMONIA)
+    trained = run_concurrently(spark, train, (*binary_tasks, PROCEDURE_LINKS))
+    rows = recommend(rows, trained[PROCEDURE_LINKS][1], _CARE_UNIT)
+    for task in binary_tasks:
+        rows = rows.join(trained[task][0].select("study_id", task.target), "study_id", "left")
+    rows = _with_vectors(db, rows)
+    for task in binary_tasks:
+        rows = trained[task][1].score(rows).withColumnRenamed("score", f"{task.name}_score")
+    predictions = rows.select(
+        *studies.columns,
+        VECTOR,
+        VECTOR_OK,
+        *(task.target for task in binary_tasks),
+        *(f"{task.name}_score" for task in binary_tasks),
+        RANKED,
+    )
+    return save_table(predictions, f"{folder}/predictions", "predictions")
+
+
+def train_from_database(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    vectors: StudyVectors | None = ComputedVectors(),
+) -> DataFrame:
+    """Build the database with its image vectors, unless the source is one, and train on it."""
+    folder = output_folder(spark, output, "models")
+    if isinstance(open_database(spark, source, settings), CohortExtract):
+        DatabaseBuild(spark, source, f"{folder}/database", settings, vectors).run()
+        source = f"{folder}/database"
+    return train_models(spark, source, folder)
+
+
+def _care_units(db: Database) -> DataFrame:
+    return db["icustays"].groupBy("subject_id").agg(F.min(_CARE_UNIT).alias(_CARE_UNIT))
+
+
+def _link_examples(db: Database, task: LinkTask, items: DataFrame) -> DataFrame:
+    """Each row of the link task, with distinct procedures, its care unit and its split."""
     links = task.link(timed_studies(db), db["procedureevents"], items, distinct=True)
-    units = db["icustays"].groupBy("subject_id").agg(F.min(_CARE_UNIT).alias(_CARE_UNIT))
-    rows = checkpoint_table(lookup(links, units, ["subject_id"]))
+    return temporal_split(lookup(links, _care_units(db), ["subject_id"]), "study_time", db.cutoffs)
 
+
+def _fit_recommender(
+    db: Database, task: LinkTask, examples: DataFrame, items: DataFrame, folder: str
+) -> DataFrame:
     # Purging keeps every procedure from the validation period out of the model.
-    purged = purged_split(rows, "study_time", db.cutoffs, task.horizon)
+    purged = purged_split(examples, "study_time", db.cutoffs, task.horizon)
     train = purged.where(F.col("split") == "train")
     fitted = fit_recommender(train, _CARE_UNIT, task.target, items.select("node_index"), task.top_k)
-    model = save_table(fitted, f"{folder}/model", "model")
+    return save_table(fitted, f"{folder}/model", "model")
 
-    ranked = recommend(temporal_split(rows, "study_time", db.cutoffs), model, _CARE_UNIT)
-    predictions = save_table(ranked, f"{folder}/predictions", "predictions")
-    _report(_link_metrics(_held_out(predictions), task), folder)
-    return predictions.select("study_time", "subject_id", "split", RANKED)
 
+def _fit_classifier(examples: DataFrame, task: BinaryTask, folder: str) -> StudyClassifier:
+    """Fit on the training split, save the model and return it as loaded again."""
+    spark, train = examples.sparkSession, examples.where(F.col("split") == "train")
+    StudyClassifier.fit(train, task.target).save(spark, f"{folder}/model")
+    return StudyClassifier.load(spark, f"{folder}/model")
 
-def _labelled_studies(db: CohortExtract, task: BinaryTask) -> DataFrame:
+
+def _labelled_studies(db: Database, task: BinaryTask) -> DataFrame:
     """One row per study of the task, with its split, patient facts and label."""
     labels = temporal_split(task.label_studies(db).distinct(), "study_time", db.cutoffs)
     with_facts = lookup(labels, db["patients"], ["subject_id"], "inner")
     return with_facts.select(*_STUDY_FACTS, task.target)
 
 
-def _with_vectors(db: CohortExtract, studies: DataFrame) -> DataFrame:
-    return attach_embeddings(studies, db.source["embedding_cache"], "study_id")
+def _with_vectors(db: Database, studies: DataFrame) -> DataFrame:
+    if isinstance(db, CohortExtract):
+        return attach_embeddings(studies, db.source["embedding_cache"], "study_id")
+    if VECTOR not in db["studies"].columns:
+        raise ValueError("The database was built without image vectors")
+    return lookup(studies, db["studies"].select("study_id", VECTOR, VECTOR_OK), ["study_id"])
 
 
-def _save_training_set(db: CohortExtract, task: BinaryTask, output: str | None) -> DataFrame:
+def _save_training_set(db: Database, task: BinaryTask, output: str | None) -> DataFrame:
     rows = _with_vectors(db, _labelled_studies(db, task))
     rows = rows.select(*_STUDY_FACTS, VECTOR, VECTOR_OK, task.target)
     return save_table(rows, output, f"{task.name}-training-set", partition_by=["split"])
 
 
-def _learn_labels(db: CohortExtract, task: BinaryTask, output: str | None) -> DataFrame:
+def _learn_labels(db: Database, task: BinaryTask, output: str | None) -> DataFrame:
     folder = output_folder(db.spark, output, f"{task.name}-model")
     examples = _with_vectors(db, checkpoint_table(_labelled_studies(db, task)))
-    train = examples.where(F.col("split") == "train")
-    StudyClassifier.fit(train, task.target).save(db.spark, f"{folder}/model")
-
-    scored = StudyClassifier.load(db.spark, f"{folder}/model").score(examples)
+    scored = _fit_classifier(examples, task, folder).score(examples)
     scored = scored.select("study_id", "split", VECTOR_OK, task.target, "score")
     predictions = save_table(scored, f"{folder}/predictions", "predictions")
     _report(binary_metrics(_held_out(predictions), task.target, "score", ["split"]), folder)

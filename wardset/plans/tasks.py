@@ -33,7 +33,7 @@ from wardset.operators.temporal import (
     future_event_kinds,
 )
 from wardset.sources.saved import save_table
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_table, output_folder
 
 
 def ventilation_task(
@@ -65,8 +65,12 @@ def procedure_link_task(
     settings: Settings = DEFAULT_SETTINGS,
     task: LinkTask = PROCEDURE_LINKS,
 ) -> DataFrame:
-    """Save for each patient and X-ray time the procedures that start within the next 24 hours."""
-    return save_table(task.table(open_database(spark, source, settings)), output, task.name)
+    """Save for each patient and X-ray time the procedures that start within the next 24 hours.
+
+    Procedures are listed by node index. The table ``item_index`` below the output resolves them.
+    """
+    db = open_database(spark, source, settings)
+    return task.save(db, output_folder(spark, output, task.name))[0]
 
 
 def ventilation_prevalence(
