@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.tasks import STUDY_TO_PROCEDURE, VENTILATION, EventOnsetTask, timed_studies
-from wardset.operators.joins import require_related
+from wardset.operators.joins import touched_by
 from wardset.operators.temporal import count_future_events
 from wardset.sources.saved import SavedTable
-from wardset.sources.workspace import temporary_table
+from wardset.sources.workspace import checkpoint_table, removing_intermediates
 
 
 class ProcedureLedger:
@@ -21,12 +21,13 @@ class ProcedureLedger:
     def __init__(self, db: CohortExtract, folder: str, task: EventOnsetTask = VENTILATION):
         self._db = db
         self._task = task
-        self.procedures = SavedTable(db.spark, f"{folder}/procedures")
-        self.labels = SavedTable(db.spark, f"{folder}/labels")
+        self.procedures = SavedTable(db.spark, f"{folder}/procedures", sort_by=["subject_id"])
+        self.labels = SavedTable(db.spark, f"{folder}/labels", sort_by=["subject_id"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge raw orders, one row per ``orderid``, and relabel the patients that they touch."""
-        with temporary_table(self._db.cut("procedureevents", delivery), self._db.spark) as orders:
+        with removing_intermediates():
+            orders = checkpoint_table(self._db.cut("procedureevents", delivery))
             self._relabel(orders)
             # Last, because until now a second attempt can still see which rows are being replaced.
             self.procedures.upsert(orders, ["orderid"])
@@ -50,10 +51,11 @@ class ProcedureLedger:
             self.labels.replace(self._label(studies, orders))
             return
         saved = self.procedures.read()
-        replaced = saved.join(orders, "orderid", "left_semi")
-        touched = orders.unionByName(replaced)
-        others = require_related(saved.join(orders, "orderid", "left_anti"), touched, "subject_id")
-        studies = require_related(studies, touched, "subject_id")
+        # A correction may move an order to another patient, whose labels then change as well.
+        replaced = touched_by(saved, orders, "orderid")
+        patients = checkpoint_table(orders.unionByName(replaced).select("subject_id").distinct())
+        others = touched_by(saved, patients, "subject_id").join(orders, "orderid", "left_anti")
+        studies = touched_by(studies, patients, "subject_id")
         self.labels.upsert(self._label(studies, others.unionByName(orders)), ["study_id"])
 
     def _label(self, studies: DataFrame, procedures: DataFrame) -> DataFrame:

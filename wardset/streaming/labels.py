@@ -1,6 +1,9 @@
-"""Streaming counterparts of the tasks. Each batch writes only the labels that it changes."""
+"""Streaming counterparts of the tasks.
 
-from pyspark.sql import DataFrame
+A batch reads only the saved labels of its own patients and writes only those that it changes.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,25 +18,28 @@ from wardset.clinical.tasks import (
     item_nodes,
     timed_studies,
 )
-from wardset.operators.joins import lookup, require_related
+from wardset.operators.joins import lookup, touched_by
 from wardset.operators.labels import align_labels, is_positive
-from wardset.streaming.sinks import StreamSink
+from wardset.streaming.sinks import BatchStep, StreamSink
+
+_PATIENT = "subject_id"
 
 
 def stream_onset_labels(
     orders: DataFrame, db: CohortExtract, sink: StreamSink, task: EventOnsetTask = VENTILATION
 ) -> StreamingQuery:
     """Start every study at 0, and raise it to 1 when an onset in its window arrives."""
-    labels = sink.table()
+    labels = sink.table(sort_by=[_PATIENT])
     if not labels.exists():
         labels.replace(timed_studies(db).withColumn(task.target, F.lit(0)))
 
     def raise_labels(onsets: DataFrame, tag: str) -> None:
-        negative = labels.read().where(F.col(task.target) == 0).drop(task.target)
+        saved = touched_by(labels.read(), onsets, _PATIENT)
+        negative = saved.where(F.col(task.target) == 0).drop(task.target)
         labels.upsert(task.flag(negative, onsets).where(F.col(task.target) == 1), ["study_id"], tag)
 
-    onsets = task.onsets(db.cut("procedureevents", orders), db["d_items"])
-    return sink.process(onsets.select("subject_id", "starttime"), raise_labels)
+    cut = _cut(db, "procedureevents", _PATIENT, "starttime")
+    return sink.process(task.onsets(orders, db["d_items"]), raise_labels, cut)
 
 
 def stream_progression_labels(
@@ -44,7 +50,7 @@ def stream_progression_labels(
     The table also keeps each study's ``reading_count`` and whether it ``is_positive`` itself,
     which is all that later batches need to know about the findings so far.
     """
-    labels = sink.table()
+    labels = sink.table(sort_by=[_PATIENT])
     studies = timed_studies(db)
 
     def revise(readings: DataFrame, tag: str) -> None:
@@ -53,7 +59,7 @@ def stream_progression_labels(
         )
         rows = align_labels(studies, counted, "study_id").withColumn("saved_label", F.lit(None))
         if labels.exists():
-            earlier = require_related(labels.read(), rows, "subject_id")
+            earlier = touched_by(labels.read(), rows, _PATIENT)
             rows = rows.unionByName(earlier.withColumnRenamed(task.target, "saved_label"))
         merged = rows.groupBy(*studies.columns).agg(
             F.sum("reading_count").alias("reading_count"),
@@ -65,25 +71,31 @@ def stream_progression_labels(
         labels.upsert(changed.drop("saved_label"), ["study_id"], tag)
 
     positive = is_positive(task.finding, task.uncertain).alias("is_positive")
-    return sink.process(db.cut("findings", findings).select("study_id", positive), revise)
+    return sink.process(findings, revise, _cut(db, "findings", "study_id", positive))
 
 
 def stream_links(
     orders: DataFrame, db: CohortExtract, sink: StreamSink, task: LinkTask = PROCEDURE_LINKS
 ) -> StreamingQuery:
     """Extend the list of each X-ray time as the procedures that follow it arrive."""
-    lists = sink.table()
+    lists = sink.table(sort_by=[_PATIENT])
     key = ["study_time", "subject_id"]
     studies = timed_studies(db)
     item_index = item_nodes(db)
 
     def extend(procedures: DataFrame, tag: str) -> None:
-        added = task.link(studies, procedures, item_index)
+        added = task.link(touched_by(studies, procedures, _PATIENT), procedures, item_index)
         if lists.exists():
-            saved = lists.read().withColumnRenamed(task.target, "saved")
+            saved = touched_by(lists.read(), procedures, _PATIENT)
+            saved = saved.withColumnRenamed(task.target, "saved")
             both = F.concat(task.target, F.coalesce("saved", F.array()))
             added = lookup(added, saved, key).select(*key, F.sort_array(both).alias(task.target))
         lists.upsert(added, key, tag)
 
-    procedures = db.cut("procedureevents", orders)
-    return sink.process(procedures.select("subject_id", "starttime", "itemid"), extend)
+    cut = _cut(db, "procedureevents", _PATIENT, "starttime", "itemid")
+    return sink.process(orders, extend, cut)
+
+
+def _cut(db: CohortExtract, table: str, *columns: Column | str) -> BatchStep:
+    """Cut each batch to the cohort. Unlike a stream, a batch is shuffled once for all its keys."""
+    return lambda batch: db.cut(table, batch).select(*columns)

@@ -1,15 +1,16 @@
 """Where a streaming job keeps its table and its progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardset.sources.saved import SavedTable
-from wardset.sources.workspace import temporary_table
+from wardset.sources.workspace import removing_intermediates, temporary_table
 
 BatchHandler = Callable[[DataFrame, str], None]
+BatchStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -23,18 +24,16 @@ class StreamSink:
     folder: str
     interval: str | None = None
 
-    def table(self, name: str = "table") -> SavedTable:
+    def table(self, name: str = "table", sort_by: Sequence[str] = ()) -> SavedTable:
         """The job's result, or one of its side tables."""
-        return SavedTable(self.spark, f"{self.folder}/{name}")
+        return SavedTable(self.spark, f"{self.folder}/{name}", sort_by)
 
     def result_of(self, query: StreamingQuery) -> DataFrame:
         """Wait until ``query`` ends, and return the table as it then is."""
         query.awaitTermination()
         return self.table().read()
 
-    def append(
-        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
-    ) -> StreamingQuery:
+    def append(self, rows: DataFrame, prepare: BatchStep = lambda batch: batch) -> StreamingQuery:
         """Add each batch of a stateless stream to the result exactly once, after ``prepare``."""
         table = self.table()
         return self._start(rows.writeStream, lambda batch, tag: table.append(prepare(batch), tag))
@@ -49,8 +48,10 @@ class StreamSink:
         changes = rows.writeStream.outputMode("update")
         return self._start(changes, lambda batch, _: table.upsert(batch, key))
 
-    def process(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Call ``handle`` with each batch of new or changed ``rows``, and a tag for its writes.
+    def process(
+        self, rows: DataFrame, handle: BatchHandler, prepare: BatchStep = lambda batch: batch
+    ) -> StreamingQuery:
+        """Call ``handle`` with each batch of ``rows``, after ``prepare``, and a tag for its writes.
 
         After a failure Spark repeats the last batch; tagged writes that were finished are then
         skipped. The batch is saved for the length of the call, so ``handle`` can read it several
@@ -58,15 +59,19 @@ class StreamSink:
         """
 
         def handle_saved(batch: DataFrame, tag: str) -> None:
-            with temporary_table(batch, self.spark) as saved:
+            with temporary_table(prepare(batch), self.spark) as saved:
                 handle(saved, tag)
 
         return self._start(rows.writeStream.outputMode("update"), handle_saved)
 
     def _start(self, writer: DataStreamWriter, handle: BatchHandler) -> StreamingQuery:
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            with removing_intermediates():
+                handle(batch, f"batch {number}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            writer.foreachBatch(lambda batch, number: handle(batch, f"batch {number}"))
+            writer.foreachBatch(handle_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

@@ -12,14 +12,15 @@ from wardset.imaging.decoders import jvm_decoder
 from wardset.operators.cleaning import replace_nan
 from wardset.operators.embeddings import Embedder
 from wardset.operators.groups import first_row
-from wardset.operators.joins import lookup
+from wardset.operators.joins import lookup, touched_by
 from wardset.sources.sizes import spread
+from wardset.sources.workspace import checkpoint_table
 from wardset.streaming.sinks import StreamSink
 
 
 def stream_measurements(entries: DataFrame, db: CohortExtract, sink: StreamSink) -> StreamingQuery:
     """Append the cohort's purely numeric measurements as bedside entries arrive."""
-    return sink.append(db.cut("chartevents", entries))
+    return sink.append(entries, lambda batch: db.cut("chartevents", batch))
 
 
 def stream_studies(images: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -45,22 +46,37 @@ def stream_embeddings(
 def stream_findings(findings: DataFrame, images: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append each findings row once its study has arrived, whichever comes first.
 
-    Rows wait for their study in the side table ``waiting``. A stream-stream join would do
-    without it, but would have to keep every findings row in its state for good.
+    A row that comes before its study is written once to the side table ``held``, and released by
+    the one batch in which that study is new; ``waiting_findings`` lists those still waiting. A
+    stream-stream join would have to keep every findings row in its state for good.
     """
-    released, waiting, studies = sink.table(), sink.table("waiting"), sink.table("studies")
+    released = sink.table()
+    held, studies = (sink.table(name, sort_by=["study_id"]) for name in ("held", "studies"))
     new_findings = replace_nan(findings).withColumn("is_image", F.lit(False))
     new_images = images.select("study_id", F.lit(True).alias("is_image"))
     arrivals = new_findings.unionByName(new_images, allowMissingColumns=True)
 
     def release(batch: DataFrame, tag: str) -> None:
-        studies.append(batch.where("is_image").select("study_id").distinct(), tag)
-        candidates = batch.where(~F.col("is_image")).drop("is_image")
-        if waiting.exists():
-            candidates = candidates.unionByName(waiting.read())
-        known = studies.read()
-        released.append(lookup(candidates, known, ["study_id"], "left_semi"), tag)
-        # This write is last: a batch that is repeated before it finds the same candidates again.
-        waiting.replace(lookup(candidates, known, ["study_id"], "left_anti"), tag=tag)
+        known = batch.limit(0)
+        if studies.exists():
+            known = touched_by(studies.read(), batch, "study_id")
+        known = known.select("study_id", F.lit(True).alias("is_known"))
+        flagged = checkpoint_table(lookup(batch, known, ["study_id"]).fillna({"is_known": False}))
+        new_studies = flagged.where("is_image AND NOT is_known").select("study_id").distinct()
+        ready = flagged.where("is_known AND NOT is_image").select(findings.columns)
+        early = flagged.where("NOT is_known AND NOT is_image").select(findings.columns)
+        pending = early
+        if held.exists():
+            pending = early.unionByName(touched_by(held.read(), new_studies, "study_id"))
+        released.append(ready.union(lookup(pending, new_studies, ["study_id"], "left_semi")), tag)
+        held.append(lookup(early, new_studies, ["study_id"], "left_anti"), tag)
+        # This write is last: a batch that is repeated before it finds the same studies new again.
+        studies.append(new_studies, tag)
 
     return sink.process(arrivals, release)
+
+
+def waiting_findings(sink: StreamSink) -> DataFrame:
+    """The rows that ``stream_findings`` holds back because their study has not arrived."""
+    held, studies = sink.table("held").read(), sink.table("studies").read()
+    return lookup(held, studies, ["study_id"], "left_anti")
