@@ -74,7 +74,8 @@ def test_odd_rows(table, classifier):
     found = by_id(plan)
     sizes = {n: row.n_tokens for n, row in found.items()}
     assert sizes == {1: 0, 2: 0, None: 9, 3: 160, 4: 100_000}
-    assert found[1].posteriors == pytest.approx({"north": 4 / 6, "south": 1 / 6, "east": 1 / 6}, 0.02)
+    priors = {"north": 4 / 6, "south": 1 / 6, "east": 1 / 6}
+    assert found[1].posteriors == pytest.approx(priors, rel=0.02)
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
     assert [row.doc_id for row in mixed.where("text != ''").collect()] == [3] * 4

@@ -20,15 +20,17 @@ def spans_of(table, texts: list, **options) -> list[list[tuple]]:
 
 def brute_force(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) > 5]
+    assignments = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 5]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
     return sorted(spans, key=lambda span: span[1])
 
 
 def test_known_patterns_equal_brute_force(table):
-    pieces = ["token", "PassWord", "api_key", "apikey", "ſecret", "toKen", "=", " = ", ":", '"', "'"]
-    pieces += [" ", "\n", "😀", "é", "AKIA", "ABCD1234", "0123456789ab", "abc", "x-y.z"]
+    pieces = ["token", "PassWord", "api_key", "apikey", "ſecret", "toKen", "=", " = "]
+    pieces += [":", '"', "'", " ", "\n", "😀", "é"]
+    pieces += ["AKIA", "ABCD1234", "0123456789ab", "abc", "x-y.z"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(2_000)]
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(table, texts)]

@@ -42,7 +42,8 @@ def test_growth_only_divides_shards(table):
 
 
 def test_odd_rows_are_written_whole_one_file_per_shard(table, tmp_path, large_scale):
-    odd = [(500, None), (501, ""), (None, "a"), (None, "b"), (502, "x" * 10**6), *[(503, "y" * 99)] * 99]
+    odd = [(500, None), (501, ""), (None, "a"), (None, "b"), (502, "x" * 10**6)]
+    odd += [(503, "y" * 99)] * 99
     docs = with_clashing_columns(table(TEXTS, *ROWS, *odd))
     saved, directory = write_shards(docs, str(tmp_path), 9_000)
     assert_rows(saved.drop("shard_id"), docs.collect())

@@ -55,7 +55,8 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_planted_passages_go_and_clean_texts_stay(table, large_scale):
     rows = [(n, prose(n, 120)) for n in range(100)]
-    rows += [(n, f"{prose(n, n % 40)} {prose(-1 - n % 50, 60)} {prose(-n)}") for n in range(100, 250)]
+    passages = [prose(-1 - n, 60) for n in range(50)]
+    rows += [(n, f"{prose(n, n % 40)} {passages[n % 50]} {prose(-n)}") for n in range(100, 250)]
     cut = remove_repeated_passages(table(TEXTS, *rows))
     assert_rows(cut.select("doc_id", "text"), brute_force(rows))
     found = by_id(cut)

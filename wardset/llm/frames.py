@@ -58,7 +58,7 @@ def add_text_columns(
 def expand_texts(
     rows: DataFrame, expand: Callable[[pa.RecordBatch], list], schema: str
 ) -> DataFrame:
-    """The rows that ``expand`` makes, as one array per column, of slices of rows with a ``text``."""
+    """The rows that ``expand`` makes, as an array per column, of slices of rows with ``text``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

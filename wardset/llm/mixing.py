@@ -96,7 +96,7 @@ def domain_posteriors(
         )
     )
     tempered = (F.try_divide(F.col("evidence")[d], F.sqrt("n_tokens")) for d in domains)
-    logs = (F.coalesce(own, F.lit(0)) + prior for own, prior in zip(tempered, classifier.log_priors))
+    logs = (F.zeroifnull(own) + prior for own, prior in zip(tempered, classifier.log_priors))
     return (
         totals.withColumn("logs", F.array(*logs))
         .withColumn("odds", F.transform("logs", lambda own: F.exp(own - F.array_max("logs"))))
@@ -137,7 +137,7 @@ def fit_rates(
         state = state.withColumns({"rate": F.lit(float(start)), "before": F.lit(float(start))})
 
         def misses_of(totals: Sequence[float]) -> list[float]:
-            return [(got - due) / size if size else 0 for got, due, size in zip(totals, targets, sizes)]
+            return [(got - due) / (size or 1) for got, due, size in zip(totals, targets, sizes)]
 
         def loss(misses: Sequence[float]) -> float:
             return sum(size * miss**2 for size, miss in zip(sizes, misses))
@@ -199,7 +199,7 @@ def _word_buckets(texts: DataFrame, key: str, buckets: int) -> DataFrame:
     """``key`` and a ``bucket`` for each word of ``text``; a null bucket for a text without any."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)
     bucket = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(buckets)))
-    return texts.select(key, F.explode_outer(words).alias("word")).select(key, bucket.alias("bucket"))
+    return texts.withColumn("word", F.explode_outer(words)).select(key, bucket.alias("bucket"))
 
 
 def _sums(df: DataFrame, values: Sequence[Column]) -> list[float]:
