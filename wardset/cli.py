@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +57,21 @@ _JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules that take a session, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if "spark" in inspect.signature(job).parameters
+    }
+
+
+JOBS = jobs_of(*_JOB_MODULES)
 
 # Job parameters that are passed on as text.
 _TEXT_OPTIONS = {
@@ -86,16 +96,25 @@ _TASK_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that ``arguments`` name and print the first rows of its result."""
-    options = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Jobs = JOBS,
+    **more_options: dict,
+) -> None:
+    """Run the job that ``arguments`` name and print the first rows of its result.
+
+    ``more_options`` has the ``argparse`` settings of any further parameters that ``jobs`` take.
+    """
+    options = _parser(jobs, more_options).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardset").setLevel(logging.INFO)
     spark = spark or start_session(SparkSession.builder.appName(f"wardset {options.job}"))
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     parameters = inspect.signature(job).parameters
-    values = {name: getattr(options, name) for name in _TEXT_OPTIONS if name in parameters}
+    plain = [name for name in (*_TEXT_OPTIONS, *more_options) if name in parameters]
+    values = {name: getattr(options, name) for name in plain}
     if "settings" in parameters:
         values["settings"] = _settings(options)
     if "embedder" in parameters:
@@ -117,12 +136,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result.show(options.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs, more_options: dict[str, dict]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wardset")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=inspect.getdoc(job)), job)
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        _add_options(command, job)
+        for key, parameter in inspect.signature(job).parameters.items():
+            if key in more_options:
+                command.add_argument(_flag(key), default=parameter.default, **more_options[key])
     return parser
 
 
