@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
-from wardset.llm.frames import expand_texts, filter_by_ids, id_and_text
+from wardset.llm.frames import expand_texts, id_and_text, join_by_id
 from wardset.llm.templates import NAME, NUMBER, UNIT, Canonicaliser, Windows
 from wardset.llm.texts import Ragged
 from wardset.operators.bloom import BloomFilter
@@ -107,7 +107,7 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id
 def drop_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is in no row of ``match_benchmark``."""
     ids = checkpoint_table(matches.toDF("id", "item", "coverage", "verbatim")[["id"]].distinct())
-    return filter_by_ids(docs, id_col, ids, "left_anti")
+    return join_by_id(docs, id_col, ids, "left_anti")
 
 
 def _windows(

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardset.functions.columns import named
 from wardset.llm.texts import slices
+from wardset.operators.bloom import BloomFilter
 from wardset.sources.workspace import checkpoint_table
 
 # Up to this many narrow rows are sent to every executor, which spares the texts a shuffle.
@@ -79,10 +80,20 @@ def fresh_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def filter_by_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
-    """The ``left_semi`` or ``left_anti`` join of ``docs`` with a saved, one-column table of ids."""
+def join_by_id(docs: DataFrame, id_col: str, table: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` with a saved, narrow table whose first column, which is dropped, has ids.
+
+    If the table is too long to broadcast and only its documents are wanted, a Bloom filter of
+    bounded size keeps most other texts out of the shuffle.
+    """
     listed = fresh_name()
-    return docs.join(broadcast_if_few(ids.toDF(listed)), named(id_col) == F.col(listed), how)
+    table = table.toDF(listed, *table.columns[1:])
+    if table.count() <= MAX_BROADCAST_ROWS:
+        table = F.broadcast(table)
+    elif how in ("inner", "left_semi"):
+        wanted = BloomFilter(table, F.xxhash64(F.col(listed).cast("string")))
+        docs = wanted.thin(docs, F.xxhash64(named(id_col).cast("string")))
+    return docs.join(table, named(id_col) == F.col(listed), how).drop(listed)
 
 
 def keep_winners(docs: DataFrame, id_col: str, winners: DataFrame) -> DataFrame:
@@ -93,13 +104,13 @@ def keep_winners(docs: DataFrame, id_col: str, winners: DataFrame) -> DataFrame:
     verdicts = winners.toDF("id", "winner").groupBy("id")
     verdicts = verdicts.agg(F.expr("bool_or(id = winner) AS wins"), F.count("*").alias("rows"))
     affected = checkpoint_table(verdicts.where("NOT wins OR rows > 1"))
-    single = filter_by_ids(docs, id_col, affected.select("id"), "left_anti")
+    single = join_by_id(docs, id_col, affected.select("id"), "left_anti")
     repeated_ids = affected.where("wins").select("id")
     if repeated_ids.isEmpty():
         return single
     place = fresh_name()
     by_content = Window.partitionBy(named(id_col)).orderBy(F.to_json(F.struct("*")))
-    repeated = filter_by_ids(docs, id_col, repeated_ids, "left_semi")
+    repeated = join_by_id(docs, id_col, repeated_ids, "left_semi")
     first = repeated.withColumn(place, F.row_number().over(by_content)).where(F.col(place) == 1)
     return single.union(first.drop(place))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
 from wardset.llm.components import connected_components
-from wardset.llm.frames import expand_texts, filter_by_ids, id_and_text, keep_winners
+from wardset.llm.frames import expand_texts, id_and_text, join_by_id, keep_winners
 from wardset.llm.shingles import LINKS_SCHEMA, link_blocks, shingle_sets
 from wardset.operators.joins import lookup
 from wardset.sources.workspace import Save, checkpoint_table, scratch_tables
@@ -57,7 +57,7 @@ def jaccard_join(
     with scratch_tables(docs.sparkSession) as save:
         isolated = save(_isolated(texts, width, percent))
         other_ids = save(texts.select("id").distinct().join(isolated, "id", "left_anti"))
-        members = save(_with_sets(filter_by_ids(texts, "id", other_ids, "left_semi"), width))
+        members = save(_with_sets(join_by_id(texts, "id", other_ids, "left_semi"), width))
         sets = save(_distinct_sets(members))
         grouped = save(_group_by_prefix(sets, percent))
         blocked = _pack_blocks(grouped, percent, block_sets, save)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
-from wardset.llm.frames import add_text_columns, broadcast_if_few, expand_texts, text_of
+from wardset.llm.frames import add_text_columns, expand_texts, join_by_id, text_of
 from wardset.llm.texts import Ragged, TextBlock, find_sorted, sigmoid
 from wardset.sources.workspace import checkpoint_table
 
@@ -119,7 +119,7 @@ def fit_toxicity_model(
         .agg(F.max("label").cast("int").alias("label"))
     )
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
-    examples = texts.join(broadcast_if_few(checkpoint_table(marks)), "id").drop("id")
+    examples = join_by_id(texts, "id", checkpoint_table(marks), "inner").drop("id")
     examples = checkpoint_table(examples)
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
