@@ -67,7 +67,7 @@ def test_odd_rows(table):
     passage, long = prose("passage", 100, "east"), prose("long", 200_000)
     rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, passage), (5, passage)]
     rows += [(6, f"😀 {passage} {prose(6)} {passage}"), (None, passage), (7, long), (8, long)]
-    rows += [(9, prose(9) * 3)]
+    rows += [(9, prose(9) * 3), (10, "again " * 500)]
     docs = with_clashing_columns(table(TEXTS, *rows))
     cut = remove_repeated_passages(docs)
     assert cut.columns == [*docs.columns, "removed_spans", "n_chunks"] and cut.count() == len(rows)
@@ -77,7 +77,7 @@ def test_odd_rows(table):
             text = text[: span.start] + text[span.end :]
         assert found[doc_id].text == text
     spans = {n: len(row.removed_spans) for n, row in found.items() if row.removed_spans}
-    assert spans == {6: 2, 8: 1, 9: 1}
+    assert spans == {6: 2, 8: 1, 9: 1, 10: 1}
     assert (found[8].text, found[1].n_chunks, found[3].n_chunks) == ("", 0, 1)
 
 

@@ -69,14 +69,14 @@ def content_defined_chunks(block: TextBlock, reach: int) -> tuple[Ragged, np.nda
     A chunk ends at a byte whose gear hash is the smallest within ``reach`` bytes on either side.
     Unlike a test of the hash against a mask, this keeps chunks near their mean length without
     regard to the cut before. White space ranks first, so words are only cut where there is none.
+    Equal hashes all cut, so a text that repeats a few bytes on end falls into equal chunks.
     """
     data, firsts, lasts = block.data, block.offsets[:-1], block.offsets[1:] - 1
     inside_character = (np.roll(data, -1) & 0xC0) == 0x80
     handicap = (data > 0x20).astype(np.uint16) + inside_character
     ranks = handicap << (_GEAR_BITS - 2) | gear_hashes(data) >> 2
-    least = _sliding_minimum(ranks, reach)
     middle = ranks[reach:-reach]
-    is_cut = (middle < least[: len(middle)]) & (middle <= least[reach + 1 :][: len(middle)])
+    is_cut = middle == _sliding_minimum(ranks, 2 * reach + 1)[: len(middle)]
     cuts = np.flatnonzero(is_cut) + reach + 1
     row = np.searchsorted(firsts, cuts, "right") - 1
     cuts = cuts[(cuts - firsts[row] >= reach + _GEAR_BITS) & (lasts[row] - cuts >= reach)]
