@@ -57,8 +57,9 @@ def jaccard_join(
     with scratch_tables(docs.sparkSession) as save:
         isolated = save(_isolated(texts, width, percent))
         other_ids = save(texts.select("id").distinct().join(isolated, "id", "left_anti"))
-        members = save(_with_sets(join_by_id(texts, "id", other_ids, "left_semi"), width))
-        sets = save(_distinct_sets(members))
+        others = _with_sets(join_by_id(texts, "id", other_ids, "left_semi"), width)
+        # Shingling twice is cheaper than storing the set of every copy.
+        members, sets = save(others.drop("shingles")), save(_distinct_sets(others))
         grouped = save(_group_by_prefix(sets, percent))
         blocked = _pack_blocks(grouped, percent, block_sets, save)
         links = save(_compared_links(blocked, percent, save).unionByName(_clique_links(blocked)))
@@ -94,6 +95,7 @@ def _isolated(texts: DataFrame, width: int, percent: int) -> DataFrame:
     part of the hash range shows that many, so only that part is counted here. The documents for
     which it does not go on to the join with all their shingles.
     """
+    # In 256ths of the hash range: the share of the slack, and a margin for common phrases.
     counted = min(256, 16 + 3 * (100 - percent))
 
     def counted_shingles(rows: pa.RecordBatch) -> list:
@@ -148,7 +150,8 @@ def _group_by_prefix(sets: DataFrame, percent: int) -> DataFrame:
     repeated = entries.groupBy("shingle").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     shared = lookup(entries, repeated, ["shingle"], "inner")
-    shared = shared.groupBy("set_id").agg(by_rarity.alias("shared"))
+    # The join scatters each set over all tasks, so partial lists would only add bytes.
+    shared = shared.repartition("set_id").groupBy("set_id").agg(by_rarity.alias("shared"))
     unique = F.col("size") - F.size("shared")
     return (
         shared.join(sets.select("set_id", "first_id", "copies", "size"), "set_id")
@@ -177,14 +180,14 @@ def _pack_blocks(grouped: DataFrame, percent: int, block_sets: int, save: Save)
     crowded = save(crowded.drop("parts"))
     if crowded.isEmpty():
         return related.selectExpr("*", "struct(family, false AS clique, 0L AS part) AS block")
-    marked = save(_mark_cliques(related, crowded, percent))
+    marked = save(_mark_cliques(related, crowded, percent, save))
     keys = ["family", "clique"]
-    dealt = lookup(marked, marked.groupBy(*keys).agg(parts).where("parts > 1"), keys)
+    dealt = lookup(marked, save(marked.groupBy(*keys).agg(parts).where("parts > 1")), keys)
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))).alias("part")
-    return save(dealt.withColumn("block", F.struct(*keys, part)).drop("clique", "parts"))
+    return dealt.withColumn("block", F.struct(*keys, part)).drop("clique", "parts")
 
 
-def _mark_cliques(related: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+def _mark_cliques(related: DataFrame, crowded: DataFrame, percent: int, save: Save) -> DataFrame:
     """Mark the sets of each crowded family that are so close to its core that they all link.
 
     The core is the shingles that most of the family has. Two sets with ``a`` and ``b`` of its ``c``
@@ -202,7 +205,7 @@ def _mark_cliques(related: DataFrame, crowded: DataFrame, percent: int) -> DataF
     )
     assured = 2 * F.size(F.array_intersect("core", "shared")).cast("long") - F.size("core")
     close = F.isnotnull("core") & ((100 + percent) * assured >= 2 * percent * F.col("size"))
-    return lookup(related, cores, ["family"]).withColumn("clique", close).drop("core")
+    return lookup(related, save(cores), ["family"]).withColumn("clique", close).drop("core")
 
 
 def _clique_links(blocked: DataFrame) -> DataFrame:
@@ -244,7 +247,7 @@ def _outcomes(members: DataFrame, sets: DataFrame, links: DataFrame, save: Save)
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     per_set = sets.drop("shingles").join(totals, "set_id", "left")
     rows = save(
-        lookup(members.drop("shingles"), per_set, ["digest"], "inner").selectExpr(
+        lookup(members, per_set, ["digest"], "inner").selectExpr(
             "id",
             "size",
             "if(size = 0, id, first_id) AS node",
