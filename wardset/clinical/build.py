@@ -16,7 +16,6 @@ from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.studies import image_store, refresh_study_vectors
 from wardset.operators.cohort import sort_table
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder, attach_embeddings
-from wardset.operators.joins import lookup
 from wardset.session import run_concurrently
 from wardset.sources.saved import SavedTable, materialize_table
 from wardset.sources.tables import Source
@@ -60,7 +59,8 @@ class ComputedVectors:
 
     def attach(self, studies: DataFrame, source: Source, folder: str) -> DataFrame:
         vectors = self._refresh(studies, source, folder).select("study_id", VECTOR, VECTOR_OK)
-        return lookup(studies, vectors, ["study_id"])
+        # Every study now has a row. Only an inner join lets Spark leave the vectors where they lie.
+        return studies.join(vectors, "study_id").select(*studies.columns, VECTOR, VECTOR_OK)
 
     def signature(self, source: Source) -> list[str]:
         return [self.embedder.model.name, self.image_folder or source.signature("cxr_files")]

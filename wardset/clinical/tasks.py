@@ -31,6 +31,7 @@ from wardset.operators.temporal import (
     future_event_kinds,
     join_future_events,
 )
+from wardset.session import run_together
 from wardset.sources.saved import save_table
 from wardset.sources.workspace import checkpoint_if_large
 
@@ -137,8 +138,10 @@ class LinkTask:
 
     def save(self, db: Database, folder: str) -> tuple[DataFrame, DataFrame]:
         """Save the task table in ``folder`` and its ``item_index`` beside it, and return both."""
-        index = save_item_index(db, folder)
-        rows = self.link(timed_studies(db), db["procedureevents"], index)
+        index, studies = run_together(
+            db.spark, lambda: save_item_index(db, folder), lambda: timed_studies(db)
+        )
+        rows = self.link(studies, db["procedureevents"], index)
         return save_table(rows, folder, self.name), index
 
     def link(

@@ -24,7 +24,7 @@ from wardset.operators import binary_metrics as metrics
 from wardset.operators.joins import lookup, stack_tables
 from wardset.operators.ranking_metrics import ranking_metrics
 from wardset.operators.splits import temporal_split
-from wardset.session import run_concurrently
+from wardset.session import run_concurrently, run_together
 from wardset.sources.tables import scan_table
 from wardset.sources.workspace import checkpoint_table, output_folder
 
@@ -186,11 +186,14 @@ def _inputs(
 
 def _cases(db: Database, task: BinaryTask | LinkTask) -> DataFrame:
     """What a model has to predict: rows of ``study_id``, ``split`` and the task's target."""
-    if isinstance(task, LinkTask):
-        rows = lookup(timed_studies(db), task.table(db, distinct=True), _MOMENT, "inner")
-    else:
-        rows = task.label_studies(db)
-    return temporal_split(rows, "study_time", db.cutoffs).select("study_id", "split", task.target)
+
+    def labelled() -> DataFrame:
+        if isinstance(task, LinkTask):
+            return lookup(timed_studies(db), task.table(db, distinct=True), _MOMENT, "inner")
+        return task.label_studies(db)
+
+    rows, cutoffs = run_together(db.spark, labelled, lambda: db.cutoffs)
+    return temporal_split(rows, "study_time", cutoffs).select("study_id", "split", task.target)
 
 
 def _scored_labels(cases: DataFrame, guesses: DataFrame, task: BinaryTask) -> DataFrame:

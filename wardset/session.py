@@ -39,3 +39,8 @@ def run_concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent jobs, run at once."""
+    return list(run_concurrently(spark, lambda job: job(), jobs).values())
