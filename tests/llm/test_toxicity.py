@@ -57,7 +57,7 @@ def test_ratios_equal_the_textbook_formula(table):
     classes = [["a b c a b", "b c d", "a"], ["a x b x", "x y a b"]]
     rows = [(text, label) for label, texts in enumerate(classes) for text in texts]
     docs = table(f"{TEXTS}, toxic int", *((n, *row) for n, row in enumerate(rows)))
-    model = fit_toxicity_model(docs, docs, order=2, min_evidence=0)
+    model = fit_toxicity_model(docs, docs, order=2, min_evidence=0, min_factor=1)
     texts = ["a b c", "x y", "d x unseen a", "unseen"]
     found = score_toxicity(table(TEXTS, *enumerate(texts)), model).collect()
     expected = [kneser_ney_ratio(text, classes, tokens=8) for text in texts]

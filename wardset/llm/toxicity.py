@@ -95,19 +95,21 @@ def fit_toxicity_model(
     label_col: str = "toxic",
     order: int = 3,
     min_evidence: float = 10.83,
+    min_factor: float = 10.0,
     max_words: int = 100_000,
     max_grams: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks with 1 (toxic) or 0 (ordinary).
 
-    Spark counts the words and n-grams. Chance differences in thousands of neutral words would drown
-    a few insults, so a word is modelled per class only if its document counts differ by a G
-    statistic of ``min_evidence`` (by default the 0.1% level); the classes share all other words.
+    Spark counts the words and n-grams. Small differences in thousands of neutral words would drown
+    a few insults. So a word is modelled per class only if one class has it in ``min_factor`` times
+    as large a share of its texts, and with a G statistic of ``min_evidence`` (by default the 0.1%
+    level). The classes share all other words.
     The model travels to every executor, so it is pruned to the ``max_words`` most telling words
     and the ``max_grams`` most frequent n-grams, and backs off for the rest.
 
-    Rows with a null id or another label are ignored, an id with both labels is toxic, and repeated
-    documents count each time. Unless both classes occur, every text gets the same score: 1 if all
+    Rows with a null id or another label are ignored, an id with both labels is toxic, and copies of
+    a text count once. Unless both classes occur, all texts with words get the same score: 1 if all
     examples are toxic, else 0.
     """
     if order < 1 or (max_words + 2) ** order >= 1 << 63:
@@ -120,7 +122,7 @@ def fit_toxicity_model(
     )
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
     examples = join_by_id(texts, "id", checkpoint_table(marks), "inner").drop("id")
-    examples = checkpoint_table(examples)
+    examples = checkpoint_table(examples.distinct())
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
         nothing = Counts.total(np.zeros(0, np.int64), np.zeros((0, 2)))
@@ -129,7 +131,9 @@ def fit_toxicity_model(
 
     words = _count_by_class(examples, lambda texts: _words(texts).distinct()[0])
     evidence = _evidence(sizes[0], sizes[1])
-    telling = words.where(evidence >= min_evidence).orderBy(evidence.desc(), "key")
+    shares = F.col("ordinary") / sizes[0], F.col("toxic") / sizes[1]
+    telling = words.where(F.greatest(*shares) >= min_factor * F.least(*shares))
+    telling = telling.where(evidence >= min_evidence).orderBy(evidence.desc(), "key")
     vocabulary = np.sort(telling.limit(max_words).select("key").toArrow()["key"].to_numpy())
 
     grams = _count_by_class(examples, lambda texts: _grams(texts, vocabulary, order))
