@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A model holds some numbers per class, so a column with more values than this is a mistake.
 MAX_CLASSES = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def text_of(column: str) -> Column:
     """The column as valid UTF-8, with null as the empty text."""
@@ -52,6 +54,7 @@ def add_text_columns(
         batches = [pa.record_batch(part, schema=arrow_schema) for part in parts]
         return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
 
+    _prefer_small_batches(docs.sparkSession)
     result = F.arrow_udf(compute_batch, fields)(text, *more)
     return docs.withColumns({name: result[name] for name in fields.names})
 
@@ -67,6 +70,7 @@ def expand_texts(
             for part in slices(batch["text"]):
                 yield pa.record_batch(expand(batch[part]), schema=arrow_schema)
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(expand_partition, schema)
 
 
@@ -133,3 +137,9 @@ def sample_per_class(labelled: DataFrame, sizes: dict[str, int], most: int) -> D
     thinned = labelled.where(draw < rates[F.col("label")]).select("label", "text").distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))
     return thinned.withColumn("place", place).where(F.col("place") <= most)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times outside the heap, so shrink it unless the user chose a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
