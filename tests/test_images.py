@@ -92,7 +92,10 @@ def test_a_false_huge_header_gives_null_in_batch_and_stream(spark, table, tmp_pa
     # Made-up damage. Each header claims about 2 GB, and the tasks share a heap of 3 GB.
     jpeg, png = jpeg_bytes(spark, noise(800, 800)), png_bytes(noise(600, 600))
     long_jpeg = jpeg + b"\0" * 5_000_000
-    damaged = [with_claimed_size(content, 46_000, 46_000) for content in (jpeg, long_jpeg, png)]
+    # This one ends just where a restart marker is due, after its 10,000 blocks.
+    restarting = long_jpeg.replace(b"\xff\xda", b"\xff\xdd\0\4\x27\x10\xff\xda", 1)
+    originals = (jpeg, long_jpeg, restarting, png)
+    damaged = [with_claimed_size(content, 46_000, 46_000) for content in originals]
     damaged.append(with_claimed_size(png, 1, 2_000_000_000))
     assert min(map(len, damaged)) > 300_000
     rows = [("bad", content) for content in damaged * 4] + [("good", jpeg), ("good", png)]

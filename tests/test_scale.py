@@ -18,6 +18,7 @@ from wardset.operators.embeddings import Embedder
 from wardset.operators.graph import graph_edges, graph_nodes
 from wardset.operators.joins import join_in_slices, keep_known, lookup, touched_by
 from wardset.operators.temporal import Timeline, flag_future_self, future_event_kinds
+from wardset.plans.embeddings import embedding_coverage
 from wardset.plans.evaluation import _scored_labels
 from wardset.sources.sizes import will_broadcast
 
@@ -140,8 +141,8 @@ def test_image_bytes_stay_where_they_lie(spark, hospital, spark_settings):
     huge = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "1k"}
     with spark_settings(huge):
         in_place, only_wanted = embed_studies(*arguments), embed_studies(*arguments, True)
-        shuffles = shuffled_columns(in_place)
-        assert shuffles and not any("content" in columns for columns in shuffles)
+        for shuffles in map(shuffled_columns, (in_place, embedding_coverage(spark, hospital))):
+            assert shuffles and not any("content" in columns for columns in shuffles)
         assert "_bloom_bits" in plan_of(only_wanted)
         assert_rows(in_place, expected, tolerance=0)
         assert_rows(only_wanted, expected, tolerance=0)
