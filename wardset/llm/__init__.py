@@ -8,5 +8,6 @@ docstring says otherwise they share these rules:
 - Other columns are ignored or passed through, whatever their names. An operator that adds a column
   replaces one of the same name.
 
+Operators that run Python lower the session's Arrow batch size to 8 MB, unless it is set already.
 Nothing else in the library depends on this package.
 """

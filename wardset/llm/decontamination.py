@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,10 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id
 
 
 def _windows(
-    texts: DataFrame, canonicaliser: Canonicaliser, widths, wanted: Callable[..., np.ndarray]
+    texts: DataFrame,
+    canonicaliser: Canonicaliser,
+    widths: Collection[int],
+    wanted: Callable[[np.ndarray, int, Ragged], np.ndarray],
 ) -> DataFrame:
     """A row for each window that is ``wanted``, with its place and the values of its slots."""
 

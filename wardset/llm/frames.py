@@ -105,9 +105,9 @@ def keep_winners(docs: DataFrame, id_col: str, winners: DataFrame) -> DataFrame:
 
     ``winners`` has two columns, the id and the winner's id, and a row for each row of ``docs``.
     """
-    verdicts = winners.toDF("id", "winner").groupBy("id")
-    verdicts = verdicts.agg(F.expr("bool_or(id = winner) AS wins"), F.count("*").alias("rows"))
-    affected = checkpoint_table(verdicts.where("NOT wins OR rows > 1"))
+    outcomes = winners.toDF("id", "winner").groupBy("id")
+    outcomes = outcomes.agg(F.expr("bool_or(id = winner) AS wins"), F.count("*").alias("rows"))
+    affected = checkpoint_table(outcomes.where("NOT wins OR rows > 1"))
     single = join_by_id(docs, id_col, affected.select("id"), "left_anti")
     repeated_ids = affected.where("wins").select("id")
     if repeated_ids.isEmpty():

@@ -34,7 +34,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for quality."""
     docs = scan_table(spark, source, "documents")
     model = learn_quality(docs, scan_table(spark, source, "labels"))
-    return _verdicts(score_quality(docs, model), "quality_score", _in_fold(0, of=5))
+    return _answers(score_quality(docs, model), "quality_score", _in_fold(0, of=5))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity."""
     docs, held_out = scan_table(spark, source, "documents"), _in_fold(2, of=4)
     model = fit_toxicity_model(docs, scan_table(spark, source, "labels").where(~held_out))
-    return _verdicts(score_toxicity(docs, model), "toxic_score", held_out)
+    return _answers(score_toxicity(docs, model), "toxic_score", held_out)
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -147,7 +147,7 @@ def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 
 
-def _verdicts(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
+def _answers(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),

@@ -94,7 +94,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     ``accepted_lang`` is the nearest language if the text lies within that centroid's radius, and
     otherwise ``und``. Both are ``und``, with score 0, for a text that is null or has no letter and
     under a model that knows no language. A tie goes to the language that sorts first. Each row is
-    judged by its text alone, and nothing is shuffled.
+    scored by its text alone, and nothing is shuffled.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     none = len(model.languages)

@@ -1,6 +1,6 @@
 """Reading texts as templates, in which numbers, names and units are typed slots."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -152,5 +152,5 @@ def _token_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return block.runs(inside)
 
 
-def _hashes(words) -> np.ndarray:
+def _hashes(words: Sequence[str]) -> np.ndarray:
     return TextBlock(pa.array(words)).words().values

@@ -1,5 +1,6 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -148,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """``docs`` with ``toxic_log_ratio``, per token, and the chance ``toxic_score`` from 0 to 1.
 
     A text without words, null included, has nothing toxic in it: both values are 0. Each row is
-    judged by its text alone, and nothing is shuffled.
+    scored by its text alone, and nothing is shuffled.
     """
 
     def scores(texts: pa.Array) -> list:
@@ -177,7 +178,7 @@ def _grams(texts: pa.Array, vocabulary: np.ndarray, order: int) -> Ragged:
     return tokens.holding(grams)
 
 
-def _count_by_class(examples: DataFrame, keys_of) -> DataFrame:
+def _count_by_class(examples: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
     """How often each ``key`` occurs in ``ordinary`` and in ``toxic`` texts."""
 
     def partial_counts(rows: pa.RecordBatch) -> list:
