@@ -7,6 +7,9 @@ from wardset.functions.columns import named
 from wardset.llm.frames import keep_winners, text_of
 from wardset.sources.workspace import checkpoint_table
 
+# Digests are small, so a partition of them holds far more rows than one task should sort.
+_SLICES = 64
+
 
 def find_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", counters: int = 10_000
@@ -63,12 +66,13 @@ def frequent_values(df: DataFrame, column: str, counters: int) -> DataFrame:
     """A Misra-Gries summary of a column: at most ``counters`` values, each with a ``counter``.
 
     A counter falls short of the true count by at most one in ``counters + 1`` of all rows, so every
-    more frequent value is listed. Each partition is summarised by itself, and the summaries are
-    merged as in Agarwal et al., "Mergeable Summaries" (2012).
+    more frequent value is listed. Each partition is summarised in a few slices, by hash, and the
+    summaries are merged as in Agarwal et al., "Mergeable Summaries" (2012).
     """
     if counters < 1:
         raise ValueError("counters must be at least 1")
-    rows = df.select(F.spark_partition_id().alias("part"), named(column).alias("value"))
+    part = F.spark_partition_id().cast("long") * _SLICES + F.pmod(F.hash(named(column)), _SLICES)
+    rows = df.select(part.alias("part"), named(column).alias("value"))
     counts = rows.groupBy("part", "value").agg(F.count("*").alias("counter"))
     merged = _decrement(counts, counters).groupBy("value").agg(F.sum("counter").alias("counter"))
     largest = merged.orderBy(F.desc("counter")).limit(counters + 1)
