@@ -20,11 +20,18 @@ _RECOMMENDED_SETTINGS = {
     ),
 }
 
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many steps, but one build generates more classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def start_session(builder: SparkSession.Builder) -> SparkSession:
     """The builder's session, with the recommended settings wherever the user chose none."""
-    # Recording the Python line of every expression makes building a plan several times slower.
-    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    spark = builder.config(map=_STARTUP_SETTINGS).getOrCreate()
     for name, value in _RECOMMENDED_SETTINGS.items():
         if not spark.sparkContext.getConf().contains(name):
             spark.conf.set(name, value)
