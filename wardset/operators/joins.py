@@ -7,6 +7,7 @@ threshold; these helpers ask for the same size and shape the join to suit either
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
             # The side that a join preserves cannot be broadcast, but its keys can thin the other.
             table = table.join(rows.select(*on), list(on), "left_semi")
         # The first term is always 0; it keeps the optimizer from folding the marker away.
-        marker = F.hash(on[0]) % 1 + next(_JOIN_NUMBERS)
-        left, right = (side.withColumn("_marker", marker) for side in (rows, table))
-        joined = left.join(right, [*on, "_marker"], how).drop("_marker")
+        name, marker = f"_marker_{uuid4().hex}", F.hash(on[0]) % 1 + next(_JOIN_NUMBERS)
+        left, right = (side.withColumn(name, marker) for side in (rows, table))
+        joined = left.join(right, [*on, name], how).drop(name)
     return select_columns(joined, dict.fromkeys(rows.columns + joined.columns))
 
 
