@@ -1,13 +1,15 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests.compare import values
 from tests.llm.prose import TEXTS, plan_of, prose, with_clashing_columns, words
-from wardset.llm.toxicity import fit_toxicity_model, score_toxicity
+from wardset.llm.toxicity import EDGE, OTHER, fit_toxicity_model, score_toxicity
+from wardset.operators.bloom import BloomFilter
 
 LABELS = "doc_id long, toxic int"
 
@@ -65,11 +67,41 @@ def test_ratios_equal_the_textbook_formula(table):
 
 
 def test_the_chances_after_every_context_add_up_to_one(model):
-    chances = model.probabilities(np.arange(model.base**3))
-    assert chances.reshape(-1, model.base, 2).sum(axis=1) == pytest.approx(1)
+    rows = model.chances.collect()
+    known = {tuple(row.gram): (row.chance_ordinary, row.chance_toxic) for row in rows}
+    backoffs = {tuple(row.gram[:-1]): (row.backoff_ordinary, row.backoff_toxic) for row in rows}
+
+    def chance(gram: tuple) -> np.ndarray:
+        if len(gram) == 1 or gram in known:
+            return np.array(known[gram])
+        return backoffs.get(gram[:-1], 1) * chance(gram[1:])
+
+    tokens = [EDGE, OTHER, *values(model.vocabulary, "word")]
+    chances = np.array([chance(gram) for gram in product(tokens, repeat=3)])
+    assert chances.reshape(-1, len(tokens), 2).sum(axis=1) == pytest.approx(1)
     assert chances.min() > 0
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(table, model, large_scale):
+    odd = [(1, None), (None, ""), (2, "?!"), (3, "plagg"), (3, "plagg"), (3, prose(0, 20_000))]
+    docs = with_clashing_columns(table(TEXTS, *odd, *((n, text_for(n)) for n in range(400, 440))))
+    copied, joined = score_toxicity(docs, model), score_toxicity(docs, model, max_broadcast_rows=0)
+    assert joined.dtypes == copied.dtypes
+    in_order = (scored.orderBy("doc_id", "text").collect() for scored in (copied, joined))
+    for expected, found in zip(*in_order, strict=True):
+        assert found[:-2] == expected[:-2] and found[-2:] == pytest.approx(expected[-2:])
+
+
+def test_a_vocabulary_that_fills_its_bloom_filter_changes_nothing(table, large_scale, monkeypatch):
+    monkeypatch.setattr(BloomFilter, "tester", lambda _: lambda words: np.ones(len(words), bool))
+    rows = [(1, "a b so", 0), (2, "b to a", 0), (3, "so x y", 1), (4, "x to", 1)]
+    docs = table(f"{TEXTS}, toxic int", *rows)
+    model = fit_toxicity_model(docs, docs, order=2, min_evidence=0, min_factor=2)
+    scored = score_toxicity(table(TEXTS, (1, "so x unseen a to")), model, max_broadcast_rows=0)
+    expected = kneser_ney_ratio("? x ? a ?", [["a b ?", "b ? a"], ["? x y", "x ?"]], tokens=6)
+    assert values(scored, "toxic_log_ratio") == pytest.approx([expected])
+
+
 def test_held_out_toxic_texts_are_found(table, model):
     scored = score_toxicity(table(TEXTS, *((n, text_for(n)) for n in range(400, 700))), model)
     assert all((row.toxic_score >= 0.3) == (row.doc_id % 5 == 0) for row in scored.collect())

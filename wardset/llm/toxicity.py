@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,82 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
-from wardset.llm.frames import add_text_columns, expand_texts, join_by_id, text_of
-from wardset.llm.texts import Ragged, TextBlock, find_sorted, sigmoid
-from wardset.sources.workspace import checkpoint_table
-
-_DISCOUNT = 0.75
-# The token before a text's first word and after its last.
-_EDGE = 0
-
-
-class Counts(NamedTuple):
-    """Sorted keys, each with a row of two counts: ordinary and toxic. A row of zeros follows."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-
-    @classmethod
-    def total(cls, keys: np.ndarray, rows: np.ndarray) -> "Counts":
-        """The sum of the rows of each distinct key."""
-        distinct, slots = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(slots, column, len(distinct) + 1) for column in rows.T]
-        return cls(distinct, np.column_stack(sums))
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        return self.rows[find_sorted(self.keys, keys)]
-
-
-class Level(NamedTuple):
-    """The n-grams of one length, and for each context their total and how many kinds there are."""
-
-    grams: Counts
-    totals: Counts
-    kinds: Counts
+from wardset.llm.frames import (
+    MAX_BROADCAST_ROWS,
+    add_text_columns,
+    expand_texts,
+    fresh_name,
+    join_by_id,
+    text_of,
+)
+from wardset.llm.kneser_ney import ANY, CLASSES, estimate, pattern_masks, pattern_weights
+from wardset.llm.texts import Ragged, TextBlock, find_sorted, sigmoid, window_hashes
+from wardset.operators.bloom import BloomFilter
+from wardset.operators.joins import lookup
+from wardset.sources.workspace import checkpoint_table, scratch_tables
+
+# The token before a text's first word and after its last, and the token of all unlisted words.
+EDGE, OTHER = 0, 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Interpolated Kneser-Ney models of both classes, and the scale from their ratio to a chance.
+    """The saved tables of both Kneser-Ney models, and the scale from their ratio to a chance.
 
-    An n-gram is a number whose digits, in base ``base``, are its tokens: the edge of the text, a
-    word of ``vocabulary``, or the one token for all other words. Which other word it is has the
-    same chance in both classes, so that factor cancels and needs no table.
+    A token is ``EDGE``, the hash of a ``word`` of ``vocabulary``, or ``OTHER``. Which other word it
+    is has the same chance in both classes, so that factor cancels and needs no table.
     """
 
-    vocabulary: np.ndarray
-    levels: tuple[Level, ...]
+    vocabulary: DataFrame
+    chances: DataFrame
+    weights: DataFrame
+    order: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    @property
-    def base(self) -> int:
-        return len(self.vocabulary) + 2
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the ordinary and the toxic chance of its last token after the others.
-
-        Both classes back off in the end to their pooled continuation counts, so an expression that
-        one class never showed is unlikely there but not impossible.
-        """
-        unigrams = self.levels[0].grams
-        pooled = unigrams.of(grams % self.base).sum(axis=1, keepdims=True)
-        chances = (pooled + 1) / (unigrams.rows.sum() + self.base)
-        for length, level in enumerate(self.levels, 1):
-            suffixes = grams % self.base**length
-            totals = level.totals.of(suffixes // self.base)
-            spared = _DISCOUNT * level.kinds.of(suffixes // self.base)
-            mass = np.maximum(level.grams.of(suffixes) - _DISCOUNT, 0) + spared * chances
-            chances = np.where(totals > 0, mass / np.maximum(totals, 1), chances)
-        return chances
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic less its ordinary log-likelihood, per token."""
-        grams = _grams(texts, self.vocabulary, len(self.levels))
-        distinct, counts = grams.distinct()
-        ordinary, toxic = np.log(self.probabilities(distinct.values)).T
-        return distinct.holding(counts * (toxic - ordinary)).reduce() / grams.sizes
-
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -97,24 +53,20 @@ def fit_toxicity_model(
     order: int = 3,
     min_evidence: float = 10.83,
     min_factor: float = 10.0,
-    max_words: int = 100_000,
-    max_grams: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks with 1 (toxic) or 0 (ordinary).
 
-    Spark counts the words and n-grams. Small differences in thousands of neutral words would drown
-    a few insults. So a word is modelled per class only if one class has it in ``min_factor`` times
-    as large a share of its texts, and with a G statistic of ``min_evidence`` (by default the 0.1%
-    level). The classes share all other words.
-    The model travels to every executor, so it is pruned to the ``max_words`` most telling words
-    and the ``max_grams`` most frequent n-grams, and backs off for the rest.
+    Small differences in thousands of neutral words would drown a few insults. So a word is modelled
+    per class only if one class has it in ``min_factor`` times as large a share of its texts, and
+    with a G statistic of ``min_evidence`` (by default the 0.1% level). The classes share all other
+    words. Every such word and every n-gram is kept, in tables that grow with the examples.
 
     Rows with a null id or another label are ignored, an id with both labels is toxic, and copies of
     a text count once. Unless both classes occur, all texts with words get the same score: 1 if all
     examples are toxic, else 0.
     """
-    if order < 1 or (max_words + 2) ** order >= 1 << 63:
-        raise ValueError("order must be at least 1, and an n-gram of max_words must fit in 63 bits")
+    if order < 1:
+        raise ValueError("order must be at least 1")
     marks = (
         labels.select(named(id_col).alias("id"), named(label_col).cast("double").alias("label"))
         .where("label IN (0, 1)")
@@ -122,73 +74,175 @@ def fit_toxicity_model(
         .agg(F.max("label").cast("int").alias("label"))
     )
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
-    examples = join_by_id(texts, "id", checkpoint_table(marks), "inner").drop("id")
-    examples = checkpoint_table(examples.distinct())
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        nothing = Counts.total(np.zeros(0, np.int64), np.zeros((0, 2)))
-        intercept = np.inf if 1 in sizes else -np.inf
-        return ToxicityModel(nothing.keys, _levels(nothing, 2, order), intercept=intercept)
-
-    words = _count_by_class(examples, lambda texts: _words(texts).distinct()[0])
-    evidence = _evidence(sizes[0], sizes[1])
-    shares = F.col("ordinary") / sizes[0], F.col("toxic") / sizes[1]
-    telling = words.where(F.greatest(*shares) >= min_factor * F.least(*shares))
-    telling = telling.where(evidence >= min_evidence).orderBy(evidence.desc(), "key")
-    vocabulary = np.sort(telling.limit(max_words).select("key").toArrow()["key"].to_numpy())
-
-    grams = _count_by_class(examples, lambda texts: _grams(texts, vocabulary, order))
-    grams = grams.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(max_grams).toArrow()
-    keys, *columns = (column.to_numpy() for column in grams.columns)
-    counts = Counts.total(keys, np.column_stack(columns))
-    model = ToxicityModel(vocabulary, _levels(counts, len(vocabulary) + 2, order))
-    return _calibrate(model, examples)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    with scratch_tables(docs.sparkSession) as save:
+        examples = save(join_by_id(texts, "id", save(marks), "inner").drop("id").distinct())
+        sizes = dict(examples.groupBy("label").count().collect())
+        vocabulary = checkpoint_table(_telling_words(examples, sizes, min_evidence, min_factor))
+        counts = save(_gram_counts(examples, vocabulary, order))
+        chances = estimate(counts, order, tokens=vocabulary.count() + 2)
+        weights = checkpoint_table(pattern_weights(chances, order))
+        model = ToxicityModel(vocabulary, chances, weights, order)
+        if len(sizes) < 2:
+            return replace(model, intercept=np.inf if 1 in sizes else -np.inf)
+        return _calibrate(model, examples)
+
+
+def score_toxicity(
+    docs: DataFrame,
+    model: ToxicityModel,
+    text_col: str = "text",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """``docs`` with ``toxic_log_ratio``, per token, and the chance ``toxic_score`` from 0 to 1.
 
     A text without words, null included, has nothing toxic in it: both values are 0. Each row is
-    scored by its text alone, and nothing is shuffled.
-    """
-
-    def scores(texts: pa.Array) -> list:
-        has_word = pc.match_substring_regex(texts, r"[\pL\p{Nd}]").to_numpy(zero_copy_only=False)
-        ratios = np.where(has_word, model.log_ratios(texts), 0)
-        return [ratios, has_word * sigmoid(model.slope * ratios + model.intercept)]
+    scored by its text alone, so repeated rows get the same values.
 
-    schema = "toxic_log_ratio double, toxic_score double"
-    return add_text_columns(docs, scores, schema, text_of(text_col))
+    A model of up to ``max_broadcast_rows`` weights travels to the texts, and nothing is shuffled.
+    A larger one is joined with their n-grams, which gives the same scores.
+    """
+    ratio = fresh_name()
+    add_ratios = _look_up_ratios if model.weights.count() <= max_broadcast_rows else _join_ratios
+    chance = 0.5 + 0.5 * F.tanh(0.5 * (model.slope * F.col(ratio) + model.intercept))
+    scores = {"toxic_log_ratio": F.zeroifnull(ratio), "toxic_score": F.zeroifnull(chance)}
+    return add_ratios(docs, model, text_of(text_col), ratio).withColumns(scores).drop(ratio)
+
+
+def _look_up_ratios(docs: DataFrame, model: ToxicityModel, text: Column, name: str) -> DataFrame:
+    """Add each text's mean log-ratio, or null if it has no word, from a copy of the weights."""
+    table, order = model.weights.toArrow(), model.order
+    patterns = Ragged.from_arrow(table["pattern"]).values.reshape(-1, order)
+    keys, places = np.unique(_row_hashes(patterns), return_index=True)
+    weights = np.append(table["weight"].to_numpy()[places], 0)
+    vocabulary = np.unique(patterns[:, -1].astype(np.uint64))
+
+    def is_listed(words: np.ndarray) -> np.ndarray:
+        return find_sorted(vocabulary, words) < len(vocabulary)
+
+    def ratios(texts: pa.Array) -> list:
+        grams, repeats = _grams(texts, is_listed, order)
+        fitting = (_row_hashes(np.where(mask, grams.values, ANY)) for mask in pattern_masks(order))
+        each = sum(weights[find_sorted(keys, hashes)] for hashes in fitting)
+        tokens = grams.holding(repeats).reduce()
+        return [pa.array(grams.holding(repeats * each).reduce() / tokens, mask=tokens == 1)]
+
+    return add_text_columns(docs, ratios, f"{name} double", text)
+
+
+def _join_ratios(docs: DataFrame, model: ToxicityModel, text: Column, name: str) -> DataFrame:
+    """The result of ``_look_up_ratios`` by joins, in which each distinct n-gram is weighed once."""
+    key, order = fresh_name(), model.order
+    keyed = docs.withColumn(key, F.unhex(F.sha2(text, 256)))
+    texts = keyed.select(F.col(key).alias("digest"), text.alias("text"))
+    patterns = (
+        F.array(*(F.col("tokens")[at] if stays else F.lit(ANY) for at, stays in enumerate(mask)))
+        for mask in pattern_masks(order)
+    )
+    with scratch_tables(docs.sparkSession) as save:
+        grams = save(_rough_grams(texts, model.vocabulary, order))
+        distinct = _with_tokens(grams.select("gram").distinct(), model.vocabulary, order)
+        fitting = distinct.select("gram", F.explode(F.array(*patterns)).alias("pattern"))
+        weighed = lookup(fitting, model.weights, ["pattern"], "inner")
+        per_gram = save(weighed.groupBy("gram").agg(F.sum("weight").alias("ratio")))
+        per_text = checkpoint_table(
+            lookup(grams, per_gram, ["gram"])
+            .groupBy(F.col("digest").alias(key))
+            .agg(
+                F.expr("sum(repeats * zeroifnull(ratio)) / sum(repeats)").alias(name),
+                F.bool_or(F.col("gram")[order - 1] != EDGE).alias("has_word"),
+            )
+            .where("has_word")
+            .drop("has_word")
+        )
+    return lookup(keyed, per_text, [key]).drop(key)
+
+
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    return window_hashes(rows.ravel().view(np.uint64), rows.shape[1])[:: rows.shape[1]]
 
 
 def _words(texts: pa.Array) -> Ragged:
-    words = TextBlock(pc.utf8_lower(texts)).terms()
-    return words.holding(words.values.view(np.int64))
+    return TextBlock(pc.utf8_lower(texts)).terms()
+
 
+def _grams(
+    texts: pa.Array, is_listed: Callable[[np.ndarray], np.ndarray], order: int
+) -> tuple[Ragged, np.ndarray]:
+    """The n-grams, as rows, that end at each word of a text and at its end, and their repeats.
 
-def _grams(texts: pa.Array, vocabulary: np.ndarray, order: int) -> Ragged:
-    """For each word of a text and for its end, the n-gram that ends there."""
+    Equal n-grams in a row, as in any stretch of unlisted words, are given once with their number.
+    """
     words = _words(texts)
-    numbers = np.insert(1 + find_sorted(vocabulary, words.values), words.bounds[1:], _EDGE)
-    tokens = Ragged.of_sizes(numbers, words.sizes + 1)
-    grams, places = numbers.copy(), tokens.places
-    for back in range(1, order):
-        earlier = np.where(places >= back, np.roll(numbers, back), _EDGE)
-        grams += earlier * (len(vocabulary) + 2) ** back
-    return tokens.holding(grams)
+    listed = np.where(is_listed(words.values), words.values.view(np.int64), OTHER)
+    tokens = Ragged.of_sizes(np.insert(listed, words.bounds[1:], EDGE), words.sizes + 1)
+    places, backs = tokens.places, reversed(range(order))
+    columns = [np.where(places >= back, np.roll(tokens.values, back), EDGE) for back in backs]
+    is_new = np.logical_or.reduce([places == 0, *(c != np.roll(c, 1) for c in columns)])
+    repeats = np.diff(np.flatnonzero(is_new), append=len(is_new))
+    return tokens.holding(np.column_stack(columns)).where(is_new), repeats
+
 
+def _rough_grams(texts: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
+    """The first column of ``texts`` with each ``gram`` of ``text`` and its ``repeats``.
 
-def _count_by_class(examples: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
-    """How often each ``key`` occurs in ``ordinary`` and in ``toxic`` texts."""
+    The tasks know the vocabulary only as a Bloom filter, so a few unlisted words keep their hash.
+    """
+    may_be_listed = BloomFilter(vocabulary, F.col("word")).tester()
+
+    def gram_rows(rows: pa.RecordBatch) -> list:
+        grams, repeats = _grams(rows["text"], may_be_listed, order)
+        lists = Ragged.of_sizes(grams.values.ravel(), np.full(len(repeats), order))
+        return [rows[0].take(grams.rows), lists.to_arrow(), repeats]
 
-    def partial_counts(rows: pa.RecordBatch) -> list:
-        keys, counts = keys_of(rows["text"]).distinct()
-        toxic = counts * np.repeat(rows["label"].to_numpy(), keys.sizes)
-        total = Counts.total(keys.values, np.column_stack([counts - toxic, toxic]))
-        return [total.keys, *total.rows[:-1].T.astype(np.int64)]
+    carried, its_type = texts.dtypes[0]
+    return expand_texts(texts, gram_rows, f"{carried} {its_type}, gram array<long>, repeats long")
 
-    partial = expand_texts(examples, partial_counts, "key long, ordinary long, toxic long")
-    return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic")))
+
+def _with_tokens(grams: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
+    """Add ``tokens``: the rough ``gram`` with ``OTHER`` for every word that is not listed."""
+    names = [f"token_{place}" for place in range(order)]
+    listed = vocabulary.withColumn("is_listed", F.lit(True))
+    token = F.when(F.col("is_listed") | (F.col("word") == EDGE), F.col("word")).otherwise(OTHER)
+    for place, name in enumerate(names):
+        grams = lookup(grams.withColumn("word", F.col("gram")[place]), listed, ["word"])
+        grams = grams.withColumn(name, token).drop("word", "is_listed")
+    return grams.withColumn("tokens", F.array(*names)).drop(*names)
+
+
+def _gram_counts(examples: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
+    """How often each ``gram`` occurs in ``ordinary`` and in ``toxic`` texts."""
+    rough = _rough_grams(examples.select("label", "text"), vocabulary, order).selectExpr(
+        "gram", "repeats * (1 - label) AS ordinary", "repeats * label AS toxic"
+    )
+    exact = _with_tokens(_add_up(rough, "gram"), vocabulary, order)
+    return _add_up(exact, "tokens").withColumnRenamed("tokens", "gram")
+
+
+def _telling_words(
+    examples: DataFrame, sizes: dict[int, int], min_evidence: float, min_factor: float
+) -> DataFrame:
+    """Each ``word`` that one class has in a clearly larger share of its texts."""
+
+    def texts_per_word(rows: pa.RecordBatch) -> list:
+        words = _words(rows["text"]).distinct()[0]
+        distinct, slots, texts = np.unique(words.values, return_inverse=True, return_counts=True)
+        is_toxic = np.repeat(rows["label"].to_numpy() == 1, words.sizes)
+        toxic = np.bincount(slots[is_toxic], minlength=len(distinct))
+        return [distinct.view(np.int64), texts - toxic, toxic]
+
+    partial = expand_texts(examples, texts_per_word, "word long, ordinary long, toxic long")
+    ordinary, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    shares = F.col("ordinary") / max(ordinary, 1), F.col("toxic") / max(toxic, 1)
+    return (
+        _add_up(partial, "word")
+        .where(F.greatest(*shares) >= min_factor * F.least(*shares))
+        .where(_evidence(ordinary, toxic) >= min_evidence)
+        .select("word")
+    )
+
+
+def _add_up(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in CLASSES))
 
 
 def _evidence(ordinary_texts: int, toxic_texts: int) -> Column:
@@ -201,17 +255,6 @@ def _evidence(ordinary_texts: int, toxic_texts: int) -> Column:
     return F.greatest(2 * sum(terms), F.lit(0))
 
 
-def _levels(grams: Counts, base: int, order: int) -> tuple[Level, ...]:
-    """Levels from the shortest n-grams up. A shorter one counts the tokens seen before it."""
-    levels = []
-    for length in range(order, 0, -1):
-        counts, contexts = grams.rows[:-1], grams.keys // base
-        totals, kinds = Counts.total(contexts, counts), Counts.total(contexts, counts > 0)
-        levels.append(Level(grams, totals, kinds))
-        grams = Counts.total(grams.keys % base ** (length - 1), counts > 0)
-    return tuple(reversed(levels))
-
-
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt scaling on a histogram of the examples' ratios, which lie within a few dozen of 0."""
     ratio = F.round("toxic_log_ratio", 3).alias("ratio")
