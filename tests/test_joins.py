@@ -20,3 +20,8 @@ def test_lookup_equals_a_plain_join(table, spark_settings, how, kind, threshold)
         shaped = lookup(rows, known, ["a", "b"], how)
         assert shaped.columns[:3] == rows.columns and set(shaped.columns) == set(plain.columns)
         assert_rows(shaped, plain.select(shaped.columns).collect())
+
+
+def test_a_shuffled_lookup_keeps_columns_of_any_name(table, large_scale):
+    rows, known = table("key long, _marker string", (1, "mine")), table("key long, n int", (1, 5))
+    assert_rows(lookup(rows, known, ["key"]), [(1, "mine", 5)])
