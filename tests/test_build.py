@@ -150,7 +150,7 @@ def test_a_stopped_build_is_invisible_until_it_is_resumed(spark, hospital, tmp_p
     finished = sorted((tmp_path / "db" / "chartevents").rglob("*"))
 
     report = resume_build(spark, source, folder, vectors=CachedVectors()).collect()
-    assert {row.table_name for row in report if not row.reused} == {"studies", "findings"}
+    assert {row.table_name for row in report if not row.reused} == {"studies"}
     assert sorted((tmp_path / "db" / "chartevents").rglob("*")) == finished
     columns = ["study_id", "subject_id", "study_time", "image_embedding", "embedding_ok"]
     studies = Database.load(spark, folder)["studies"].select(columns)

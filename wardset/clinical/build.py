@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Callable
+from contextvars import Context
 from dataclasses import asdict, dataclass
 from functools import partial
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,8 @@ from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.studies import image_store, refresh_study_vectors
 from wardset.operators.cohort import sort_table
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder, attach_embeddings
-from wardset.session import run_concurrently
-from wardset.sources.saved import SavedTable, materialize_table
+from wardset.session import run_concurrently, run_together
+from wardset.sources.saved import SavedTable, materialize_table, settings_tag
 from wardset.sources.tables import Source
 from wardset.sources.workspace import checkpoint_table, removing_intermediates
 
@@ -26,14 +28,6 @@ log = logging.getLogger(__name__)
 # The raw tables that decide who is in the cohort and which stays cut the other tables.
 _COHORT_SOURCES = ("icustay_detail", "cxr_metadata", "icustays")
 
-# The tables of a stage are cut by those of earlier stages, and are built side by side.
-_STAGES = (
-    ("patients", "d_items"),
-    ("icustays",),
-    ("admissions", "procedureevents", "chartevents", "studies"),
-    ("findings",),
-)
-
 
 class StudyVectors(Protocol):
     """Where a build gets the image vectors of its studies from."""
@@ -121,20 +115,45 @@ class DatabaseBuild(CohortExtract):
         self.folder = str(folder)
         self.vectors = vectors
         self.reused: dict[str, bool] = {}
+        self._bare_studies: DataFrame | None = None
+        self._bare_lock = Lock()
 
     def run(self) -> Database:
-        """Save all requested tables and the cut-offs, and return the database as saved."""
+        """Save all requested tables and the cut-offs, and return the database as saved.
+
+        The stays cut the other tables and come first. Then all else runs beside the image model.
+        """
         raw_tables = {table for name in self for table in _sources(name)}
-        run_concurrently(self.spark, self.source.signature, raw_tables)
-        for stage in _STAGES:
-            run_concurrently(self.spark, self.__getitem__, [name for name in stage if name in self])
-        summaries = {"studies": lambda: self.cutoffs, "findings": self.report_orphan_findings}
-        wanted = [name for name in summaries if name in self]
-        done = run_concurrently(self.spark, lambda name: summaries[name](), wanted)
-        cutoffs, orphans = done.get("studies"), done.get("findings")
+        steps = (self.source.signature, self.source.__getitem__)
+        run_together(self.spark, *(partial(step, table) for step in steps for table in raw_tables))
+        first = [name for name in ("icustays", "d_items") if name in self]
+        run_concurrently(self.spark, self.__getitem__, first)
+        cutoffs, orphans, *_ = run_together(
+            self.spark,
+            lambda: self.cutoffs if "studies" in self else None,
+            lambda: self.report_orphan_findings() if "findings" in self else None,
+            *(partial(self.__getitem__, name) for name in self),
+        )
         publish(self.spark, self.folder, self, cutoffs, orphan_findings=orphans)
         return Database.load(self.spark, self.folder)
 
+    def bare_studies(self) -> DataFrame:
+        """The studies without waiting for their vectors: the saved ones if they still hold."""
+        if "studies" not in self or not self.vectors:
+            return self["studies"]
+        with self._bare_lock:
+            if self._bare_studies is None:
+                table = saved_table(self.spark, self.folder, "studies")
+                if table.has_tag(settings_tag(self._inputs("studies"))):
+                    self._bare_studies = table.read().drop(VECTOR, VECTOR_OK)
+                else:
+                    # The rows outlive the ``removing_intermediates`` block that asks first.
+                    self._bare_studies = Context().run(self._checkpoint_studies)
+        return self._bare_studies
+
+    def _checkpoint_studies(self) -> DataFrame:
+        return checkpoint_table(self.cut("studies"))
+
     def _provide(self, name: str) -> DataFrame:
         if name not in self:
             return super()._provide(name)
@@ -146,12 +165,10 @@ class DatabaseBuild(CohortExtract):
         return table.read()
 
     def _finish(self, name: str) -> DataFrame:
-        rows = self.cut(name)
-        if name == "icustays":
-            return sort_table(rows, ["subject_id"])
         if name == "studies" and self.vectors:
-            return self.vectors.attach(checkpoint_table(rows), self.source, self.folder)
-        return rows
+            return self.vectors.attach(self.bare_studies(), self.source, self.folder)
+        rows = self.cut(name)
+        return sort_table(rows, ["subject_id"]) if name == "icustays" else rows
 
     def _is_current(self, name: str, table: SavedTable) -> bool:
         if name != "studies" or not self.vectors:

@@ -41,9 +41,13 @@ class Database(Mapping[str, DataFrame]):
     def cutoffs(self) -> Cutoffs:
         """Where validation and test data begin. Unless given, the study times decide."""
         if self._cutoffs is None:
-            self._cutoffs = split_cutoffs(self["studies"], "study_time")
+            self._cutoffs = split_cutoffs(self.bare_studies(), "study_time")
         return self._cutoffs
 
+    def bare_studies(self) -> DataFrame:
+        """The studies, for readers that can do without the image vectors."""
+        return self["studies"]
+
     def save(self, folder: str) -> None:
         """Write each table to a folder of its name below ``folder``, and the cut-offs with them."""
         cutoffs = self.cutoffs if "studies" in self else self._cutoffs
@@ -58,11 +62,10 @@ class Database(Mapping[str, DataFrame]):
     def load(spark: SparkSession, folder: str) -> Database:
         """The database last saved or built in ``folder``. No raw table is needed."""
         manifest = read_manifest(spark, folder)
-        tables = {
-            name: saved_table(spark, folder, name).read(version)
-            for name, version in manifest["tables"].items()
-        }
-        times = manifest["cutoffs"]
+        versions, times = manifest["tables"], manifest["cutoffs"]
+        tables = run_concurrently(
+            spark, lambda name: saved_table(spark, folder, name).read(versions[name]), versions
+        )
         return Database(spark, tables, times and Cutoffs(*map(datetime.fromisoformat, times)))
 
 

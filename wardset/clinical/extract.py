@@ -61,7 +61,7 @@ class CohortExtract(Database):
     def report_orphan_findings(self) -> int:
         """Count and log the cohort's findings that are dropped because their study is unknown."""
         findings = self.scope(self._raw("cxr_findings"))
-        dropped = integrity_report(findings, self["studies"], "study_id").first().rows_dropped
+        dropped = integrity_report(findings, self.bare_studies(), "study_id").first().rows_dropped
         log.info("Dropped %d findings that have no study", dropped)
         return dropped
 
@@ -94,7 +94,7 @@ class CohortExtract(Database):
             case "studies":
                 return first_images(self.scope(raw))
             case "findings":
-                findings = drop_orphans(self.scope(raw), self["studies"], "study_id")
+                findings = drop_orphans(self.scope(raw), self.bare_studies(), "study_id")
                 return cleaning.replace_nan(cleaning.canonicalize_key(findings, "study_id"))
             case _:
                 return self.scope(raw, shuffle_once=is_delivery)

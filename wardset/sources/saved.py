@@ -184,13 +184,18 @@ def materialize_table(
     It can if it was finished under equal settings and ``is_current``, the test for what no setting
     can show.
     """
-    tag = json.dumps(settings, sort_keys=True)
+    tag = settings_tag(settings)
     reused = table.has_tag(tag) and is_current()
     if not reused:
         table.rewrite(compute(), tag)
     return reused
 
 
+def settings_tag(settings: dict) -> str:
+    """The tag under which ``materialize_table`` saves a table made with these settings."""
+    return json.dumps(settings, sort_keys=True)
+
+
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` in the saved table's column order and with its annotations."""
     expected = {field.name: field.dataType.simpleString() for field in schema}
