@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the location of the
 source tables (``documents``, ``labels`` and ``benchmark``). All but the last return the columns
-they were given. An empty table passes through every stage and gives no shards.
+they were given, whatever their names. Every text is read whole, and a null one counts as empty.
+An empty table passes through every stage and gives no shards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +21,44 @@ from wardset.sources.workspace import checkpoint_table, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any labelled one, all stay."""
+    """Drop the documents that the classifier rejects. Without any labelled one, all stay.
+
+    A row is judged by ``text`` and ``n_chars`` alone, null or not, so repeated rows fare alike.
+    """
     model, score = learn_quality(docs, scan_table(spark, sf_dir, "labels")), fresh_name()
     return score_quality(docs, model, score_col=score).where(F.col(score) >= THRESHOLD).drop(score)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies. Blank texts are no copies."""
+    """Keep one row, of the smallest id, of each group of copies and near copies.
+
+    Blank texts are no copies of each other, and all rows with a null id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or with other values."""
+    """Drop the documents that hold a benchmark item, as it is or with other values.
+
+    Rows that share an id go or stay together. Blank texts and rows with a null id stay.
+    """
     return drop_contaminated(docs, match_benchmark(docs, scan_table(spark, sf_dir, "benchmark")))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the large languages in favour of the small ones, also where ``lang`` is null."""
+    """Thin the large languages in favour of the small ones, also where ``lang`` is null.
+
+    Rows that share an id, null included, go or stay together. A blank text is sampled like an
+    average document, and with one language or none all rows stay.
+    """
     return apply_mix(docs, plan_mix(docs, fit_domain_classifier(docs, "lang")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``shard_id`` and bring the documents of a shard together."""
+    """Add each document's ``shard_id`` and bring the documents of a shard together.
+
+    Every row gets a shard, repeated rows the same one. A given ``shard_id`` is replaced.
+    """
     return assign_shards(docs, build_directory(docs, SHARD_BYTES))
 
 

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.compare import values
+from tests.compare import assert_rows, values
 from tests.llm.prose import prose, with_clashing_columns
 from wardset.sources.tables import scan_table
 from wardset.sources.workspace import checkpoint_table
@@ -14,6 +15,21 @@ JUNK = {n: prose(n).upper().replace(" ", "!! ") for n in range(300, 340)}
 COPIES = {400: CLEAN[1], 401: CLEAN[2] + " more", 402: "one " + CLEAN[2]}
 LEAKED = {500: f"{prose(500)} {prose('question', 20)}"}
 
+ODD_ROWS = {
+    "only nulls": (None, None, None, None, None),
+    "null id": (None, CLEAN[1], "north", "web", len(CLEAN[1])),
+    "null text": (340, None, "north", "web", None),
+    "empty text": (342, "", None, None, 0),
+    "null facts": (2, CLEAN[2], None, None, None),
+    "repeated": (4, CLEAN[4], "north", "web", len(CLEAN[4])),
+    "repeated again": (4, CLEAN[4], "north", "web", len(CLEAN[4])),
+    "tied text": (8, CLEAN[4], "north", "web", len(CLEAN[4])),
+    "long leak": (10, f"{prose(10, 100_000)} {prose('question', 20)}", "north", "web", 500_000),
+}
+
+# Names that the stages' operators give their results, or that their other inputs have.
+RESULT_NAMES = "quality score component_id item_id n_tokens posteriors rate shard_id".split()
+
 
 def write_source(table, folder, texts: dict) -> str:
     def row(n: int, text: str | None) -> tuple:
@@ -47,5 +63,32 @@ def test_each_stage_removes_what_it_is_meant_to(spark, table, tmp_path):
     assert kept["sharding"] == kept["mixing"] and docs.columns == [*given.columns, "shard_id"]
 
 
-def test_an_empty_corpus_gives_no_shards(spark, table, tmp_path):
-    assert corpus_pipeline.run(spark, write_source(table, tmp_path, {})).isEmpty()
+@pytest.fixture(scope="module")
+def source_without_documents(table, tmp_path_factory) -> str:
+    return write_source(table, tmp_path_factory.mktemp("corpus"), {})
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality", {"only nulls", "null text", "empty text"}),
+        ("near_duplicates", {"repeated again", "tied text"}),
+        ("decontamination", {"long leak"}),
+        ("mixing", set()),
+        ("sharding", set()),
+    ],
+)
+def test_each_stage_takes_odd_rows_itself(spark, table, source_without_documents, name, dropped):
+    plain = table(DOCUMENTS, *ODD_ROWS.values())
+    docs = with_clashing_columns(plain).withColumns(dict.fromkeys(RESULT_NAMES, F.lit("extra")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, source_without_documents)
+    if name == "sharding":
+        assert set(values(result, "shard_id")) == {1}
+        result, docs = result.drop("shard_id"), docs.drop("shard_id")
+    extras = ("extra",) * (len(docs.columns) - len(plain.columns))
+    assert result.dtypes == docs.dtypes
+    assert_rows(result, [row + extras for case, row in ODD_ROWS.items() if case not in dropped])
+
+
+def test_an_empty_corpus_gives_no_shards(spark, source_without_documents):
+    assert corpus_pipeline.run(spark, source_without_documents).isEmpty()
