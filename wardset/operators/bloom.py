@@ -23,9 +23,11 @@ class BloomFilter:
 
     def thin(self, df: DataFrame, hashes: Column) -> DataFrame:
         """The rows of ``df`` whose hash may be in the set. They are not shuffled."""
-        all_set = F.bitwise_not("_bloom_bits").bitwiseAND(_bits(hashes)) == 0
-        in_word = self._word(hashes) == F.col("_bloom_word")
-        return df.join(F.broadcast(self._words), in_word & all_set, "left_semi")
+        return self._test(df, hashes, "left_semi")
+
+    def split(self, df: DataFrame, hashes: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``thin`` keeps, and those that it drops."""
+        return self._test(df, hashes, "left_semi"), self._test(df, hashes, "left_anti")
 
     def tester(self) -> Callable[[np.ndarray], np.ndarray]:
         """The same test for Python tasks: whether each of some unsigned hashes may be there."""
@@ -42,6 +44,11 @@ class BloomFilter:
 
         return may_contain
 
+    def _test(self, df: DataFrame, hashes: Column, how: str) -> DataFrame:
+        all_set = F.bitwise_not("_bloom_bits").bitwiseAND(_bits(hashes)) == 0
+        in_word = self._word(hashes) == F.col("_bloom_word")
+        return df.join(F.broadcast(self._words), in_word & all_set, how)
+
     def _word(self, hashes: Column) -> Column:
         return hashes.bitwiseAND(self._size - 1)
 
