@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -28,6 +28,11 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(column).cast("string"), F.lit("")))
 
 
+def digest_of(text: Column) -> Column:
+    """A short key under which all copies of a text meet: the first half of its SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just the columns ``id`` and ``text``, so that no other name can clash with a working one."""
     return docs.select(named(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
@@ -63,12 +68,20 @@ def expand_texts(
     rows: DataFrame, expand: Callable[[pa.RecordBatch], list], schema: str
 ) -> DataFrame:
     """The rows that ``expand`` makes, as an array per column, of slices of rows with ``text``."""
+    return expand_in_parts(rows, lambda batch: [expand(batch)], schema)
+
+
+def expand_in_parts(
+    rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[list]], schema: str
+) -> DataFrame:
+    """``expand_texts`` for a function that yields its many rows a part at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield pa.record_batch(expand(batch[part]), schema=arrow_schema)
+                for columns in expand(batch[part]):
+                    yield pa.record_batch(columns, schema=arrow_schema)
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(expand_partition, schema)

@@ -10,14 +10,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardset.llm.compression import apply_quality_rules
 from wardset.llm.decontamination import flag_contaminated, match_benchmark
 from wardset.llm.exact_duplicates import find_exact_duplicates
 from wardset.llm.language import fit_language_model, identify_language
 from wardset.llm.mixing import fit_domain_classifier, plan_mix
 from wardset.llm.near_duplicates import jaccard_join
+from wardset.llm.periodic_runs import collapse_periodic_runs
 from wardset.llm.quality import QualityModel, fit_quality_model, score_quality
 from wardset.llm.secrets import KNOWN_PATTERNS, RANDOM, scan_secrets
 from wardset.llm.sharding import write_shards
+from wardset.llm.spelling import group_spelling_variants, split_words
 from wardset.llm.substrings import remove_repeated_passages
 from wardset.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardset.operators.joins import lookup
@@ -143,6 +146,27 @@ def shard_documents(
     return lookup(listed, shards, ["shard_id"], "inner")
 
 
+def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every document whether it is long and varied enough and compresses like prose."""
+    docs = scan_table(spark, source, "documents").select("doc_id", "text")
+    return apply_quality_rules(docs).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "rejection", "compression_ratio"),
+        *("repetitive_share", "incompressible_share"),
+    )
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Give every word of the corpus its far more frequent neighbour in spelling, and its group."""
+    return group_spelling_variants(split_words(scan_table(spark, source, "documents")))
+
+
+def periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """List every document's runs of words that repeat on end, and give its text without them."""
+    collapsed = collapse_periodic_runs(scan_table(spark, source, "documents"))
+    return collapsed.select("doc_id", "runs", "collapsed_text")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 

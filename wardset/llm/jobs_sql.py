@@ -46,3 +46,71 @@ SELECT doc_id, size AS n_shingles,
        (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
 FROM sizes s
 """
+
+# The columns of the quality rules that need no compressor.
+TEXT_COUNTS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS first,
+           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS run
+    FROM texts
+), repeated AS (
+    SELECT doc_id, unnest(range(first, first + 8)) AS place
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(places, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts
+LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS places FROM repeated GROUP BY ALL) USING (doc_id)
+"""
+
+
+def variant_groups(occurrences: str) -> str:
+    """The groups of the rows of ``word``. Near words are found by blanking each letter in turn."""
+    return f"""
+    WITH RECURSIVE words AS (
+        SELECT word, count(*) AS n FROM ({occurrences})
+        WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+    ), gaps AS (
+        SELECT word, word[:place - 1] AS front, word[place + 1:] AS back
+        FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
+    ), shortened AS (
+        SELECT gaps.word, words.word AS other FROM gaps JOIN words ON words.word = front || back
+    ), near AS (
+        SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (front, back)
+        WHERE a.word <> b.word
+        UNION SELECT word, other FROM shortened
+        UNION SELECT other, word FROM shortened
+    ), neighbours AS (
+        SELECT near.word, count(*) AS near_count, first(other ORDER BY n DESC, other) AS best,
+               max(n) AS best_n
+        FROM near JOIN words ON words.word = other GROUP BY ALL
+    ), forms AS (
+        SELECT word, if(best_n >= 5 * n, best, NULL) AS form, n, coalesce(near_count, 0) AS n_near,
+               if(best_n >= 5 * n, best_n, NULL) AS form_n
+        FROM words LEFT JOIN neighbours USING (word)
+    ), roots AS (
+        SELECT word, word AS root FROM forms WHERE form IS NULL
+        UNION ALL SELECT forms.word, root FROM forms JOIN roots ON roots.word = forms.form
+    )
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+    """
+
+
+DOCUMENT_WORDS = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[a-z\x{C0}-\x{FF}]+')) AS word
+FROM documents
+"""
+
+SPELLING_VARIANTS = variant_groups(DOCUMENT_WORDS)

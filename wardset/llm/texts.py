@@ -26,6 +26,12 @@ class Ragged(NamedTuple):
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
+    @classmethod
+    def counting(cls, sizes: np.ndarray) -> "Ragged":
+        """Lists of these sizes that each count up from 0."""
+        lists = cls.of_sizes(np.arange(sizes.sum()), sizes)
+        return lists.holding(lists.places)
+
     @classmethod
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         sizes = pc.list_value_length(lists).to_numpy()
@@ -56,6 +62,13 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each value lies in one of these stretches of ``values``, which may overlap."""
+        steps = np.zeros(len(self.values) + 1, np.int32)
+        np.add.at(steps, starts, 1)
+        np.add.at(steps, ends, -1)
+        return np.cumsum(steps[:-1], dtype=np.int32) > 0
+
     def reduce(self, operation: np.ufunc = np.add, dtype: type | None = None) -> np.ndarray:
         """The sum, or another reduction, of each list; zero for an empty one."""
         filled = self.sizes > 0
@@ -121,9 +134,18 @@ class TextBlock:
         sums = np.diff(np.cumsum(pieces)[lasts - 1], prepend=np.uint64(0))
         return Ragged(sums, np.searchsorted(starts, self.offsets))
 
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts without these stretches of bytes, which may overlap."""
+        texts = Ragged(self.data, self.offsets)
+        stays = ~texts.covered(starts, ends)
+        stays[self.offsets[1:] - 1] = False
+        data, bounds = texts.where(stays)
+        buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)
+        return pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
+
     def words(self) -> Ragged:
         """Hashes of what stands between white space."""
-        return self.hashes(*self.runs(~_is_space(self.data)))
+        return self.hashes(*self.runs(~is_space(self.data)))
 
     def terms(self) -> Ragged:
         """Hashes of the runs of letters and digits."""
@@ -166,12 +188,13 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _is_space(codes: np.ndarray) -> np.ndarray:
+def is_space(codes: np.ndarray) -> np.ndarray:
+    """Whether each byte or code point is ASCII white space."""
     return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
 
 
 def _classify(points: np.ndarray) -> np.ndarray:
     characters = points.view("U1")
-    flags = SPACE * _is_space(points) + DIGIT * np.char.isdecimal(characters)
+    flags = SPACE * is_space(points) + DIGIT * np.char.isdecimal(characters)
     flags += LETTER * np.char.isalpha(characters) + UPPER * np.char.isupper(characters)
     return flags.astype(np.uint8)
