@@ -3,24 +3,44 @@
 import math
 import struct
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 
 _COLOR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
+# The passes of an interlaced PNG: first row and column, and the steps between them.
+_ADAM7 = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2)]
+_ADAM7 += [(1, 0, 2, 1)]
+
 
 def png_chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def png_bytes(samples: np.ndarray, extra: bytes = b"", color_type: int | None = None) -> bytes:
+def png_bytes(
+    samples: np.ndarray, extra: bytes = b"", color_type: int | None = None, interlaced: bool = False
+) -> bytes:
     """A PNG file of 8-bit or big-endian 16-bit samples of shape (height, width, channels)."""
     height, width, channels = samples.shape
     color_type = _COLOR_TYPES[channels] if color_type is None else color_type
-    header = struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, color_type, 0, 0, 0)
-    rows = zlib.compress(b"".join(b"\0" + row.tobytes() for row in samples))
-    chunks = png_chunk(b"IHDR", header) + extra + png_chunk(b"IDAT", rows) + png_chunk(b"IEND", b"")
-    return b"\x89PNG\r\n\x1a\n" + chunks
+    passes = [samples[y::dy, x::dx] for y, x, dy, dx in _ADAM7] if interlaced else [samples]
+    rows = (row.tobytes() for part in passes for row in part if row.size)
+    return _png((width, height, 8 * samples.itemsize, color_type, 0, 0, interlaced), rows, extra)
+
+
+def one_bit_png(side: int) -> bytes:
+    """A valid PNG file, tiny for its size, that is white in its top left quarter and else black."""
+    dark = bytes(side // 16)
+    rows = [b"\xff" * len(dark) + dark] * (side // 2) + [dark + dark] * (side // 2)
+    return _png((side, side, 1, 0, 0, 0, 0), rows)
+
+
+def _png(header: tuple, rows: Iterable[bytes], extra: bytes = b"") -> bytes:
+    packer = zlib.compressobj()
+    data = b"".join(packer.compress(b"\0" + row) for row in rows) + packer.flush()
+    start = b"\x89PNG\r\n\x1a\n" + png_chunk(b"IHDR", struct.pack(">IIBBBBB", *header))
+    return start + extra + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
 
 
 def png_samples(content: bytes | None) -> np.ndarray | None:
@@ -61,11 +81,25 @@ def jpeg_with_known_samples(blocks_high: int, blocks_wide: int) -> tuple[bytes,
         0xC4: b"\x00" + codes + b"\x10" + codes,
         0xDA: bytes([1, 1, 0, 0, 63, 0]),
     }
-    header = (struct.pack(">BBH", 255, m, len(body) + 2) + body for m, body in segments.items())
-    content = b"\xff\xd8" + b"".join(header) + data.replace(b"\xff", b"\xff\0") + b"\xff\xd9"
     basis = np.cos(np.outer(np.arange(8) + 0.5, np.arange(8)) * np.pi / 8) / np.sqrt([8, *[4] * 7])
     samples = (basis @ coefficients @ basis.T + 128).swapaxes(1, 2).reshape(8 * blocks_high, -1, 1)
-    return content, samples.clip(0, 255)
+    return _jpeg(segments, data), samples.clip(0, 255)
+
+
+def flat_progressive_jpeg(side: int) -> bytes:
+    """A gray progressive JPEG whose only scan gives each block the mean 128, in one bit."""
+    segments = {
+        0xDB: bytes([0, *[1] * 64]),
+        0xC2: struct.pack(">BHHBBBB", 8, side, side, 1, 1, 0x11, 0),
+        0xC4: bytes([0, 1, *[0] * 15, 0]),
+        0xDA: bytes([1, 1, 0, 0, 0, 0]),
+    }
+    return _jpeg(segments, bytes((side // 8) ** 2 // 8))
+
+
+def _jpeg(segments: dict[int, bytes], data: bytes) -> bytes:
+    header = (struct.pack(">BBH", 255, m, len(body) + 2) + body for m, body in segments.items())
+    return b"\xff\xd8" + b"".join(header) + data.replace(b"\xff", b"\xff\0") + b"\xff\xd9"
 
 
 def with_claimed_size(content: bytes, height: int, width: int) -> bytes:

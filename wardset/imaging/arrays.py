@@ -8,8 +8,8 @@ import pyarrow as pa
 
 _SHAPE = [("height", pa.int32()), ("width", pa.int32()), ("channels", pa.int32())]
 
-# Samples run row by row and pixel by pixel. Decoded ones take a byte each, or two with the high
-# byte first if the file has 16 bits; processed ones are floats.
+# Samples run row by row and pixel by pixel. Decoded ones take a byte each, two if the file has 16
+# bits, or four if they were interpolated, with the high byte first. Processed ones are floats.
 DECODED_IMAGE = pa.struct([*_SHAPE, ("pixels", pa.binary())])
 FLOAT_IMAGE = pa.struct([*_SHAPE, ("pixels", pa.list_(pa.float32()))])
 
@@ -27,8 +27,7 @@ def unpack_images(images: pa.StructArray) -> Iterator[np.ndarray | None]:
             yield None
         elif is_bytes:
             data = np.frombuffer(pixels.as_buffer(), np.uint8)
-            is_deep = len(data) > math.prod(shape)
-            yield (data.view(">u2") / np.float32(257) if is_deep else data).reshape(shape)
+            yield _decoded_samples(data, len(data) // max(math.prod(shape), 1)).reshape(shape)
         else:
             yield pixels.values.to_numpy().reshape(shape)
 
@@ -40,3 +39,9 @@ def pack_images(images: Sequence[np.ndarray | None]) -> pa.StructArray:
         return (*image.shape, image.astype(np.float32, copy=False).ravel())
 
     return pa.array([None if image is None else fields(image) for image in images], FLOAT_IMAGE)
+
+
+def _decoded_samples(data: np.ndarray, sample_bytes: int) -> np.ndarray:
+    if sample_bytes == 4:
+        return data.view(">f4").astype(np.float32)
+    return data.view(">u2") / np.float32(257) if sample_bytes == 2 else data

@@ -19,25 +19,44 @@ from wardset.sources.workspace import shared_folder
 
 Decoder = Callable[[Column], Column]
 
-_FUNCTION = "wardset_decode_image"
+# Twice the samples of the largest X-ray detectors. A task holds a few copies of an image.
+MAX_IMAGE_BYTES = 64 << 20
+
+_DECODE, _MEASURE = "wardset_decode_image", "wardset_image_size"
 _IS_REGISTERED = "wardset.imageDecoder.registered"
 _CLASS = "wardset.imaging.ImageDecoder"
 _RESULT = from_arrow_type(DECODED_IMAGE)
+_SIZE = from_arrow_type(pa.struct(list(DECODED_IMAGE)[:2]))
 _REGISTERING = Lock()
 
 
-def jvm_decoder(spark: SparkSession) -> Decoder:
+def jvm_decoder(
+    spark: SparkSession, max_bytes: int = MAX_IMAGE_BYTES, square: int | None = None
+) -> Decoder:
     """Decode JPEG and PNG with the codecs of the executors' JVM.
 
     Spark's image source uses the same codecs but only on files that it has listed. A short Java
     function brings them to a column of bytes. It is compiled on first use by Janino, which
     ships with Spark, so there is no build step and nothing to install.
+
+    A small file can unpack to gigabytes. So the memory that an image needs is worked out from its
+    header, and one that needs over ``max_bytes`` gives null, like a damaged file.
+
+    With ``square``, a large image comes back already resized to that shorter side and cut to its
+    centre, as by ``pixels.resize`` and ``pixels.center_crop``. It is read strip by strip, so only
+    32 of its rows count against ``max_bytes``. The exception is a progressive JPEG, which the
+    codec must hold whole, at two bytes a sample.
     """
-    with _REGISTERING:
-        if not spark.conf.get(_IS_REGISTERED, None):
-            _register(spark)
-            spark.conf.set(_IS_REGISTERED, "true")
-    return lambda content: F.call_function(_FUNCTION, content)
+    if not 0 < max_bytes < 1 << 31:
+        raise ValueError("max_bytes must be positive and below 2 GiB")
+    _register(spark)
+    return lambda content: F.call_function(_DECODE, content, F.lit(max_bytes), F.lit(square or 0))
+
+
+def stated_size(spark: SparkSession, content: Column) -> Column:
+    """The ``height`` and ``width`` in the header of a JPEG or PNG file. No pixel is decoded."""
+    _register(spark)
+    return F.call_function(_MEASURE, content)
 
 
 def python_decoder(decode: Callable[[bytes], np.ndarray]) -> Decoder:
@@ -64,6 +83,13 @@ def python_decoder(decode: Callable[[bytes], np.ndarray]) -> Decoder:
 
 
 def _register(spark: SparkSession) -> None:
+    with _REGISTERING:
+        if not spark.conf.get(_IS_REGISTERED, None):
+            _compile_and_ship(spark)
+            spark.conf.set(_IS_REGISTERED, "true")
+
+
+def _compile_and_ship(spark: SparkSession) -> None:
     compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
     compiler.cook(resources.files(__package__).joinpath("ImageDecoder.java").read_text())
     archive = io.BytesIO()
@@ -76,5 +102,6 @@ def _register(spark: SparkSession) -> None:
     spark.sql(f"ADD JAR '{jar}'")
 
     session = spark._jsparkSession
-    decoder = compiler.getClassLoader().loadClass(_CLASS).newInstance()
-    session.udf().register(_FUNCTION, decoder, session.parseDataType(_RESULT.json()))
+    for name, java_class, result in (_DECODE, _CLASS, _RESULT), (_MEASURE, f"{_CLASS}$Size", _SIZE):
+        function = compiler.getClassLoader().loadClass(java_class).newInstance()
+        session.udf().register(name, function, session.parseDataType(result.json()))

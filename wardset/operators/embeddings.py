@@ -4,11 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.functions.vectors import has_signal, zero_vector
-from wardset.imaging.decoders import Decoder
+from wardset.imaging.decoders import MAX_IMAGE_BYTES, Decoder, jvm_decoder
 from wardset.imaging.models import BATCH_SIZE, EMBEDDING_DIMENSION, PATCH_MODEL, FeatureModel
 from wardset.imaging.pixels import model_input
 from wardset.operators.images import decode_images, infer_features
@@ -22,11 +22,16 @@ VECTOR_OK = "embedding_ok"
 
 @dataclass(frozen=True)
 class Embedder:
-    """How the bytes of an image file become a vector."""
+    """How the bytes of an image file become a vector.
+
+    Unless another ``decoder`` is given, only the pixels that the model's input is made of are kept
+    while a file is read, within ``max_image_bytes`` of memory; see ``jvm_decoder``.
+    """
 
     model: FeatureModel = PATCH_MODEL
     batch_size: int = BATCH_SIZE
     decoder: Decoder | None = None
+    max_image_bytes: int = MAX_IMAGE_BYTES
 
     def embed(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by the vector and its flag, in one pass and without a shuffle.
@@ -37,11 +42,15 @@ class Embedder:
 
     def vectors(self, files: DataFrame) -> DataFrame:
         """Like ``embed``, but a missing or unreadable file gives null and there is no flag."""
-        images = decode_images(files, self.decoder)
+        images = decode_images(files, self.decoder_for(files.sparkSession))
         prepare = partial(model_input, size=self.model.input_size)
         pooled = infer_features(images, self.model, self.batch_size, prepare, pooled=True)
         return pooled.withColumnRenamed("features", VECTOR)
 
+    def decoder_for(self, spark: SparkSession) -> Decoder:
+        """The given decoder, or one that keeps just as much of an image as the model needs."""
+        return self.decoder or jvm_decoder(spark, self.max_image_bytes, self.model.input_size)
+
 
 def zero_fill_failures(df: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
     """Give rows without a vector zeros, and flag which rows had one."""

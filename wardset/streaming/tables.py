@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.studies import image_order, image_time
-from wardset.imaging.decoders import jvm_decoder
 from wardset.operators.cleaning import replace_nan
 from wardset.operators.embeddings import Embedder
 from wardset.operators.groups import first_row
@@ -39,7 +38,7 @@ def stream_embeddings(
 ) -> StreamingQuery:
     """Append a vector for each image file as it lands; a corrupt file gets zeros."""
     # Batches run in a copy of the session, which must be made after the decoder is registered.
-    embedder = replace(embedder, decoder=embedder.decoder or jvm_decoder(sink.spark))
+    embedder = replace(embedder, decoder=embedder.decoder_for(sink.spark))
     return sink.append(files.select("path", "content"), lambda batch: embedder.embed(spread(batch)))
 
 
