@@ -10,6 +10,7 @@ from wardset.functions.paths import image_path
 from wardset.functions.times import compose_timestamp
 from wardset.operators.embeddings import Embedder, refresh_embeddings, zero_fill_failures
 from wardset.operators.groups import earliest_per_group
+from wardset.sources.image_buckets import BUCKETS_PREFIX, ImageBuckets
 from wardset.sources.image_store import ImageFolder, ImageStore, ImageTable
 from wardset.sources.saved import SavedTable
 from wardset.sources.tables import Source
@@ -32,7 +33,9 @@ def first_images(images: DataFrame) -> DataFrame:
 
 
 def image_store(source: Source, image_folder: str | None = None) -> ImageStore:
-    """The given folder of image files, or else the source's table of them."""
+    """The given folder of image files or ``buckets:FOLDER``, or else the source's table of them."""
+    if str(image_folder).startswith(BUCKETS_PREFIX):
+        return ImageBuckets(source.spark, image_folder.removeprefix(BUCKETS_PREFIX))
     return ImageFolder(image_folder) if image_folder else ImageTable(source["cxr_files"])
 
 
@@ -42,7 +45,8 @@ def embed_studies(
     """``study_id``, ``dicom_id``, vector and flag of each study.
 
     Files are embedded where they lie, among them perhaps a few that no study wants. With
-    ``only_wanted`` no other file is decoded, at the price of moving the wanted ones.
+    ``only_wanted`` no other file is decoded, at the price of moving the wanted ones. A folder and
+    ``ImageBuckets`` do neither.
     """
     wanted = studies.select("study_id", "dicom_id", image_path().alias("path"))
     if only_wanted:

@@ -13,6 +13,7 @@ from wardset.operators import embeddings, images
 from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder
 from wardset.operators.joins import lookup
+from wardset.sources.image_buckets import BUCKETS_PREFIX, ImageBuckets
 from wardset.sources.saved import SavedTable, save_table
 from wardset.sources.tables import scan_table
 from wardset.sources.workspace import checkpoint_table, output_folder
@@ -45,6 +46,25 @@ def embed_images_pretrained(
     return embed_images(spark, source, output, settings, embedder, image_folder)
 
 
+def embed_bucketed_images(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    embedder: Embedder = Embedder(),
+) -> DataFrame:
+    """``embed_images`` for very large cohorts, by way of a store that is bucketed by path.
+
+    The store in ``output/images`` is brought up to date first, and the vectors go to
+    ``output/vectors``. Only the studies' own files are decoded, where they lie.
+    """
+    folder = output_folder(spark, output, "embeddings")
+    store = ImageBuckets(spark, f"{folder}/images")
+    store.update(scan_table(spark, source, "cxr_files"))
+    address = BUCKETS_PREFIX + store.folder
+    return embed_images(spark, source, f"{folder}/vectors", settings, embedder, address)
+
+
 def attach_embeddings(
     spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -95,7 +115,8 @@ def embedding_coverage(
     wanted = studies.select("subject_id", "cache_state", image_path().alias("path"))
 
     def file_states(files: DataFrame) -> DataFrame:
-        decoded = images.decode_images(files.withColumn("exists", F.isnotnull("content")))
+        files = files.withColumn("exists", F.isnotnull("content"))
+        decoded = images.decode_images(files, Embedder().decoder_for(spark))
         state = F.when(F.isnotnull("image"), "readable").when(F.col("exists"), "unreadable")
         return decoded.withColumn("file_state", state).drop("image", "exists")
 

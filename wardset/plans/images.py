@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from wardset.clinical.studies import image_order, image_store, image_time
 from wardset.functions.paths import image_path
 from wardset.imaging import pixels
+from wardset.imaging.decoders import MAX_IMAGE_BYTES, jvm_decoder, stated_size
 from wardset.operators import images
 from wardset.operators.joins import lookup
+from wardset.sources.image_buckets import ImageBuckets
 from wardset.sources.saved import save_table
 from wardset.sources.sizes import spread
 from wardset.sources.tables import Source, scan_table
+from wardset.sources.workspace import output_folder
 
 
 def catalog_images(spark: SparkSession, source: str) -> DataFrame:
@@ -41,9 +44,30 @@ def scan_images(spark: SparkSession, source: str, image_folder: str | None = Non
     )
 
 
-def decode_images(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Save the pixels of every image file, and report each one's shape, middle row and means."""
-    decoded = save_table(_decoded_files(spark, source), output, "pixels")
+def bucket_images(
+    spark: SparkSession, source: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Bring new and changed image files into a store bucketed by path, and list what it holds.
+
+    Other jobs read it as the image folder ``buckets:OUTPUT`` and then shuffle no image.
+    """
+    store = ImageBuckets(spark, output_folder(spark, output, "image-buckets"))
+    store.update(scan_table(spark, source, "cxr_files"), buckets)
+    checks = "bigint(octet_length(content)) AS byte_count", "sha2(content, 256) AS sha256"
+    return store.files().selectExpr("path", "modified_at", *checks)
+
+
+def decode_images(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    max_image_bytes: int = MAX_IMAGE_BYTES,
+) -> DataFrame:
+    """Save the pixels of every image file, and report each one's shape, middle row and means.
+
+    An image whose samples take over ``max_image_bytes`` counts as unreadable.
+    """
+    decoded = save_table(_decoded_files(spark, source, max_image_bytes), output, "pixels")
     schema = (
         "height int, width int, channels int, middle_row array<int>, channel_means array<double>"
     )
@@ -52,27 +76,43 @@ def decode_images(spark: SparkSession, source: str, output: str | None = None) -
     return figures.select("path", readable, *figures.columns[1:])
 
 
-def normalize_images(spark: SparkSession, source: str) -> DataFrame:
+def normalize_images(
+    spark: SparkSession, source: str, max_image_bytes: int = MAX_IMAGE_BYTES
+) -> DataFrame:
     """Turn every image gray and stretch it to the model's range; report its values."""
     schema = (
         "height int, width int, min_value double, max_value double, mean_value double, "
         "middle_row array<float>"
     )
-    return images.measure_images(_decoded_files(spark, source), _describe_normalized, schema)
+    decoded = _decoded_files(spark, source, max_image_bytes)
+    return images.measure_images(decoded, _describe_normalized, schema)
 
 
-def resize_crop_images(spark: SparkSession, source: str) -> DataFrame:
+def resize_crop_images(
+    spark: SparkSession, source: str, max_image_bytes: int = MAX_IMAGE_BYTES
+) -> DataFrame:
     """Bring every image to the model's input square; report the crop, mean and diagonal."""
-    schema = (
-        "resized_height int, resized_width int, crop_top int, crop_left int, mean_value double, "
-        "diagonal array<float>"
+    side = pixels.INPUT_SIZE
+    files = _files(spark, source).withColumn("size", stated_size(spark, F.col("content")))
+    squares = images.decode_images(files, jvm_decoder(spark, max_image_bytes, side))
+    schema = "mean_value double, diagonal array<float>"
+    shorter = "if(mean_value IS NULL, NULL, least(size.height, size.width))"
+    return images.measure_images(squares, _describe_model_input, schema).selectExpr(
+        "path",
+        f"try_cast({side}L * size.height DIV {shorter} AS int) AS resized_height",
+        f"try_cast({side}L * size.width DIV {shorter} AS int) AS resized_width",
+        f"int(rint((resized_height - {side}) / 2)) AS crop_top",
+        f"int(rint((resized_width - {side}) / 2)) AS crop_left",
+        *("mean_value", "diagonal"),
     )
-    return images.measure_images(_decoded_files(spark, source), _describe_model_input, schema)
 
 
-def _decoded_files(spark: SparkSession, source: str) -> DataFrame:
-    files = scan_table(spark, source, "cxr_files").select("path", "content")
-    return images.decode_images(spread(files))
+def _files(spark: SparkSession, source: str) -> DataFrame:
+    return spread(scan_table(spark, source, "cxr_files").select("path", "content"))
+
+
+def _decoded_files(spark: SparkSession, source: str, max_image_bytes: int) -> DataFrame:
+    return images.decode_images(_files(spark, source), jvm_decoder(spark, max_image_bytes))
 
 
 def _describe_samples(image: np.ndarray) -> tuple:
@@ -86,6 +126,5 @@ def _describe_normalized(image: np.ndarray) -> tuple:
 
 
 def _describe_model_input(image: np.ndarray) -> tuple:
-    shape = pixels.resized_shape(image)
     square = pixels.model_input(image)[:, :, 0]
-    return (*shape, *map(pixels.crop_start, shape), float(square.mean()), square.diagonal().copy())
+    return float(square.mean()), square.diagonal().copy()

@@ -17,3 +17,8 @@ IMAGE_CHECKSUMS = f"""
            sha256(content) AS sha256
     FROM (SELECT dicom_id, {_PATH} AS path FROM cxr_metadata) LEFT JOIN cxr_files USING (path)
 """
+
+STORED_FILES = """
+    SELECT path, modified_at, octet_length(content) AS byte_count, sha256(content) AS sha256
+    FROM cxr_files
+"""

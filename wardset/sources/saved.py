@@ -26,7 +26,7 @@ MAX_PARTS = 16
 _RECORD = "_finished.json"
 
 # By default Parquet buffers 100 rows before it checks their size, too many for decoded X-rays.
-_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
 
 class Versions:
@@ -74,11 +74,16 @@ class SavedTable:
         """The name of the last finished write, for ``read``."""
         return (self._versions.record() or {}).get("version")
 
+    @property
+    def tag(self) -> str | None:
+        """The tag of the last finished write."""
+        return (self._versions.record() or {}).get("tag")
+
     def exists(self) -> bool:
         return self.version is not None
 
     def has_tag(self, tag: str | None) -> bool:
-        return tag is not None and (self._versions.record() or {}).get("tag") == tag
+        return tag is not None and self.tag == tag
 
     def read(self, version: str | None = None) -> DataFrame:
         """The rows as they were after the given write, by default the last one."""
@@ -87,6 +92,15 @@ class SavedTable:
             raise MissingTableError(f"{self._versions.folder} holds no finished table")
         return self._combine(record["parts"], StructType.fromJson(record["schema"]), record["key"])
 
+    def added_since(self, version: str) -> DataFrame | None:
+        """The rows added after that write, or None if an earlier row may have changed since."""
+        earlier, record = self._versions.record(version)["parts"], self._versions.record()
+        kept, added = record["parts"][: len(earlier)], record["parts"][len(earlier) :]
+        if kept != earlier or (added and record["key"]):
+            return None
+        schema = StructType.fromJson(record["schema"])
+        return self._combine(added, schema, []) if added else self.read().limit(0)
+
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None
     ) -> None:
@@ -102,6 +116,14 @@ class SavedTable:
         """Add the rows of ``df``."""
         self.upsert(df, [], tag)
 
+    def extend(self, df: DataFrame, tag: str) -> bool:
+        """``append`` that never rewrites a saved row. It declines rows that have other columns."""
+        record, saved = self._versions.record(), self.read()
+        if dict(df.dtypes) != dict(saved.dtypes) or record["key"] or record["partition_by"]:
+            return False
+        self._write(_conform(df, saved.schema), record["parts"], [], tag)
+        return True
+
     def upsert(self, df: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
         """Add the rows of ``df``, one per non-null ``key``, in place of saved rows of that key.
 
@@ -138,7 +160,7 @@ class SavedTable:
         """Write ``df`` as the part after ``earlier_parts``, and return all parts."""
         name = self._versions.next_name()
         rows = df.sortWithinPartitions(self._sort_by) if self._sort_by else df
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
         writer.parquet(str(self._versions.folder / name))
         parts = [*earlier_parts, name]
         layout = {"parts": parts, "key": list(key), "partition_by": list(partition_by)}
