@@ -86,7 +86,8 @@ def test_changed_source_files_are_noticed(spark, table, tmp_path):
         table("itemid long", (total,)).write.mode("append").parquet(str(source / "d_items"))
         db = DatabaseBuild(spark, source, tmp_path / "db", settings).run()
         assert list(db) == ["d_items"] and db["d_items"].count() == total
-    assert {path.name for path in (tmp_path / "db").iterdir()} == {"d_items", "manifest"}
+    written = {path.name for path in (tmp_path / "db").iterdir()}
+    assert written == {"d_items", "manifest", "source_files"}
 
 
 @pytest.mark.parametrize("kind", ["folder", "catalog table", "view"])
@@ -138,6 +139,13 @@ def test_changes_are_counted_by_whole_rows_with_their_repeats(table):
     assert_rows(count_changes(before, after), [(6, 5, 2, 3)])
 
 
+def test_a_value_that_moves_past_a_null_is_a_change(table):
+    schema = "a long, b long, x array<long>"
+    before = table(schema, (1, None, []), (2, 2, [None, 3]), (4, 4, None))
+    after = table(schema, (None, 1, []), (2, 2, [3, None]), (4, 4, []))
+    assert_rows(count_changes(before, after), [(3, 3, 3, 3)])
+
+
 def test_a_stopped_build_is_invisible_until_it_is_resumed(spark, hospital, tmp_path):
     without_images = shutil.ignore_patterns("cxr_files*")
     source = shutil.copytree(hospital, tmp_path / "source", ignore=without_images)

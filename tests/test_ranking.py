@@ -4,6 +4,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.test_scale import shuffled_columns
 from wardset.operators.ranking import dense_index, remap_keys, running_totals
 
 
@@ -35,6 +36,13 @@ def test_running_totals_continue_across_partitions(table, large_scale):
     )
 
 
+def test_running_totals_shuffle_no_saved_range_and_carry_over_batches(spark, spark_settings):
+    with spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        totals = running_totals(spark.range(100).selectExpr("id", "id x"), [], [F.col("id")], ["x"])
+    assert not any("id" in columns for columns in shuffled_columns(totals))
+    assert_rows(totals, [(n, n, n * (n + 1) // 2, 4_950) for n in range(100)])
+
+
 def test_remapping_drops_unknown_and_null_keys(table):
     index = table("key long, node_index long", (50, 0), (70, 1))
     rows = table("note string, key long", ("a", 70), ("a", 70), ("b", 60), ("c", None))

@@ -1,7 +1,8 @@
 """Building the cohort database into a folder, reusing what an earlier build finished."""
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextvars import Context
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -11,14 +12,22 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.clinical.database import Database, publish, saved_table
+from wardset.clinical.database import (
+    Database,
+    is_saved_database,
+    publish,
+    read_manifest,
+    saved_table,
+)
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.schema import DATABASE_TABLES
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.studies import image_store, refresh_study_vectors
-from wardset.operators.cohort import sort_table
+from wardset.operators.cohort import COHORT_KEYS
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder, attach_embeddings
+from wardset.operators.ranking import sort_table
 from wardset.session import run_concurrently, run_together
+from wardset.sources.listings import Listing
 from wardset.sources.saved import SavedTable, materialize_table, settings_tag
 from wardset.sources.tables import Source
 from wardset.sources.workspace import checkpoint_table, removing_intermediates
@@ -27,6 +36,10 @@ log = logging.getLogger(__name__)
 
 # The raw tables that decide who is in the cohort and which stays cut the other tables.
 _COHORT_SOURCES = ("icustay_detail", "cxr_metadata", "icustays")
+_COHORT_TABLES = ("patients", "icustays")
+
+# In these tables no raw row has a bearing on another, so new rows can simply be appended.
+_ROW_BY_ROW = ("admissions", "procedureevents", "d_items", "chartevents", "findings")
 
 
 class StudyVectors(Protocol):
@@ -98,9 +111,13 @@ class CachedVectors:
 class DatabaseBuild(CohortExtract):
     """An extract whose tables are saved in ``folder`` as they are cut.
 
-    A table that an earlier build finished there is reused if its source files and every setting
-    that affects it are the same. So running a build again resumes it, or brings it up to date.
-    ``reused`` tells for each table which way it went.
+    A table that an earlier build finished there is reused if its source files, the cohort's keys
+    and every setting that affects it are the same. If its source has merely gained files, only
+    these are read and their rows are appended. So running a build again resumes it, or brings it
+    up to date. ``reused`` tells for each table whether it was left as it was.
+
+    The files that were taken in are listed below ``source_files``, by raw table and signature. A
+    table's record names that signature, so its rows and the note of their files count together.
     """
 
     def __init__(
@@ -117,6 +134,8 @@ class DatabaseBuild(CohortExtract):
         self.reused: dict[str, bool] = {}
         self._bare_studies: DataFrame | None = None
         self._bare_lock = Lock()
+        self._cohort: str | None = None
+        self._cohort_lock = Lock()
 
     def run(self) -> Database:
         """Save all requested tables and the cut-offs, and return the database as saved.
@@ -124,14 +143,20 @@ class DatabaseBuild(CohortExtract):
         The stays cut the other tables and come first. Then all else runs beside the image model.
         """
         raw_tables = {table for name in self for table in _sources(name)}
-        steps = (self.source.signature, self.source.__getitem__)
-        run_together(self.spark, *(partial(step, table) for step in steps for table in raw_tables))
-        first = [name for name in ("icustays", "d_items") if name in self]
-        run_concurrently(self.spark, self.__getitem__, first)
+        steps = [self.source.signature]
+        if not is_saved_database(self.spark, self.folder):
+            # A first build reads every table, so they may as well be opened side by side.
+            steps.append(self.source.__getitem__)
+        run_concurrently(self.spark, lambda table: [step(table) for step in steps], raw_tables)
+        run_together(
+            self.spark,
+            *(partial(self.__getitem__, name) for name in ("icustays", "d_items") if name in self),
+            *(partial(self._save_listing, table) for table in raw_tables),
+        )
         cutoffs, orphans, *_ = run_together(
             self.spark,
             lambda: self.cutoffs if "studies" in self else None,
-            lambda: self.report_orphan_findings() if "findings" in self else None,
+            lambda: self._count_orphan_findings() if "findings" in self else None,
             *(partial(self.__getitem__, name) for name in self),
         )
         publish(self.spark, self.folder, self, cutoffs, orphan_findings=orphans)
@@ -157,13 +182,41 @@ class DatabaseBuild(CohortExtract):
     def _provide(self, name: str) -> DataFrame:
         if name not in self:
             return super()._provide(name)
-        table = saved_table(self.spark, self.folder, name)
+        table, inputs = saved_table(self.spark, self.folder, name), self._inputs(name)
         compute, is_current = partial(self._finish, name), partial(self._is_current, name, table)
         with removing_intermediates():
-            self.reused[name] = materialize_table(table, compute, self._inputs(name), is_current)
-        log.info("%s table %s", "Reused" if self.reused[name] else "Saved", name)
+            extended = name in _ROW_BY_ROW and self._append_new_files(name, table, inputs)
+            reused = not extended and materialize_table(table, compute, inputs, is_current)
+        self.reused[name] = reused
+        log.info("%s table %s", "Extended" if extended else "Reused" if reused else "Saved", name)
         return table.read()
 
+    def _append_new_files(self, name: str, table: SavedTable, inputs: dict) -> bool:
+        """If new files of its raw table are all that has changed for a table, append their rows."""
+        raw, earlier = DATABASE_TABLES[name], json.loads(table.tag or "{}")
+        if {key for key in {*inputs, *earlier} if inputs.get(key) != earlier.get(key)} != {raw}:
+            return False
+        taken = self._saved_listing(raw, earlier.get(raw))
+        rows = self.source.delivered_since(raw, Listing(taken.read())) if taken.exists() else None
+        return rows is not None and table.extend(self.cut(name, rows), settings_tag(inputs))
+
+    def _saved_listing(self, raw: str, signature: str) -> SavedTable:
+        return SavedTable(self.spark, f"{self.folder}/source_files/{raw}/{signature}")
+
+    def _save_listing(self, raw: str) -> None:
+        if listing := self.source.listing(raw):
+            self._saved_listing(raw, listing.signature).replace(listing.files, tag="listed")
+
+    def _count_orphan_findings(self) -> int:
+        """The published count while the findings stand, which spares reading the raw ones."""
+        table = saved_table(self.spark, self.folder, "findings")
+        if is_saved_database(self.spark, self.folder):
+            published = read_manifest(self.spark, self.folder)
+            is_published = published["tables"].get("findings") == table.version
+            if is_published and table.has_tag(settings_tag(self._inputs("findings"))):
+                return published["orphan_findings"]
+        return self.report_orphan_findings()
+
     def _finish(self, name: str) -> DataFrame:
         if name == "studies" and self.vectors:
             return self.vectors.attach(self.bare_studies(), self.source, self.folder)
@@ -179,15 +232,28 @@ class DatabaseBuild(CohortExtract):
     def _inputs(self, name: str) -> dict:
         """All that decides the rows and columns of a table, and nothing else."""
         inputs = {"drop": sorted(self.settings.drop.get(name, ()))}
-        if name != "d_items":
+        if name in _COHORT_TABLES:
             inputs["cohort"] = asdict(self.settings.cohort)
+        elif name != "d_items":
+            inputs["cohort"] = self._cohort_digest()
         if name == "chartevents":
             inputs["numeric_match"] = self.settings.numeric_match
         if name == "studies" and self.vectors:
             inputs["vectors"] = self.vectors.signature(self.source)
-        return {**inputs, "sources": [self.source.signature(table) for table in _sources(name)]}
-
-
-def _sources(name: str) -> list[str]:
-    """The raw tables that the rows of a table depend on."""
-    return sorted({DATABASE_TABLES[name], *(() if name == "d_items" else _COHORT_SOURCES)})
+        return inputs | {table: self.source.signature(table) for table in _sources(name)}
+
+    def _cohort_digest(self) -> str:
+        """Stands for the keys that cut the other tables, which most new files leave unchanged."""
+        stays = self["icustays"]
+        with self._cohort_lock:
+            if self._cohort is None:
+                hashes = F.xxhash64(*COHORT_KEYS).cast("decimal(38, 0)")
+                self._cohort = str(stays.agg(F.sum(hashes)).first()[0])
+        return self._cohort
+
+
+def _sources(name: str) -> Collection[str]:
+    """The raw tables that the rows of a table depend on, other than through the cohort's keys."""
+    if name in _COHORT_TABLES:
+        return _COHORT_SOURCES
+    return [DATABASE_TABLES[name], *(["cxr_metadata"] if name == "findings" else [])]

@@ -8,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardset.functions.columns import named
 from wardset.functions.times import whole_seconds
 from wardset.operators.cleaning import standardize_names
 from wardset.operators.groups import latest_per_entity
@@ -98,17 +97,6 @@ def enrich_stays(stays: DataFrame, details: DataFrame, on: str, column: str) ->
     return lookup(stays, filled, [on], "inner")
 
 
-def sort_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` in the order of ``keys``, for writing.
-
-    A salt lets one hot key span many partitions. The rows are numbered in sorted order, so that a
-    task that is run again sends each row where it sent it before.
-    """
-    in_order = df.sortWithinPartitions(*map(named, df.columns))
-    salted = in_order.withColumn("_salt", F.monotonically_increasing_id())
-    return salted.orderBy(*keys, "_salt").drop("_salt")
-
-
 def _eligibility_tests(min_age: int, min_hours: int) -> list[Column]:
     # Spark ranks NaN above every number, so it has to be ruled out by name.
     return [

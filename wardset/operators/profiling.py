@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, StructField
 
 from wardset.functions.columns import named, quoted
 from wardset.operators.annotations import detect_time_column, table_keys
@@ -36,15 +37,29 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_removed``.
 
     Whole rows are compared and repeats count. Null equals null, NaN equals NaN, and a column that
-    one side lacks is null there. A table is not compared with itself, only counted.
+    one side lacks is null there. Only a 128-bit digest of each row is shuffled.
     """
-    if before is after:
-        copies = after.selectExpr("1 AS _old", "1 AS _new")
-    else:
-        old, new = before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))
-        rows = old.unionByName(new, allowMissingColumns=True)
-        distinct = rows.groupBy(*map(named, rows.drop("_old", "_new").columns))
-        copies = distinct.agg(F.count("_old").alias("_old"), F.count("_new").alias("_new"))
+    old, new = before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))
+    rows = old.unionByName(new, allowMissingColumns=True)
+    parts = [part for field in rows.drop("_old", "_new").schema for part in _hashable(field)]
+    distinct = rows.groupBy(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2)))
+    return _changes(distinct.agg(F.count("_old").alias("_old"), F.count("_new").alias("_new")))
+
+
+def count_additions(before: DataFrame, added: DataFrame) -> DataFrame:
+    """The row of ``count_changes`` for a table that has only gained rows. No column is read."""
+    return _changes(before.selectExpr("1 AS _old", "1 AS _new").union(added.selectExpr("0", "1")))
+
+
+def _hashable(field: StructField) -> list[Column]:
+    """A value, and what Spark's hashes would overlook: its nulls and where its lists end."""
+    value, kind = named(field.name), field.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
+        return [value, F.isnull(value), F.transform(value, lambda item: item.isNull())]
+    return [value if isinstance(kind, AtomicType) else value.cast("string"), F.isnull(value)]
+
+
+def _changes(copies: DataFrame) -> DataFrame:
     amounts = {
         "rows_before": "_old",
         "rows_after": "_new",

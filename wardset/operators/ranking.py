@@ -5,11 +5,14 @@ about equal size, each range is handled alone, and the totals of the earlier ran
 The ranges come from a random sample, so they are saved before they are read twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardset.functions.columns import named
 from wardset.operators.joins import lookup
 from wardset.sources.sizes import will_broadcast
 from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
@@ -27,13 +30,23 @@ def dense_index(
         # What every executor may hold, one task may sort.
         place = F.row_number().over(Window.partitionBy(F.isnull(key), *by).orderBy(key))
         return keys.withColumn(index, place.cast("long") - 1)
-    ranges = keys.repartitionByRange(*order).sortWithinPartitions(*order)
-    # These ids are consecutive within a partition, which spares the shuffle of a window.
-    ranges = _save_ranges(ranges.withColumn("_row", F.monotonically_increasing_id()), by)
-    pieces = ranges.groupBy(*_PIECE).agg(F.count("*").alias("_keys"), F.min("_row").alias("_first"))
-    shifts = pieces.select(*_PIECE, (_earlier_total("_keys") - F.col("_first")).alias("_shift"))
-    shifted = ranges.join(checkpoint_if_large(shifts), _PIECE)
-    return shifted.select(*order, F.expr("_row + _shift").alias(index))
+    return _number(keys.repartitionByRange(*order).sortWithinPartitions(*order), by, index)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], index: str = "node_index") -> DataFrame:
+    """Number all rows from 0 in this order. Tied rows, however many, get different numbers."""
+    return _number(sort_table(df, order), [], index)
+
+
+def sort_table(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """``df`` in the order of ``keys``, for writing.
+
+    A salt lets one hot key span many partitions. The rows are numbered in sorted order, so that a
+    task that is run again sends each row where it sent it before.
+    """
+    in_order = df.sortWithinPartitions(*map(named, df.columns))
+    salted = in_order.withColumn("_salt", F.monotonically_increasing_id())
+    return salted.orderBy(*keys, "_salt").drop("_salt")
 
 
 def running_totals(
@@ -41,19 +54,25 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_X``, up to and including each row, and its group's ``total_X`` per amount X.
 
-    ``order`` must not repeat within a ``by`` group.
+    Amounts are whole numbers, and ``order`` must not repeat within a ``by`` group. The rows are
+    shuffled once: each sorted range is scanned where it lies, across the bounds of its groups, and
+    one shift per range and group then turns the scanned sums into the wanted ones.
     """
-    ranges = _save_ranges(df.repartitionByRange(*by, *order), by)
-    pieces = ranges.groupBy(*_PIECE).agg(*(F.sum(name).alias(name) for name in amounts))
-    group = Window.partitionBy("_group")
+    in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    scanned = {f"running_{name}": _prefix_sums(F.col(name)) for name in amounts}
+    ranges = _save_ranges(in_order.withColumns(scanned), by)
+    pieces = ranges.groupBy(*_PIECE).agg(
+        *(F.sum(name).alias(name) for name in amounts),
+        *(F.expr(f"min_by(running_{name} - {name}, _row) AS _start_{name}") for name in amounts),
+    )
     shifts = pieces.select(
         *_PIECE,
-        *(_earlier_total(name).alias(f"running_{name}") for name in amounts),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+        *((_earlier_total(n) - F.col(f"_start_{n}")).alias(f"_shift_{n}") for n in amounts),
+        *(F.sum(n).over(Window.partitionBy("_group")).alias(f"total_{n}") for n in amounts),
     )
-    so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in amounts}
-    return ranges.join(shifts, _PIECE).withColumns(running).drop(*_PIECE)
+    running = {f"running_{name}": F.expr(f"running_{name} + _shift_{name}") for name in amounts}
+    shifted = ranges.join(checkpoint_if_large(shifts), _PIECE).withColumns(running)
+    return shifted.drop(*_PIECE, "_row", *(f"_shift_{name}" for name in amounts))
 
 
 def remap_keys(df: DataFrame, index: DataFrame, key: str, name: str | None = None) -> DataFrame:
@@ -62,10 +81,31 @@ def remap_keys(df: DataFrame, index: DataFrame, key: str, name: str | None = Non
     return lookup(df, index.select(key, "node_index"), [key], "inner").select(*columns)
 
 
+def _number(in_order: DataFrame, by: Sequence[str], index: str) -> DataFrame:
+    ranges = _save_ranges(in_order, by)
+    pieces = ranges.groupBy(*_PIECE).agg(F.count("*").alias("_keys"), F.min("_row").alias("_first"))
+    shifts = pieces.select(*_PIECE, (_earlier_total("_keys") - F.col("_first")).alias("_shift"))
+    shifted = ranges.join(checkpoint_if_large(shifts), _PIECE)
+    return shifted.select(*map(named, in_order.columns), F.expr("_row + _shift").alias(index))
+
+
+def _prefix_sums(amount: Column) -> Column:
+    """The sum of ``amount`` over a partition's rows so far. A window would shuffle them again."""
+
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            yield pc.cumulative_sum_checked(batch, start=carried)
+            carried += pc.sum(batch, min_count=0).as_py()
+
+    return F.arrow_udf(scan, "long").asNondeterministic()(amount.cast("long"))
+
+
 def _save_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Save sorted ranges with each row's piece, and a ``_row`` number that is consecutive in it."""
     # As a struct, a group with a null in it still finds itself in a join.
-    group = F.struct(*by) if by else F.lit(0)
-    return checkpoint_table(ranges.withColumns({"_group": group, "_range": F.spark_partition_id()}))
+    piece = {"_group": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
+    return checkpoint_table(ranges.withColumns({**piece, "_row": F.monotonically_increasing_id()}))
 
 
 def _earlier_total(amount: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardset.clinical.extract import CohortExtract
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
-from wardset.operators.cohort import sort_table
+from wardset.operators.ranking import sort_table
 from wardset.sources.saved import save_table
 
 

@@ -7,10 +7,10 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardset.sources.filesystem import SharedPath
+from wardset.sources.listings import Listing, file_count
 
 CATALOG_PREFIX = "catalog:"
 
@@ -31,23 +31,42 @@ class Source:
         self.spark = spark
         self.location = str(location)
         self._tables: dict[str, DataFrame] = {}
-        self._signatures: dict[str, str] = {}
+        self._listings: dict[str, Listing | None] = {}
+        self._identity = uuid4().hex
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._open(name)
         return self._tables[name]
 
+    def listing(self, name: str) -> Listing | None:
+        """The table's files when they were first asked for, or None if it is not kept in files.
+
+        A table in a folder that is opened afterwards reads just these, whatever has arrived since.
+        """
+        if name not in self._listings:
+            paths = self._paths(name)
+            self._listings.setdefault(name, Listing.of(self.spark, paths) if paths else None)
+        return self._listings[name]
+
     def signature(self, name: str) -> str:
         """A text that changes with the name, size or time of any file of the table.
 
         A view, or a table that is not kept in files, has no version that could be compared. It
         gets a new text from every ``Source``, so nothing made from it is ever taken for current.
         """
-        if name not in self._signatures:
-            paths = self._paths(name)
-            self._signatures.setdefault(name, self._digest(paths) if paths else uuid4().hex)
-        return self._signatures[name]
+        listing = self.listing(name)
+        return listing.signature if listing else self._identity
+
+    def delivered_since(self, name: str, earlier: Listing) -> DataFrame | None:
+        """The rows of the files that a folder has gained, or None if it has changed otherwise.
+
+        No earlier file is opened, not even for its schema.
+        """
+        if self.location.startswith(CATALOG_PREFIX):
+            return None
+        paths = self.listing(name).gained_since(earlier)
+        return self._read_files(name, paths) if paths else None
 
     def _paths(self, name: str) -> list[str]:
         if not self.location.startswith(CATALOG_PREFIX):
@@ -58,16 +77,14 @@ class Source:
         except AnalysisException:
             return []
 
-    def _digest(self, paths: list[str]) -> str:
-        """Spark sums up the listing, however long it is, and opens no file."""
-        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-        entry = F.xxhash64("path", "length", "modificationTime")
-        count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(entry))).first()
-        return f"{count} files, {digest}"
+    def _read_files(self, name: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", str(self._find(name))).parquet(*paths)
 
     def _open(self, name: str) -> DataFrame:
         if not self.location.startswith(CATALOG_PREFIX):
-            return self.spark.read.parquet(str(self._find(name)))
+            rows, listing = self.spark.read.parquet(str(self._find(name))), self._listings.get(name)
+            has_grown = listing and file_count(rows) > file_count(listing.files)
+            return self._read_files(name, listing.paths()) if has_grown else rows
         qualified = f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
         if not self.spark.catalog.tableExists(qualified):
             raise MissingTableError(f"The catalog has no table {qualified}")
