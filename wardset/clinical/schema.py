@@ -47,6 +47,9 @@ SOURCE_FOREIGN_KEYS = (
     ForeignKey("cxr_findings", "study_id", "cxr_metadata"),
 )
 
+# The tables whose rows may be entered long after their event, and the column that tells when.
+RECORDING_TIMES = {"procedureevents": "storetime", "chartevents": "storetime"}
+
 # Columns left out by default, because they give away outcomes or carry nothing to learn from.
 # Names match exactly, so those that exports spell in two ways are listed in both.
 DEFAULT_DROPS = {

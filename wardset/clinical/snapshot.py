@@ -6,19 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.clinical.database import Database
+from wardset.clinical.extract import CohortExtract
+from wardset.clinical.schema import DATABASE_TABLES, RECORDING_TIMES
 from wardset.functions.times import DAY_SECONDS, timestamp_literal, whole_seconds
 from wardset.operators.annotations import annotate_table, table_keys
+from wardset.operators.cleaning import standardize_names
 from wardset.operators.joins import lookup, require_related, union_all
+from wardset.operators.splits import recorded_before
 from wardset.sources.tables import Source
 from wardset.sources.workspace import checkpoint_table
 
 _STAY = ["subject_id", "stay_id"]
 
 
-def database_before(db: Database, cutoff: datetime, raw: Source | None = None) -> Database:
+def database_before(
+    db: Database, cutoff: datetime, raw: Source | None = None, trust_event_times: bool = False
+) -> Database:
     """``db`` without anything that was not yet known at ``cutoff``.
 
     - Events and studies stay if their time is earlier, and findings go with their study.
+    - An event must also have been recorded earlier; without a recording time its own time counts.
+      A built database that has dropped the recording times needs ``trust_event_times``.
     - A stay is dated by its start or, lacking one, by its patient's events in it. An admission is
       dated by its time in the ``raw`` tables or, without them, by its stays.
     - A patient stays if any of their rows does. Their age, which is that on admission, is blank
@@ -27,7 +35,8 @@ def database_before(db: Database, cutoff: datetime, raw: Source | None = None) -
     - What has not provably ended hides its length and outcome, and every later time is blanked.
     """
     moment = timestamp_literal(cutoff)
-    tables = {name: _earlier_rows(db[name], moment) for name in db}
+    recorded = {name: _recorded_rows(db, name, moment, trust_event_times) for name in db}
+    tables = {name: _earlier_rows(rows, moment) for name, rows in recorded.items()}
     if "findings" in tables:
         studies = _earlier_rows(db["studies"], moment)
         tables["findings"] = require_related(db["findings"], studies, "study_id")
@@ -54,6 +63,25 @@ def database_before(db: Database, cutoff: datetime, raw: Source | None = None) -
     return Database(db.spark, saved, db.cutoffs)
 
 
+def _recorded_rows(db: Database, name: str, moment: Column, trust_event_times: bool) -> DataFrame:
+    """A table without the rows entered at or after ``moment``. An extract is cut anew for this."""
+    column = RECORDING_TIMES.get(name)
+    if column is None:
+        return db[name]
+    if column in db[name].columns:
+        return recorded_before(db[name], column, moment)
+    if isinstance(db, CohortExtract):
+        raw = standardize_names(db.source[DATABASE_TABLES[name]], [column])
+        has_times = column in raw.columns
+        return db.cut(name, recorded_before(raw, column, moment)) if has_times else db[name]
+    if not trust_event_times:
+        raise ValueError(
+            f"{name} was saved without {column}, so rows that were entered late cannot be told "
+            "apart. Start from the raw tables, keep that column, or set trust_event_times."
+        )
+    return db[name]
+
+
 def _earlier_rows(table: DataFrame, moment: Column) -> DataFrame:
     time = table_keys(table).time_column
     others = [name for name, kind in table.dtypes if kind == "timestamp_ntz" and name != time]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.times import timestamp_literal, whole_seconds
+from wardset.operators.cleaning import coerce_timestamps
 from wardset.sources.tables import literal_table
 
 SPLITS = ("train", "val", "test")
@@ -117,6 +118,15 @@ def purged_split(df: DataFrame, time: str, cutoffs: Cutoffs, horizon: timedelta)
     )
 
 
+def recorded_before(df: DataFrame, recorded: str, moment: Column) -> DataFrame:
+    """The rows that were not ``recorded`` at or after ``moment``; one without that time stays.
+
+    A split by event time alone leaks the rows that were entered only after the cut-off.
+    """
+    timed = coerce_timestamps(df, [recorded])
+    return timed.where(F.isnull(recorded) | (F.col(recorded) < moment))
+
+
 def _order_statistics(df: DataFrame, time: str, fractions: tuple[float, float]) -> list[_Bracket]:
     """Narrow each wanted position to its day, second and instant, stopping once it is unique.
 

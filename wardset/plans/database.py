@@ -1,18 +1,19 @@
 """Jobs that build, resume and reopen the whole cohort database."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.clinical.build import CachedVectors, ComputedVectors, DatabaseBuild, StudyVectors
-from wardset.clinical.database import Database, read_manifest
+from wardset.clinical.database import Database, is_saved_database, read_manifest, saved_table
 from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.snapshot import database_before
 from wardset.operators.cohort import CohortRules
 from wardset.operators.joins import stack_tables
-from wardset.operators.profiling import count_changes, profile_table
+from wardset.operators.profiling import count_additions, count_changes, profile_table
 from wardset.operators.splits import split_cutoffs
 from wardset.sources.workspace import output_folder
 
@@ -67,14 +68,28 @@ def refresh_database(
     Only tables whose raw files changed are made again, and only studies without a usable vector
     are embedded. A changed row counts as both removed and added.
     """
-    before, old_versions = Database.load(spark, output), read_manifest(spark, output)["tables"]
-    after = DatabaseBuild(spark, source, output, settings, vectors).run()
-    changes = {}
-    for name, version in read_manifest(spark, output)["tables"].items():
-        is_reused = old_versions.get(name) == version
-        earlier = after[name] if is_reused else before.get(name, after[name].limit(0))
-        changes[name] = count_changes(earlier, after[name])
-    return stack_tables(changes, "table_name")
+    versions = read_manifest(spark, output)["tables"]
+    return _changes(DatabaseBuild(spark, source, output, settings, vectors).run(), output, versions)
+
+
+def append_deliveries(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    vectors: StudyVectors | None = ComputedVectors(),
+) -> DataFrame:
+    """Take the files that have arrived in ``source`` into the database in ``output``, new or not.
+
+    While the cohort stands, only the new files are read and no saved row is rewritten. If they
+    change the cohort, all tables are cut to it again. Either way the database then equals a fresh
+    build. The result lists each table's size and changed rows, and the cut-offs.
+    """
+    versions = read_manifest(spark, output)["tables"] if is_saved_database(spark, output) else {}
+    db = DatabaseBuild(spark, source, output, settings, vectors).run()
+    changes = _changes(db, output, versions).withColumnRenamed("rows_after", "row_count")
+    cutoffs = db.cutoffs.columns() if "studies" in db else []
+    return changes.drop("rows_before").select("*", *cutoffs)
 
 
 def rebuild_with_settings(
@@ -118,14 +133,31 @@ def snapshot_database(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    trust_event_times: bool = False,
 ) -> DataFrame:
-    """Save the database as it stood before the test period, so that training cannot see into it."""
+    """Save the database as it stood before the test period, so that training cannot see into it.
+
+    An event must have both happened and been recorded by then; see ``database_before``.
+    """
     folder = output_folder(spark, output, "snapshot")
     db = open_database(spark, source, settings)
     raw = db.source if isinstance(db, CohortExtract) else None
-    database_before(db, db.cutoffs.test, raw).save(folder)
+    database_before(db, db.cutoffs.test, raw, trust_event_times).save(folder)
     return _profile(Database.load(spark, folder)).select("table_name", "row_count", "last_time")
 
 
 def _profile(db: Database) -> DataFrame:
     return stack_tables({name: profile_table(db[name]) for name in db}, "table_name")
+
+
+def _changes(db: Database, folder: str, versions: Mapping[str, str]) -> DataFrame:
+    """Compare each table of the database in ``folder`` with an earlier version, if it has one."""
+
+    def compare(name: str) -> DataFrame:
+        if name not in versions:
+            return count_additions(db[name].limit(0), db[name])
+        table = saved_table(db.spark, folder, name)
+        before, added = table.read(versions[name]), table.added_since(versions[name])
+        return count_changes(before, db[name]) if added is None else count_additions(before, added)
+
+    return stack_tables(run_concurrently(db.spark, compare, db), "table_name")

@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 from wardset.plans.cohort_sql import cohort
-from wardset.plans.extraction_sql import WITH_TABLES, with_tables
+from wardset.plans.extraction_sql import IS_COHORT_EVENT, IS_TEXT_FORM, WITH_TABLES, with_tables
 from wardset.plans.splits_sql import WITH_CUTOFFS, cutoffs_of
 
 
@@ -62,8 +62,14 @@ _EARLIER_PROFILES = " UNION ALL ".join(
 DATABASE_BEFORE_TEST = f"""
     {WITH_CUTOFFS},
     earlier_items AS (FROM items),
-    earlier_procedures AS (FROM procedures, cutoffs WHERE starttime < test_timestamp),
-    earlier_measurements AS (FROM measurements, cutoffs WHERE charttime < test_timestamp),
+    earlier_procedures AS (
+        FROM procedureevents t, cutoffs WHERE {IS_COHORT_EVENT}
+        AND starttime < test_timestamp AND coalesce(storetime, starttime) < test_timestamp
+    ),
+    earlier_measurements AS (
+        FROM chartevents t, cutoffs WHERE {IS_COHORT_EVENT} AND {IS_TEXT_FORM}
+        AND charttime < test_timestamp AND coalesce(storetime, charttime) < test_timestamp
+    ),
     earlier_studies AS (FROM studies, cutoffs WHERE study_time < test_timestamp),
     earlier_findings AS (FROM findings SEMI JOIN earlier_studies USING (study_id)),
     earlier_events AS (

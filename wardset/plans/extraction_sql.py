@@ -64,6 +64,7 @@ def with_tables(patients: str = PATIENTS) -> str:
 
 
 WITH_TABLES = with_tables()
+IS_COHORT_EVENT = _has_keys_of("stays", "subject_id", "hadm_id", "stay_id")
 
 STAYS = f"{WITH_TABLES} FROM stays"
 ADMISSIONS = f"{WITH_TABLES} FROM visits"
