@@ -50,7 +50,7 @@ def flag_future_event(
     No anchor is paired with an event. With ``measure_first`` the summary of the events is sized
     before the anchors are read, so that very many anchors are not shuffled if it is small.
     """
-    seconds = F.lit(_horizon_seconds(horizon))
+    seconds = F.lit(horizon_seconds(horizon))
     return _flag(anchors, events, timeline, seconds, flags, measure_first=measure_first)
 
 
@@ -86,7 +86,7 @@ def join_future_events(
     anchors: DataFrame, events: DataFrame, timeline: Timeline, horizon: timedelta
 ) -> DataFrame:
     """One row per anchor and event in its window. The tables may share only the entity column."""
-    seconds = F.lit(_horizon_seconds(horizon))
+    seconds = F.lit(horizon_seconds(horizon))
     start, time = F.col(timeline.anchor_time), F.col(timeline.event_time)
     bucket = time_bucket(start, seconds)
     windows = anchors.withColumn("_end", start + F.lit(horizon))
@@ -137,7 +137,7 @@ def future_event_kinds(
     anchors: DataFrame, events: DataFrame, timeline: Timeline, horizon: timedelta, kind: str
 ) -> DataFrame:
     """One row per anchor and ``kind`` of event in its window, however often that occurs."""
-    seconds = F.lit(_horizon_seconds(horizon))
+    seconds = F.lit(horizon_seconds(horizon))
     keys = [timeline.entity, kind]
     summary = _summarize(events, keys, timeline.event_time, seconds, {"event": F.lit(True)})
     bucketed = anchors.withColumn("_bucket", time_bucket(F.col(timeline.anchor_time), seconds))
@@ -189,7 +189,8 @@ def _has_event(name: str, time: str) -> Column:
     return (F.col(time) < F.col(f"_{name}_until")) | (F.col(time) >= F.col(f"_{name}_from"))
 
 
-def _horizon_seconds(horizon: timedelta) -> int:
+def horizon_seconds(horizon: timedelta) -> int:
+    """The length of a window, and so of its time buckets."""
     if horizon <= timedelta(0) or horizon.microseconds:
         raise ValueError(f"A horizon must be a positive number of whole seconds, not {horizon}")
     return horizon // timedelta(seconds=1)
