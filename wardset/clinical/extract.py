@@ -15,7 +15,9 @@ from wardset.clinical.studies import first_images
 from wardset.operators import cleaning
 from wardset.operators.annotations import TableKeys, annotate_table, detect_time_column
 from wardset.operators.cohort import COHORT_KEYS, enrich_stays, scope_to_cohort, select_cohort
+from wardset.operators.embeddings import VECTOR, VECTOR_OK, attach_embeddings
 from wardset.operators.integrity import drop_orphans, integrity_report
+from wardset.operators.joins import lookup
 from wardset.sources.tables import CATALOG_PREFIX, Source
 from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 
@@ -111,6 +113,15 @@ def open_database(
     return Database.load(spark, source)
 
 
+def with_vectors(db: Database, studies: DataFrame) -> DataFrame:
+    """``studies`` with their vectors and flags: a built database's own, or else the cached ones."""
+    if isinstance(db, CohortExtract):
+        return attach_embeddings(studies, db.source["embedding_cache"], "study_id")
+    if VECTOR not in db["studies"].columns:
+        raise ValueError("The database was built without image vectors")
+    return lookup(studies, db["studies"].select("study_id", VECTOR, VECTOR_OK), ["study_id"])
+
+
 def _keys(name: str, rows: DataFrame) -> TableKeys:
     """Patients are the root of the graph; in other tables every key points to its owner."""
     present = {key: owner for key, owner in KEY_OWNERS.items() if key in rows.columns}

@@ -1,15 +1,21 @@
 """Jobs that prepare the tables for graph learning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardset.clinical.extract import open_database
+from wardset.clinical.extract import open_database, with_vectors
 from wardset.clinical.schema import KEY_OWNERS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
+from wardset.clinical.tasks import timed_studies
 from wardset.operators import graph, ranking
+from wardset.operators.embeddings import VECTOR, VECTOR_OK
 from wardset.operators.joins import stack_tables
+from wardset.operators.splits import temporal_split
+from wardset.operators.subgraphs import TemporalGraph, borrow_time, index_nodes
+from wardset.session import run_concurrently
 from wardset.sources.saved import save_table
 from wardset.sources.tables import Source
-from wardset.sources.workspace import checkpoint_table, output_folder
+from wardset.sources.workspace import checkpoint_table, output_folder, removing_intermediates
 
 _INDEXED_KEYS = {"itemid": "d_items", "study_id": "cxr_metadata", "orderid": "procedureevents"}
 
@@ -44,3 +50,38 @@ def graph_edges(
     tables = {name: db[name] for name in db if name in KEY_OWNERS.values()}
     nodes = save_table(graph.graph_nodes(tables), f"{folder}/nodes", "nodes", ["table_name"])
     return save_table(graph.graph_edges(tables, nodes), f"{folder}/edges", "edges")
+
+
+def sample_study_subgraphs(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    hops: int = 2,
+    neighbours: int = 128,
+) -> DataFrame:
+    """Save, for each study, the part of the database that a graph model may see around its patient.
+
+    Each hop takes the latest ``neighbours`` per node and table, and nothing timed after the study.
+    Findings are timed by their study. Every table's nodes, with their columns and the image
+    vectors, go to ``output/nodes/TABLE``, and the picks to ``output/subgraphs``, split by split.
+    """
+    folder = output_folder(spark, output, "subgraphs")
+    db = open_database(spark, source, settings)
+
+    def save_nodes(name: str) -> DataFrame:
+        rows = borrow_time(db, name, "study_id") if name == "findings" else db[name]
+        with removing_intermediates():
+            indexed = index_nodes(rows.drop(VECTOR, VECTOR_OK))
+            indexed = with_vectors(db, indexed) if name == "studies" else indexed
+            return save_table(indexed, f"{folder}/nodes/{name}", name)
+
+    nodes = run_concurrently(spark, save_nodes, db)
+    studies = temporal_split(timed_studies(db), "study_time", db.cutoffs)
+    seeds = ranking.remap_keys(studies, nodes["patients"], "subject_id")
+    seeds = seeds.select(F.struct("study_id", "split"), "study_time", "subject_id")
+    with removing_intermediates():
+        picks = TemporalGraph.of(nodes).sample(seeds, "patients", hops, neighbours)
+        keys = "seed.study_id", "hop", "src_table", "dst_table", "seed.split"
+        rows = picks.select(*keys, "src_indices", "dst_indices")
+        return save_table(rows, f"{folder}/subgraphs", "subgraphs", partition_by=["split"])

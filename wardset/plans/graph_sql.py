@@ -1,7 +1,10 @@
 """DuckDB statements of the graph jobs, which the tests compare them with."""
 
-from wardset.plans.database_sql import OWNING_TABLES
+from itertools import permutations
+
+from wardset.plans.database_sql import BUILT_TABLES, OWNING_TABLES, BuiltTable
 from wardset.plans.extraction_sql import WITH_TABLES
+from wardset.plans.splits_sql import STUDY_SPLIT, WITH_CUTOFFS
 
 
 def _numbered(table: str, key: str) -> str:
@@ -36,3 +39,56 @@ EDGES = WITH_TABLES + " UNION ALL ".join(
     for table in OWNING_TABLES.values()
     for key in table.foreign_keys
 )
+
+
+def _nodes(table: BuiltTable) -> str:
+    rows, time = table.rows, table.time or "TIMESTAMP '-infinity'"
+    if table.name == "findings":
+        rows = "findings JOIN (SELECT study_id, study_time FROM studies) USING (study_id)"
+        time = "study_time"
+    keys = ", ".join(filter(None, [table.primary_key, *table.foreign_keys]))
+    order, distinct = (keys, "DISTINCT") if table.primary_key else (f"moment, {keys}", "")
+    return f"""{table.name}_nodes AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY {order}) - 1 AS node
+        FROM (SELECT {distinct} {keys}, {time} AS moment FROM {rows})
+    )"""
+
+
+def _picks(frontier: str) -> str:
+    """Every visible neighbour of every node is ranked."""
+    return f"""
+        FROM ({frontier}) JOIN edges USING (src_table, src_index)
+        WHERE dst_time <= study_time
+        QUALIFY 128 >= row_number() OVER (
+            PARTITION BY study_id, src_table, src_index, dst_table
+            ORDER BY dst_time DESC, dst_index DESC)
+    """
+
+
+_BOTH_WAYS = " UNION ALL ".join(
+    f"""
+    SELECT '{src}', a.node, '{dst}', b.node, b.moment
+    FROM {src}_nodes a JOIN {dst}_nodes b USING ({key})
+    """
+    for table in BUILT_TABLES
+    for key in table.foreign_keys
+    for src, dst in permutations([table.name, OWNING_TABLES[key].name])
+)
+
+_PATIENTS = """
+    SELECT study_id, study_time, 'patients' AS src_table, node AS src_index
+    FROM timed JOIN patients_nodes USING (subject_id)
+"""
+_PICKED = "SELECT study_id, study_time, dst_table AS src_table, dst_index AS src_index FROM hop_1"
+
+STUDY_SUBGRAPHS = f"""
+    {WITH_CUTOFFS}, {", ".join(map(_nodes, BUILT_TABLES))},
+    edges(src_table, src_index, dst_table, dst_index, dst_time) AS ({_BOTH_WAYS}),
+    hop_1 AS ({_picks(_PATIENTS)}),
+    hop_2 AS ({_picks(_PICKED)})
+    SELECT study_id, hop, src_table, dst_table, {STUDY_SPLIT},
+           list(src_index ORDER BY src_index, dst_index) AS src_indices,
+           list(dst_index ORDER BY src_index, dst_index) AS dst_indices
+    FROM (SELECT 1 AS hop, * FROM hop_1 UNION ALL SELECT 2, * FROM hop_2), cutoffs
+    GROUP BY ALL
+"""

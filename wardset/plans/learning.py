@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardset.clinical.build import ComputedVectors, DatabaseBuild, StudyVectors
 from wardset.clinical.database import Database
-from wardset.clinical.extract import CohortExtract, open_database
+from wardset.clinical.extract import CohortExtract, open_database, with_vectors
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import (
     PNEUMONIA,
@@ -26,7 +26,7 @@ from wardset.clinical.tasks import (
 from wardset.learning.classifier import StudyClassifier
 from wardset.learning.recommender import RANKED, fit_recommender, most_common_items, recommend
 from wardset.operators.binary_metrics import binary_metrics
-from wardset.operators.embeddings import VECTOR, VECTOR_OK, attach_embeddings
+from wardset.operators.embeddings import VECTOR, VECTOR_OK
 from wardset.operators.joins import lookup
 from wardset.operators.ranking_metrics import ranking_metrics
 from wardset.operators.splits import purged_split, temporal_split
@@ -139,7 +139,7 @@ def train_models(spark: SparkSession, source: str, output: str | None = None) ->
     rows = recommend(rows, trained[PROCEDURE_LINKS][1], _CARE_UNIT)
     for task in binary_tasks:
         rows = rows.join(trained[task][0].select("study_id", task.target), "study_id", "left")
-    rows = _with_vectors(db, rows)
+    rows = with_vectors(db, rows)
     for task in binary_tasks:
         rows = trained[task][1].score(rows).withColumnRenamed("score", f"{task.name}_score")
     predictions = rows.select(
@@ -202,23 +202,15 @@ def _labelled_studies(db: Database, task: BinaryTask) -> DataFrame:
     return with_facts.select(*_STUDY_FACTS, task.target)
 
 
-def _with_vectors(db: Database, studies: DataFrame) -> DataFrame:
-    if isinstance(db, CohortExtract):
-        return attach_embeddings(studies, db.source["embedding_cache"], "study_id")
-    if VECTOR not in db["studies"].columns:
-        raise ValueError("The database was built without image vectors")
-    return lookup(studies, db["studies"].select("study_id", VECTOR, VECTOR_OK), ["study_id"])
-
-
 def _save_training_set(db: Database, task: BinaryTask, output: str | None) -> DataFrame:
-    rows = _with_vectors(db, _labelled_studies(db, task))
+    rows = with_vectors(db, _labelled_studies(db, task))
     rows = rows.select(*_STUDY_FACTS, VECTOR, VECTOR_OK, task.target)
     return save_table(rows, output, f"{task.name}-training-set", partition_by=["split"])
 
 
 def _learn_labels(db: Database, task: BinaryTask, output: str | None) -> DataFrame:
     folder = output_folder(db.spark, output, f"{task.name}-model")
-    examples = _with_vectors(db, checkpoint_table(_labelled_studies(db, task)))
+    examples = checkpoint_table(with_vectors(db, _labelled_studies(db, task)))
     scored = _fit_classifier(examples, task, folder).score(examples)
     scored = scored.select("study_id", "split", VECTOR_OK, task.target, "score")
     predictions = save_table(scored, f"{folder}/predictions", "predictions")
