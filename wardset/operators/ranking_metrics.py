@@ -25,10 +25,15 @@ def recall_at_k(hits: Column, truth_size: Column) -> Column:
 
 
 def map_at_k(hits: Column, truth_size: Column, k: int) -> Column:
-    """An aggregate: the mean over all cases of the average precision at their hits."""
+    """An aggregate: the mean of ``average_precision`` over all cases."""
+    return F.avg(average_precision(hits, truth_size, k))
+
+
+def average_precision(hits: Column, truth_size: Column, k: int) -> Column:
+    """The precisions at one case's hits, summed and divided by the most hits it could have."""
     precisions = F.transform(hits, lambda position, earlier: (earlier + 1) / position)
     summed = F.aggregate(precisions, F.lit(0.0), lambda total, precision: total + precision)
-    return F.avg(summed / F.least(truth_size, F.lit(k)))
+    return summed / F.least(truth_size, F.lit(k))
 
 
 def ranking_metrics(

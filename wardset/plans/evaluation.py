@@ -21,14 +21,17 @@ from wardset.clinical.tasks import (
     timed_studies,
 )
 from wardset.operators import binary_metrics as metrics
+from wardset.operators import jackknife
 from wardset.operators.joins import lookup, stack_tables
-from wardset.operators.ranking_metrics import ranking_metrics
+from wardset.operators.ranking_metrics import average_precision, hit_positions, ranking_metrics
 from wardset.operators.splits import temporal_split
 from wardset.session import run_concurrently, run_together
 from wardset.sources.tables import scan_table
 from wardset.sources.workspace import checkpoint_table, output_folder
 
+_TASKS = {task.name: task for task in (VENTILATION, PNEUMONIA, PROCEDURE_LINKS)}
 _GROUP = ("model_name", "split")
+_PAIR = ["split", "model_a", "model_b"]
 _MOMENT = ["study_time", "subject_id"]
 
 # Models whose metric differs by no more than this share a place.
@@ -116,8 +119,7 @@ def rank_models(
     A model that skips hard cases looks better than it is, so read ``place`` with that count.
     """
     db, guesses = _inputs(spark, source, settings, predictions)
-    tasks = {task.name: task for task in (VENTILATION, PNEUMONIA, PROCEDURE_LINKS)}
-    results = run_concurrently(spark, lambda name: _metric_rows(db, guesses, tasks[name]), tasks)
+    results = run_concurrently(spark, lambda name: _metric_rows(db, guesses, _TASKS[name]), _TASKS)
     rivals = "PARTITION BY task, split, metric"
     frame = f"ORDER BY metric_value RANGE BETWEEN UNBOUNDED PRECEDING AND {_TIE}D FOLLOWING"
     better = f"count(metric_value) OVER ({rivals}) - count(metric_value) OVER ({rivals} {frame})"
@@ -141,6 +143,23 @@ def rank_submitted_models(
     return rank_models(spark, folder, predictions=predictions or source)
 
 
+def compare_model_pairs(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    predictions: str | None = None,
+) -> DataFrame:
+    """Tell by how much each model beats each other one, and how sure that difference is.
+
+    Two models are measured on the studies that both have scored, by ROC area or, for the link task,
+    mean average precision. The standard error comes from leaving out one patient at a time. A
+    difference of under two standard errors may well be chance.
+    """
+    db, guesses = _inputs(spark, source, settings, predictions)
+    results = run_concurrently(spark, lambda name: _compare(db, guesses, _TASKS[name]), _TASKS)
+    return stack_tables(results, "task")
+
+
 def resolve_procedure_links(
     spark: SparkSession,
     source: str,
@@ -185,7 +204,7 @@ def _inputs(
 
 
 def _cases(db: Database, task: BinaryTask | LinkTask) -> DataFrame:
-    """What a model has to predict: rows of ``study_id``, ``split`` and the task's target."""
+    """What a model has to predict: ``study_id``, ``subject_id``, ``split`` and the target."""
 
     def labelled() -> DataFrame:
         if isinstance(task, LinkTask):
@@ -193,7 +212,8 @@ def _cases(db: Database, task: BinaryTask | LinkTask) -> DataFrame:
         return task.label_studies(db)
 
     rows, cutoffs = run_together(db.spark, labelled, lambda: db.cutoffs)
-    return temporal_split(rows, "study_time", cutoffs).select("study_id", "split", task.target)
+    cases = temporal_split(rows, "study_time", cutoffs)
+    return cases.select("study_id", "subject_id", "split", task.target)
 
 
 def _scored_labels(cases: DataFrame, guesses: DataFrame, task: BinaryTask) -> DataFrame:
@@ -220,3 +240,27 @@ def _metric_rows(db: Database, guesses: DataFrame, task: BinaryTask | LinkTask)
     rows = results.unpivot([*_GROUP, scored], names, "metric", "metric_value")
     with_totals = rows.join(cases.groupBy("split").count(), "split")
     return with_totals.selectExpr(*rows.columns, "count - scored_count AS unscored_count")
+
+
+def _compare(db: Database, guesses: DataFrame, task: BinaryTask | LinkTask) -> DataFrame:
+    is_link = isinstance(task, LinkTask)
+    guess = F.col("ranked_items" if is_link else f"{task.name}_score").alias("guess")
+    entries = guesses.select("study_id", "model_name", guess)
+    entries = entries if is_link else entries.dropna()
+    rivals = entries.select("study_id", F.col("model_name").alias("rival"))
+    sides = entries.join(rivals, "study_id").where("model_name != rival").selectExpr(
+        *("study_id", "guess", "model_name < rival AS is_first"),
+        *("least(model_name, rival) AS model_a", "greatest(model_name, rival) AS model_b"),
+    )
+    cases, by = lookup(_cases(db, task), sides, ["study_id"], "inner"), [*_PAIR, "is_first"]
+    if is_link:
+        hits = hit_positions(F.col(task.target), F.col("guess"), task.top_k)
+        precision = average_precision(hits, F.size(task.target), task.top_k)
+        cases = checkpoint_table(cases.withColumn("guess", precision).drop(task.target))
+        estimates = jackknife.mean_without_each(cases, "guess", "subject_id", by)
+    else:
+        cases = checkpoint_table(cases)
+        estimates = jackknife.roc_auc_without_each(cases, task.target, "guess", "subject_id", by)
+    sizes = cases.groupBy(_PAIR).agg(F.count_distinct("study_id").alias("study_count"))
+    compared = jackknife.paired_difference(estimates, "is_first", "subject_id", _PAIR)
+    return sizes.join(compared.withColumnRenamed("clusters", "patient_count"), _PAIR)

@@ -138,3 +138,70 @@ RESOLVED_LINKS = f"""
         GROUP BY ALL
     )
 """
+
+_RUN = "split, model_a, model_b, left_out, model_name"
+
+_RANK_SUM_AREAS = f"""
+    SELECT {_RUN}, (sum(target * mid_rank) - sum(target) * (sum(target) + 1) / 2)
+                   / nullif(sum(target) * sum(1 - target), 0) AS metric
+    FROM (
+        SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS mid_rank
+        FROM runs WINDOW w AS (PARTITION BY {_RUN} ORDER BY score)
+    )
+    GROUP BY ALL
+"""
+
+_MEAN_PRECISIONS = f"SELECT *, map_at_12 AS metric FROM ({ranking_metrics('FROM runs', _RUN)})"
+
+
+def _comparisons(task: str, cases: str, entries: str, metrics: str) -> str:
+    """Every metric is computed afresh without each patient, and once with all of them."""
+    return f"""(
+        WITH entries AS ({entries}),
+        kept AS (
+            SELECT c.*, e.* EXCLUDE (study_id), {STUDY_SPLIT},
+                   least(e.model_name, rival.model_name) AS model_a,
+                   greatest(e.model_name, rival.model_name) AS model_b
+            FROM (FROM {cases}) c, entries e, entries rival, cutoffs
+            WHERE c.study_id = e.study_id AND c.study_id = rival.study_id
+              AND e.model_name <> rival.model_name
+        ),
+        runs AS (
+            FROM kept JOIN (
+                SELECT DISTINCT split, model_a, model_b, unnest([subject_id, NULL]) AS left_out
+                FROM kept
+            ) USING (split, model_a, model_b)
+            WHERE subject_id IS DISTINCT FROM left_out
+        ),
+        differences AS (
+            SELECT split, model_a, model_b, left_out IS NULL AS is_whole,
+                   max(metric) FILTER (model_name = model_a) AS a,
+                   max(metric) FILTER (model_name = model_b) AS b
+            FROM ({metrics}) GROUP BY split, model_a, model_b, left_out
+        )
+        SELECT '{task}' AS task, split, model_a, model_b, study_count, patient_count,
+               max(a) FILTER (is_whole) AS value_a, max(b) FILTER (is_whole) AS value_b,
+               max(a - b) FILTER (is_whole) AS difference,
+               CASE WHEN count(a - b) FILTER (NOT is_whole) = patient_count
+                    THEN sqrt((patient_count - 1) * var_pop(a - b) FILTER (NOT is_whole))
+               END AS standard_error
+        FROM differences JOIN (
+            SELECT split, model_a, model_b, count(DISTINCT study_id) AS study_count,
+                   count(DISTINCT subject_id) AS patient_count
+            FROM kept GROUP BY ALL
+        ) USING (split, model_a, model_b)
+        GROUP BY split, model_a, model_b, study_count, patient_count
+    )"""
+
+
+def _scores(task: str) -> str:
+    return f"SELECT *, {task}_score AS score FROM model_predictions WHERE NOT isnan(score)"
+
+
+MODEL_DIFFERENCES = f"""
+    {WITH_CUTOFFS}
+    {_comparisons("ventilation", "ventilation", _scores("ventilation"), _RANK_SUM_AREAS)}
+    UNION ALL {_comparisons("pneumonia", "progression", _scores("pneumonia"), _RANK_SUM_AREAS)}
+    UNION ALL
+    {_comparisons("procedure_link", _LINK_CASES, "FROM model_predictions", _MEAN_PRECISIONS)}
+"""
