@@ -15,6 +15,7 @@ from wardset.plans import (
     evaluation_sql,
     exploration_sql,
     extraction_sql,
+    features_sql,
     graph_sql,
     images_sql,
     integrity_sql,
@@ -87,6 +88,10 @@ STATEMENTS = {
     "remap_keys": graph_sql.INDEXED_MEASUREMENTS,
     "graph_edges": graph_sql.EDGES,
     "scan_images": images_sql.IMAGE_CHECKSUMS,
+    "bucket_images": images_sql.STORED_FILES,
+    "sample_study_subgraphs": graph_sql.STUDY_SUBGRAPHS,
+    "study_history_features": features_sql.STUDY_HISTORIES,
+    "compare_model_pairs": evaluation_sql.MODEL_DIFFERENCES,
 }
 
 

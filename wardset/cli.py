@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardset.clinical.build import CachedVectors, ComputedVectors
 from wardset.clinical.schema import DATABASE_TABLES, DEFAULT_DROPS
 from wardset.clinical.settings import Settings
+from wardset.imaging.decoders import MAX_IMAGE_BYTES
 from wardset.imaging.models import PATCH_MODEL, onnx_model
 from wardset.operators.cohort import CohortRules
 from wardset.operators.embeddings import Embedder
@@ -26,6 +27,7 @@ from wardset.plans import (
     evaluation,
     exploration,
     extraction,
+    features,
     graph,
     images,
     integrity,
@@ -52,6 +54,7 @@ _JOB_MODULES = (
     lookahead,
     splits,
     audits,
+    features,
     learning,
     evaluation,
     streams,
@@ -81,14 +84,26 @@ _TEXT_OPTIONS = {
     "delivery": "a Parquet file or folder of new or corrected rows",
     "output": "the folder to save in",
     "interval": "keep running and look for new files this often, such as '1 minute'",
-    "image_folder": "read images from this folder instead of the table cxr_files",
+    "image_folder": "read images from this folder, or buckets:FOLDER, and not from cxr_files",
     "model_file": "an ONNX file with the feature model",
 }
 
+_HOURS = {"type": lambda hours: timedelta(hours=int(hours)), "metavar": "HOURS"}
+
+# Other job parameters, each with its ``argparse`` settings.
+_OPTIONS = {
+    "max_image_bytes": {"type": int, "help": "the most memory for the samples of one image"},
+    "buckets": {"type": int, "help": "how many buckets a new store gets"},
+    "trust_event_times": {"action": "store_true", "help": "do without recording times"},
+    "window_hours": {"type": int, "help": "how far the recent figures look back"},
+    "hops": {"type": int, "help": "how many links away from the patient to go"},
+    "neighbours": {"type": int, "help": "the most neighbours per node and table"},
+}
+
 # The fields of a task that can be changed.
 _TASK_OPTIONS = {
     "target": {"help": "the name of the label column"},
-    "horizon": {"type": lambda hours: timedelta(hours=int(hours)), "metavar": "HOURS"},
+    "horizon": _HOURS,
     "labels": {"nargs": "+", "help": "the dictionary labels of the procedures that count"},
     "finding": {"help": "the findings column to look for"},
     "uncertain": {"choices": ["ones", "zeros"], "help": "what uncertain findings count as"},
@@ -106,6 +121,7 @@ def main(
 
     ``more_options`` has the ``argparse`` settings of any further parameters that ``jobs`` take.
     """
+    more_options = _OPTIONS | more_options
     options = _parser(jobs, more_options).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardset").setLevel(logging.INFO)
@@ -155,6 +171,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     offered = {"output", *parameters}
     if "embedder" in parameters or "vectors" in parameters:
         offered.add("model_file")
+        budget = _OPTIONS["max_image_bytes"]
+        command.add_argument("--max-image-bytes", default=MAX_IMAGE_BYTES, **budget)
     if "vectors" in parameters:
         offered.add("image_folder")
         kinds = ["computed", "cached", "none"]
@@ -197,7 +215,8 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _embedder(spark: SparkSession, options: argparse.Namespace) -> Embedder:
-    return Embedder(onnx_model(spark, options.model_file) if options.model_file else PATCH_MODEL)
+    model = onnx_model(spark, options.model_file) if options.model_file else PATCH_MODEL
+    return Embedder(model, max_image_bytes=options.max_image_bytes)
 
 
 def _flag(name: str) -> str:
