@@ -1,6 +1,6 @@
 import pytest
 
-from tests.compare import values
+from tests.compare import assert_rows, values
 from tests.llm.prose import TEXTS, prose, with_clashing_columns
 from wardset.llm import frames
 
@@ -21,6 +21,12 @@ def test_a_join_by_id_gives_the_same_rows_at_every_size(
 def test_a_sample_is_bounded_per_class_and_has_no_copies(table):
     rows = [("large", prose(n % 200, 5)) for n in range(300)] + [("small", "one text")] * 3
     labelled = table("label string, text string", *rows)
-    sample = frames.sample_per_class(labelled, frames.class_sizes(labelled), 20)
+    sample = frames.sample_per_class(labelled, 20)
     assert values(sample, "label") == ["large"] * 20 + ["small"]
     assert len(set(values(sample, "text"))) == 21
+
+
+def test_copies_of_the_rows_do_not_change_the_sample(spark, table):
+    once = table("label string, text string", *((str(n % 2), prose(n, 5)) for n in range(100)))
+    copies = once.crossJoin(spark.range(100))
+    assert_rows(frames.sample_per_class(copies, 20), frames.sample_per_class(once, 20).collect())

@@ -1,5 +1,10 @@
+import math
+from collections import Counter
+
+import numpy as np
 import pytest
 
+from tests.compare import assert_rows
 from tests.llm.prose import SYLLABLES, TEXTS, plan_of, prose, with_clashing_columns
 from wardset.llm.language import fit_language_model, identify_language
 
@@ -55,6 +60,50 @@ def test_a_model_without_examples_determines_nothing(table, rows):
     assert identify_language(table(TEXTS, (1, "words")), model).first()[2:] == ("und", 0, "und")
 
 
-def test_a_column_with_too_many_values_is_refused(table):
-    with pytest.raises(ValueError, match="distinct values"):
-        fit_language_model(table(LABELLED, *(("text", str(n)) for n in range(300))))
+def test_hundreds_of_much_copied_languages_all_get_a_centroid(spark, table):
+    def text(language: int) -> str:
+        return " ".join(chr(0x4E00 + 5 * language + at) * 2 for at in range(5))
+
+    rows = [(text(n), f"{n:03}") for n in range(300)]
+    docs = table(LABELLED, *rows, *((str(n), "000") for n in range(99))).crossJoin(spark.range(50))
+    model = fit_language_model(docs, max_rows_per_language=2)
+    found = identify_language(table(LABELLED, *rows), model).collect()
+    assert all(row.nearest_lang == row.lang for row in found)
+
+
+def test_a_tie_goes_to_the_first_language(table):
+    docs = table(LABELLED, ("same words", "b"), ("same words", "a"), ("same words", "c"))
+    assert identify_language(docs, fit_language_model(docs)).first().nearest_lang == "a"
+
+
+def test_cosines_and_rejections_equal_brute_force(table):
+    def grams(text: str) -> Counter:
+        letters = "".join(c if c.isalpha() else " " for c in text.lower()) + " "
+        ends = range(1, len(letters) + 1)
+        found = (letters[max(end - n, 0) : end].lstrip() for end in ends for n in (1, 2, 3))
+        return Counter(filter(None, found))
+
+    def unit(vector: dict) -> Counter:
+        return Counter({gram: x / math.hypot(*vector.values()) for gram, x in vector.items()})
+
+    def vector(text: str) -> Counter:
+        def idf(gram: str) -> float:
+            return 1 + math.log((1 + len(rows)) / (1 + sum(gram in grams(t) for t, _ in rows)))
+
+        return unit({gram: (1 + math.log(n)) * idf(gram) for gram, n in grams(text).items()})
+
+    def cosine(text: str, language: str) -> float:
+        centroid = unit(sum((vector(t) for t, own in rows if own == language), Counter()))
+        return sum(x * centroid[gram] for gram, x in vector(text).items())
+
+    def expected(text: str) -> tuple:
+        score, nearest = max((cosine(text, language), language) for language in "xy")
+        reached = np.quantile([cosine(t, nearest) for t, own in rows if own == nearest], 0.05)
+        return text, nearest, score, nearest if score >= reached / 2 else "und"
+
+    rows = [("the hen", "x"), ("then, he", "x"), ("The net", "x"), ("olé lo", "y"), ("no sol", "y")]
+    texts = ["he then", "SOL olé", "ten lot", "quiz the quiz quiz"]
+    model = fit_language_model(table(LABELLED, *rows), centroids=1)
+    found = identify_language(table("text string", *zip(texts)), model)
+    assert_rows(found, list(map(expected, texts)), tolerance=1e-5)
+    assert expected(texts[-1])[-1] == "und"

@@ -4,14 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tests.compare import assert_rows
 from tests.llm.prose import SYLLABLES, TEXTS, by_id, plan_of, prose, with_clashing_columns
-from wardset.llm.mixing import (
-    apply_mix,
-    domain_posteriors,
-    fit_domain_classifier,
-    fit_rates,
-    plan_mix,
-)
+from wardset.llm.domains import domain_posteriors, fit_domain_classifier
+from wardset.llm.mixing import apply_mix, fit_rates, plan_mix
+from wardset.llm.targets import choose_targets
 
 DOCS = f"{TEXTS}, source string"
 MEMBERSHIPS = "doc_id long, n_tokens long, posteriors array<double>"
@@ -89,3 +86,67 @@ def test_without_labels_everything_stays(table):
 
 def test_empty_table(table, classifier):
     assert apply_mix(table(TEXTS), plan_mix(table(TEXTS), classifier)).isEmpty()
+
+
+def test_a_stray_label_costs_the_other_domains_nothing(table, docs, caplog):
+    def kept(rows) -> set:
+        plan = plan_mix(rows, fit_domain_classifier(rows, "source"))
+        return {row.doc_id for row in plan.where("copies > 0").collect()}
+
+    strays = table(DOCS, (-1, "una breve frase scritta qui", "west"), (-2, prose(-2), "NORTH"))
+    with caplog.at_level("INFO"):
+        before, after = kept(docs), kept(docs.union(strays))
+    assert len(before) > 1_300 and len(before ^ after) < 0.01 * len(before) and -1 in after
+    assert "taken whole: ['NORTH', 'west']" in caplog.text and "% of the corpus" in caplog.text
+
+
+def test_a_balanced_corpus_is_kept_whole(table):
+    rows = [(n, 100 + n % 2, [0.9, 0.1] if n % 2 else [0.1, 0.9]) for n in range(100)]
+    assert {row.rate for row in fit_rates(table(MEMBERSHIPS, *rows), "ab").collect()} == {1}
+
+
+def test_scarce_domains_are_taken_whole_and_the_others_share_the_rest():
+    supply, weights = {"a": 6_000, "b": 1_000, "c": 10}, {"a": 2, "b": 1, "c": 1}
+    for total, expected in (None, [2_000, 1_000, 10]), (910, [600, 300, 10]):
+        targets = choose_targets(supply, supply, weights, total, 0.01)
+        assert targets == (pytest.approx(dict(zip("abc", expected))), {"c"})
+
+
+def test_a_long_tail_of_domains_costs_at_most_half_of_the_corpus():
+    supply = {"main": 94_000} | {str(n): 20 for n in range(300)}
+    targets = choose_targets(supply, supply, None, None, 0.01)
+    assert targets.tokens == pytest.approx(supply | {"main": 44_000})
+
+
+def test_posteriors_over_hundreds_of_domains_equal_brute_force(table):
+    rng, known = np.random.default_rng(0), [f"w{n}" for n in range(30)]
+    rows = [(n, " ".join(rng.choice(known, 6)), f"{n % 300:03}") for n in range(330)]
+    counts = np.zeros((300, len(known)))
+    for _, text, domain in rows:
+        np.add.at(counts[int(domain)], [known.index(word) for word in text.split()], 1)
+    chances = 0.9 * counts / counts.sum(1, keepdims=True) + 0.1 * counts.sum(0) / counts.sum()
+
+    def expected(number: int, text: str) -> tuple:
+        words = text.split()
+        likelihoods = chances[:, [known.index(w) for w in words if w in known]].prod(axis=1)
+        odds = counts.sum(axis=1) * likelihoods ** (1 / np.sqrt(len(words)))
+        return number, len(words), list(odds / odds.sum())
+
+    docs, texts = table(DOCS, *rows), list(enumerate([rows[299][1], "w1 w1 new w2", "new"]))
+    classifier = fit_domain_classifier(docs, "source")
+    assert_rows(domain_posteriors(table(TEXTS, *texts), classifier), [expected(*t) for t in texts])
+    assert plan_mix(docs, classifier, max_steps=3).count() == len(rows)
+
+
+def test_rates_within_their_bounds_equal_the_least_squares_solution(table):
+    rng = np.random.default_rng(1)
+    tokens, posteriors = rng.integers(1, 99, 40), rng.dirichlet([0.2] * 3, 40)
+    supply = tokens[:, None] * posteriors
+    targets = supply.sum(axis=0) * [0.4, 0.5, 0.6]
+    # Of all exact solutions, descent reaches the one nearest to its even start.
+    start = targets.sum() / tokens.sum()
+    pulls = np.linalg.solve(supply.T @ posteriors, targets - start * supply.sum(axis=0))
+    memberships = table(MEMBERSHIPS, *zip(range(40), tokens.tolist(), posteriors.tolist()))
+    rates = by_id(fit_rates(memberships, "abc", dict(zip("abc", targets)), targets.sum()))
+    found = [rates[n].rate for n in range(40)]
+    assert found == pytest.approx(start + posteriors @ pulls, abs=0.003)

@@ -17,9 +17,6 @@ from wardset.sources.workspace import checkpoint_table
 # Up to this many narrow rows are sent to every executor, which spares the texts a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A model holds some numbers per class, so a column with more values than this is a mistake.
-MAX_CLASSES = 256
-
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
@@ -134,22 +131,24 @@ def keep_winners(docs: DataFrame, id_col: str, winners: DataFrame) -> DataFrame:
 
 def class_sizes(labelled: DataFrame) -> dict[str, int]:
     """The number of rows for each value of ``label``, in the order of the values."""
-    rows = labelled.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"The labels have more than {MAX_CLASSES} distinct values")
-    return dict(rows)
+    return dict(sorted(labelled.groupBy("label").count().collect()))
 
 
-def sample_per_class(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
-    """Up to ``most`` distinct rows of ``label`` and ``text`` per label, picked by the text's hash.
+def sample_per_class(labelled: DataFrame, most: int) -> DataFrame:
+    """For each ``label``, the ``most`` distinct texts of smallest hash, each with its ``place``.
 
-    Each class is thinned to about twice that many where it lies, so little is shuffled.
+    So copies of a text do not change the sample. A first pass over the hashes alone finds the
+    largest one to take, and only the texts up to it are shuffled.
     """
-    rates = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, 2 * most / n)))
-    draw = unit_hash(F.col("text"))
-    thinned = labelled.where(draw < rates[F.col("label")]).select("label", "text").distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))
-    return thinned.withColumn("place", place).where(F.col("place") <= most)
+    hashed = labelled.select("label", "text", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+
+    def smallest(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("place", place).where(F.col("place") <= most)
+
+    limits = smallest(hashed.drop("text")).groupBy("label").agg(F.max("hash").alias("limit"))
+    within = hashed.join(broadcast_if_few(checkpoint_table(limits)), "label").where("hash <= limit")
+    return smallest(within).drop("hash", "limit")
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from wardset.llm.compression import apply_quality_rules
 from wardset.llm.decontamination import flag_contaminated, match_benchmark
+from wardset.llm.domains import fit_domain_classifier
 from wardset.llm.exact_duplicates import find_exact_duplicates
 from wardset.llm.language import fit_language_model, identify_language
-from wardset.llm.mixing import fit_domain_classifier, plan_mix
+from wardset.llm.mixing import plan_mix
 from wardset.llm.near_duplicates import jaccard_join
 from wardset.llm.periodic_runs import collapse_periodic_runs
 from wardset.llm.quality import QualityModel, fit_quality_model, score_quality
@@ -112,6 +113,7 @@ def mixing_rates(
 
     The domains are learned from the documents that have a value in the column ``domain``. No
     document is repeated, and by default the large domains are thinned in favour of the small ones.
+    Domains with next to no tokens are kept whole and do not hold the others back.
     """
     docs = scan_table(spark, source, "documents")
     return plan_mix(docs, fit_domain_classifier(docs, domain), weights=weights)

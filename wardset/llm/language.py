@@ -43,6 +43,7 @@ def fit_language_model(
     centroids: int = 4,
     max_rows_per_language: int = 1_000,
     slack: float = 0.5,
+    max_model_bytes: int = 1 << 30,
 ) -> LanguageModel:
     """Learn the languages of the rows that have one. Texts without a letter teach nothing.
 
@@ -50,6 +51,9 @@ def fit_language_model(
     k-means then finds up to ``centroids`` clusters per language, each language in its own task,
     among at most ``max_rows_per_language`` of its distinct texts. A cluster's radius covers 95% of
     its members and the share ``slack`` of the cosine distance that remains beyond them.
+
+    Every task gets a copy of the centroids, 128 KB each. If they would exceed ``max_model_bytes``,
+    by default from 2,049 languages on, each language gets fewer, but never less than one.
     """
     labelled = docs.select(
         named(lang_col).cast("string").alias("label"), text_of(text_col).alias("text")
@@ -59,6 +63,7 @@ def fit_language_model(
     idf = idf.astype(np.float32)
     if not sizes:
         return LanguageModel(idf, np.zeros((len(idf), 0), np.float32), (), np.zeros(0))
+    centroids = max(1, min(centroids, max_model_bytes // (idf.nbytes * len(sizes))))
 
     def vector_lists(texts: pa.Array) -> list:
         grams, weights = _vectors(texts, idf)
@@ -72,7 +77,8 @@ def fit_language_model(
         radii = 1 - (1 - slack) * least_cosines
         return pa.table({"label": labels, "centroid": list(found), "radius": radii})
 
-    sample = sample_per_class(labelled, sizes, max_rows_per_language)
+    with_letters = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sample = sample_per_class(with_letters, max_rows_per_language)
     schema = "grams array<int>, weights array<float>"
     clusters = (
         add_text_columns(sample, vector_lists, schema, F.col("text"))

@@ -6,133 +6,54 @@ DataFrame expressions, and the only numbers collected are one total per domain.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
-from wardset.llm.frames import (
-    broadcast_if_few,
-    class_sizes,
-    fresh_name,
-    sample_per_class,
-    text_of,
-    unit_hash,
-)
+from wardset.llm.domains import DomainClassifier, domain_posteriors
+from wardset.llm.frames import broadcast_if_few, fresh_name, unit_hash
+from wardset.llm.targets import choose_targets
 from wardset.sources.workspace import checkpoint_table, scratch_tables
 
 log = logging.getLogger(__name__)
 
-UNLABELLED = "unlabelled"
-
-# Without given weights, a domain's weight is its size to this power, which favours small domains.
-FLATTENING = 0.7
-
-# Part of the scarcest domain lies in documents of other domains, so not all of it can be had.
-_HEADROOM = 0.95
-
 _STEPS_PER_SAVE = 10
 
 
-@dataclass(frozen=True)
-class DomainClassifier:
-    """Multinomial naive Bayes: per ``bucket`` of hashed words, a log-likelihood for each domain."""
-
-    domains: tuple[str, ...]
-    log_priors: tuple[float, ...]
-    log_likelihoods: DataFrame
-    buckets: int
-
-
-def fit_domain_classifier(
-    labelled: DataFrame,
-    domain_col: str,
-    text_col: str = "text",
-    max_rows_per_domain: int = 2_000,
-    buckets: int = 1 << 16,
-) -> DomainClassifier:
-    """Learn the domains from at most ``max_rows_per_domain`` distinct texts of each.
-
-    The priors come from all rows. Rows with a null domain are ignored; if no other is left, there
-    is the single domain ``unlabelled``.
-    """
-    examples = labelled.select(
-        named(domain_col).cast("string").alias("label"), text_of(text_col).alias("text")
-    ).where("label IS NOT NULL")
-    sizes = class_sizes(examples) or {UNLABELLED: 1}
-    words = _word_buckets(sample_per_class(examples, sizes, max_rows_per_domain), "label", buckets)
-    per_domain = F.array(*(F.count_if(F.col("label") == domain) for domain in sizes))
-    counts = checkpoint_table(words.dropna().groupBy("bucket").agg(per_domain.alias("counts")))
-    totals = _sums(counts, [F.col("counts")[d] for d in range(len(sizes))])
-    # Each domain borrows from the pooled frequencies, so a rare word speaks for no small domain.
-    pooled = F.aggregate("counts", F.lit(0.0), lambda total, n: total + n) / max(sum(totals), 1)
-    shares = (F.col("counts")[d] / max(total, 1) for d, total in enumerate(totals))
-    logs = F.array(*(F.ln(0.9 * share + 0.1 * pooled) for share in shares))
-    priors = tuple(math.log(size / sum(sizes.values())) for size in sizes.values())
-    table = counts.select("bucket", logs.alias("logs"))
-    return DomainClassifier(tuple(sizes), priors, table, buckets)
-
-
-def domain_posteriors(
-    docs: DataFrame, classifier: DomainClassifier, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """For each id: ``n_tokens``, its words, and ``posteriors`` in the order of the domains.
-
-    Naive Bayes is far too sure of long texts, so the evidence is divided by the root of the length.
-    A text without words gets the priors. Rows that share an id, null included, are one document.
-    """
-    texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
-    domains = range(len(classifier.domains))
-    totals = (
-        _word_buckets(texts, "id", classifier.buckets)
-        .join(F.broadcast(classifier.log_likelihoods), "bucket", "left")
-        .groupBy("id")
-        .agg(
-            F.count("bucket").alias("n_tokens"),
-            F.array(*(F.sum(F.col("logs")[d]) for d in domains)).alias("evidence"),
-        )
-    )
-    tempered = (F.try_divide(F.col("evidence")[d], F.sqrt("n_tokens")) for d in domains)
-    logs = (F.zeroifnull(own) + prior for own, prior in zip(tempered, classifier.log_priors))
-    return (
-        totals.withColumn("logs", F.array(*logs))
-        .withColumn("odds", F.transform("logs", lambda own: F.exp(own - F.array_max("logs"))))
-        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, own: total + own))
-        .select("id", "n_tokens", F.transform("odds", lambda own: own / F.col("total")))
-        .toDF(id_col, "n_tokens", "posteriors")
-    )
-
-
 def fit_rates(
     memberships: DataFrame,
     domains: Sequence[str],
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
     max_rate: float = 1.0,
+    scarce_share: float = 0.01,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> DataFrame:
     """The result of ``domain_posteriors`` with a ``rate`` from 0 to ``max_rate`` for each row.
 
     A domain's expected tokens are the sum of rate times tokens times posterior. Its target is its
-    share of ``weights`` times ``total_tokens``, by default nearly as many as the scarcest domain
-    allows. A domain that ``weights`` omits has the target 0, and one without tokens is left out.
+    share of ``weights`` times ``total_tokens``. A domain that has too few for that is taken whole,
+    with a warning, and the others share the rest. By default the total is the largest at which the
+    domains that fall short hold at most ``scarce_share`` of all tokens, so a stray label costs the
+    others nothing, and a corpus that is on target is kept whole; see ``choose_targets``. A domain
+    that ``weights`` omits has the target 0, and one without tokens is left out.
 
     Accelerated projected gradient descent lowers the squared misses, each divided by its domain's
     size. A step is one Spark aggregation, and the rates never leave the executors. It ends when no
     miss exceeds ``tolerance`` of its domain's size. Targets that cannot be met give the closest
-    totals found and a warning.
+    totals found and a warning. The share of the tokens that is kept is logged.
     """
     if max_rate <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("max_rate must be positive, and no weight may be negative")
-    tokens = [F.col("n_tokens") * F.col("posteriors")[d] for d in range(len(domains))]
     with scratch_tables(memberships.sparkSession) as save:
         state = save(memberships.toDF("id", "n_tokens", "posteriors"))
-        sizes = _sums(state, tokens)
-        targets = _targets(dict(zip(domains, sizes)), weights, total_tokens, max_rate)
+        sizes, own = _tokens(state, len(domains), "1", "int(posterior = likeliest)")
+        supplies = ({d: max_rate * n for d, n in zip(domains, tokens)} for tokens in (sizes, own))
+        wanted, scarce = choose_targets(*supplies, weights, total_tokens, scarce_share)
+        targets = [wanted.get(domain, 0) for domain in domains]
         start = min(max_rate, sum(targets) / sum(sizes) if any(sizes) else 1.0)
         state = state.withColumns({"rate": F.lit(float(start)), "before": F.lit(float(start))})
 
@@ -142,20 +63,29 @@ def fit_rates(
         def loss(misses: Sequence[float]) -> float:
             return sum(size * miss**2 for size, miss in zip(sizes, misses))
 
-        misses = earlier = misses_of([start * size for size in sizes])
-        streak = 0
+        def unmet(misses: Sequence[float], earlier: Sequence[float]) -> dict[str, float]:
+            """Part of a scarce domain is thinned with the others, so it only has to settle."""
+            rows = zip(domains, misses, earlier)
+            return {d: now for d, now, then in rows if abs(now - then * (d in scarce)) > tolerance}
+
+        totals = [start * size for size in sizes]
+        misses, earlier, streak = misses_of(totals), [0.0] * len(domains), 0
         for step in range(1, max_steps + 1):
-            if max(map(abs, misses)) <= tolerance:
+            if not unmet(misses, earlier):
                 break
             state = _descend(state, misses, earlier, streak / (streak + 3), max_rate)
             state = save(state) if step % _STEPS_PER_SAVE == 0 else state
-            earlier, misses = misses, misses_of(_sums(state, [F.col("rate") * t for t in tokens]))
+            [totals] = _tokens(state, len(domains), "rate")
+            earlier, misses = misses, misses_of(totals)
             gained = loss(misses) < (1 - tolerance**2) * loss(earlier)
             if not gained and not streak:
                 break
             streak = streak + 1 if gained else 0
-        if max(map(abs, misses)) > tolerance:
-            log.warning("Targets missed, in shares of each domain: %s", dict(zip(domains, misses)))
+        if scarce:
+            log.warning("Too scarce for their weights, and taken whole: %s", sorted(scarce))
+        if missed := unmet(misses, misses):
+            log.warning("Targets missed, in shares of each domain: %s", missed)
+        log.info("The mix has %.1f%% of the corpus's tokens", 100 * sum(totals) / (sum(sizes) or 1))
         return checkpoint_table(state.drop("before")).toDF(*memberships.columns, "rate")
 
 
@@ -195,34 +125,13 @@ def apply_mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataF
     )
 
 
-def _word_buckets(texts: DataFrame, key: str, buckets: int) -> DataFrame:
-    """``key`` and a ``bucket`` for each word of ``text``; a null bucket for a text without any."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)
-    bucket = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(buckets)))
-    return texts.withColumn("word", F.explode_outer(words)).select(key, bucket.alias("bucket"))
-
-
-def _sums(df: DataFrame, values: Sequence[Column]) -> list[float]:
-    return [total or 0 for total in df.agg(*map(F.sum, values)).first()]
-
-
-def _targets(
-    sizes: Mapping[str, float],
-    weights: Mapping[str, float] | None,
-    total_tokens: float | None,
-    max_rate: float,
-) -> list[float]:
-    present = {domain: size for domain, size in sizes.items() if size > 0}
-    if weights is None:
-        weights = {domain: size**FLATTENING for domain, size in present.items()}
-    if absent := set(weights) - set(present):
-        log.warning("These domains have no tokens and are left out: %s", sorted(absent))
-    wanted = {domain: weights[domain] for domain in present if weights.get(domain)}
-    shares = {domain: weight / sum(wanted.values()) for domain, weight in wanted.items()}
-    if total_tokens is None:
-        most = min((present[domain] / share for domain, share in shares.items()), default=0)
-        total_tokens = max_rate * most * (_HEADROOM if len(present) > 1 else 1)
-    return [total_tokens * shares.get(domain, 0) for domain in sizes]
+def _tokens(state: DataFrame, domains: int, *factors: str) -> list[list[float]]:
+    """For each SQL factor, the sum of factor times tokens times ``posterior`` in every domain."""
+    rows = state.withColumn("likeliest", F.array_max("posteriors"))
+    rows = rows.select("*", F.posexplode("posteriors").alias("domain", "posterior"))
+    sums = (F.expr(f"sum({factor} * n_tokens * posterior)") for factor in factors)
+    found = {domain: totals for domain, *totals in rows.groupBy("domain").agg(*sums).collect()}
+    return [*map(list, zip(*(found.get(d, [0.0] * len(factors)) for d in range(domains))))]
 
 
 def _descend(
@@ -233,10 +142,9 @@ def _descend(
     Divided by the document's tokens, the gradient is the posterior mean of the relative misses.
     The curvature is then at most 1, so a whole step is always safe.
     """
-    slope = sum(
-        F.col("posteriors")[d] * (miss + momentum * (miss - before))
-        for d, (miss, before) in enumerate(zip(misses, earlier))
-    )
+    pulls = F.lit([float(miss + momentum * (miss - then)) for miss, then in zip(misses, earlier)])
+    terms = F.zip_with("posteriors", pulls, lambda posterior, pull: posterior * pull)
+    slope = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     ahead = F.col("rate") + momentum * (F.col("rate") - F.col("before"))
     rate = F.least(F.greatest(ahead - slope, F.lit(0.0)), F.lit(float(max_rate)))
     return state.withColumns({"rate": rate, "before": F.col("rate")})
