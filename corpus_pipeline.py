@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.llm.decontamination import drop_contaminated, match_benchmark
+from wardset.llm.domains import fit_domain_classifier
 from wardset.llm.frames import fresh_name
 from wardset.llm.jobs import SHARD_BYTES, THRESHOLD, learn_quality
-from wardset.llm.mixing import apply_mix, fit_domain_classifier, plan_mix
+from wardset.llm.mixing import apply_mix, plan_mix
 from wardset.llm.near_duplicates import drop_near_duplicates
 from wardset.llm.quality import score_quality
 from wardset.llm.sharding import assign_shards, build_directory
@@ -49,7 +50,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the large languages in favour of the small ones, also where ``lang`` is null.
 
     Rows that share an id, null included, go or stay together. A blank text is sampled like an
-    average document, and with one language or none all rows stay.
+    average document, and with one language or none all rows stay. So do those of a rare language.
     """
     return apply_mix(docs, plan_mix(docs, fit_domain_classifier(docs, "lang")))
 
