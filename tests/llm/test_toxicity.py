@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import values
 from tests.llm.prose import TEXTS, plan_of, prose, with_clashing_columns, words
-from wardset.llm.toxicity import EDGE, OTHER, fit_toxicity_model, score_toxicity
+from wardset.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardset.operators.bloom import BloomFilter
 
 LABELS = "doc_id long, toxic int"
@@ -37,49 +37,131 @@ def bigrams(text: str) -> list[tuple]:
     return list(zip(tokens, tokens[1:]))
 
 
-def kneser_ney_ratio(text: str, classes: list[list[str]], tokens: int) -> float:
+def kneser_ney_ratio(text: str, classes: list[list[str]]) -> float:
     """The textbook bigram formula, over a lowest order that pools both classes."""
     pairs = [Counter(pair for text in texts for pair in bigrams(text)) for texts in classes]
     continuations = [Counter(word for _, word in counts) for counts in pairs]
-    pooled = continuations[0] + continuations[1]
+    pooled = Counter([*continuations[0], *continuations[1]])
 
     def interpolated(counts: Counter, word: str, lower: float) -> float:
         mass = max(counts[word] - 0.75, 0) + 0.75 * len(counts) * lower
         return mass / counts.total() if counts else lower
 
     def chance(label: int, before: str, word: str) -> float:
-        shared = (pooled[word] + 1) / (pooled.total() + tokens)
+        shared = (pooled[word] or 1) / (pooled.total() + 1)
         following = Counter({b: n for (a, b), n in pairs[label].items() if a == before})
         return interpolated(following, word, interpolated(continuations[label], word, shared))
 
     return np.mean([math.log(chance(1, *pair) / chance(0, *pair)) for pair in bigrams(text)])
 
 
-def test_ratios_equal_the_textbook_formula(table):
+class PlainModels:
+    """Both trigram models with their shrinkage, from dictionaries of all n-grams."""
+
+    def __init__(self, classes: list[list[str]]):
+        self.sizes = list(map(len, classes))
+        self.texts = [Counter(g for text in own for g in set(self.grams(text))) for own in classes]
+        self.counts = [Counter(g for text in own for g in self.grams(text)) for own in classes]
+        self.shared, self.own, self.totals, self.kept = Counter(), Counter(), Counter(), Counter()
+        for label, counts in enumerate(self.counts):
+            for gram in sorted(counts, key=len, reverse=True):
+                held = self.trust(gram) * (counts[gram] - 1)
+                counts.subtract({gram[skip:]: held for skip in range(1, len(gram))})
+                self.shared[gram] += (counts[gram] - held) * (len(gram) == 1)
+                self.own[label, gram] = self.trust(gram) * (counts[gram] - 0.75)
+                self.kept[label, gram[:-1]] += self.own[label, gram]
+                self.totals[label, gram[:-1]] += counts[gram]
+        self.passed = self.shared.total()
+
+    @staticmethod
+    def longest(text: str) -> list[tuple]:
+        tokens = ("<", *text.lower().split(), ">")
+        return [tokens[max(end - 3, 0) : end] for end in range(2, len(tokens) + 1)]
+
+    def grams(self, text: str) -> list[tuple]:
+        return [gram[skip:] for gram in self.longest(text) for skip in range(len(gram))]
+
+    def evidence(self, gram: tuple, label: int) -> float:
+        seen = self.texts[label][gram], self.texts[1 - label][gram]
+        due = 3 * self.sizes[label] / (3 * self.sizes[label] + self.sizes[1 - label])
+        g = 2 * sum(n * math.log(n / sum(seen) / p) for n, p in zip(seen, (due, 1 - due)) if n)
+        return g if seen[0] > due * sum(seen) and g > 5 else 0
+
+    def trust(self, gram: tuple) -> float:
+        parts = (max(self.evidence(gram[1:], c), self.evidence(gram[:-1], c)) for c in (0, 1))
+        surplus = max(self.evidence(gram, label) - part - 5 for label, part in enumerate(parts))
+        return 1 - math.exp(-max(surplus, 0) / 2)
+
+    def chance(self, label: int, gram: tuple) -> float:
+        if len(gram) > 1:
+            lower = self.chance(label, gram[1:])
+        else:
+            lower = (self.shared[gram] or 1) / (self.passed + 1)
+        total, kept = self.totals[label, gram[:-1]], self.kept[label, gram[:-1]]
+        return (self.own[label, gram] + (total - kept) * lower) / total if total else lower
+
+    def ratio(self, text: str) -> float:
+        return np.log([self.chance(1, g) / self.chance(0, g) for g in self.longest(text)]).mean()
+
+
+def reordered(number: int) -> str:
+    """Prose with an invented phrase. Only the order of three words tells toxic from ordinary."""
+    rng, text = random.Random(number), words(number, 30 + number % 60)
+    ends = ("lake", "hill") if number % 8 == 0 else ("hill", "lake")
+    for phrase in (f"blue old {ends[0]}", f"green old {ends[1]}"):
+        text.insert(rng.randrange(len(text)), phrase)
+    return " ".join(text)
+
+
+def mixed(number: int) -> str:
+    pair = "red stone" if number % 24 == 0 else "stone red"
+    return f"{reordered(number)} {pair} {INSULTS[number % 3] * (number % 16 == 0)}"
+
+
+def fitted(table, text_of, count: int):
+    docs = table(f"{TEXTS}, toxic int", *((n, text_of(n), int(n % 8 == 0)) for n in range(count)))
+    return fit_toxicity_model(docs, docs)
+
+
+@pytest.fixture(scope="module")
+def plain() -> PlainModels:
+    return PlainModels([[mixed(n) for n in range(240) if (n % 8 == 0) == c] for c in (0, 1)])
+
+
+def test_full_trust_gives_the_textbook_formula(table):
     classes = [["a b c a b", "b c d", "a"], ["a x b x", "x y a b"]]
     rows = [(text, label) for label, texts in enumerate(classes) for text in texts]
     docs = table(f"{TEXTS}, toxic int", *((n, *row) for n, row in enumerate(rows)))
-    model = fit_toxicity_model(docs, docs, order=2, min_evidence=0, min_factor=1)
+    model = fit_toxicity_model(docs, docs, order=2, min_evidence=-math.inf)
     texts = ["a b c", "x y", "d x unseen a", "unseen"]
     found = score_toxicity(table(TEXTS, *enumerate(texts)), model).collect()
-    expected = [kneser_ney_ratio(text, classes, tokens=8) for text in texts]
+    expected = [kneser_ney_ratio(text, classes) for text in texts]
     assert [row.toxic_log_ratio for row in found] == pytest.approx(expected)
 
 
-def test_the_chances_after_every_context_add_up_to_one(model):
-    rows = model.chances.collect()
-    known = {tuple(row.gram): (row.chance_ordinary, row.chance_toxic) for row in rows}
-    backoffs = {tuple(row.gram[:-1]): (row.backoff_ordinary, row.backoff_toxic) for row in rows}
+@pytest.mark.parametrize("filters", ["sparse", "full"])
+def test_ratios_equal_brute_force_with_any_bloom_filter(table, plain, monkeypatch, filters):
+    if filters == "full":
+        monkeypatch.setattr(BloomFilter, "tester", lambda _: lambda keys: np.ones(len(keys), bool))
+    texts = [*map(mixed, range(220, 260)), "plagg", "old lake unseen"]
+    found = score_toxicity(table(TEXTS, *enumerate(texts)), fitted(table, mixed, 240)).collect()
+    assert [row.toxic_log_ratio for row in found] == pytest.approx(list(map(plain.ratio, texts)))
+
 
-    def chance(gram: tuple) -> np.ndarray:
-        if len(gram) == 1 or gram in known:
-            return np.array(known[gram])
-        return backoffs.get(gram[:-1], 1) * chance(gram[1:])
+def test_the_chances_after_every_context_add_up_to_one(plain):
+    tokens = [gram for gram in plain.shared if len(gram) == 1] + [("unseen",)]
+    contexts = {context for (_, context), kept in plain.kept.items() if kept}
+    assert {len(context) for context in contexts} == {0, 1, 2}
+    for context, label in product([*contexts, ("never", "seen")], (0, 1)):
+        chances = [plain.chance(label, context + token) for token in tokens]
+        assert sum(chances) == pytest.approx(1) and min(chances) > 0
 
-    tokens = [EDGE, OTHER, *values(model.vocabulary, "word")]
-    chances = np.array([chance(gram) for gram in product(tokens, repeat=3)])
-    assert chances.reshape(-1, len(tokens), 2).sum(axis=1) == pytest.approx(1)
-    assert chances.min() > 0
+
+def test_a_phrase_of_ordinary_words_is_learned(table):
+    held_out = table(TEXTS, *((n, reordered(n)) for n in range(800, 1_600)))
+    scored = score_toxicity(held_out, fitted(table, reordered, 800)).collect()
+    alarms = Counter(row.doc_id % 8 == 0 for row in scored if row.toxic_score >= 0.3)
+    assert alarms[True] >= 98 and alarms[False] <= 2
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(table, model, large_scale):
@@ -92,16 +174,6 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(table, model, larg
         assert found[:-2] == expected[:-2] and found[-2:] == pytest.approx(expected[-2:])
 
 
-def test_a_vocabulary_that_fills_its_bloom_filter_changes_nothing(table, large_scale, monkeypatch):
-    monkeypatch.setattr(BloomFilter, "tester", lambda _: lambda words: np.ones(len(words), bool))
-    rows = [(1, "a b so", 0), (2, "b to a", 0), (3, "so x y", 1), (4, "x to", 1)]
-    docs = table(f"{TEXTS}, toxic int", *rows)
-    model = fit_toxicity_model(docs, docs, order=2, min_evidence=0, min_factor=2)
-    scored = score_toxicity(table(TEXTS, (1, "so x unseen a to")), model, max_broadcast_rows=0)
-    expected = kneser_ney_ratio("? x ? a ?", [["a b ?", "b ? a"], ["? x y", "x ?"]], tokens=6)
-    assert values(scored, "toxic_log_ratio") == pytest.approx([expected])
-
-
 def test_held_out_toxic_texts_are_found(table, model):
     scored = score_toxicity(table(TEXTS, *((n, text_for(n)) for n in range(400, 700))), model)
     assert all((row.toxic_score >= 0.3) == (row.doc_id % 5 == 0) for row in scored.collect())

@@ -1,94 +1,91 @@
-"""Interpolated Kneser-Ney models of two classes, estimated as Spark tables of any size.
-
-An n-gram is an array of 64-bit tokens. Both classes back off in the end to their pooled
-continuation counts, so an expression that one class never showed is unlikely there but possible.
+"""Interpolated Kneser-Ney models of two classes over shared backoff counts, as Spark tables.
+
+In the textbook model an n-gram keeps its count, less a discount, and passes a count of 1 on to its
+suffix. Here it does so only to the degree of its ``trust``, and passes the rest of its count on as
+it is. What the single words pass on is pooled over both classes into the shared lowest order. With
+full trust everywhere this is the textbook model, and with none the two classes have the same one.
+An n-gram without trust needs no row, as in the pruning of Siivola et al., "On Growing and Pruning
+Kneser-Ney Smoothed N-Gram Models" (2007).
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.operators.joins import lookup, union_all
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import Save
 
 CLASSES = ("ordinary", "toxic")
 
-# In a pattern this stands for every token, so no token may have this value.
-ANY = -1
+DISCOUNT = 0.75
 
-_DISCOUNT = 0.75
-_CONTEXT = "slice(gram, 1, size(gram) - 1)"
-_SUFFIX = "slice(gram, 2, size(gram))"
 
+def estimate(grams: DataFrame, order: int, save: Save) -> DataFrame:
+    """The models for saved ``grams``: all n-grams with some ``trust``, and all their suffixes.
 
-def estimate(counts: DataFrame, order: int, tokens: int) -> DataFrame:
-    """The models for saved ``counts``, which have each ``gram`` once and its count in each class.
+    A row has the n-gram's ``length``, the keys of the ``gram``, its ``context`` and its ``suffix``,
+    and for each class X the counts ``seen_X`` of the n-gram and ``context_X`` of its context.
 
-    The result has a row for each of these n-grams and of their suffixes. For each class X it gives
-    ``chance_X`` of the last token after the others, ``lower_X``, that chance after one token less,
-    and ``backoff_X``, the factor on the lower chance of any token unseen after the same context.
-    ``order`` is the length of the counted n-grams and ``tokens`` the number of possible tokens.
+    The result adds ``chance_X`` of the last token after the context, ``lower_X``, that chance after
+    one token less, and ``backoff_X``, the factor on the lower chance of any token after the
+    context.
     """
-    levels = [counts]
-    for _ in range(order - 1):
-        # A shorter n-gram counts the distinct tokens seen before it.
-        continuations = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
-        levels.append(levels[-1].groupBy(F.expr(f"{_SUFFIX} AS gram")).agg(*continuations))
+    levels = []
+    for length in range(order, 0, -1):
+        level = grams.where(F.col("length") == length)
+        if levels:
+            longer = levels[-1].groupBy(F.col("suffix").alias("gram"))
+            level = lookup(level, longer.agg(*_each("sum(held_X) AS above_X")), ["gram"])
+        else:
+            level = level.select("*", *_each("0D AS above_X"))
+        count = "seen_X - zeroifnull(above_X)"
+        own = _each(f"trust * greatest({count} - {DISCOUNT}D, 0) AS own_X")
+        held = _each(f"zeroifnull(above_X) + trust * greatest({count} - 1, 0) AS held_X")
+        levels.append(level.select("*", *own, *held))
+
+    counted = save(union_all(levels))
+    contexts = counted.groupBy("context").agg(
+        *_each("max(context_X) - zeroifnull(sum(above_X)) AS total_X"),
+        *_each("sum(own_X) AS all_own_X"),
+        F.expr("max(context_ordinary + context_toxic) - sum(held_ordinary + held_toxic) AS passed"),
+    )
+    # A context that a class never showed backs off wholly.
+    backoffs = _each("1 - zeroifnull(try_divide(all_own_X, total_X)) AS backoff_X")
+    counted = save(lookup(counted, contexts, ["context"], "inner").select("*", *backoffs))
 
-    pooled = F.expr(f"(ordinary + toxic + 1) / (total_ordinary + total_toxic + {tokens})")
     finished = []
-    for level in map(_with_context_totals, reversed(levels)):
+    for length in range(1, order + 1):
+        level = counted.where(F.col("length") == length)
         if finished:
-            lower = (f"chance_{name} AS lower_{name}" for name in CLASSES)
-            shorter = finished[-1].selectExpr("gram AS suffix", *lower)
-            level = lookup(level.withColumn("suffix", F.expr(_SUFFIX)), shorter, ["suffix"])
+            shorter = finished[-1].select(F.expr("gram AS suffix"), *_each("chance_X AS lower_X"))
+            level = lookup(level, shorter, ["suffix"], "inner")
         else:
-            level = level.withColumns({f"lower_{name}": pooled for name in CLASSES})
-        columns = (column for name in CLASSES for column in _interpolated(name))
-        finished.append(checkpoint_table(level.select("gram", *columns)))
+            # One count is set aside for all words that were never seen.
+            pooled = "(seen_ordinary + seen_toxic - held_ordinary - held_toxic) / (passed + 1)"
+            level = level.select("*", *_each(f"{pooled} AS lower_X"))
+        chances = _each("zeroifnull(try_divide(own_X, total_X)) + backoff_X * lower_X AS chance_X")
+        figures = *_each("lower_X"), *_each("backoff_X"), *chances
+        finished.append(level.select("gram", "context", "trust", *figures))
     return union_all(finished)
 
 
-def pattern_weights(models: DataFrame, order: int) -> DataFrame:
-    """The log-ratio of the models of ``estimate`` as a ``weight`` per ``pattern``.
+def gram_weights(models: DataFrame) -> DataFrame:
+    """The log-ratio of the models of ``estimate`` as a ``weight`` per ``gram``.
 
-    An n-gram's toxic less its ordinary log-chance is the sum over the patterns that it fits, so
-    scoring needs no recursion. A context weighs the ratio of its backoff factors, and a known
-    n-gram what its chances add to backing off.
+    A text's toxic less its ordinary log-likelihood is the sum over all its n-grams, so scoring
+    needs no recursion. As a context, an n-gram weighs the ratio of its backoff factors. With trust,
+    it also weighs what its own chances add to backing off. The shared lowest order cancels out.
     """
 
     def log_ratio(name: str) -> Column:
         return F.ln(F.col(f"{name}_toxic") / F.col(f"{name}_ordinary"))
 
-    def pattern(*parts: Column) -> Column:
-        return F.concat(F.array_repeat(F.lit(ANY), order - F.size("gram")), *parts).alias("pattern")
-
+    trusted = models.where("trust > 0")
     gain = log_ratio("chance") - log_ratio("backoff") - log_ratio("lower")
-    contexts = models.groupBy(pattern(F.expr(_CONTEXT), F.array(F.lit(ANY))))
-    known = models.select(pattern(F.col("gram")), gain.alias("weight"))
-    return known.union(contexts.agg(F.min(log_ratio("backoff"))))
-
-
-def pattern_masks(order: int) -> Iterator[list[bool]]:
-    """For each pattern that an n-gram fits, which of its tokens stay; the others become ``ANY``."""
-    for first in range(order):
-        for end in (order - 1, order):
-            yield [first <= place < end for place in range(order)]
-
-
-def _with_context_totals(level: DataFrame) -> DataFrame:
-    """Add, for each class, the ``total`` count after the context and how many ``kinds`` follow."""
-    level = level.withColumn("context", F.expr(_CONTEXT))
-    totals = (F.sum(name).alias(f"total_{name}") for name in CLASSES)
-    kinds = (F.count_if(F.col(name) > 0).alias(f"kinds_{name}") for name in CLASSES)
-    return lookup(level, level.groupBy("context").agg(*totals, *kinds), ["context"], "inner")
+    contexts = trusted.groupBy("context").agg(F.min(log_ratio("backoff")))
+    both = trusted.select("gram", gain.alias("weight")).union(contexts)
+    return both.groupBy("gram").agg(F.sum("weight").alias("weight"))
 
 
-def _interpolated(name: str) -> list[Column]:
-    """A class's chance, lower chance and backoff. A context it never showed backs off wholly."""
-    total, lower = F.col(f"total_{name}"), F.col(f"lower_{name}")
-    own = F.zeroifnull(F.try_divide(F.greatest(F.col(name) - _DISCOUNT, F.lit(0)), total))
-    backoff = F.coalesce(F.try_divide(_DISCOUNT * F.col(f"kinds_{name}"), total), F.lit(1))
-    chance = own + backoff * lower
-    return [chance.alias(f"chance_{name}"), lower, backoff.alias(f"backoff_{name}")]
+def _each(expression: str) -> list[Column]:
+    """The SQL expression once for each class, whose name stands in for X."""
+    return [F.expr(expression.replace("_X", f"_{name}")) for name in CLASSES]

@@ -1,43 +1,35 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
+from wardset.llm.class_grams import EMPTY, listed_grams, trusted_grams
 from wardset.llm.frames import (
     MAX_BROADCAST_ROWS,
     add_text_columns,
+    digest_of,
     expand_texts,
     fresh_name,
     join_by_id,
     text_of,
 )
-from wardset.llm.kneser_ney import ANY, CLASSES, estimate, pattern_masks, pattern_weights
-from wardset.llm.texts import Ragged, TextBlock, find_sorted, sigmoid, window_hashes
+from wardset.llm.kneser_ney import estimate, gram_weights
+from wardset.llm.texts import find_sorted, sigmoid
 from wardset.operators.bloom import BloomFilter
 from wardset.operators.joins import lookup
-from wardset.sources.workspace import checkpoint_table, scratch_tables
-
-# The token before a text's first word and after its last, and the token of all unlisted words.
-EDGE, OTHER = 0, 1
+from wardset.sources.tables import literal_table
+from wardset.sources.workspace import Save, checkpoint_table, scratch_tables
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The saved tables of both Kneser-Ney models, and the scale from their ratio to a chance.
-
-    A token is ``EDGE``, the hash of a ``word`` of ``vocabulary``, or ``OTHER``. Which other word it
-    is has the same chance in both classes, so that factor cancels and needs no table.
-    """
+    """The saved ``gram_weights`` of both models, and the scale from their ratio to a chance."""
 
-    vocabulary: DataFrame
-    chances: DataFrame
     weights: DataFrame
     order: int
     slope: float = 0.0
@@ -51,22 +43,25 @@ def fit_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     order: int = 3,
-    min_evidence: float = 10.83,
-    min_factor: float = 10.0,
+    min_evidence: float = 5.0,
+    min_factor: float = 3.0,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks with 1 (toxic) or 0 (ordinary).
 
-    Small differences in thousands of neutral words would drown a few insults. So a word is modelled
-    per class only if one class has it in ``min_factor`` times as large a share of its texts, and
-    with a G statistic of ``min_evidence`` (by default the 0.1% level). The classes share all other
-    words. Every such word and every n-gram is kept, in tables that grow with the examples.
+    Every n-gram of up to ``order`` words is counted in both classes. Chance differences in
+    thousands of neutral ones would drown a few insults, so each is shrunk towards the backoff
+    counts that the classes share. It keeps the more of its own counts the further its evidence
+    exceeds ``min_evidence``, and that of its parts. Evidence is the G statistic for one class
+    having it in over ``min_factor`` times as large a share of its texts. So a phrase of ordinary
+    words is learned like a word, and an expression seen in just two toxic texts can count a little.
+    No table is cut to a size.
 
     Rows with a null id or another label are ignored, an id with both labels is toxic, and copies of
     a text count once. Unless both classes occur, all texts with words get the same score: 1 if all
     examples are toxic, else 0.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if min(order, min_factor) < 1:
+        raise ValueError("order and min_factor must be at least 1")
     marks = (
         labels.select(named(id_col).alias("id"), named(label_col).cast("double").alias("label"))
         .where("label IN (0, 1)")
@@ -75,16 +70,15 @@ def fit_toxicity_model(
     )
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
     with scratch_tables(docs.sparkSession) as save:
-        examples = save(join_by_id(texts, "id", save(marks), "inner").drop("id").distinct())
-        sizes = dict(examples.groupBy("label").count().collect())
-        vocabulary = checkpoint_table(_telling_words(examples, sizes, min_evidence, min_factor))
-        counts = save(_gram_counts(examples, vocabulary, order))
-        chances = estimate(counts, order, tokens=vocabulary.count() + 2)
-        weights = checkpoint_table(pattern_weights(chances, order))
-        model = ToxicityModel(vocabulary, chances, weights, order)
-        if len(sizes) < 2:
-            return replace(model, intercept=np.inf if 1 in sizes else -np.inf)
-        return _calibrate(model, examples)
+        examples = _without_copies(join_by_id(texts, "id", save(marks), "inner"), save)
+        counted = dict(examples.groupBy("label").count().collect())
+        if len(counted) < 2:
+            no_weights = literal_table(docs.sparkSession, [], "gram long, weight double")
+            return ToxicityModel(no_weights, order, intercept=np.inf if 1 in counted else -np.inf)
+        sizes = counted[0], counted[1]
+        grams = trusted_grams(examples, sizes, order, min_evidence, min_factor, save)
+        weights = checkpoint_table(gram_weights(estimate(grams, order, save)))
+        return _calibrate(ToxicityModel(weights, order), examples)
 
 
 def score_toxicity(
@@ -108,151 +102,46 @@ def score_toxicity(
     return add_ratios(docs, model, text_of(text_col), ratio).withColumns(scores).drop(ratio)
 
 
+def _without_copies(examples: DataFrame, save: Save) -> DataFrame:
+    """The distinct rows of ``label`` and ``text``, found by their digests."""
+    with scratch_tables(examples.sparkSession) as save_briefly:
+        rows = save_briefly(examples.withColumn("id", F.monotonically_increasing_id()))
+        firsts = rows.groupBy("label", digest_of(F.col("text"))).agg(F.min("id").alias("id"))
+        copies = save_briefly(rows.select("id").join(firsts.select("id"), "id", "left_anti"))
+        return save(join_by_id(rows, "id", copies, "left_anti").select("label", "text"))
+
+
 def _look_up_ratios(docs: DataFrame, model: ToxicityModel, text: Column, name: str) -> DataFrame:
     """Add each text's mean log-ratio, or null if it has no word, from a copy of the weights."""
-    table, order = model.weights.toArrow(), model.order
-    patterns = Ragged.from_arrow(table["pattern"]).values.reshape(-1, order)
-    keys, places = np.unique(_row_hashes(patterns), return_index=True)
-    weights = np.append(table["weight"].to_numpy()[places], 0)
-    vocabulary = np.unique(patterns[:, -1].astype(np.uint64))
-
-    def is_listed(words: np.ndarray) -> np.ndarray:
-        return find_sorted(vocabulary, words) < len(vocabulary)
+    table, order = model.weights.toArrow().sort_by("gram"), model.order
+    keys, weights = table["gram"].to_numpy(), np.append(table["weight"].to_numpy(), 0)
+    may_weigh = BloomFilter(model.weights, F.col("gram")).tester()
 
     def ratios(texts: pa.Array) -> list:
-        grams, repeats = _grams(texts, is_listed, order)
-        fitting = (_row_hashes(np.where(mask, grams.values, ANY)) for mask in pattern_masks(order))
-        each = sum(weights[find_sorted(keys, hashes)] for hashes in fitting)
-        tokens = grams.holding(repeats).reduce()
-        return [pa.array(grams.holding(repeats * each).reduce() / tokens, mask=tokens == 1)]
+        grams, counts = listed_grams(texts, order, may_weigh)
+        total = grams.holding(counts * weights[find_sorted(keys, grams.values)]).reduce()
+        tokens = counts[grams.bounds[:-1]]
+        return [pa.array(total / tokens, mask=tokens == 1)]
 
     return add_text_columns(docs, ratios, f"{name} double", text)
 
 
 def _join_ratios(docs: DataFrame, model: ToxicityModel, text: Column, name: str) -> DataFrame:
-    """The result of ``_look_up_ratios`` by joins, in which each distinct n-gram is weighed once."""
+    """The result of ``_look_up_ratios`` by a join, for just the n-grams that may have a weight."""
     key, order = fresh_name(), model.order
-    keyed = docs.withColumn(key, F.unhex(F.sha2(text, 256)))
-    texts = keyed.select(F.col(key).alias("digest"), text.alias("text"))
-    patterns = (
-        F.array(*(F.col("tokens")[at] if stays else F.lit(ANY) for at, stays in enumerate(mask)))
-        for mask in pattern_masks(order)
-    )
-    with scratch_tables(docs.sparkSession) as save:
-        grams = save(_rough_grams(texts, model.vocabulary, order))
-        distinct = _with_tokens(grams.select("gram").distinct(), model.vocabulary, order)
-        fitting = distinct.select("gram", F.explode(F.array(*patterns)).alias("pattern"))
-        weighed = lookup(fitting, model.weights, ["pattern"], "inner")
-        per_gram = save(weighed.groupBy("gram").agg(F.sum("weight").alias("ratio")))
-        per_text = checkpoint_table(
-            lookup(grams, per_gram, ["gram"])
-            .groupBy(F.col("digest").alias(key))
-            .agg(
-                F.expr("sum(repeats * zeroifnull(ratio)) / sum(repeats)").alias(name),
-                F.bool_or(F.col("gram")[order - 1] != EDGE).alias("has_word"),
-            )
-            .where("has_word")
-            .drop("has_word")
-        )
-    return lookup(keyed, per_text, [key]).drop(key)
-
-
-def _row_hashes(rows: np.ndarray) -> np.ndarray:
-    return window_hashes(rows.ravel().view(np.uint64), rows.shape[1])[:: rows.shape[1]]
-
-
-def _words(texts: pa.Array) -> Ragged:
-    return TextBlock(pc.utf8_lower(texts)).terms()
-
-
-def _grams(
-    texts: pa.Array, is_listed: Callable[[np.ndarray], np.ndarray], order: int
-) -> tuple[Ragged, np.ndarray]:
-    """The n-grams, as rows, that end at each word of a text and at its end, and their repeats.
-
-    Equal n-grams in a row, as in any stretch of unlisted words, are given once with their number.
-    """
-    words = _words(texts)
-    listed = np.where(is_listed(words.values), words.values.view(np.int64), OTHER)
-    tokens = Ragged.of_sizes(np.insert(listed, words.bounds[1:], EDGE), words.sizes + 1)
-    places, backs = tokens.places, reversed(range(order))
-    columns = [np.where(places >= back, np.roll(tokens.values, back), EDGE) for back in backs]
-    is_new = np.logical_or.reduce([places == 0, *(c != np.roll(c, 1) for c in columns)])
-    repeats = np.diff(np.flatnonzero(is_new), append=len(is_new))
-    return tokens.holding(np.column_stack(columns)).where(is_new), repeats
-
-
-def _rough_grams(texts: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
-    """The first column of ``texts`` with each ``gram`` of ``text`` and its ``repeats``.
-
-    The tasks know the vocabulary only as a Bloom filter, so a few unlisted words keep their hash.
-    """
-    may_be_listed = BloomFilter(vocabulary, F.col("word")).tester()
+    keyed = docs.withColumn(key, digest_of(text))
+    may_weigh = BloomFilter(model.weights, F.col("gram")).tester()
 
     def gram_rows(rows: pa.RecordBatch) -> list:
-        grams, repeats = _grams(rows["text"], may_be_listed, order)
-        lists = Ragged.of_sizes(grams.values.ravel(), np.full(len(repeats), order))
-        return [rows[0].take(grams.rows), lists.to_arrow(), repeats]
-
-    carried, its_type = texts.dtypes[0]
-    return expand_texts(texts, gram_rows, f"{carried} {its_type}, gram array<long>, repeats long")
-
-
-def _with_tokens(grams: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
-    """Add ``tokens``: the rough ``gram`` with ``OTHER`` for every word that is not listed."""
-    names = [f"token_{place}" for place in range(order)]
-    listed = vocabulary.withColumn("is_listed", F.lit(True))
-    token = F.when(F.col("is_listed") | (F.col("word") == EDGE), F.col("word")).otherwise(OTHER)
-    for place, name in enumerate(names):
-        grams = lookup(grams.withColumn("word", F.col("gram")[place]), listed, ["word"])
-        grams = grams.withColumn(name, token).drop("word", "is_listed")
-    return grams.withColumn("tokens", F.array(*names)).drop(*names)
-
-
-def _gram_counts(examples: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
-    """How often each ``gram`` occurs in ``ordinary`` and in ``toxic`` texts."""
-    rough = _rough_grams(examples.select("label", "text"), vocabulary, order).selectExpr(
-        "gram", "repeats * (1 - label) AS ordinary", "repeats * label AS toxic"
-    )
-    exact = _with_tokens(_add_up(rough, "gram"), vocabulary, order)
-    return _add_up(exact, "tokens").withColumnRenamed("tokens", "gram")
-
-
-def _telling_words(
-    examples: DataFrame, sizes: dict[int, int], min_evidence: float, min_factor: float
-) -> DataFrame:
-    """Each ``word`` that one class has in a clearly larger share of its texts."""
-
-    def texts_per_word(rows: pa.RecordBatch) -> list:
-        words = _words(rows["text"]).distinct()[0]
-        distinct, slots, texts = np.unique(words.values, return_inverse=True, return_counts=True)
-        is_toxic = np.repeat(rows["label"].to_numpy() == 1, words.sizes)
-        toxic = np.bincount(slots[is_toxic], minlength=len(distinct))
-        return [distinct.view(np.int64), texts - toxic, toxic]
-
-    partial = expand_texts(examples, texts_per_word, "word long, ordinary long, toxic long")
-    ordinary, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    shares = F.col("ordinary") / max(ordinary, 1), F.col("toxic") / max(toxic, 1)
-    return (
-        _add_up(partial, "word")
-        .where(F.greatest(*shares) >= min_factor * F.least(*shares))
-        .where(_evidence(ordinary, toxic) >= min_evidence)
-        .select("word")
-    )
-
-
-def _add_up(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in CLASSES))
-
-
-def _evidence(ordinary_texts: int, toxic_texts: int) -> Column:
-    """The G statistic of the table of texts with and without a word, by class."""
-    share = F.expr("ordinary + toxic") / (ordinary_texts + toxic_texts)
-    cells = []
-    for having, texts in ((F.col("ordinary"), ordinary_texts), (F.col("toxic"), toxic_texts)):
-        cells += [(having, texts * share), (texts - having, texts * (1 - share))]
-    terms = (F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
-    return F.greatest(2 * sum(terms), F.lit(0))
+        grams, counts = listed_grams(rows["text"], order, may_weigh)
+        return [rows[key].take(grams.rows), grams.values, counts]
+
+    texts = keyed.select(key, text.alias("text"))
+    grams = expand_texts(texts, gram_rows, f"{key} binary, gram long, n long")
+    tokens = f"sum(n) FILTER (WHERE gram = {EMPTY} AND n > 1)"
+    ratio = F.expr(f"sum(n * zeroifnull(weight)) / {tokens}").alias(name)
+    per_text = checkpoint_table(lookup(grams, model.weights, ["gram"]).groupBy(key).agg(ratio))
+    return lookup(keyed, per_text, [key]).drop(key)
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
