@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from tests.compare import values
+from tests.compare import assert_rows, values
 from tests.llm.prose import TEXTS, by_id, prose, with_clashing_columns
 from wardset.llm.decontamination import drop_contaminated, flag_contaminated, match_benchmark
 from wardset.sources.workspace import checkpoint_table
@@ -13,7 +15,10 @@ RACE = (
     "How many more {5} does {6} run than {1} in {7} {8}?"
 )
 ORIGINAL = RACE.format("Alice", "Bob", 5, "miles", 3, "miles", "Alice", "two", "weeks")
+CHINESE = "商店里有{0}个苹果，上午卖出了{1}个，下午又运来{2}个，请问现在商店里还剩多少个苹果？"
+THAI = "แม่ค้ามีส้มอยู่{0}ผล ขายไปในตอนเช้า{1}ผล ตอนนี้แม่ค้าเหลือส้มอยู่กี่ผล"
 BENCHMARK = [
+    *[(10, CHINESE.format(35, 12, 8)), (11, THAI.format(40, 15))],
     *[(1, ORIGINAL), (9, ORIGINAL), (2, prose("item", 40)), (3, "Who wrote about silver lakes?")],
     *[(4, "Yes"), (5, None), (6, ""), (None, prose("nameless")), (7, "What is 12 + 35?")],
 ]
@@ -25,12 +30,16 @@ VERBATIM = {
     "lower case": ORIGINAL.lower(),
     "a part": prose("item", 13),
     "short item": f"{prose(3)} who wrote about silver lakes {prose(4)}",
+    "Chinese": f"今天的作业是{CHINESE.format(35, 12, 8)}请认真回答",
+    "Thai": f"การบ้านวันนี้{THAI.format(40, 15)}จงตอบ",
     "bare sum": "So what is 12 + 35 then?",
     "at the end of a long text": f"{prose(5, 200_000)} {ORIGINAL}",
 }
 REPARAMETERISED = {
     "numbers": RACE.format("Alice", "Bob", "1,250.5", "miles", 7, "miles", "Alice", 9, "weeks"),
     "all": RACE.format("Émile", "Li", "twenty-five", "km", 2, "km", "Émile", "one", "month"),
+    "Chinese numerals": CHINESE.format("一百二十", 7, "3.5万"),
+    "Thai digits": THAI.format("๙๙", " 7 "),
     "long names": RACE.format("Mary Ann", "Li", 8, "feet", 2, "feet", "Mary Ann", 3, "h"),
 }
 CLEAN = {
@@ -40,6 +49,8 @@ CLEAN = {
     "yes": "Yes",
     "nameless item": prose("nameless"),
     "too small a part": prose("item", 12),
+    "a Chinese phrase": "请问现在商店里还剩多少个苹果",
+    "a Thai phrase": "ตอนนี้แม่ค้าเหลือส้มอยู่",
     "another sum": "What is 7 + 8?",
     "a third person": RACE.format("Carol", "Dave", 5, "miles", 3, "miles", "Erin", 4, "days"),
     "one person": RACE.format("Carol", "Carol", 6, "km", 2, "km", "Carol", 4, "days"),
@@ -93,3 +104,41 @@ def test_empty_tables(table, docs):
     assert match_benchmark(docs, table(ITEMS)).isEmpty()
     nothing = table(TEXTS)
     assert flag_contaminated(nothing, match_benchmark(nothing, table(ITEMS, *BENCHMARK))).isEmpty()
+
+
+def test_shared_wording_does_not_multiply_documents_by_items(table):
+    instruction, passage = prose("instruction", 18), prose("passage", 60)
+    items = [(n, f"{instruction} {prose(f'question {n}', 4 + n % 20)}") for n in range(300)]
+    items += [(n, f"{passage} {prose(f'question {n}', 15)}") for n in range(300, 320)]
+    rows = [(n, f"{instruction} {prose(n, 30) * (n % 2)}") for n in range(500)]
+    rows += [(500, items[40][1]), (501, items[59][1]), (502, prose("question 59", 23))]
+    found = match_benchmark(table(TEXTS, *rows, (503, passage)), table(ITEMS, *items))
+    expected = [(500, 40, 1), (501, 59, 1), (502, 59, 23 / 41), (503, 300, 60 / 75)]
+    assert_rows(found.drop("verbatim"), expected)
+
+
+def test_generated_variants_of_templated_items_are_found_once_each(table):
+    rng = random.Random(0)
+    # Made-up questions: {0} and {1} are names, {2} is a unit and the others are numbers.
+    templates = [
+        "{0} buys {3} {2} of rope and gives {4} {2} to {1}. How much rope does {0} have left?",
+        "A tank holds {3} {2} of water. If {0} drains {4} {2} and {1} adds {5}, what is in it?",
+        "If {0} walks {3} {2} to school and back on {4} mornings, how far has {0} walked in total?",
+        "The price rose from {3} to {4} after {0} sold {5} shares to {1}. What was the whole gain?",
+    ]
+
+    def filled(number: int) -> str:
+        names = rng.sample(["Ann", "Bo", "Chidi", "Dara Lee", "Émile", "Farah"], 2)
+        unit = rng.choice(["meters", "feet", "liters", "km", "yards"])
+        return templates[number % 4].format(*names, unit, *rng.sample(range(2, 9_999), 3))
+
+    items = table(ITEMS, *((n, filled(n)) for n in range(200)))
+    docs = table(TEXTS, *((n, f"{prose(n, 20)}. {filled(n)} {prose(-n, 9)}") for n in range(400)))
+    found = match_benchmark(docs, items).select("doc_id", "item_id", "verbatim")
+    assert_rows(found, [(n, n % 4, False) for n in range(400)])
+
+
+def test_of_equally_covered_items_the_smallest_is_the_closest(table):
+    rows = [(1, 7, 0.9, True), (1, 5, 0.9, False), (1, 2, 0.5, True)]
+    matches = table("doc_id long, item_id long, coverage double, verbatim boolean", *rows)
+    assert_rows(flag_contaminated(table(TEXTS, (1, "")), matches), [(1, True, 3, 1, 0.9, 5)])

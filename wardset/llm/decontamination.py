@@ -4,22 +4,27 @@ from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
 from wardset.llm.frames import expand_texts, id_and_text, join_by_id
-from wardset.llm.templates import NAME, NUMBER, UNIT, Canonicaliser, Windows
-from wardset.llm.texts import Ragged
+from wardset.llm.templates import NAME, NUMBER, UNIT, Canonicaliser, Tokens, Windows
 from wardset.operators.bloom import BloomFilter
 from wardset.operators.joins import lookup
-from wardset.sources.workspace import checkpoint_table
+from wardset.sources.workspace import checkpoint_table, scratch_tables
 
 _WINDOWS_SCHEMA = """
-    key long, id long, position long, tokens long, width long, is_template boolean,
-    slots array<long>, names array<long>
+    key long, id long, position long, tokens long, per_word double, width long,
+    is_template boolean, slots array<long>, names array<long>
 """
 
+# An item as read word for word or as a template, and one place where a document holds it.
+_ENTRY = ["id", "tokens", "is_template"]
+_OCCURRENCE = ["doc", *_ENTRY, "offset"]
+
+_POSITIONS = "sequence(position, position + width - 1)"
+
 
 def match_benchmark(
     docs: DataFrame,
@@ -31,6 +36,8 @@ def match_benchmark(
     width: int = 8,
     min_tokens: int = 13,
     min_item_tokens: int = 4,
+    max_sharers: int = 8,
+    min_shared_tokens: int = 50,
 ) -> DataFrame:
     """A row per document and item found in it: both integer ids, ``coverage`` and ``verbatim``.
 
@@ -41,41 +48,52 @@ def match_benchmark(
     names stay different. ``coverage`` is the share of the item in the best occurrence, and
     ``verbatim`` tells whether any occurrence has the item's own values.
 
-    Case and punctuation do not count. Rows with a null id are ignored on both sides, and so are
-    items of under ``min_item_tokens`` tokens, which any prose may hold. Items of the same text go
-    by their smallest id, and repeated documents give one row. A Bloom filter of the items' windows
-    keeps nearly all windows of the documents from ever leaving their task.
+    Wording that over ``max_sharers`` items share, such as an instruction, points to none of them.
+    An occurrence must cover ``min_tokens`` of an item's other tokens, or all of them, unless it
+    covers the whole item or ``min_shared_tokens``. A shared passage of that length is reported for
+    the smallest of its items. Items that read alike, as texts or as templates, also go by their
+    smallest id. So no wording multiplies documents by items.
+
+    Case and punctuation do not count. In unspaced scripts each letter is a token, and two count as
+    one towards the limits. Rows with a null id are ignored on both sides, and so are items of under
+    ``min_item_tokens`` tokens, which any prose may hold. Repeated documents give one row. A Bloom
+    filter of the items' windows keeps nearly all windows of the documents from leaving their task.
     """
     canonicaliser = Canonicaliser()
     items = id_and_text(benchmark, item_col, item_text_col).where("id IS NOT NULL")
     items = items.groupBy("text").agg(F.min("id").alias("id"))
 
-    def fits_item(keys: np.ndarray, own_width: int, tokens: Ragged) -> np.ndarray:
-        fits = (np.minimum(tokens.sizes, width) == own_width) & (tokens.sizes >= min_item_tokens)
-        return np.repeat(fits, tokens.sizes)
+    def fits_item(keys: np.ndarray, own_width: int, tokens: Tokens) -> np.ndarray:
+        long_enough = tokens.values.sizes >= min_item_tokens * tokens.per_word()
+        fits = long_enough & (np.minimum(tokens.values.sizes, width) == own_width)
+        return np.repeat(fits, tokens.values.sizes)
 
-    expected = checkpoint_table(_windows(items, canonicaliser, range(1, width + 1), fits_item))
-    widths = {width} | {row.width for row in expected.select("width").distinct().collect()}
+    with scratch_tables(docs.sparkSession) as save:
+        windows = save(_windows(items, canonicaliser, range(1, width + 1), fits_item))
+        expected = checkpoint_table(_mark_shared(_one_of_each_form(windows), max_sharers))
+    kinds = expected.select("width", "is_seed").distinct().collect()
     may_match = BloomFilter(expected, F.col("key")).tester()
     texts = id_and_text(docs, id_col, text_col).where("id IS NOT NULL")
+    widths = {width} | {kind.width for kind in kinds}
     found = _windows(texts, canonicaliser, widths, lambda keys, *_: may_match(keys)).selectExpr(
         "key", "id AS doc", "position AS found_at", "slots AS found_slots", "names AS found_names"
     )
+    has_shared = not all(kind.is_seed for kind in kinds)
+    hits = _seed_and_extend(found, expected) if has_shared else _meet(found, expected)
 
-    def distinct(values: Column | str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(values))))
+    def at_least(positions: Column, words: int, of: Column) -> Column:
+        return F.size(positions) >= F.least(of, words * F.col("per_word"))
 
-    bindings = F.zip_with("slots", "found_slots", lambda own, other: F.xxhash64(own, other))
-    consistent = distinct(bindings) == distinct("slots")
-    consistent &= distinct("found_names") == distinct("names")
-    covered = distinct(F.expr("sequence(position, position + width - 1)"))
+    covered, own, tokens = F.col("covered"), F.col("own"), F.col("tokens")
+    specific = at_least(F.array_intersect(covered, own), min_tokens, F.size(own))
+    counts = (F.size(own) > 0) & specific & at_least(covered, min_tokens, tokens)
+    # Slots that stand close together lie in no window, so all that can be covered may be less.
+    whole = F.greatest("coverable", F.least(tokens, min_tokens * F.col("per_word")))
     return (
-        lookup(found, expected, ["key"], "inner")
-        .groupBy("doc", "id", "tokens", "is_template", F.expr("found_at - position"))
-        .agg(covered.alias("covered"), consistent.alias("consistent"))
-        .where(f"consistent AND covered >= least(tokens, {min_tokens})")
+        lookup(_consistent_occurrences(hits), _own_wording(expected), _ENTRY, "inner")
+        .where(counts | at_least(covered, min_shared_tokens, whole))
         .groupBy("doc", "id")
-        .agg(F.expr("max(covered / tokens)"), F.expr("bool_or(NOT is_template)"))
+        .agg(F.expr("max(size(covered) / tokens)"), F.expr("bool_or(NOT is_template)"))
         .toDF(id_col, item_col, "coverage", "verbatim")
     )
 
@@ -110,11 +128,77 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id
     return join_by_id(docs, id_col, ids, "left_anti")
 
 
+def _one_of_each_form(windows: DataFrame) -> DataFrame:
+    """The windows of the smallest item among those with the same windows and repeats of slots."""
+    in_order = F.expr("sort_array(collect_list((position, key, slots))) AS windows")
+    entries = windows.groupBy(_ENTRY).agg(in_order).withColumn("slots", F.flatten("windows.slots"))
+    form = F.expr("xxhash64(windows.key, transform(slots, slot -> array_position(slots, slot)))")
+    firsts = entries.groupBy(*_ENTRY[1:], form).agg(F.min("id").alias("id"))
+    return windows.join(firsts, _ENTRY, "left_semi")
+
+
+def _mark_shared(windows: DataFrame, max_sharers: int) -> DataFrame:
+    """Mark the windows that too many items share, and the seeds, which are joined with documents.
+
+    A shared window is a seed only for the smallest of its items, and for those that have no rarer.
+    """
+    sharing = windows.groupBy("key").agg(F.count_distinct("id"), F.min("id"))
+    rarity = F.row_number().over(Window.partitionBy(_ENTRY).orderBy("sharers", "position"))
+    is_shared = F.col("sharers") > max_sharers
+    is_seed = ~is_shared | (F.col("id") == F.col("first")) | (rarity == 1)
+    counted = lookup(windows, sharing.toDF("key", "sharers", "first"), ["key"], "inner")
+    marked = counted.withColumns({"is_shared": is_shared, "is_seed": is_seed})
+    return marked.drop("sharers", "first")
+
+
+def _meet(found: DataFrame, expected: DataFrame) -> DataFrame:
+    hits = lookup(found, expected, ["key"], "inner")
+    return hits.withColumn("offset", F.expr("found_at - position"))
+
+
+def _seed_and_extend(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """The hits of the seeds, and those of an item's other windows where a seed puts them."""
+    found = checkpoint_table(found)
+    seeded = _meet(found, expected.where("is_seed"))
+    others = expected.where("NOT is_seed")
+    due = lookup(seeded.select(_OCCURRENCE).distinct(), others, _ENTRY, "inner")
+    due = due.withColumn("found_at", F.expr("offset + position"))
+    return seeded.unionByName(due.join(found, ["doc", "key", "found_at"]))
+
+
+def _consistent_occurrences(hits: DataFrame) -> DataFrame:
+    """The occurrences whose slots are consistent, with the positions they have ``covered``."""
+
+    def count(lists: Column | str) -> Column:
+        return F.size(_distinct(lists))
+
+    bindings = F.zip_with("slots", "found_slots", lambda own, other: F.xxhash64(own, other))
+    consistent = (count(bindings) == count("slots")) & (count("found_names") == count("names"))
+    figures = _distinct(F.expr(_POSITIONS)).alias("covered"), consistent.alias("consistent")
+    return hits.groupBy(_OCCURRENCE).agg(*figures).where("consistent")
+
+
+def _own_wording(expected: DataFrame) -> DataFrame:
+    """For each entry, how many positions are ``coverable``, and those that are its ``own``."""
+    positions = _distinct(F.expr(_POSITIONS))
+    shared = _distinct(F.when(F.col("is_shared"), F.expr(_POSITIONS)))
+    return expected.groupBy(_ENTRY).agg(
+        F.max("per_word").alias("per_word"),
+        F.size(positions).alias("coverable"),
+        F.array_except(positions, shared).alias("own"),
+    )
+
+
+def _distinct(lists: Column | str) -> Column:
+    """An aggregate: the distinct values in all the lists."""
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
+
+
 def _windows(
     texts: DataFrame,
     canonicaliser: Canonicaliser,
     widths: Collection[int],
-    wanted: Callable[[np.ndarray, int, Ragged], np.ndarray],
+    wanted: Callable[[np.ndarray, int, Tokens], np.ndarray],
 ) -> DataFrame:
     """A row for each window that is ``wanted``, with its place and the values of its slots."""
 
@@ -122,7 +206,7 @@ def _windows(
         tokens, is_template, width, firsts, keys = windows
         rows = np.searchsorted(tokens.values.bounds, firsts, "right") - 1
         plain = [keys.view(np.int64), ids[rows], firsts - tokens.values.bounds[rows]]
-        plain += [tokens.values.sizes[rows], np.full(len(rows), width)]
+        plain += [tokens.values.sizes[rows], tokens.per_word()[rows], np.full(len(rows), width)]
         plain += [np.full(len(rows), is_template)]
         slots = [tokens.slots(firsts, width, kinds) for kinds in ([NUMBER, NAME, UNIT], [NAME])]
         return [*map(pa.array, plain), *slots]

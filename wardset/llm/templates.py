@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from wardset.llm.texts import (
     DIGIT,
     LETTER,
+    UNSPACED,
     UPPER,
     Ragged,
     TextBlock,
@@ -22,11 +23,12 @@ WORD, NUMBER, NAME, UNIT = range(4)
 # A window with fewer plain words fits too many texts to count as a template.
 MIN_PLAIN_WORDS = 3
 
-# English number words.
+# English number words and Chinese numerals.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen half
+    零 一 二 两 三 四 五 六 七 八 九 十 百 千 万 亿
 """
 
 # Units of length, area, mass, volume, time, money and others. A plural in -s is the same unit.
@@ -42,8 +44,8 @@ _UNITS = """
 """
 _IRREGULAR_PLURALS = {"inches": "inch", "feet": "foot"}
 
-# Letters that are a unit only after a number.
-_UNIT_LETTERS = "m g l s h"
+# Letters and Chinese characters that are a unit only after a number.
+_UNIT_LETTERS = "m g l s h 米 克 吨 升 秒 天 周 年 元"
 
 # Words that often open a sentence, where their capital does not make them a name.
 _COMMON_WORDS = """
@@ -58,10 +60,16 @@ _COMMON_WORDS = """
 
 
 class Tokens(NamedTuple):
-    """The tokens of a slice of texts: the hash of what each one says, and its kind."""
+    """The tokens of a slice of texts: the hash of what each says, its kind and its script."""
 
     values: Ragged
     kinds: np.ndarray
+    is_unspaced: np.ndarray
+
+    def per_word(self) -> np.ndarray:
+        """How many tokens make a word in each text. Two letters of an unspaced script make one."""
+        halves = self.values.holding(self.is_unspaced).reduce(dtype=np.int64)
+        return self.values.sizes / np.maximum(self.values.sizes - halves / 2, 0.5)
 
     def slots(self, firsts: np.ndarray, width: int, kinds: list[int]) -> pa.ListArray:
         """The values of the slots of these kinds in each window."""
@@ -82,7 +90,10 @@ class Windows(NamedTuple):
 
 
 class Canonicaliser:
-    """Cuts texts into lower-case words and numbers; punctuation and white space do not count."""
+    """Cuts texts into lower-case words and numbers; punctuation and white space do not count.
+
+    In scripts without blanks between words, such as Chinese and Thai, each letter is a token.
+    """
 
     def __init__(self):
         units = {unit + ending: unit for unit in _UNITS.split() for ending in ("", "s")}
@@ -100,7 +111,7 @@ class Canonicaliser:
 
         In a template, a token that starts with a digit or is a number word is a ``NUMBER``, a known
         unit is a ``UNIT``, and another word with a capital is a ``NAME``. Names that follow each
-        other with one blank or hyphen between them are one slot, and so are numbers.
+        other with at most a blank or hyphen between them are one slot, and so are numbers.
         """
         block, lower = TextBlock(texts), TextBlock(pc.utf8_lower(texts))
         starts, ends = _token_spans(block)
@@ -119,12 +130,14 @@ class Canonicaliser:
 
         between = block.data[starts - 1]
         adjoins = (starts == np.roll(ends, 1) + 1) & ((between == ord(" ")) | (between == ord("-")))
-        earlier = np.where(adjoins, np.roll(kinds, 1), WORD)
+        earlier = np.where(adjoins | (starts == np.roll(ends, 1)), np.roll(kinds, 1), WORD)
         after_number = np.flatnonzero(earlier == NUMBER)
         kinds[after_number[np.isin(values[after_number], self._unit_letters)]] = UNIT
         heads = np.flatnonzero((kinds != earlier) | (kinds == WORD) | (kinds == UNIT))
         merged = Ragged(np.add.reduceat(values, heads), np.searchsorted(heads, words.bounds))
-        return Tokens(words, np.full(len(values), WORD, np.uint8)), Tokens(merged, kinds[heads])
+        is_unspaced = initials & UNSPACED > 0
+        verbatim = Tokens(words, np.full(len(values), WORD, np.uint8), is_unspaced)
+        return verbatim, Tokens(merged, kinds[heads], is_unspaced[heads])
 
     def windows(
         self, texts: pa.Array, widths: list[int], wanted: Callable[..., np.ndarray]
@@ -135,7 +148,7 @@ class Canonicaliser:
             symbols = np.where(is_word, tokens.values.values, tokens.kinds.astype(np.uint64))
             for width in widths:
                 keys = window_hashes(symbols + is_template, width)
-                firsts = np.flatnonzero(wanted(keys, width, tokens.values))
+                firsts = np.flatnonzero(wanted(keys, width, tokens))
                 bounds = tokens.values.bounds
                 firsts = firsts[firsts + width <= bounds[np.searchsorted(bounds, firsts, "right")]]
                 if is_template:
@@ -149,7 +162,11 @@ def _token_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     inside, digits = block.having(LETTER | DIGIT), block.having(DIGIT)
     between = np.flatnonzero(digits[:-2] & digits[2:]) + 1
     inside[between[np.isin(block.data[between], list(b".,"))]] = True
-    return block.runs(inside)
+    starts, ends = block.runs(inside)
+    alone = np.flatnonzero(block.having(UNSPACED))
+    edges = np.union1d(alone, alone + 1)
+    cuts = edges[(block.data[edges] & 0xC0 != 0x80) & inside[edges] & inside[edges - 1]]
+    return tuple(np.insert(own, np.searchsorted(own, cuts), cuts) for own in (starts, ends))
 
 
 def _hashes(words: Sequence[str]) -> np.ndarray:

@@ -9,7 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SPACE, LETTER, UPPER, DIGIT = 1, 2, 4, 8
+SPACE, LETTER, UPPER, DIGIT, UNSPACED = 1, 2, 4, 8, 16
+
+# The Unicode blocks, from first to before last, of scripts that have no blanks between words.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan and Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x3005, 0x3100),  # Japanese kana
+    (0x3400, 0xA000),  # Chinese characters
+    (0xF900, 0xFB00),  # their compatibility forms
+    (0xFF66, 0xFFA0),  # half-width kana
+    (0x20000, 0x32400),  # rare Chinese characters
+)
 
 _SLICE_BYTES = 1 << 19
 _BYTES_PER_ROW = 256
@@ -196,5 +207,6 @@ def is_space(codes: np.ndarray) -> np.ndarray:
 def _classify(points: np.ndarray) -> np.ndarray:
     characters = points.view("U1")
     flags = SPACE * is_space(points) + DIGIT * np.char.isdecimal(characters)
-    flags += LETTER * np.char.isalpha(characters) + UPPER * np.char.isupper(characters)
+    unspaced = UNSPACED * (np.searchsorted(np.ravel(_UNSPACED_BLOCKS), points, "right") % 2)
+    flags += (LETTER + unspaced) * np.char.isalpha(characters) + UPPER * np.char.isupper(characters)
     return flags.astype(np.uint8)
