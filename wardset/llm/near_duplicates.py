@@ -5,9 +5,10 @@ shingles, their prefixes, meet. Sets of the same size and prefix pass or fail th
 so it is made once per pair of such groups, and only then are the members compared (Bouros et al.,
 "Spatio-textual similarity joins", 2012).
 
-To spread the work, groups whose prefixes meet are packed into blocks of bounded size. Spark pairs
-the blocks that share a prefix shingle, and a task filters, expands and verifies one pair of blocks
-at a time. However many copies a text has, no list of document pairs is ever shuffled.
+To spread the work, groups whose prefixes meet are packed into blocks of bounded size. Spark filters
+the pairs of groups by small summaries, and only the members of those that pass are sent to the task
+that expands and verifies their pair of blocks. The variants of a much-copied text, a kin, would
+nearly all pass, so their blocks are paired directly. No list of document pairs is ever shuffled.
 """
 
 import hashlib
@@ -21,15 +22,14 @@ from pyspark.sql import functions as F
 from wardset.functions.columns import named
 from wardset.llm.components import connected_components
 from wardset.llm.frames import expand_texts, id_and_text, join_by_id, keep_winners
+from wardset.llm.group_filter import NO_KIN, PREFIX, promising_blocks
 from wardset.llm.shingles import LINKS_SCHEMA, link_blocks, shingle_sets
-from wardset.operators.joins import lookup
+from wardset.operators.joins import lookup, union_all
 from wardset.sources.workspace import Save, checkpoint_table, scratch_tables
 
 # A set takes one place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 512
 
-_PREFIX = "slice(shared, 1, prefix_length)"
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -157,17 +157,17 @@ def _group_by_prefix(sets: DataFrame, percent: int) -> DataFrame:
         shared.join(sets.select("set_id", "first_id", "copies", "size"), "set_id")
         .withColumn("prefix_length", (_slack(percent) + 1 - unique).cast("int"))
         .where("prefix_length > 0")
-        .withColumn("group", F.xxhash64("size", F.expr(_PREFIX)))
+        .withColumn("group", F.xxhash64("size", F.expr(PREFIX)))
     )
 
 
 def _pack_blocks(grouped: DataFrame, percent: int, block_sets: int, save: Save) -> DataFrame:
-    """Give each set a ``block``: its ``family``, whether it is in its ``clique``, and a ``part``.
+    """Give each set a ``block``, whose sets have the same ``family``, ``kin`` and ``clique`` mark.
 
     A group's family is the smallest group that its prefix meets, so near copies mostly share one.
     A family that fills more than a block is dealt over as many parts as it needs.
     """
-    postings = grouped.selectExpr("group", f"{_PREFIX} AS prefix").distinct()
+    postings = grouped.selectExpr("group", f"{PREFIX} AS prefix").distinct()
     postings = postings.select("group", F.explode("prefix").alias("shingle"))
     smallest = postings.groupBy("shingle").agg(F.min("group").alias("family"))
     families = lookup(postings, smallest, ["shingle"], "inner")
@@ -179,12 +179,12 @@ def _pack_blocks(grouped: DataFrame, percent: int, block_sets: int, save: Save)
     crowded = related.groupBy("family").agg(parts, F.count("*").alias("sets")).where("parts > 1")
     crowded = save(crowded.drop("parts"))
     if crowded.isEmpty():
-        return related.selectExpr("*", "struct(family, false AS clique, 0L AS part) AS block")
+        return related.selectExpr("*", f"{NO_KIN}L AS kin", "false AS clique", "family AS block")
     marked = save(_mark_cliques(related, crowded, percent, save))
-    keys = ["family", "clique"]
+    keys = ["family", "kin", "clique"]
     dealt = lookup(marked, save(marked.groupBy(*keys).agg(parts).where("parts > 1")), keys)
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))).alias("part")
-    return dealt.withColumn("block", F.struct(*keys, part)).drop("clique", "parts")
+    part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
+    return dealt.withColumn("block", F.xxhash64(*keys, part)).drop("parts")
 
 
 def _mark_cliques(related: DataFrame, crowded: DataFrame, percent: int, save: Save) -> DataFrame:
@@ -193,6 +193,9 @@ def _mark_cliques(related: DataFrame, crowded: DataFrame, percent: int, save: Sa
     The core is the shingles that most of the family has. Two sets with ``a`` and ``b`` of its ``c``
     shingles share at least ``a + b - c``. If each set meets its half of the overlap that a link
     needs, every pair of them does, and they need not be compared with each other.
+
+    Sets that consist mostly of the core are its ``kin``. That is named by the core's least shingle,
+    so the variants of one text have the same kin even if they fell into several families.
     """
     cores = (
         lookup(related.select("family", "shared"), crowded, ["family"], "inner")
@@ -203,14 +206,20 @@ def _mark_cliques(related: DataFrame, crowded: DataFrame, percent: int, save: Sa
         .groupBy("family")
         .agg(F.collect_list("shingle").alias("core"))
     )
-    assured = 2 * F.size(F.array_intersect("core", "shared")).cast("long") - F.size("core")
-    close = F.isnotnull("core") & ((100 + percent) * assured >= 2 * percent * F.col("size"))
-    return lookup(related, save(cores), ["family"]).withColumn("clique", close).drop("core")
+    close = F.expr(f"{100 + percent} * (2L * common - size(core)) >= {2 * percent} * size")
+    is_kin = close | F.expr(f"100L * common >= {percent} * size")
+    marks = {
+        "kin": F.coalesce(F.when(is_kin, F.array_min("core")), F.lit(NO_KIN)),
+        "clique": F.isnotnull("core") & close,
+    }
+    with_cores = lookup(related, save(cores), ["family"])
+    with_cores = with_cores.withColumn("common", F.size(F.array_intersect("core", "shared")))
+    return with_cores.withColumns(marks).drop("core", "common")
 
 
 def _clique_links(blocked: DataFrame) -> DataFrame:
     """The links within cliques, in the form of ``link_blocks``, by counting alone."""
-    members = blocked.where("block.clique").select("family", "set_id", "first_id", "copies")
+    members = blocked.where("clique").select("family", "set_id", "first_id", "copies")
     cliques = members.groupBy("family").agg(
         F.sum("copies").alias("documents"), F.min("first_id").alias("root_id")
     )
@@ -219,29 +228,39 @@ def _clique_links(blocked: DataFrame) -> DataFrame:
 
 
 def _compared_links(blocked: DataFrame, percent: int, save: Save) -> DataFrame:
-    """The links in all pairs of blocks whose prefixes meet, except those within one clique."""
-    postings = save(blocked.selectExpr("block", f"explode({_PREFIX}) AS shingle").distinct())
-    postings = postings.withColumn("cell", F.struct("block.family", "block.clique"))
-    others = postings.toDF("other_block", "shingle", "other_cell")
-    # Cells are paired before their parts, so that the parts of a clique are never multiplied.
-    pairs = (
-        postings.join(others.drop("other_block").distinct(), "shingle")
-        .where("cell < other_cell OR (cell = other_cell AND NOT cell.clique)")
-        .join(others, ["shingle", "other_cell"])
-        .where("block <= other_block")
-        .select(F.array_distinct(F.array("block", "other_block")).alias("pair"))
-        .distinct()
-    )
-    sides = pairs.select("pair", F.posexplode("pair").alias("side", "block"))
+    """The links outside cliques. A set goes to one task for each ``partner`` block that it has."""
+    kindred = blocked.where(F.col("kin") != NO_KIN)
+    sides = [
+        blocked.where("NOT clique").withColumn("partner", F.col("block")),
+        lookup(kindred, _kindred_blocks(kindred, save), ["block"], "inner"),
+        lookup(blocked, promising_blocks(blocked, percent, save), ["block", "group"], "inner"),
+    ]
+    pair = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return (
-        lookup(sides, blocked.drop("family"), ["block"], "inner")
-        .withColumns({"pair": F.to_json("pair"), "is_right": F.col("side") == 1})
-        .drop("side", "block")
-        .groupBy("pair")
+        union_all(sides)
+        .withColumns({**pair, "is_right": F.col("block") > F.col("partner")})
+        .drop("family", "kin", "clique", "block", "partner")
+        .groupBy(*pair)
         .applyInArrow(lambda sets: link_blocks(sets, percent), LINKS_SCHEMA)
     )
 
 
+def _kindred_blocks(kindred: DataFrame, save: Save) -> DataFrame:
+    """Each ``block`` with every other ``partner`` of its kin whose prefixes meet its own."""
+    columns = "kin", f"explode({PREFIX}) AS shingle", "(family, clique) AS cell", "block"
+    postings = save(kindred.selectExpr(*columns).distinct())
+    others = postings.toDF("kin", "shingle", "other_cell", "partner")
+    # Cells are paired before their blocks, so that those of a clique are never multiplied.
+    return (
+        postings.join(others.drop("partner").distinct(), ["kin", "shingle"])
+        .where("cell != other_cell OR NOT cell.clique")
+        .join(others, ["kin", "shingle", "other_cell"])
+        .where("block != partner")
+        .select("block", "partner")
+        .distinct()
+    )
+
+
 def _outcomes(members: DataFrame, sets: DataFrame, links: DataFrame, save: Save) -> DataFrame:
     """Carry the component and the number of links of each set over to its documents."""
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
