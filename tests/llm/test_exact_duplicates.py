@@ -54,6 +54,12 @@ def test_the_summary_keeps_its_error_bound(table):
         assert count - len(numbers) / (counters + 1) <= summary.get(number, 0) <= count
 
 
+def test_the_summary_is_bounded_before_anything_is_shuffled(spark):
+    plan = plan_of(frequent_values(spark.range(5_000, numPartitions=40), "id", 9))
+    summary = plan[plan.index("BroadcastExchange") :]
+    assert "partial_collect_frequent_items" in summary and "hashpartitioning" not in summary
+
+
 def test_one_row_of_each_text_stays(table):
     docs = with_clashing_columns(table(TEXTS, *ROWS[:11]))
     kept = drop_exact_duplicates(docs)

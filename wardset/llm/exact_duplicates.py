@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardset.functions.columns import named
-from wardset.llm.frames import keep_winners, text_of
+from wardset.llm.frames import fresh_name, keep_winners, text_of
 from wardset.sources.workspace import checkpoint_table
 
-# Digests are small, so a partition of them holds far more rows than one task should sort.
-_SLICES = 64
+# The largest summary that Spark keeps.
+MAX_COUNTERS = 10_000
 
 
 def find_exact_duplicates(
@@ -29,11 +29,9 @@ def find_exact_duplicates(
         docs.select(named(id_col).alias("id"), text_digest(text_col).alias("digest"))
     )
     outcome = {"keep_id": F.min("id"), "group_size": F.count("*")}
-    candidates = frequent_values(digests, "digest", counters)
     winners = checkpoint_table(
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(*(value.alias(name) for name, value in outcome.items()))
+        frequent_values(digests, "digest", counters, outcome["keep_id"].alias("keep_id"))
+        .withColumnRenamed("counter", "group_size")
         .where(F.col("group_size") > max(1, digests.count() // (counters + 1)))
     )
     frequent = digests.join(F.broadcast(winners), "digest")
@@ -62,27 +60,23 @@ def text_digest(column: str) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(text_of(column), r"[\x20\x09-\x0D]+", " "), 256))
 
 
-def frequent_values(df: DataFrame, column: str, counters: int) -> DataFrame:
-    """A Misra-Gries summary of a column: at most ``counters`` values, each with a ``counter``.
-
-    A counter falls short of the true count by at most one in ``counters + 1`` of all rows, so every
-    more frequent value is listed. Each partition is summarised in a few slices, by hash, and the
-    summaries are merged as in Agarwal et al., "Mergeable Summaries" (2012).
-    """
-    if counters < 1:
-        raise ValueError("counters must be at least 1")
-    part = F.spark_partition_id().cast("long") * _SLICES + F.pmod(F.hash(named(column)), _SLICES)
-    rows = df.select(part.alias("part"), named(column).alias("value"))
-    counts = rows.groupBy("part", "value").agg(F.count("*").alias("counter"))
-    merged = _decrement(counts, counters).groupBy("value").agg(F.sum("counter").alias("counter"))
-    largest = merged.orderBy(F.desc("counter")).limit(counters + 1)
-    summary = _decrement(largest.withColumn("part", F.spark_partition_id()), counters)
-    return summary.select(F.col("value").alias(column), "counter")
+def frequent_values(df: DataFrame, column: str, counters: int, *figures: Column) -> DataFrame:
+    """At most ``counters`` values, among them all that fill over one in ``counters + 1`` rows.
 
+    Each comes with its exact ``counter`` and with the aggregates ``figures`` over its rows.
 
-def _decrement(counts: DataFrame, counters: int) -> DataFrame:
-    """Lower all counters of a part together until at most ``counters`` of them are positive."""
-    largest_first = Window.partitionBy("part").orderBy(F.desc("counter"))
-    whole_part = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    step = F.coalesce(F.nth_value("counter", counters + 1).over(whole_part), F.lit(0))
-    return counts.withColumn("counter", F.col("counter") - step).where("counter > 0")
+    Spark's ``freqItems`` is the Misra-Gries summary: a task holds ``counters`` counters, and a
+    value that finds none free lowers them all. One summary per core is shuffled and merged, however
+    large the table is. A second pass counts just the values that are left.
+    """
+    if not 1 <= counters <= MAX_COUNTERS:
+        raise ValueError(f"counters must be from 1 to {MAX_COUNTERS}")
+    # Bytes cannot be told apart in the summary, and a hash is smaller too.
+    hashed = F.xxhash64(named(column))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    support = 1 / min(counters + 0.5, MAX_COUNTERS)
+    summary = df.select(hashed.alias("hash")).coalesce(cores).freqItems(["hash"], support)
+    left = fresh_name()
+    candidates = summary.select(F.explode(summary.columns[0]).alias(left))
+    rows = df.join(F.broadcast(candidates), hashed == F.col(left), "left_semi")
+    return rows.groupBy(named(column)).agg(F.count("*").alias("counter"), *figures)
