@@ -1,13 +1,17 @@
 import base64
+import os
 import random
 import re
 import string
+from itertools import pairwise
+from math import inf
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.prose import TEXTS, by_id, plan_of, prose, with_clashing_columns
-from wardset.llm.secrets import scan_secrets
+from wardset.llm.secrets import DEFAULT_VOCABULARY, scan_secrets
 
 # All credentials in this file are made up for the tests and open nothing.
 KEY = "q7Zx9KfT2mWv8LpR4bYc6NhJ"
@@ -61,6 +65,30 @@ def test_digests_identifiers_and_words_are_no_random_keys(table):
     assert spans_of(table, harmless, known=[KEY]) == [[]] * len(harmless)
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_keys_of_one_case_are_found_at_every_length_as_by_brute_force(table, letters):
+    lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+    def is_key(key: str) -> bool:
+        tokens = [letter.encode() for letter in key]
+        while pairs := [(ranks.get(a + b, inf), at) for at, (a, b) in enumerate(pairwise(tokens))]:
+            rank, at = min(pairs)
+            if rank == inf:
+                break
+            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+        return len(key) < 2 * len(tokens) and sum(c in "aeiou" for c in key) < 0.4 * len(key)
+
+    rng, lengths = random.Random(0), (16, 24, 30, 31, 40)
+    keys = ["".join(rng.choices(letters, k=length)) for length in lengths for _ in range(200)]
+    found = list(map(bool, spans_of(table, keys)))
+    assert found == [is_key(key.lower()) for key in keys]
+    shortest, *longer = (sum(found[at : at + 200]) for at in range(0, len(keys), 200))
+    assert shortest >= 160 and min(longer) >= 180
+    words = ["ANTIDISESTABLISHMENTARIANISM", "Supercalifragilisticexpialidocious"]
+    assert spans_of(table, words) == [[], []]
+
+
 def test_odd_rows(table):
     long = prose(0, 200_000)
     rows = [(1, None), (2, ""), (None, f"token={KEY}"), (4, f"{long} {KEY}"), (4, f"{long} {KEY}")]

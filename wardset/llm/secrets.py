@@ -3,7 +3,7 @@
 import base64
 import os
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -11,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame
 
 from wardset.llm.frames import add_text_columns, text_of
@@ -46,11 +45,15 @@ _HARMLESS = re.compile(
     | [/_-]* (?: (?:[A-Z]?[a-z]+|[A-Z]+|[0-9]) [0-9]* [/_-]+ )++  # paths and snake_case names
       (?:[A-Z]?[a-z]+|[A-Z]+)? [0-9]*
     | [a-z]* (?:[A-Z][a-z]{2,}){2,} [0-9]*                        # camelCase names
-    | [A-Z]?[a-z]{1,30} | [A-Z]{1,31}                             # words the vocabulary lacks
     """,
     re.VERBOSE,
 )
 
+_WORD_SHAPE = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+# Words that the vocabulary lacks mostly have this share of vowels. Random letters have half of it.
+_VOWELS, _WORDLIKE_VOWEL_SHARE = "aeiou", 0.4
+
 
 @dataclass(frozen=True)
 class _Scanner:
@@ -60,12 +63,14 @@ class _Scanner:
     known: frozenset[str]
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
+    def _tokenize(self) -> Callable[[str], list[int]]:
+        import tiktoken
+
         entries = (line.split() for line in self.vocabulary.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         return tiktoken.Encoding(
             "secret scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        ).encode_ordinary
 
     def __call__(self, texts: pa.Array) -> list:
         found = [[] for _ in range(len(texts))]
@@ -82,9 +87,14 @@ class _Scanner:
     def _is_random(self, candidate: str) -> bool:
         if candidate in self.known or _HARMLESS.fullmatch(candidate):
             return False
+        if _WORD_SHAPE.fullmatch(candidate):
+            # Capitals alone would make any word tokenize badly.
+            candidate = candidate.lower()
+            if sum(map(candidate.count, _VOWELS)) >= _WORDLIKE_VOWEL_SHARE * len(candidate):
+                return False
         # Merging takes quadratic time, so a long string is tokenized in pieces.
         pieces = (candidate[start : start + 512] for start in range(0, len(candidate), 512))
-        tokens = sum(len(self._encoding.encode_ordinary(piece)) for piece in pieces)
+        tokens = sum(len(self._tokenize(piece)) for piece in pieces)
         return len(candidate) < self.max_chars_per_token * tokens
 
 
@@ -104,8 +114,9 @@ def scan_secrets(
 
     A tokenizer has long tokens for language and code but none for random keys. So a further
     ``random`` span marks each run of ``min_length`` or more key characters that has fewer than
-    ``max_chars_per_token`` characters per token. Digests, UUIDs, numbers, words, names in code and
-    the strings in ``known`` are exempt from that test.
+    ``max_chars_per_token`` characters per token. Digests, UUIDs, numbers, names in code and the
+    strings in ``known`` are exempt from that test. Letters cased like a word, of any length, take
+    it in lower case, and are exempt if they have as many vowels as a word.
 
     ``vocabulary`` is a tiktoken rank file on the machine that starts the job, by default
     ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``. The scan shuffles nothing.
