@@ -78,9 +78,9 @@ def fit_quality_model(
     """Learn which documents ``labels`` marks with 1 rather than 0.
 
     The model is fitted on at most ``max_rows`` labelled documents, picked by a hash of their ids.
-    Spark derives their features, and ``steps`` small batches of them adjust the model. Rows with a
-    null id or another label are ignored, and the labels of a repeated id are averaged. Without any
-    labelled document the model scores every text 0.5.
+    Spark derives their features, and ``steps`` small batches of them adjust the model, or as many
+    as it takes to use them all. Rows with a null id or another label are ignored, and the labels of
+    a repeated id are averaged. Without any labelled document the model scores every text 0.5.
     """
     rows = docs.select(
         named(id_col).alias("id"),
@@ -204,6 +204,7 @@ def _train(model: QualityModel, sample: pa.Table, steps: int) -> None:
     model.factors[:] = random.normal(0, 0.01, model.factors.shape)
     weight_squares = np.full_like(model.weights, 1e-3)
     factor_squares = np.full_like(model.factors, 1e-3)
+    steps = max(steps, -(-len(labels) // _BATCH_ROWS))
     visits = np.resize(random.permutation(len(labels)), (steps, _BATCH_ROWS))
     for batch in visits:
         starts = Ragged.of_sizes(np.repeat(all_features.bounds[batch], sizes[batch]), sizes[batch])

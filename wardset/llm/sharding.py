@@ -21,6 +21,9 @@ HASH_BITS = 60
 # A pass looks this many bits deeper than even buckets would need, which mostly makes it the last.
 _SPARE_BITS = 4
 
+# There is a partition for every so many bytes of text, so tasks do not grow with the corpus.
+_TASK_BYTES = 32 << 20
+
 
 def build_directory(
     docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text"
@@ -69,7 +72,10 @@ def assign_shards(
     shard fills several of those slots, and deeper ones share a slot, so one deep shard does not
     double the directory. A row that came after the directory and fits no shard gets null.
     """
-    shift = HASH_BITS - directory.count().bit_length()
+    shards, size = directory.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / _TASK_BYTES), min(shards, cores), 1)
+    shift = HASH_BITS - shards.bit_length()
     entries = directory.selectExpr(
         "shard_id",
         f"shiftleft(prefix, {HASH_BITS} - depth) AS first",
@@ -85,7 +91,7 @@ def assign_shards(
         .join(broadcast_if_few(entries), in_slot & in_shard, "left")
         .withColumn("shard_id", F.col(entry)["shard_id"])
         .drop(slot, entry)
-        .repartition("shard_id")
+        .repartition(tasks, "shard_id")
         .sortWithinPartitions("shard_id", key)
         .drop(key)
     )
