@@ -90,5 +90,14 @@ def test_each_stage_takes_odd_rows_itself(spark, table, source_without_documents
     assert_rows(result, [row + extras for case, row in ODD_ROWS.items() if case not in dropped])
 
 
+def test_mixing_thins_the_large_language_among_odd_rows_and_keeps_a_stray_one(spark, table):
+    rows = [(1_000 + n, CLEAN[n], "north" if n % 6 else "south", None, None) for n in CLEAN]
+    rows += [row for case, row in ODD_ROWS.items() if case != "long leak"]
+    docs = table(DOCUMENTS, *rows, (9, prose(9, 12, "east"), "east", None, None))
+    kept = values(corpus_pipeline.mix_domains(spark, with_clashing_columns(docs), ""), "doc_id")
+    assert 9 in kept and kept.count(4) in (0, 2) and kept.count(None) in (0, 2)
+    assert len(kept) == pytest.approx(50 * (1 + 5**0.7), rel=0.12)
+
+
 def test_an_empty_corpus_gives_no_shards(spark, source_without_documents):
     assert corpus_pipeline.run(spark, source_without_documents).isEmpty()

@@ -1,4 +1,6 @@
 import random
+from collections.abc import Iterator
+from itertools import product
 
 import pytest
 
@@ -138,6 +140,43 @@ def test_generated_variants_of_templated_items_are_found_once_each(table):
     assert_rows(found, [(n, n % 4, False) for n in range(400)])
 
 
+def test_template_matches_equal_brute_force(table):
+    rng = random.Random(0)
+    choices = {"name": ["Ann", "Bo", "Cy", "Di"], "number": ["1", "2", "3"], "unit": ["km", "kg"]}
+    kind_of = {value: kind for kind, own in choices.items() for value in own}
+
+    def template(tokens: list[str]) -> list[str]:
+        return [kind_of.get(token, token) for token in tokens]
+
+    def coverages(doc: list[str], item: list[str], read) -> Iterator[float]:
+        for shift in range(-len(item), len(doc)):
+            starts = range(max(-shift, 0), len(item) - 7)
+            hits = [at for at in starts if read(item[at:][:8]) == read(doc[at + shift :][:8])]
+            covered = {at + step for at in hits for step in range(8)}
+            bound = {(item[at], doc[at + shift]) for at in covered}
+            names = [value for _, value in bound if value in choices["name"]]
+            if len(covered) >= 13 and len(dict(bound)) + len(set(names)) == len(bound) + len(names):
+                yield len(covered) / len(item)
+
+    def varied(tokens: list[str], share: float) -> list[str]:
+        others = [rng.choice(choices.get(kind, [kind])) for kind in template(tokens)]
+        return [other if rng.random() < share else own for own, other in zip(tokens, others)]
+
+    def form(number: int) -> list[str]:
+        return [token for at in range(10) for token in (f"w{number}x{at}", rng.choice([*choices]))]
+
+    items = [varied(form(number), 1) for number in range(5)]
+    docs = [varied(rng.choice(items), n % 4 / 6)[rng.randrange(9) :] for n in range(400)]
+    expected = [
+        (n, number, max(found), any(coverages(doc, item, list)))
+        for (n, doc), (number, item) in product(enumerate(docs), enumerate(items))
+        if (found := [*coverages(doc, item, list), *coverages(doc, item, template)])
+    ]
+    assert len(expected) < 300 and {row[-1] for row in expected} == {True, False}
+    texts, questions = (list(enumerate(map(" ".join, rows))) for rows in (docs, items))
+    assert_rows(match_benchmark(table(TEXTS, *texts), table(ITEMS, *questions)), expected)
+
+
 def test_of_equally_covered_items_the_smallest_is_the_closest(table):
     rows = [(1, 7, 0.9, True), (1, 5, 0.9, False), (1, 2, 0.5, True)]
     matches = table("doc_id long, item_id long, coverage double, verbatim boolean", *rows)

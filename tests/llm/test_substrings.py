@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -15,11 +17,25 @@ def chunks(*texts: str, reach: int = 20) -> list[str]:
     return [block.data[start:end].tobytes().decode() for start, end in zip(starts, ends)]
 
 
+GEAR = [int(gear_hashes(np.array([byte]))[0]) for byte in range(256)]
+
+
+def plain_chunks(text: str, reach: int = 20) -> list[str]:
+    """Cut after each byte that ranks lowest within reach: blanks first, then whole characters."""
+    data, rolled, ranks = text.encode(), 0, []
+    for byte, following in zip(data, data[1:] + b"\n"):
+        rolled = (2 * rolled + GEAR[byte]) % 2**16
+        ranks.append((byte > 0x20, following & 0xC0 == 0x80, rolled // 4))
+    places = range(reach + 15, len(data) - reach)
+    cuts = [at + 1 for at in places if ranks[at] == min(ranks[at - reach : at + reach + 1])]
+    return [data[start:end].decode() for start, end in pairwise([0, *cuts, len(data)]) if data]
+
+
 def brute_force(rows: list[tuple], min_bytes: int = 100) -> list[tuple]:
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         rest = run = ""
-        for chunk in [*chunks(text), ""]:
+        for chunk in [*plain_chunks(text), ""]:
             if chunk and chunk in seen:
                 run += chunk
             else:
@@ -43,6 +59,7 @@ def test_the_hash_rolls_like_a_gear():
 def test_chunks_make_up_the_text_whatever_its_neighbours(texts, reach):
     apart = [chunks(text, reach=reach) for text in texts]
     assert ["".join(pieces) for pieces in apart] == texts
+    assert apart == [plain_chunks(text, reach) for text in texts]
     assert chunks(*texts, reach=reach) == sum(apart, [])
 
 
