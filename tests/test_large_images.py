@@ -38,7 +38,7 @@ def decode(spark, table):
 
 def test_the_square_read_in_strips_equals_that_of_the_whole_image(spark, decode):
     palette = png_chunk(b"PLTE", noise(1, 256, 3).tobytes())
-    shapes = [(901, 450, 1), (450, 677, 3), (449, 449, 4), (7, 40_000, 2), (250_000, 1, 1)]
+    shapes = [(901, 450, 1), (450, 677, 3), (449, 449, 4), (70, 3_000, 2), (250_000, 1, 1)]
     files = [png_bytes(noise(*shape)) for shape in shapes]
     files += [
         png_bytes(noise(700, 501, 3), interlaced=True),
@@ -48,9 +48,12 @@ def test_the_square_read_in_strips_equals_that_of_the_whole_image(spark, decode)
         *(jpeg_bytes(spark, noise(610, 480, channels)) for channels in (1, 3)),
         flat_progressive_jpeg(512),
     ]
-    for square, whole in zip(decode(files, square=224), decode(files), strict=True):
-        assert square.shape == (224, 224, whole.shape[2])
-        np.testing.assert_allclose(pixels.model_input(square), pixels.model_input(whole), atol=0.01)
+    wholes = decode(files)
+    assert min(whole.size for whole in wholes) > 200_000
+    for squares in decode(files, square=224), decode(files, square=224, max_bytes=200_000)[:-1]:
+        for square, whole in zip(squares, wholes):
+            assert square.shape == (224, 224, whole.shape[2])
+            np.testing.assert_allclose(*map(pixels.model_input, (square, whole)), atol=0.01)
 
 
 def test_a_file_that_is_cut_off_below_the_square_is_still_unreadable(spark, decode):

@@ -43,8 +43,8 @@ def jvm_decoder(
     header, and one that needs over ``max_bytes`` gives null, like a damaged file.
 
     With ``square``, a large image comes back already resized to that shorter side and cut to its
-    centre, as by ``pixels.resize`` and ``pixels.center_crop``. It is read strip by strip, so only
-    32 of its rows count against ``max_bytes``. The exception is a progressive JPEG, which the
+    centre, as by ``pixels.resize`` and ``pixels.center_crop``. It can be read strip by strip, so
+    only 32 of its rows count against ``max_bytes``. The exception is a progressive JPEG, which the
     codec must hold whole, at two bytes a sample.
     """
     if not 0 < max_bytes < 1 << 31:
