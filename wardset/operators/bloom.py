@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 128 million bits: few false hits up to 15 million keys, and ever more beyond them.
-MAX_WORDS = 1 << 21
+MAX_WORDS, _KEYS_PER_WORD = 1 << 21, 7
 
 # A key sets three bits of one word. Its low bits choose the word and these fields the bits.
 _BIT_FIELDS = (58, 52, 46)
@@ -17,7 +17,9 @@ class BloomFilter:
     """A set of 64-bit hashes that may wrongly claim a hash but never misses one."""
 
     def __init__(self, df: DataFrame, hashes: Column, max_words: int = MAX_WORDS):
-        self._size = min(1 << df.count().bit_length(), 1 << max_words.bit_length() - 1)
+        keys = df.count()
+        self._size = min(1 << keys.bit_length(), 1 << max_words.bit_length() - 1)
+        self.is_crowded = keys > _KEYS_PER_WORD * self._size
         by_word = df.groupBy(self._word(hashes).alias("_bloom_word"))
         self._words = by_word.agg(F.bit_or(_bits(hashes)).alias("_bloom_bits"))
 

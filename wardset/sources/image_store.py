@@ -1,5 +1,6 @@
 """Image stores: a table with one row per file, or a nested folder of files."""
 
+import logging
 import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from wardset.operators.bloom import BloomFilter
 from wardset.sources.filesystem import SharedPath
 from wardset.sources.sizes import spread, will_broadcast
 
+log = logging.getLogger(__name__)
+
 # Files are read and passed on in groups this small, because one can have many megabytes.
 _FILES_PER_BATCH = 64
 
@@ -56,8 +59,10 @@ class ImageTable:
 
     def _likely_files(self, images: DataFrame) -> DataFrame:
         """The wanted files and a few others, picked during the scan."""
-        files = self.files.select("path", "content")
-        return BloomFilter(images, F.xxhash64("path")).thin(files, F.xxhash64("path"))
+        wanted = BloomFilter(images, F.xxhash64("path"))
+        if wanted.is_crowded:
+            log.warning("Too many paths to pick their files well; use the store of bucket_images")
+        return wanted.thin(self.files.select("path", "content"), F.xxhash64("path"))
 
 
 @dataclass(frozen=True)
