@@ -143,11 +143,12 @@ class DatabaseBuild(CohortExtract):
         The stays cut the other tables and come first. Then all else runs beside the image model.
         """
         raw_tables = {table for name in self for table in _sources(name)}
+        run_concurrently(self.spark, self.source.listing, raw_tables)
         steps = [self.source.signature]
         if not is_saved_database(self.spark, self.folder):
             # A first build reads every table, so they may as well be opened side by side.
             steps.append(self.source.__getitem__)
-        run_concurrently(self.spark, lambda table: [step(table) for step in steps], raw_tables)
+        run_together(self.spark, *(partial(step, table) for step in steps for table in raw_tables))
         run_together(
             self.spark,
             *(partial(self.__getitem__, name) for name in ("icustays", "d_items") if name in self),
@@ -210,10 +211,10 @@ class DatabaseBuild(CohortExtract):
     def _count_orphan_findings(self) -> int:
         """The published count while the findings stand, which spares reading the raw ones."""
         table = saved_table(self.spark, self.folder, "findings")
-        if is_saved_database(self.spark, self.folder):
+        stands = table.has_tag(settings_tag(self._inputs("findings")))
+        if stands and is_saved_database(self.spark, self.folder):
             published = read_manifest(self.spark, self.folder)
-            is_published = published["tables"].get("findings") == table.version
-            if is_published and table.has_tag(settings_tag(self._inputs("findings"))):
+            if published["tables"].get("findings") == table.version:
                 return published["orphan_findings"]
         return self.report_orphan_findings()
 
