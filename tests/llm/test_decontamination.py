@@ -148,7 +148,7 @@ def test_template_matches_equal_brute_force(table):
     def template(tokens: list[str]) -> list[str]:
         return [kind_of.get(token, token) for token in tokens]
 
-    def coverages(doc: list[str], item: list[str], read) -> Iterator[float]:
+    def occurrences(doc: list[str], item: list[str], read) -> Iterator[tuple[float, bool]]:
         for shift in range(-len(item), len(doc)):
             starts = range(max(-shift, 0), len(item) - 7)
             hits = [at for at in starts if read(item[at:][:8]) == read(doc[at + shift :][:8])]
@@ -156,7 +156,7 @@ def test_template_matches_equal_brute_force(table):
             bound = {(item[at], doc[at + shift]) for at in covered}
             names = [value for _, value in bound if value in choices["name"]]
             if len(covered) >= 13 and len(dict(bound)) + len(set(names)) == len(bound) + len(names):
-                yield len(covered) / len(item)
+                yield len(covered) / len(item), all(own == other for own, other in bound)
 
     def varied(tokens: list[str], share: float) -> list[str]:
         others = [rng.choice(choices.get(kind, [kind])) for kind in template(tokens)]
@@ -168,9 +168,9 @@ def test_template_matches_equal_brute_force(table):
     items = [varied(form(number), 1) for number in range(5)]
     docs = [varied(rng.choice(items), n % 4 / 6)[rng.randrange(9) :] for n in range(400)]
     expected = [
-        (n, number, max(found), any(coverages(doc, item, list)))
+        (n, number, *max(found))
         for (n, doc), (number, item) in product(enumerate(docs), enumerate(items))
-        if (found := [*coverages(doc, item, list), *coverages(doc, item, template)])
+        if (found := [*occurrences(doc, item, list), *occurrences(doc, item, template)])
     ]
     assert len(expected) < 300 and {row[-1] for row in expected} == {True, False}
     texts, questions = (list(enumerate(map(" ".join, rows))) for rows in (docs, items))

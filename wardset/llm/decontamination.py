@@ -46,7 +46,7 @@ def match_benchmark(
     one occurrence. It counts if it covers ``min_tokens`` tokens or the whole item, and if its slots
     are consistent: a value that the item repeats is replaced by one value throughout, and different
     names stay different. ``coverage`` is the share of the item in the best occurrence, and
-    ``verbatim`` tells whether any occurrence has the item's own values.
+    ``verbatim`` tells whether that one has the item's own values.
 
     Wording that over ``max_sharers`` items share, such as an instruction, points to none of them.
     An occurrence must cover ``min_tokens`` of an item's other tokens, or all of them, unless it
@@ -93,7 +93,8 @@ def match_benchmark(
         lookup(_consistent_occurrences(hits), _own_wording(expected), _ENTRY, "inner")
         .where(counts | at_least(covered, min_shared_tokens, whole))
         .groupBy("doc", "id")
-        .agg(F.expr("max(size(covered) / tokens)"), F.expr("bool_or(NOT is_template)"))
+        .agg(F.expr("max((size(covered) / tokens, verbatim)) AS best"))
+        .select("doc", "id", "best.*")
         .toDF(id_col, item_col, "coverage", "verbatim")
     )
 
@@ -175,7 +176,8 @@ def _consistent_occurrences(hits: DataFrame) -> DataFrame:
     bindings = F.zip_with("slots", "found_slots", lambda own, other: F.xxhash64(own, other))
     consistent = (count(bindings) == count("slots")) & (count("found_names") == count("names"))
     figures = _distinct(F.expr(_POSITIONS)).alias("covered"), consistent.alias("consistent")
-    return hits.groupBy(_OCCURRENCE).agg(*figures).where("consistent")
+    verbatim = F.expr("bool_and(slots = found_slots) AS verbatim")
+    return hits.groupBy(_OCCURRENCE).agg(*figures, verbatim).where("consistent")
 
 
 def _own_wording(expected: DataFrame) -> DataFrame:
