@@ -113,10 +113,12 @@ def test_shared_wording_does_not_multiply_documents_by_items(table):
     items = [(n, f"{instruction} {prose(f'question {n}', 4 + n % 20)}") for n in range(300)]
     items += [(n, f"{passage} {prose(f'question {n}', 15)}") for n in range(300, 320)]
     rows = [(n, f"{instruction} {prose(n, 30) * (n % 2)}") for n in range(500)]
+    items += [(n, f"{prose('sums', 18)} what is {n} plus 7") for n in range(400, 420)]
+    rows += [(504, prose("sums", 18)), (505, f"{prose('sums', 18)} what is 1 plus 2")]
     rows += [(500, items[40][1]), (501, items[59][1]), (502, prose("question 59", 23))]
     found = match_benchmark(table(TEXTS, *rows, (503, passage)), table(ITEMS, *items))
     expected = [(500, 40, 1), (501, 59, 1), (502, 59, 23 / 41), (503, 300, 60 / 75)]
-    assert_rows(found.drop("verbatim"), expected)
+    assert_rows(found.drop("verbatim"), [*expected, (505, 400, 1)])
 
 
 def test_generated_variants_of_templated_items_are_found_once_each(table):

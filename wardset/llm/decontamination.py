@@ -70,7 +70,8 @@ def match_benchmark(
 
     with scratch_tables(docs.sparkSession) as save:
         windows = save(_windows(items, canonicaliser, range(1, width + 1), fits_item))
-        expected = checkpoint_table(_mark_shared(_one_of_each_form(windows), max_sharers))
+        distinct = _one_of_each_form(windows)
+        expected = checkpoint_table(_mark_shared(distinct, windows, max_sharers))
     kinds = expected.select("width", "is_seed").distinct().collect()
     may_match = BloomFilter(expected, F.col("key")).tester()
     texts = id_and_text(docs, id_col, text_col).where("id IS NOT NULL")
@@ -138,12 +139,12 @@ def _one_of_each_form(windows: DataFrame) -> DataFrame:
     return windows.join(firsts, _ENTRY, "left_semi")
 
 
-def _mark_shared(windows: DataFrame, max_sharers: int) -> DataFrame:
+def _mark_shared(windows: DataFrame, of_all_items: DataFrame, max_sharers: int) -> DataFrame:
     """Mark the windows that too many items share, and the seeds, which are joined with documents.
 
     A shared window is a seed only for the smallest of its items, and for those that have no rarer.
     """
-    sharing = windows.groupBy("key").agg(F.count_distinct("id"), F.min("id"))
+    sharing = of_all_items.groupBy("key").agg(F.count_distinct("id"), F.min("id"))
     rarity = F.row_number().over(Window.partitionBy(_ENTRY).orderBy("sharers", "position"))
     is_shared = F.col("sharers") > max_sharers
     is_seed = ~is_shared | (F.col("id") == F.col("first")) | (rarity == 1)
