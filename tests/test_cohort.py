@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, values
 from wardset.operators import cohort
 from wardset.operators.groups import earliest_per_group, latest_per_entity
+from wardset.operators.ranking import sort_table
 
 START = datetime(2150, 1, 1)
 DETAILS = """
@@ -73,7 +74,7 @@ def test_limit_keeps_the_smallest_keys(spark, limit, size):
 
 def test_sorting_spreads_a_hot_key_and_keeps_the_order(spark, large_scale):
     rows = spark.range(4000).select(F.least("id", F.lit(100)).alias("key"))
-    ordered = cohort.sort_table(rows, ["key"])
+    ordered = sort_table(rows, ["key"])
     assert [row.key for row in ordered.collect()] == values(rows, "key")
     assert max(values(ordered.groupBy(F.spark_partition_id()).count(), "count")) < 1500
 
