@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql, assert_rows, values
 from wardset.clinical import build
@@ -15,7 +16,7 @@ from wardset.clinical.database import Database
 from wardset.clinical.schema import SOURCE_TABLES
 from wardset.clinical.settings import Settings
 from wardset.plans import extraction_sql
-from wardset.plans.database import append_deliveries
+from wardset.plans.database import append_deliveries, compact_database
 from wardset.sources import saved
 from wardset.sources.tables import Source
 
@@ -98,6 +99,21 @@ def test_only_gained_files_with_the_same_columns_are_appended(spark, tmp_path, m
     assert update() == ([(2, "2"), (3, "1"), (4, "2"), (5, "late")], 1)
 
 
+def test_compaction_merges_small_parts_and_deliveries_go_on(spark, tmp_path):
+    folder = str(tmp_path / "db")
+
+    def take_in(codes: range) -> DataFrame:
+        deliver(pa.table({"itemid": codes}), tmp_path / "d_items", str(codes.start))
+        return append_deliveries(spark, str(tmp_path), folder, ITEMS_ONLY)
+
+    for codes in range(5_000), range(5_000, 5_001), range(5_001, 5_002):
+        take_in(codes)
+    assert_rows(compact_database(spark, folder), [("d_items", 2)])
+    with unreadable(list((tmp_path / "d_items").iterdir())):
+        assert_rows(take_in(range(5_002, 5_005)), [("d_items", 5_005, 3, 0)])
+    assert values(Database.load(spark, folder)["d_items"], "itemid") == list(range(5_005))
+
+
 def test_a_file_that_arrives_after_the_listing_waits_for_the_next_update(spark, tmp_path):
     deliver(pa.table({"itemid": [1]}), tmp_path / "d_items", "a")
     source = Source(spark, str(tmp_path))

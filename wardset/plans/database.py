@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.clinical.build import CachedVectors, ComputedVectors, DatabaseBuild, StudyVectors
-from wardset.clinical.database import Database, is_saved_database, read_manifest, saved_table
+from wardset.clinical.database import (
+    Database,
+    is_saved_database,
+    publish,
+    read_manifest,
+    saved_table,
+)
 from wardset.clinical.extract import CohortExtract, open_database
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.snapshot import database_before
@@ -16,6 +22,7 @@ from wardset.operators.joins import stack_tables
 from wardset.operators.profiling import count_additions, count_changes, profile_table
 from wardset.operators.splits import split_cutoffs
 from wardset.session import run_concurrently
+from wardset.sources.tables import literal_table
 from wardset.sources.workspace import output_folder
 
 # A variant without the imaging tables: older patients with shorter stays, and nearly all columns.
@@ -93,6 +100,22 @@ def append_deliveries(
     return changes.drop("rows_before").select("*", *cutoffs)
 
 
+def compact_database(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the small parts that deliveries have added to a saved database; list the parts left.
+
+    No row changes, and later deliveries are appended as before.
+    """
+    db, manifest = Database.load(spark, source), read_manifest(spark, source)
+    tables = {name: saved_table(spark, source, name) for name in db}
+    if any(tables[name].version != version for name, version in manifest["tables"].items()):
+        raise ValueError(f"{source} has an unfinished update; run append_deliveries first")
+    parts = run_concurrently(spark, lambda name: tables[name].compact(), tables)
+    cutoffs = db.cutoffs if manifest["cutoffs"] else None
+    publish(spark, source, db, cutoffs, orphan_findings=manifest.get("orphan_findings"))
+    rows = [{"table_name": name, "parts": count} for name, count in parts.items()]
+    return literal_table(spark, rows, "table_name string, parts int")
+
+
 def rebuild_with_settings(
     spark: SparkSession,
     source: str,

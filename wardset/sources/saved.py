@@ -143,6 +143,20 @@ class SavedTable:
             merged = self._combine(parts[kept:], df.schema, key).hint("rebalance")
             self._write(merged, parts[:kept], key, tag)
 
+    def compact(self) -> int:
+        """Merge the newest parts, which ``extend`` lets pile up, and return how many are left.
+
+        The rows and the tag stay the same. Two parts are left alone, and so is any that is larger
+        than all newer ones.
+        """
+        record = self._versions.record()
+        parts, key = record["parts"], record["key"]
+        if len(parts) > 2:
+            kept = self._parts_to_keep(parts)
+            merged = self._combine(parts[kept:], StructType.fromJson(record["schema"]), key)
+            parts = self._write(merged.hint("rebalance"), parts[:kept], key, record["tag"])
+        return len(parts)
+
     def superseded(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to remove."""
         record = self._versions.record() or {"version": "", "parts": []}
