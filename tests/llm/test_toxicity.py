@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import values
 from tests.llm.prose import TEXTS, plan_of, prose, with_clashing_columns, words
+from wardset.llm.class_grams import evidence
 from wardset.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardset.operators.bloom import BloomFilter
 
@@ -85,7 +86,7 @@ class PlainModels:
         seen = self.texts[label][gram], self.texts[1 - label][gram]
         due = 3 * self.sizes[label] / (3 * self.sizes[label] + self.sizes[1 - label])
         g = 2 * sum(n * math.log(n / sum(seen) / p) for n, p in zip(seen, (due, 1 - due)) if n)
-        return g if seen[0] > due * sum(seen) and g > 5 else 0
+        return g if seen[0] > max(due * sum(seen), 1) and g > 5 else 0
 
     def trust(self, gram: tuple) -> float:
         parts = (max(self.evidence(gram[1:], c), self.evidence(gram[:-1], c)) for c in (0, 1))
@@ -164,6 +165,11 @@ def test_a_phrase_of_ordinary_words_is_learned(table):
     assert alarms[True] >= 98 and alarms[False] <= 2
 
 
+def test_one_text_is_no_evidence_even_for_a_very_rare_class():
+    once, twice = evidence(np.array([[0, 0], [1, 2]]), (100_000, 100), min_factor=3)
+    assert once == 0 and twice > 5
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(table, model, large_scale):
     odd = [(1, None), (None, ""), (2, "?!"), (3, "plagg"), (3, "plagg"), (3, prose(0, 20_000))]
     docs = with_clashing_columns(table(TEXTS, *odd, *((n, text_for(n)) for n in range(400, 440))))

@@ -13,7 +13,7 @@ from wardset.llm.frames import expand_in_parts, expand_texts
 from wardset.llm.kneser_ney import CLASSES
 from wardset.llm.texts import Ragged, TextBlock, scramble
 from wardset.operators.bloom import BloomFilter
-from wardset.operators.joins import lookup
+from wardset.operators.joins import lookup, union_all
 from wardset.sources.sizes import estimated_bytes
 from wardset.sources.workspace import Save
 
@@ -68,7 +68,11 @@ def trusted_grams(
     ``sizes`` are the numbers of ordinary and of toxic texts. An n-gram's trust rises from 0 to 1
     with the evidence that it has beyond ``min_evidence`` and beyond that of its context and suffix.
     """
-    telling = save(_evidence_of_all(examples, sizes, order, min_evidence, min_factor))
+    levels = []
+    for length in range(1, order + 1):
+        is_part = BloomFilter(levels[-1], F.col("gram")).tester() if levels else None
+        levels.append(save(_weighed(examples, length, is_part, sizes, min_evidence, min_factor)))
+    telling = save(union_all(levels).where(F.abs("evidence") > min_evidence))
     grams = _described(examples, order, BloomFilter(telling, F.col("gram")).tester())
     for part in ("gram", "context", "suffix"):
         grams = lookup(grams, telling.toDF(part, f"of_{part}"), [part])
@@ -88,21 +92,30 @@ def evidence(texts: np.ndarray, sizes: tuple[int, int], min_factor: float) -> np
     """The G statistic for one class having an n-gram over ``min_factor`` times as often.
 
     ``texts`` has a row per class with its number of texts that hold each n-gram. Evidence for the
-    toxic class is positive, and that for the ordinary one negative.
+    toxic class is positive, and that for the ordinary one negative. One text alone is none, however
+    rare its class is.
     """
     both, result = texts.sum(axis=0), np.zeros(texts.shape[1])
     for label, sign in enumerate((-1, 1)):
         due = min_factor * sizes[label] / (min_factor * sizes[label] + sizes[1 - label])
-        above = np.flatnonzero(texts[label] > due * both)
+        above = np.flatnonzero(texts[label] > np.maximum(due * both, 1))
         for seen, share in (texts[label, above], due), (texts[1 - label, above], 1 - due):
             result[above] += 2 * sign * seen * np.log(np.maximum(seen, 1) / (share * both[above]))
     return result
 
 
-def _evidence_of_all(
-    examples: DataFrame, sizes: tuple[int, int], order: int, min_evidence: float, min_factor: float
+def _weighed(
+    examples: DataFrame,
+    length: int,
+    is_part: Test | None,
+    sizes: tuple[int, int],
+    min_evidence: float,
+    min_factor: float,
 ) -> DataFrame:
-    """Count the texts of every ``gram``, and keep those whose ``evidence`` exceeds the least.
+    """The ``evidence`` of each ``gram`` of one length whose texts could give enough of it.
+
+    An n-gram is in no more texts of a class than its context and its suffix. So unless both are in
+    the result for one token less, which ``is_part`` tests, it need not be counted.
 
     Most n-grams occur once, and a row for each would outweigh the texts. So they travel in lists,
     one per range of keys, with toxic texts counted upwards and ordinary ones downwards.
@@ -112,9 +125,13 @@ def _evidence_of_all(
 
     def lists(rows: pa.RecordBatch) -> Iterator[list]:
         for label in pc.unique(rows["label"]).to_pylist():
-            keys = gram_keys(rows["text"].filter(pc.equal(rows["label"], label)), order)
-            per_text = Ragged(keys.values.ravel(), keys.bounds * order).distinct()[0].values
-            grams, texts = np.unique(per_text[per_text != EMPTY], return_counts=True)
+            keys = gram_keys(rows["text"].filter(pc.equal(rows["label"], label)), length)
+            wanted = keys.values[:, -1] != EMPTY
+            if is_part:
+                ends_part = is_part(np.ascontiguousarray(keys.values[:, -2]))
+                wanted &= ends_part & np.roll(ends_part, 1)
+            per_text = keys.holding(keys.values[:, -1]).where(wanted).distinct()[0]
+            grams, texts = np.unique(per_text.values, return_counts=True)
             used, lengths = np.unique((grams >> 32) * ranges >> 32, return_counts=True)
             columns = grams.view(np.int64), (texts * (2 * label - 1)).astype(np.int16)
             yield [used.view(np.int64), *(Ragged.of_sizes(c, lengths).to_arrow() for c in columns)]
@@ -123,11 +140,13 @@ def _evidence_of_all(
         grams, slots = np.unique(Ragged.from_arrow(lists["grams"]).values, return_inverse=True)
         signed = Ragged.from_arrow(lists["texts"]).values
         texts = np.array([np.bincount(slots, np.maximum(sign * signed, 0)) for sign in (-1, 1)])
-        found = evidence(texts, sizes, min_factor)
-        return pa.table({"gram": grams, "evidence": found}).filter(np.abs(found) > min_evidence)
+        alone = (evidence(texts * only[:, None], sizes, min_factor) for only in np.eye(2))
+        found = pa.table({"gram": grams, "evidence": evidence(texts, sizes, min_factor)})
+        return found.filter(np.maximum(*map(np.abs, alone)) > min_evidence)
 
     packed = expand_in_parts(examples, lists, "range long, grams array<long>, texts array<short>")
-    return packed.groupBy("range").applyInArrow(weigh, "gram long, evidence double")
+    by_range = packed.repartition(ranges, "range").groupBy("range")
+    return by_range.applyInArrow(weigh, "gram long, evidence double")
 
 
 def _described(examples: DataFrame, order: int, is_listed: Test) -> DataFrame:

@@ -48,7 +48,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks with 1 (toxic) or 0 (ordinary).
 
-    Every n-gram of up to ``order`` words is counted in both classes. Chance differences in
+    Every n-gram of up to ``order`` words is weighed in both classes. Chance differences in
     thousands of neutral ones would drown a few insults, so each is shrunk towards the backoff
     counts that the classes share. It keeps the more of its own counts the further its evidence
     exceeds ``min_evidence``, and that of its parts. Evidence is the G statistic for one class
