@@ -60,6 +60,7 @@ STATEMENTS = {
     "ventilation_risk_status": audits_sql.VENTILATION_RISK,
     "pneumonia_follow_up_status": audits_sql.PNEUMONIA_FOLLOW_UP,
     "split_patient_overlap": audits_sql.PATIENT_OVERLAP,
+    "late_entries_by_split": audits_sql.LATE_ENTRIES,
     "evaluate_ventilation": evaluation_sql.VENTILATION_METRICS,
     "evaluate_pneumonia": evaluation_sql.PNEUMONIA_METRICS,
     "evaluate_procedure_links": evaluation_sql.LINK_METRICS,

@@ -83,3 +83,12 @@ def test_a_split_of_a_table_can_be_read_alone(spark, hospital, tmp_path):
     expected = counts.where("table_name = 'chartevents' AND split = 'train'").first().row_count
     [folder] = tmp_path.glob("chartevents/*/split=train")
     assert spark.read.parquet(str(folder)).count() == expected > 0
+
+
+def test_a_row_that_was_entered_late_goes_to_the_split_in_which_it_became_known(table):
+    val, test = START + timedelta(days=1), START + timedelta(days=2)
+    cases = [(START, START, "train"), (START, None, "train"), (START, val, "val")]
+    cases += [(START, test, "test"), (val, START, "val"), (None, START, None)]
+    rows = table("time timestamp_ntz, entered timestamp_ntz", *(case[:2] for case in cases))
+    found = splits.temporal_split(rows, "time", splits.Cutoffs(val, test), recorded="entered")
+    assert_rows(found, cases)

@@ -95,12 +95,20 @@ def approx_cutoffs(
 
 
 def temporal_split(
-    df: DataFrame, time: str, cutoffs: Cutoffs, untimed: str | None = None
+    df: DataFrame,
+    time: str,
+    cutoffs: Cutoffs,
+    untimed: str | None = None,
+    recorded: str | None = None,
 ) -> DataFrame:
-    """Add ``split``: train, val or test by each row's time, or ``untimed`` if it has none."""
-    moment = F.col(time)
+    """Add ``split``: train, val or test by each row's time, or ``untimed`` if it has none.
+
+    With a column of ``recorded`` times, a row that was entered late goes to the split in which it
+    became known.
+    """
+    moment = F.greatest(time, recorded) if recorded else F.col(time)
     split = (
-        F.when(moment.isNull(), F.lit(untimed))
+        F.when(F.isnull(time), F.lit(untimed))
         .when(moment < timestamp_literal(cutoffs.val), "train")
         .when(moment < timestamp_literal(cutoffs.test), "val")
         .otherwise("test")

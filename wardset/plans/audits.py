@@ -1,15 +1,18 @@
 """Jobs that show where the labels and the split say less than they seem to."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardset.clinical.extract import CohortExtract, open_database
+from wardset.clinical.schema import RECORDING_TIMES
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import PNEUMONIA, VENTILATION, timed_studies
-from wardset.functions.times import timestamp_literal
-from wardset.operators.joins import lookup
+from wardset.functions.times import timestamp_literal, whole_seconds
+from wardset.operators.annotations import table_keys
+from wardset.operators.joins import lookup, stack_tables
 from wardset.operators.labels import align_labels, is_positive
 from wardset.operators.splits import SPLITS, temporal_split
 from wardset.operators.temporal import count_open_intervals, flag_future_self
@@ -95,6 +98,33 @@ def split_patient_overlap(
     )
 
 
+def late_entries_by_split(
+    spark: SparkSession, source: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Count the events by the split in which they happened and that in which they were known.
+
+    Where the two differ, a split by event time lets a model see rows that nobody had yet entered.
+    ``max_delay_seconds`` is the longest wait for an entry, null if none has a recording time.
+    """
+    drop = {name: set(own) - {RECORDING_TIMES.get(name)} for name, own in settings.drop.items()}
+    db = CohortExtract(spark, source, replace(settings, drop=drop))
+
+    def entries(name: str, recorded: str) -> DataFrame:
+        time = table_keys(db[name]).time_column
+        happened = temporal_split(db[name].dropna(subset=time), time, db.cutoffs)
+        happened = happened.withColumnRenamed("split", "event_split")
+        delay = whole_seconds(F.col(recorded)) - whole_seconds(F.col(time))
+        known = temporal_split(happened, time, db.cutoffs, recorded=recorded)
+        return known.groupBy("event_split", F.col("split").alias("known_split")).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("subject_id").alias("patient_count"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+
+    counts = {name: entries(name, recorded) for name, recorded in RECORDING_TIMES.items()}
+    return stack_tables(counts, "table_name")
+
+
 def _stay_times(db: CohortExtract) -> DataFrame:
     """The patient, start and end of each stay of the cohort, completed from its details."""
     details = db.source["icustay_detail"].groupBy("stay_id")

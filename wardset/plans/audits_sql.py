@@ -1,6 +1,7 @@
 """DuckDB statements of the audit jobs, which the tests compare them with."""
 
-from wardset.plans.splits_sql import STUDY_SPLIT, WITH_CUTOFFS
+from wardset.plans.extraction_sql import IS_COHORT_EVENT, IS_TEXT_FORM
+from wardset.plans.splits_sql import STUDY_SPLIT, WITH_CUTOFFS, split_of
 from wardset.plans.tasks_sql import WITH_TASKS, follows
 
 VENTILATION_RISK = f"""
@@ -51,3 +52,22 @@ PATIENT_OVERLAP = f"""
     )
     GROUP BY ALL
 """
+
+LATE_ENTRIES = f"""
+    {WITH_CUTOFFS},
+    entries(table_name, subject_id, moment, storetime) AS (
+        SELECT 'procedureevents', subject_id, starttime, storetime
+        FROM procedureevents t WHERE {IS_COHORT_EVENT}
+        UNION ALL
+        SELECT 'chartevents', subject_id, charttime, storetime
+        FROM chartevents t WHERE {IS_COHORT_EVENT} AND {IS_TEXT_FORM}
+    )
+    SELECT table_name, {split_of("moment")} AS event_split,
+           {split_of("greatest(moment, storetime)")} AS known_split,
+           count(*) AS row_count, count(DISTINCT subject_id) AS patient_count,
+           max(epoch(date_trunc('second', storetime) - date_trunc('second', moment)))::BIGINT
+               AS max_delay_seconds
+    FROM entries, cutoffs
+    WHERE moment IS NOT NULL
+    GROUP BY ALL
+"""
