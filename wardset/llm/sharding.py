@@ -21,8 +21,8 @@ HASH_BITS = 60
 # A pass looks this many bits deeper than even buckets would need, which mostly makes it the last.
 _SPARE_BITS = 4
 
-# There is a partition for every so many bytes of text, so tasks do not grow with the corpus.
-_TASK_BYTES = 32 << 20
+# Each shard gets a task of its own, but smaller ones than this share one.
+_TASK_BYTES = 8 << 20
 
 
 def build_directory(
@@ -74,7 +74,7 @@ def assign_shards(
     """
     shards, size = directory.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / _TASK_BYTES), min(shards, cores), 1)
+    tasks = min(max(math.ceil(size / _TASK_BYTES), cores), max(shards, 1))
     shift = HASH_BITS - shards.bit_length()
     entries = directory.selectExpr(
         "shard_id",
@@ -86,12 +86,14 @@ def assign_shards(
     entries = entries.select(slots.alias(slot), F.struct("*").alias(entry))
     in_slot = F.shiftright(key, shift) == F.col(slot)
     in_shard = F.col(key).between(F.col(entry)["first"], F.col(entry)["last"])
+    # Equal ranges of hashes hold about equally many bytes, which hashed shard numbers would not.
+    place = F.col(entry)["first"] / (1 << HASH_BITS) * tasks
     return (
         docs.withColumn(key, _hash(id_col, text_col))
         .join(broadcast_if_few(entries), in_slot & in_shard, "left")
         .withColumn("shard_id", F.col(entry)["shard_id"])
+        .repartitionById(tasks, F.pmod(F.zeroifnull(place).cast("int"), F.lit(tasks)))
         .drop(slot, entry)
-        .repartition(tasks, "shard_id")
         .sortWithinPartitions("shard_id", key)
         .drop(key)
     )
