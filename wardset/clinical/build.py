@@ -149,15 +149,13 @@ class DatabaseBuild(CohortExtract):
             # A first build reads every table, so they may as well be opened side by side.
             steps.append(self.source.__getitem__)
         run_together(self.spark, *(partial(step, table) for step in steps for table in raw_tables))
-        run_together(
-            self.spark,
-            *(partial(self.__getitem__, name) for name in ("icustays", "d_items") if name in self),
-            *(partial(self._save_listing, table) for table in raw_tables),
-        )
+        first = [name for name in ("icustays", "d_items") if name in self]
+        run_concurrently(self.spark, self.__getitem__, first)
         cutoffs, orphans, *_ = run_together(
             self.spark,
             lambda: self.cutoffs if "studies" in self else None,
             lambda: self._count_orphan_findings() if "findings" in self else None,
+            partial(self._save_listings, raw_tables),
             *(partial(self.__getitem__, name) for name in self),
         )
         publish(self.spark, self.folder, self, cutoffs, orphan_findings=orphans)
@@ -204,9 +202,10 @@ class DatabaseBuild(CohortExtract):
     def _saved_listing(self, raw: str, signature: str) -> SavedTable:
         return SavedTable(self.spark, f"{self.folder}/source_files/{raw}/{signature}")
 
-    def _save_listing(self, raw: str) -> None:
-        if listing := self.source.listing(raw):
-            self._saved_listing(raw, listing.signature).replace(listing.files, tag="listed")
+    def _save_listings(self, raw_tables: Collection[str]) -> None:
+        for raw in raw_tables:
+            if listing := self.source.listing(raw):
+                self._saved_listing(raw, listing.signature).replace(listing.files, tag="listed")
 
     def _count_orphan_findings(self) -> int:
         """The published count while the findings stand, which spares reading the raw ones."""
