@@ -10,6 +10,7 @@ from wardset.operators.temporal import Timeline
 
 ANCHORS = "id long, who long, seen timestamp_ntz"
 EVENTS = "who long, code string, at timestamp_ntz, x double"
+ENTRIES = f"{EVENTS}, entered timestamp_ntz"
 TIMELINE = Timeline("who", "seen", "at")
 
 
@@ -50,6 +51,35 @@ def test_histories_equal_brute_force(table, large_scale, hours):
     assert_rows(found, brute_force(anchors, events, window))
 
 
-def test_no_events_give_no_rows(table):
-    inputs = table(ANCHORS, (1, 1, datetime(2150, 1, 1))), table(EVENTS)
-    assert_rows(summarize_history(*inputs, TIMELINE, ["code"], "x", timedelta(days=1)), [])
+@pytest.mark.parametrize("hours", [5, 24])
+def test_histories_as_recorded_equal_brute_force(table, large_scale, hours):
+    rng, window = random.Random(hours), timedelta(hours=hours)
+
+    def span(least: int, most: int) -> timedelta:
+        return timedelta(hours=rng.randint(least, most), microseconds=rng.choice([-1, 0, 0, 1]))
+
+    def entry(code: str | None) -> tuple:
+        at = start + span(0, 150)
+        entered = rng.choice([None, at, at + span(-2, hours), at + span(0, 3 * hours)])
+        number = rng.choice([None, float(rng.randrange(1_000))])
+        return rng.choice([1, 1, 2, None]), code, rng.choice([at] * 19 + [None]), number, entered
+
+    start = datetime(1969, 12, 29)
+    anchors = [(n, rng.choice([1, 1, 2, 3]), start + span(0, 170)) for n in range(200)]
+    anchors += anchors[:5]
+    entries = [entry(code) for code in ["a", "b", None] * 300]
+    entries += entries[:50]
+    inputs = table(ANCHORS, *anchors), table(ENTRIES, *entries)
+    found = summarize_history(*inputs, TIMELINE, ["code"], "x", window, recorded="entered")
+
+    expected = []
+    for anchor in anchors:
+        known = [event for *event, entered in entries if entered is None or entered <= anchor[2]]
+        expected += brute_force([anchor], known, window)
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("recorded", [None, "entered"])
+def test_no_events_give_no_rows(table, recorded):
+    inputs = table(ANCHORS, (1, 1, datetime(2150, 1, 1))), table(ENTRIES)
+    assert_rows(summarize_history(*inputs, TIMELINE, ["code"], "x", timedelta(1), recorded), [])

@@ -91,7 +91,9 @@ STATEMENTS = {
     "scan_images": images_sql.IMAGE_CHECKSUMS,
     "bucket_images": images_sql.STORED_FILES,
     "sample_study_subgraphs": graph_sql.STUDY_SUBGRAPHS,
+    "sample_recorded_subgraphs": graph_sql.RECORDED_SUBGRAPHS,
     "study_history_features": features_sql.STUDY_HISTORIES,
+    "recorded_history_features": features_sql.RECORDED_HISTORIES,
     "compare_model_pairs": evaluation_sql.MODEL_DIFFERENCES,
 }
 

@@ -4,6 +4,9 @@ No anchor is paired with an event. Time is cut into buckets as long as the recen
 anchor's window is the end of the previous bucket and the start of its own. Running aggregates
 within a bucket give both parts, and a running total over whole buckets gives all that is older.
 An entity with a long history is thus spread over many tasks, by kind and by bucket.
+
+An event that is recorded only in the bucket after its own both enters and leaves the window there,
+so neither part holds it. Such events are aggregated as intervals.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardset.functions.times import time_bucket
+from wardset.functions.times import time_bucket, whole_micros
+from wardset.operators.intervals import aggregate_covering, value_figures
 from wardset.operators.joins import join_in_slices, lookup
 from wardset.operators.temporal import Timeline, filter_valid_anchors, horizon_seconds
 from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
@@ -20,7 +24,8 @@ from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 _SERIES = ["entity", "kind"]
 _CELL = [*_SERIES, "bucket"]
 
-# The order of the rows of a cell at one instant. All earlier buckets come first, as a single row.
+# The order of the rows of a cell at one instant. What was known in earlier buckets comes first, as
+# a single row; what happened in them but was recorded in this one has the same role.
 _EARLIER, _ENTERS, _EXPIRES, _ANCHOR = range(4)
 
 
@@ -31,6 +36,7 @@ def summarize_history(
     kinds: Sequence[str],
     value: str,
     window: timedelta,
+    recorded: str | None = None,
 ) -> DataFrame:
     """A row per anchor and combination of ``kinds`` that its entity has had by the anchor's time.
 
@@ -43,21 +49,27 @@ def summarize_history(
 
     Null values are counted as events but not as values. Rows without an entity or a time match
     nothing, and no later event ever changes an anchor's rows.
+
+    If ``recorded`` names a time column of the events, an anchor sees none that was recorded after
+    it, so no later entry changes its rows either. Where that time is null, the event's own counts.
+    Which events are the last and the recent ones still goes by when they happened.
     """
     bucket = time_bucket(F.col("time"), F.lit(horizon_seconds(window)))
     moments = filter_valid_anchors(anchors, timeline.anchor_time, timeline.entity)
     moments = moments.select(timeline.entity, timeline.anchor_time, F.struct("*"))
     moments = moments.toDF("entity", "time", "anchor").withColumn("bucket", bucket)
     events = filter_valid_anchors(events, timeline.event_time, timeline.entity)
-    events = events.select(timeline.entity, F.struct(*kinds), timeline.event_time, value)
-    events = events.toDF(*_SERIES, "time", "value").withColumn("bucket", bucket)
+    known = F.greatest(timeline.event_time, recorded) if recorded else timeline.event_time
+    events = events.select(timeline.entity, F.struct(*kinds), known, timeline.event_time, value)
+    events = events.toDF(*_SERIES, "time", "happened", "value").withColumn("bucket", bucket)
 
-    whole = F.expr("count(*) AS events"), F.expr("max((time, value)) AS last")
+    whole = F.expr("count(*) AS events"), F.expr("max((happened, value)) AS last")
     totals = checkpoint_table(events.groupBy(_CELL).agg(*whole, F.min("time").alias("first")))
     begun = totals.groupBy(_SERIES).agg(F.min("first").alias("first"))
     asked = join_in_slices(moments, begun, ["entity"], pin=True).where("first <= time")
     asked = checkpoint_table(asked.drop("first").withColumn("role", F.lit(_ANCHOR)))
-    rows = asked.unionByName(_before_each_bucket(totals, asked), allowMissingColumns=True)
+    rows = _with_late_entries(asked, events, window) if recorded else asked
+    rows = rows.unionByName(_before_each_bucket(totals, asked), allowMissingColumns=True)
     rows = rows.unionByName(_near_anchors(events, moments, window), allowMissingColumns=True)
     answers = rows.select("role", "anchor.*", "kind.*", *_figures())
     return answers.where(F.col("role") == _ANCHOR).drop("role")
@@ -73,28 +85,42 @@ def _before_each_bucket(totals: DataFrame, asked: DataFrame) -> DataFrame:
     return both.withColumns(carried).where(F.col("role") == _EARLIER)
 
 
+def _is_late(window: timedelta) -> Column:
+    """Whether an event became known in a later bucket than it happened in."""
+    return time_bucket(F.col("happened"), F.lit(horizon_seconds(window))) < F.col("bucket")
+
+
+def _with_late_entries(asked: DataFrame, events: DataFrame, window: timedelta) -> DataFrame:
+    """The anchors with the figures of the late events that are known to them and still recent."""
+    position, expiry = whole_micros(F.col("time")), whole_micros(F.col("happened") + F.lit(window))
+    intervals = events.where(_is_late(window)).withColumns({"first": position, "last": expiry - 1})
+    points = asked.withColumn("position", position)
+    figures = checkpoint_table(aggregate_covering(points, intervals, _SERIES))
+    return lookup(points, figures, [*_SERIES, "position"]).drop("position")
+
+
 def _near_anchors(events: DataFrame, moments: DataFrame, window: timedelta) -> DataFrame:
     """The events of each instant, once where they enter the window and once where they expire."""
     ahead = F.explode(F.lit([0, 1])).alias("ahead")
     needed = moments.select("entity", "bucket").distinct().select("*", ahead)
     needed = checkpoint_if_large(needed.withColumn("bucket", F.expr("bucket - ahead")))
     nearby = lookup(events, needed, ["entity", "bucket"], "inner")
-    figures = "count(value) AS filled", "sum(value) AS total", "min(value) low", "max(value) high"
-    instants = nearby.groupBy(*_CELL, "time", "ahead").agg(
-        F.count("*").alias("events"), *map(F.expr, figures)
-    )
-    return instants.withColumns(
-        {
-            "last": F.expr("(time, high AS value)"),
-            "role": F.when(F.col("ahead") == 0, _ENTERS).otherwise(_EXPIRES),
-            "bucket": F.expr("bucket + ahead"),
-            "time": F.col("time") + F.col("ahead") * F.lit(window),
-        }
-    ).drop("ahead")
+    instants = nearby.groupBy(*_CELL, "time", "happened", "ahead").agg(*value_figures())
+    expires, is_late = F.col("ahead") == 1, _is_late(window)
+    placed = {
+        "last": F.expr("(happened, high AS value)"),
+        "role": F.when(expires, _EXPIRES).when(is_late, _EARLIER).otherwise(_ENTERS),
+        "bucket": F.expr("bucket + ahead"),
+        "time": F.when(expires, F.col("happened") + F.lit(window)).otherwise(F.col("time")),
+    }
+    return instants.where(~(expires & is_late)).withColumns(placed).drop("happened", "ahead")
 
 
 def _figures() -> list[Column]:
-    """An anchor's window holds what has entered before it and what will only expire after it."""
+    """An anchor's window holds what has entered before it and what will only expire after it.
+
+    The figures of the late events in it stand in the anchor's own row.
+    """
     cell = Window.partitionBy(_CELL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forwards, backwards = cell.orderBy("time", "role"), cell.orderBy(F.desc("time"), F.desc("role"))
 
@@ -103,7 +129,7 @@ def _figures() -> list[Column]:
 
     def parts(aggregate, name: str) -> list[Column]:
         own = running(aggregate, name, forwards, _ENTERS)
-        return [own, running(aggregate, name, backwards, _EXPIRES)]
+        return [own, running(aggregate, name, backwards, _EXPIRES), F.col(name)]
 
     def summed(name: str) -> Column:
         return sum(map(F.zeroifnull, parts(F.sum, name)))
@@ -111,7 +137,7 @@ def _figures() -> list[Column]:
     last = running(F.max, "last", forwards, _EARLIER, _ENTERS)
     return [
         running(F.sum, "events", forwards, _EARLIER, _ENTERS).alias("event_count"),
-        last["time"].alias("last_time"),
+        last["happened"].alias("last_time"),
         last["value"].alias("last_value"),
         summed("events").alias("recent_count"),
         F.least(*parts(F.min, "low")).alias("recent_min"),

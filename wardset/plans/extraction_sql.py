@@ -66,6 +66,18 @@ def with_tables(patients: str = PATIENTS) -> str:
 WITH_TABLES = with_tables()
 IS_COHORT_EVENT = _has_keys_of("stays", "subject_id", "hadm_id", "stay_id")
 
+# Further entries of a WITH clause: the cohort's events, with the time from which each was known.
+KNOWN_EVENTS = f"""
+    known_measurements AS (
+        SELECT *, if(storetime > charttime, storetime, charttime) AS known_time
+        FROM chartevents t WHERE {IS_COHORT_EVENT} AND {IS_TEXT_FORM}
+    ),
+    known_procedures AS (
+        SELECT *, if(storetime > starttime, storetime, starttime) AS known_time
+        FROM procedureevents t WHERE {IS_COHORT_EVENT}
+    )
+"""
+
 STAYS = f"{WITH_TABLES} FROM stays"
 ADMISSIONS = f"{WITH_TABLES} FROM visits"
 PROCEDURES = f"{WITH_TABLES} FROM procedures"

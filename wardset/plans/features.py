@@ -5,7 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardset.clinical.database import Database
 from wardset.clinical.extract import open_database
+from wardset.clinical.recording import KNOWN_TIME, open_with_recording_times, timed_by_recording
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import timed_studies
 from wardset.operators.history import summarize_history
@@ -33,11 +35,35 @@ def study_history_features(
     is used. The rows are saved so that each split can be read alone.
     """
     db = open_database(spark, source, settings)
-    events = {
-        name: db[name].selectExpr("subject_id", "itemid", time, f"double({value or 'NULL'})")
-        for name, (time, value) in _EVENTS.items()
-    }
-    events = {n: rows.toDF("subject_id", "itemid", "time", "value") for n, rows in events.items()}
+    return _save_history(db, output, window_hours, as_recorded=False)
+
+
+def recorded_history_features(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    window_hours: int = 24,
+) -> DataFrame:
+    """Sum up each study's history from only the events that had been entered by its time.
+
+    These are the features of ``study_history_features`` that a model would have had at the bedside,
+    and no late entry ever changes them. A built database must have kept its recording times.
+    """
+    db = open_with_recording_times(spark, source, settings)
+    return _save_history(db, output, window_hours, as_recorded=True)
+
+
+def _save_history(
+    db: Database, output: str | None, window_hours: int, as_recorded: bool
+) -> DataFrame:
+    def events_of(name: str, time: str, value: str | None) -> DataFrame:
+        columns = "subject_id", "itemid", f"{time} AS time", f"double({value or 'NULL'}) AS value"
+        if as_recorded:
+            return timed_by_recording(db, name).selectExpr(*columns, KNOWN_TIME)
+        return db[name].selectExpr(*columns)
+
+    events = {name: events_of(name, *columns) for name, columns in _EVENTS.items()}
     with removing_intermediates():
         history = summarize_history(
             timed_studies(db),
@@ -46,6 +72,7 @@ def study_history_features(
             kinds=["source_table", "itemid"],
             value="value",
             window=timedelta(hours=window_hours),
+            recorded=KNOWN_TIME if as_recorded else None,
         )
         recent = ("count", "min", "max", "mean")
         features = temporal_split(history, "study_time", db.cutoffs).select(

@@ -1,14 +1,20 @@
-"""The DuckDB statement of the history features, which pairs every study with every event."""
+"""DuckDB statements of the history features, which pair every study with every event."""
 
+from wardset.plans.extraction_sql import KNOWN_EVENTS
 from wardset.plans.splits_sql import STUDY_SPLIT, WITH_CUTOFFS
 
 _RECENT = "FILTER (moment > study_time - INTERVAL 24 HOURS)"
 
-STUDY_HISTORIES = f"""
-    {WITH_CUTOFFS},
-    happenings(source_table, subject_id, itemid, moment, number) AS (
-        SELECT 'chartevents', subject_id, itemid, charttime, valuenum FROM measurements
-        UNION ALL SELECT 'procedureevents', subject_id, itemid, starttime, NULL FROM procedures
+
+def _histories(visible_from: str) -> str:
+    return f"""
+    {WITH_CUTOFFS}, {KNOWN_EVENTS},
+    happenings(source_table, subject_id, itemid, moment, known_time, number) AS (
+        SELECT 'chartevents', subject_id, itemid, charttime, known_time, valuenum
+        FROM known_measurements
+        UNION ALL
+        SELECT 'procedureevents', subject_id, itemid, starttime, known_time, NULL
+        FROM known_procedures
     )
     SELECT study_id, source_table, itemid, subject_id, study_time, {STUDY_SPLIT},
            count(*) AS event_count, max(moment) AS last_time,
@@ -16,6 +22,10 @@ STUDY_HISTORIES = f"""
            count(*) {_RECENT} AS count_24h, min(number) {_RECENT} AS min_24h,
            max(number) {_RECENT} AS max_24h, avg(number) {_RECENT} AS mean_24h
     FROM timed JOIN happenings USING (subject_id), cutoffs
-    WHERE moment <= study_time
+    WHERE {visible_from} <= study_time
     GROUP BY ALL
-"""
+    """
+
+
+STUDY_HISTORIES = _histories("moment")
+RECORDED_HISTORIES = _histories("known_time")

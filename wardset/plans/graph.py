@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardset.clinical.database import Database
 from wardset.clinical.extract import open_database, with_vectors
+from wardset.clinical.recording import open_with_recording_times, timed_by_recording
 from wardset.clinical.schema import KEY_OWNERS
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.tasks import timed_studies
@@ -66,17 +68,46 @@ def sample_study_subgraphs(
     Findings are timed by their study. Every table's nodes, with their columns and the image
     vectors, go to ``output/nodes/TABLE``, and the picks to ``output/subgraphs``, split by split.
     """
-    folder = output_folder(spark, output, "subgraphs")
     db = open_database(spark, source, settings)
+    return _save_subgraphs(db, output, hops, neighbours, as_recorded=False)
+
+
+def sample_recorded_subgraphs(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    hops: int = 2,
+    neighbours: int = 128,
+) -> DataFrame:
+    """Save each study's subgraph with only the events that had been entered by its time.
+
+    This is ``sample_study_subgraphs`` with measurements and procedures timed by ``known_time``, so
+    the latest neighbours are those that became known last. A built database must have kept its
+    recording times.
+    """
+    db = open_with_recording_times(spark, source, settings)
+    return _save_subgraphs(db, output, hops, neighbours, as_recorded=True)
+
+
+def _save_subgraphs(
+    db: Database, output: str | None, hops: int, neighbours: int, as_recorded: bool
+) -> DataFrame:
+    folder = output_folder(db.spark, output, "subgraphs")
+
+    def timed_rows(name: str) -> DataFrame:
+        if name == "findings":
+            return borrow_time(db, name, "study_id")
+        return timed_by_recording(db, name) if as_recorded else db[name]
 
     def save_nodes(name: str) -> DataFrame:
-        rows = borrow_time(db, name, "study_id") if name == "findings" else db[name]
+        rows = timed_rows(name)
         with removing_intermediates():
             indexed = index_nodes(rows.drop(VECTOR, VECTOR_OK))
             indexed = with_vectors(db, indexed) if name == "studies" else indexed
             return save_table(indexed, f"{folder}/nodes/{name}", name)
 
-    nodes = run_concurrently(spark, save_nodes, db)
+    nodes = run_concurrently(db.spark, save_nodes, db)
     studies = temporal_split(timed_studies(db), "study_time", db.cutoffs)
     seeds = ranking.remap_keys(studies, nodes["patients"], "subject_id")
     seeds = seeds.select(F.struct("study_id", "split"), "study_time", "subject_id")

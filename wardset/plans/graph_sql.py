@@ -1,9 +1,10 @@
 """DuckDB statements of the graph jobs, which the tests compare them with."""
 
+from collections.abc import Iterable
 from itertools import permutations
 
 from wardset.plans.database_sql import BUILT_TABLES, OWNING_TABLES, BuiltTable
-from wardset.plans.extraction_sql import WITH_TABLES
+from wardset.plans.extraction_sql import KNOWN_EVENTS, WITH_TABLES
 from wardset.plans.splits_sql import STUDY_SPLIT, WITH_CUTOFFS
 
 
@@ -81,8 +82,15 @@ _PATIENTS = """
 """
 _PICKED = "SELECT study_id, study_time, dst_table AS src_table, dst_index AS src_index FROM hop_1"
 
-STUDY_SUBGRAPHS = f"""
-    {WITH_CUTOFFS}, {", ".join(map(_nodes, BUILT_TABLES))},
+
+def _as_recorded(table: BuiltTable) -> BuiltTable:
+    is_event = table.rows in ("measurements", "procedures")
+    return table._replace(rows=f"known_{table.rows}", time="known_time") if is_event else table
+
+
+def _subgraphs(tables: Iterable[BuiltTable]) -> str:
+    return f"""
+    {WITH_CUTOFFS}, {KNOWN_EVENTS}, {", ".join(map(_nodes, tables))},
     edges(src_table, src_index, dst_table, dst_index, dst_time) AS ({_BOTH_WAYS}),
     hop_1 AS ({_picks(_PATIENTS)}),
     hop_2 AS ({_picks(_PICKED)})
@@ -91,4 +99,8 @@ STUDY_SUBGRAPHS = f"""
            list(dst_index ORDER BY src_index, dst_index) AS dst_indices
     FROM (SELECT 1 AS hop, * FROM hop_1 UNION ALL SELECT 2, * FROM hop_2), cutoffs
     GROUP BY ALL
-"""
+    """
+
+
+STUDY_SUBGRAPHS = _subgraphs(BUILT_TABLES)
+RECORDED_SUBGRAPHS = _subgraphs(map(_as_recorded, BUILT_TABLES))
