@@ -12,6 +12,7 @@ main = partial(
     vocabulary={"help": "a tiktoken rank file"},
     domain={"help": "the column whose values are the domains to mix"},
     weights={"type": json.loads, "help": "a JSON object with the weight of each domain"},
+    fit_bands={"action": "store_true", "help": "derive the compression limits from the corpus"},
     max_bytes={"type": int, "help": "the most bytes of text in a shard"},
 )
 

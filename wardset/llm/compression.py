@@ -58,9 +58,7 @@ class CompressionBands:
         """Each text's ratio and band, and the shares of its chunks below and above theirs."""
         block = TextBlock(texts)
         starts, ends = block.offsets[:-1], block.offsets[1:] - 1
-        chunks = Ragged.counting(-((starts - ends) // self.chunk_bytes))
-        firsts = starts[chunks.rows] + chunks.values * self.chunk_bytes
-        lasts = np.minimum(firsts + self.chunk_bytes, ends[chunks.rows])
+        chunks, firsts, lasts = self.chunks(starts, ends)
         ratios, floors, ceilings = self._ratios(block, firsts, lasts)
         shares = (
             chunks.holding((lasts - firsts) * is_odd).reduce() / np.maximum(ends - starts, 1)
@@ -68,21 +66,36 @@ class CompressionBands:
         )
         return [*self._ratios(block, starts, ends), *shares]
 
-    def _ratios(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """The ratio, floor and ceiling of each stretch of bytes."""
+    def chunks(self, starts: np.ndarray, ends: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """The numbers of the chunks of each stretch of bytes, and where they start and end."""
+        chunks = Ragged.counting(-((starts - ends) // self.chunk_bytes))
+        firsts = starts[chunks.rows] + chunks.values * self.chunk_bytes
+        return chunks, firsts, np.minimum(firsts + self.chunk_bytes, ends[chunks.rows])
+
+    def packed_sizes(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The size of each stretch of bytes as a zstandard frame of its own."""
         import zstandard
 
         compress, data = zstandard.ZstdCompressor(self.level).compress, block.data.data
-        packed = [len(compress(data[a:b])) for a, b in zip(starts.tolist(), ends.tolist())]
-        sizes = np.maximum(ends - starts, 1)
+        return np.array([len(compress(data[a:b])) for a, b in zip(starts.tolist(), ends.tolist())])
+
+    def _ratios(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """The ratio, floor and ceiling of each stretch of bytes."""
+        packed, sizes = self.packed_sizes(block, starts, ends), np.maximum(ends - starts, 1)
         knots, *bounds = np.array(self.limits).T
         floors, ceilings = (np.interp(np.log(sizes), np.log(knots), bound) for bound in bounds)
         # The further bytes of a wide character are nearly free, so the floor is per character.
-        further = np.flatnonzero(block.data & 0xC0 == 0x80)
-        floors *= 1 - (np.searchsorted(further, ends) - np.searchsorted(further, starts)) / sizes
+        floors *= character_shares(block, starts, ends)
         return [np.where(ends > starts, packed / sizes, 1.0), floors, ceilings]
 
 
+def character_shares(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The characters per byte of each stretch. One in which none begins counts as a character."""
+    further = np.flatnonzero(block.data & 0xC0 == 0x80)
+    characters = ends - starts - (np.searchsorted(further, ends) - np.searchsorted(further, starts))
+    return np.maximum(characters, 1) / np.maximum(ends - starts, 1)
+
+
 def measure_compression(
     docs: DataFrame, text_col: str = "text", bands: CompressionBands = CompressionBands()
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardset.llm.compression import apply_quality_rules
+from wardset.llm.band_fitting import fit_compression_bands
+from wardset.llm.compression import CompressionBands, apply_quality_rules
 from wardset.llm.decontamination import flag_contaminated, match_benchmark
 from wardset.llm.domains import fit_domain_classifier
 from wardset.llm.exact_duplicates import find_exact_duplicates
@@ -148,10 +149,14 @@ def shard_documents(
     return lookup(listed, shards, ["shard_id"], "inner")
 
 
-def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for every document whether it is long and varied enough and compresses like prose."""
+def quality_rule_verdicts(spark: SparkSession, source: str, fit_bands: bool = False) -> DataFrame:
+    """Tell for every document whether it is long and varied enough and compresses like prose.
+
+    With ``fit_bands`` it must compress like most of the corpus instead, which takes a second pass.
+    """
     docs = scan_table(spark, source, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs).select(
+    bands = fit_compression_bands(docs) if fit_bands else CompressionBands()
+    return apply_quality_rules(docs, bands=bands).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "rejection", "compression_ratio"),
         *("repetitive_share", "incompressible_share"),
