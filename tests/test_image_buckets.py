@@ -1,11 +1,20 @@
 from datetime import datetime
+from uuid import uuid4
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
+from tests.pictures import png_bytes
 from tests.test_scale import plan_of, shuffled_columns
+from wardset.cli import main
 from wardset.plans.embeddings import embed_bucketed_images, embed_images
+from wardset.plans.images import catalog_images, compact_images
+from wardset.plans.images_sql import STORED_FILES
+from wardset.sources import image_buckets
 from wardset.sources.image_buckets import ImageBuckets
+from wardset.sources.saved import Versions
 from wardset.sources.tables import MissingTableError
 
 FILES = "path string, content binary, modified_at timestamp_ntz"
@@ -15,6 +24,19 @@ FIRST = [(f"f{n}", b"first", EARLY) for n in range(100)] + [("untimed", b"", Non
 SECOND = [("f0", b"corrected", LATE), *FIRST[1:], ("new", b"added", LATE)]
 
 
+def stages_of(spark, action) -> int:
+    """How many stages ``action`` runs. A single one cannot shuffle."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("store") / "patients' images"
@@ -48,9 +70,52 @@ def test_only_wanted_files_reach_a_step_and_none_is_shuffled_or_sorted(table, st
     assert "Sort" not in plan_of(seen) and "Broadcast" not in plan_of(seen)
 
 
-def test_vectors_from_buckets_equal_those_from_the_table(spark, hospital):
+def test_vectors_from_buckets_equal_those_from_a_table_that_has_lost_files(
+    spark, hospital, tmp_path
+):
+    picture = png_bytes(np.full((8, 8, 1), 200, np.uint8))
+    wanted = catalog_images(spark, hospital).select("path")
+    earlier = wanted.withColumns({"content": F.lit(picture), "modified_at": F.lit(None)})
+    ImageBuckets(spark, str(tmp_path / "images")).update(earlier)
     expected = embed_images(spark, hospital).collect()
-    assert_rows(embed_bucketed_images(spark, hospital), expected, tolerance=0)
+    assert_rows(embed_bucketed_images(spark, hospital, str(tmp_path)), expected, tolerance=0)
+
+
+def test_a_withdrawn_file_is_hidden_until_it_is_delivered_again(spark, table, tmp_path):
+    store = ImageBuckets(spark, str(tmp_path))
+    store.update(table(FILES, *FIRST), buckets=2)
+    paths = table("path string", ("f0",), ("f0",), ("untimed",), ("absent",), (None,))
+    store.withdraw(paths)
+    store.withdraw(paths)
+    assert max(tmp_path.iterdir()).name == "v00000002"
+    assert_rows(store.files(), FIRST[1:-1])
+    assert store.fetch(paths).where("content IS NOT NULL").isEmpty()
+    store.update(table(FILES, *FIRST))
+    assert_rows(store.files(), FIRST)
+
+
+@pytest.mark.parametrize(("buckets", "shuffles"), [(None, False), (12, False), (5, True)])
+def test_compacting_keeps_only_the_current_files(spark, table, tmp_path, buckets, shuffles):
+    store, current = ImageBuckets(spark, str(tmp_path)), [SECOND[0], *SECOND[2:]]
+    store.update(table(FILES, *FIRST), buckets=3)
+    store.mirror(table(FILES, *current))
+    assert (stages_of(spark, lambda: store.compact(buckets)) > 1) == shuffles
+    store.compact(buckets)
+    *earlier, last = sorted(tmp_path.iterdir())
+    assert sorted(store.superseded()) == list(map(str, earlier)) and len(earlier) == 3
+    assert spark.read.parquet(str(last)).count() == len(current)
+    assert len(list(last.glob("*.parquet"))) == (buckets or 3)
+    found = store.fetch(table(FILES, *SECOND).select("path"))
+    assert_rows(found, [("f1", None), *((path, content) for path, content, _ in current)])
+
+
+def test_a_store_that_has_outgrown_its_buckets_doubles_them(spark, hospital, tmp_path, monkeypatch):
+    options = ["--source", hospital, "--output", str(tmp_path), "--buckets", "3", "--mirror"]
+    main(["bucket_images", *options], spark)
+    versions = Versions(spark, str(tmp_path))
+    monkeypatch.setattr(image_buckets, "BUCKET_BYTES", versions.folder.size() // 10)
+    assert_matches_sql(compact_images(spark, str(tmp_path)), STORED_FILES, hospital)
+    assert versions.record()["buckets"] == 12
 
 
 def test_a_store_must_exist_but_may_be_empty(spark, table, tmp_path):

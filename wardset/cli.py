@@ -93,7 +93,8 @@ _HOURS = {"type": lambda hours: timedelta(hours=int(hours)), "metavar": "HOURS"}
 # Other job parameters, each with its ``argparse`` settings.
 _OPTIONS = {
     "max_image_bytes": {"type": int, "help": "the most memory for the samples of one image"},
-    "buckets": {"type": int, "help": "how many buckets a new store gets"},
+    "buckets": {"type": int, "help": "how many buckets a new or compacted store gets"},
+    "mirror": {"action": "store_true", "help": "withdraw stored files that the source lacks"},
     "trust_event_times": {"action": "store_true", "help": "do without recording times"},
     "window_hours": {"type": int, "help": "how far the recent figures look back"},
     "hops": {"type": int, "help": "how many links away from the patient to go"},

@@ -60,7 +60,7 @@ def embed_bucketed_images(
     """
     folder = output_folder(spark, output, "embeddings")
     store = ImageBuckets(spark, f"{folder}/images")
-    store.update(scan_table(spark, source, "cxr_files"))
+    store.mirror(scan_table(spark, source, "cxr_files"))
     address = BUCKETS_PREFIX + store.folder
     return embed_images(spark, source, f"{folder}/vectors", settings, embedder, address)
 

@@ -45,16 +45,31 @@ def scan_images(spark: SparkSession, source: str, image_folder: str | None = Non
 
 
 def bucket_images(
-    spark: SparkSession, source: str, output: str | None = None, buckets: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    buckets: int | None = None,
+    mirror: bool = False,
 ) -> DataFrame:
     """Bring new and changed image files into a store bucketed by path, and list what it holds.
 
-    Other jobs read it as the image folder ``buckets:OUTPUT`` and then shuffle no image.
+    Other jobs read it as the image folder ``buckets:OUTPUT`` and then shuffle no image. With
+    ``mirror``, stored files that the source no longer has are withdrawn.
     """
     store = ImageBuckets(spark, output_folder(spark, output, "image-buckets"))
-    store.update(scan_table(spark, source, "cxr_files"), buckets)
-    checks = "bigint(octet_length(content)) AS byte_count", "sha2(content, 256) AS sha256"
-    return store.files().selectExpr("path", "modified_at", *checks)
+    take_in = store.mirror if mirror else store.update
+    take_in(scan_table(spark, source, "cxr_files"), buckets)
+    return _stored_files(store)
+
+
+def compact_images(spark: SparkSession, source: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite the bucketed store in ``source`` without its outdated files, and list what it holds.
+
+    A store that has outgrown its buckets gets more of them, by default without any shuffle.
+    """
+    store = ImageBuckets(spark, source)
+    store.compact(buckets)
+    return _stored_files(store)
 
 
 def decode_images(
@@ -107,6 +122,11 @@ def resize_crop_images(
     )
 
 
+def _stored_files(store: ImageBuckets) -> DataFrame:
+    checks = "bigint(octet_length(content)) AS byte_count", "sha2(content, 256) AS sha256"
+    return store.files().selectExpr("path", "modified_at", *checks)
+
+
 def _files(spark: SparkSession, source: str) -> DataFrame:
     return spread(scan_table(spark, source, "cxr_files").select("path", "content"))
 

@@ -23,7 +23,7 @@ BUCKETS_PREFIX = "buckets:"
 # One task reads a bucket, so this is its usual share of the work.
 BUCKET_BYTES = 256 << 20
 
-_COLUMNS = "path string, content binary, modified_at timestamp_ntz, part int"
+_COLUMNS = "path string, content binary, modified_at timestamp_ntz, part int, is_withdrawn boolean"
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,40 @@ class ImageBuckets:
         else:
             self._write(files, [], buckets or self._buckets_for(files))
 
+    def withdraw(self, paths: DataFrame) -> None:
+        """Hide the file of each ``path`` until an update brings it again. Unknown paths are ignored.
+
+        Only a mark is written. The bytes stay until ``compact`` has made their part ``superseded``
+        and its owner has removed that.
+        """
+        record = self._record()
+        stored = self.files().select("path").join(paths, "path", "left_semi")
+        with temporary_table(stored, self.spark) as stored:
+            if not stored.isEmpty():
+                marks = stored.selectExpr("path", "binary(NULL) AS content", "NULL AS modified_at")
+                self._write(marks, record["parts"], record["buckets"], withdraw=True)
+
+    def mirror(self, files: DataFrame, buckets: int | None = None) -> None:
+        """``update``, and then ``withdraw`` every file that ``files`` does not have."""
+        self.update(files, buckets)
+        self.withdraw(self.files().select("path").join(files, "path", "left_anti"))
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the store as one part, without replaced and withdrawn files.
+
+        Unless ``buckets`` is given, their number doubles until they average at most
+        ``BUCKET_BYTES``. For a multiple of the old number, each bucket is split by the task that
+        reads it and no file is shuffled. A store that is already as asked is left alone.
+        """
+        record = self._record()
+        buckets = buckets or self._buckets_to_grow_to(record)
+        if len(record["parts"]) > 1 or buckets != record["buckets"]:
+            self._write(self.files(), [], buckets, shuffle=buckets % record["buckets"] != 0)
+
+    def superseded(self) -> list[str]:
+        """Folders that the store no longer reads, for a retention policy to remove."""
+        return Versions(self.spark, self.folder).superseded()
+
     def files(self) -> DataFrame:
         """``path``, ``content`` and ``modified_at`` of the newest version of each file."""
         record, name = self._record(), _table_name()
@@ -69,6 +103,7 @@ class ImageBuckets:
             newest = files.groupBy("path").agg(F.max("part").alias("newest"))
             # An equality would become a second join key, by which nothing is bucketed.
             files = files.join(newest.hint("shuffle_hash"), "path").where("part >= newest")
+            files = files.where("is_withdrawn IS NOT TRUE")
         return files.select("path", "content", "modified_at")
 
     def fetch(self, images: DataFrame) -> DataFrame:
@@ -86,17 +121,36 @@ class ImageBuckets:
         return record
 
     def _buckets_for(self, files: DataFrame) -> int:
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         by_size = math.ceil(estimated_bytes(files) / BUCKET_BYTES)
-        return min(max(by_size, self.spark.sparkContext.defaultParallelism), most)
-
-    def _write(self, files: DataFrame, earlier_parts: list[str], buckets: int) -> None:
+        return min(max(by_size, self.spark.sparkContext.defaultParallelism), self._most_buckets())
+
+    def _buckets_to_grow_to(self, record: dict) -> int:
+        folder, buckets = Versions(self.spark, self.folder).folder, record["buckets"]
+        size = sum((folder / part).size() for part in record["parts"])
+        while size > buckets * BUCKET_BYTES and 2 * buckets <= self._most_buckets():
+            buckets *= 2
+        return buckets
+
+    def _most_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+    def _write(
+        self,
+        files: DataFrame,
+        earlier_parts: list[str],
+        buckets: int,
+        withdraw: bool = False,
+        shuffle: bool = True,
+    ) -> None:
         versions, name = Versions(self.spark, self.folder), _table_name()
         part = versions.next_name()
         time, number = F.col("modified_at").cast("timestamp_ntz"), F.lit(len(earlier_parts))
         rows = files.select("path", "content", time, number.alias("part"))
-        # Partitions and buckets use the same hash, so each bucket gets one file.
-        writer = rows.repartition(buckets, "path").write.bucketBy(buckets, "path")
+        rows = rows.withColumn("is_withdrawn", F.lit(withdraw))
+        if shuffle:
+            # Partitions and buckets use the same hash, so each bucket gets one file.
+            rows = rows.repartition(buckets, "path")
+        writer = rows.write.bucketBy(buckets, "path")
         writer.saveAsTable(name, "parquet", path=str(versions.folder / part), **WRITE_OPTIONS)
         self.spark.sql(f"DROP TABLE {name}")
         versions.finish(part, {"parts": [*earlier_parts, part], "buckets": buckets})

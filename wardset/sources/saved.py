@@ -55,6 +55,12 @@ class Versions:
                 return json.loads(path.read_bytes())
         return None
 
+    def superseded(self) -> list[str]:
+        """The folders before the newest finished version that are not among its ``parts``."""
+        record = self.record() or {"version": "", "parts": []}
+        older = [name for name in self.names() if name < record["version"]]
+        return [str(self.folder / name) for name in older if name not in record["parts"]]
+
 
 class SavedTable:
     """A table in a folder of its own.
@@ -159,9 +165,7 @@ class SavedTable:
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to remove."""
-        record = self._versions.record() or {"version": "", "parts": []}
-        older = [name for name in self._versions.names() if name < record["version"]]
-        return [str(self._versions.folder / n) for n in older if n not in record["parts"]]
+        return self._versions.superseded()
 
     def _write(
         self,
