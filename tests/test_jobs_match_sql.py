@@ -90,6 +90,7 @@ STATEMENTS = {
     "graph_edges": graph_sql.EDGES,
     "scan_images": images_sql.IMAGE_CHECKSUMS,
     "bucket_images": images_sql.STORED_FILES,
+    "image_memory_needs": images_sql.MEMORY_NEEDS,
     "sample_study_subgraphs": graph_sql.STUDY_SUBGRAPHS,
     "sample_recorded_subgraphs": graph_sql.RECORDED_SUBGRAPHS,
     "study_history_features": features_sql.STUDY_HISTORIES,

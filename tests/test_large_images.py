@@ -18,7 +18,7 @@ from tests.pictures import (
 )
 from wardset.imaging import pixels
 from wardset.imaging.arrays import unpack_images
-from wardset.imaging.decoders import jvm_decoder
+from wardset.imaging.decoders import jvm_decoder, memory_needs
 from wardset.operators.embeddings import Embedder
 from wardset.operators.images import decode_images
 from wardset.plans import images as jobs
@@ -76,6 +76,43 @@ def test_strips_need_little_of_the_budget_unless_the_codec_holds_the_whole_image
     assert sequential is not None and progressive is None and too_wide is None
 
 
+def test_the_stated_needs_are_the_least_budgets_that_suffice(spark, table):
+    colors = png_chunk(b"PLTE", noise(1, 256, 3).tobytes())
+    contents = [
+        png_bytes(noise(20, 30, 4)),
+        png_bytes(noise(500, 450, 2).view(">u2"), interlaced=True),
+        png_bytes(noise(9, 30_000), colors, color_type=3),
+        jpeg_bytes(spark, noise(610, 480, 3)),
+        flat_progressive_jpeg(512),
+    ]
+    for content in contents:
+        file = table("content binary", (content,))
+        needs = file.select(memory_needs(spark, file.content, 224)).first()[0]
+        attempts = [
+            jvm_decoder(spark, budget - lacking, square)(file.content).isNotNull()
+            for budget, square in ((needs.whole_bytes, None), (needs.square_bytes, 224))
+            for lacking in (0, 1)
+        ]
+        assert file.select(attempts).first() == (True, False, True, False)
+
+
+def test_images_over_the_budget_are_told_from_damaged_files(spark, table, tmp_path):
+    # Made-up files, the last three without a header.
+    cases = [
+        ("small", png_bytes(noise(10, 20, 3)), 600, 600, "whole"),
+        ("tall", png_bytes(noise(3_000, 100)), 300_000, 3_200, "square"),
+        ("progressive", flat_progressive_jpeg(512), 524_288, 524_288, "nothing"),
+        ("beyond the codec", flat_progressive_jpeg(48_000), None, None, "nothing"),
+        ("text", b"Not found", None, None, None),
+        ("empty", b"", None, None, None),
+        ("null", None, None, None, None),
+    ]
+    files = table("path string, content binary", *(case[:2] for case in cases))
+    files.write.parquet(str(tmp_path / "cxr_files"))
+    found = jobs.image_memory_needs(spark, str(tmp_path), 3_200).drop("height", "width", "channels")
+    assert_rows(found, [(path, *rest) for path, _, *rest in cases])
+
+
 def test_a_gray_palette_stays_one_channel(decode):
     expected = np.kron([[255, 0], [0, 0]], np.ones((16, 16)))[:, :, None]
     np.testing.assert_array_equal(decode([one_bit_png(32)])[0], expected)

@@ -22,11 +22,18 @@ Decoder = Callable[[Column], Column]
 # Twice the samples of the largest X-ray detectors. A task holds a few copies of an image.
 MAX_IMAGE_BYTES = 64 << 20
 
-_DECODE, _MEASURE = "wardset_decode_image", "wardset_image_size"
+_DECODE, _MEASURE, _WEIGH = "wardset_decode_image", "wardset_image_size", "wardset_image_needs"
 _IS_REGISTERED = "wardset.imageDecoder.registered"
 _CLASS = "wardset.imaging.ImageDecoder"
 _RESULT = from_arrow_type(DECODED_IMAGE)
 _SIZE = from_arrow_type(pa.struct(list(DECODED_IMAGE)[:2]))
+_BUDGETS = [pa.field(name, pa.int64()) for name in ("whole_bytes", "square_bytes")]
+_NEEDS = from_arrow_type(pa.struct([*list(DECODED_IMAGE)[:3], *_BUDGETS]))
+_FUNCTIONS = {
+    _DECODE: (_CLASS, _RESULT),
+    _MEASURE: (f"{_CLASS}$Size", _SIZE),
+    _WEIGH: (f"{_CLASS}$Needs", _NEEDS),
+}
 _REGISTERING = Lock()
 
 
@@ -59,6 +66,17 @@ def stated_size(spark: SparkSession, content: Column) -> Column:
     return F.call_function(_MEASURE, content)
 
 
+def memory_needs(spark: SparkSession, content: Column, square: int) -> Column:
+    """The shape of a JPEG or PNG file, and the least ``max_bytes`` that ``jvm_decoder`` asks for it.
+
+    That is ``whole_bytes`` without a ``square`` and ``square_bytes`` with it. Both are null for an
+    image of 2 ** 31 pixels, which the codecs refuse, and all is null if the header is unreadable.
+    No pixel is decoded, so damage after the header goes unnoticed.
+    """
+    _register(spark)
+    return F.call_function(_WEIGH, content, F.lit(square))
+
+
 def python_decoder(decode: Callable[[bytes], np.ndarray]) -> Decoder:
     """Decode other formats, such as DICOM, with a library that the executors have.
 
@@ -102,6 +120,6 @@ def _compile_and_ship(spark: SparkSession) -> None:
     spark.sql(f"ADD JAR '{jar}'")
 
     session = spark._jsparkSession
-    for name, java_class, result in (_DECODE, _CLASS, _RESULT), (_MEASURE, f"{_CLASS}$Size", _SIZE):
+    for name, (java_class, result) in _FUNCTIONS.items():
         function = compiler.getClassLoader().loadClass(java_class).newInstance()
         session.udf().register(name, function, session.parseDataType(result.json()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wardset.clinical.studies import image_order, image_store, image_time
 from wardset.functions.paths import image_path
 from wardset.imaging import pixels
-from wardset.imaging.decoders import MAX_IMAGE_BYTES, jvm_decoder, stated_size
+from wardset.imaging.decoders import MAX_IMAGE_BYTES, jvm_decoder, memory_needs, stated_size
 from wardset.operators import images
 from wardset.operators.joins import lookup
 from wardset.sources.image_buckets import ImageBuckets
@@ -72,6 +72,24 @@ def compact_images(spark: SparkSession, source: str, buckets: int | None = None)
     return _stored_files(store)
 
 
+def image_memory_needs(
+    spark: SparkSession, source: str, max_image_bytes: int = MAX_IMAGE_BYTES
+) -> DataFrame:
+    """Tell from each file's header how much memory its image needs, and whether it gets it.
+
+    Other jobs treat an image that is over the budget like a damaged one. Here ``fits`` tells them
+    apart: it is ``whole``, ``square`` (enough for embedding), ``nothing``, or null without a header.
+    """
+    needs = memory_needs(spark, F.col("content"), pixels.INPUT_SIZE)
+    fits = (
+        F.when(F.col("whole_bytes") <= max_image_bytes, "whole")
+        .when(F.col("square_bytes") <= max_image_bytes, "square")
+        .when(F.isnotnull("height"), "nothing")
+    )
+    files = scan_table(spark, source, "cxr_files")
+    return files.select("path", F.inline_outer(F.array(needs))).withColumn("fits", fits)
+
+
 def decode_images(
     spark: SparkSession,
     source: str,
