@@ -17,7 +17,7 @@ from wardset.llm.frames import expand_texts, text_of
 from wardset.llm.texts import TextBlock
 
 # Ratios are counted in thousandths. None reaches 16 and no text has 2 ** 31 bytes, so the
-# histograms have under a million rows for any corpus, and in practice a few thousand.
+# histograms have about a million rows at most, and in practice a few thousand.
 _STEPS = 1_000
 
 
@@ -34,7 +34,7 @@ def fit_compression_bands(
     A band reaches ``spreads`` times the distance between the quartiles beyond them, and at least
     ``min_margin`` times the median. An octave needs ``min_texts`` distinct texts and chunks for a
     band of its own, and others take theirs from the nearest. Sizes below a quarter of the smallest
-    fitted one keep the ceilings of ``start``, since a frame's header weighs more the shorter a text.
+    fitted one keep the ceilings of ``start``, since a frame's header weighs more in them.
 
     Copies of a text or chunk count once, so repeated rows change nothing, and null and empty texts
     do not count. If no octave has enough, as in an empty table, the result is ``start``.
@@ -75,10 +75,11 @@ def _histograms(docs: DataFrame, text_col: str, bands: CompressionBands) -> dict
         starts, ends = np.append(firsts, starts[is_long]), np.append(lasts, ends[is_long])
         per_byte = _STEPS * bands.packed_sizes(block, starts, ends) / (ends - starts)
         figures = np.log2(ends - starts), per_byte, per_byte / character_shares(block, starts, ends)
-        return [block.hashes(starts, ends).values.view(np.int64), *np.rint(figures).astype(np.int32)]
+        hashes = block.hashes(starts, ends).values.view(np.int64)
+        return [hashes, *np.rint(figures).astype(np.int32)]
 
-    texts = docs.select(text_of(text_col).alias("text"))
-    stretches = expand_texts(texts, measure, "hash long, octave int, per_byte int, per_character int")
+    schema = "hash long, octave int, per_byte int, per_character int"
+    stretches = expand_texts(docs.select(text_of(text_col).alias("text")), measure, schema)
     steps = stretches.distinct().unpivot("octave", ["per_byte", "per_character"], "kind", "step")
     histograms = defaultdict(lambda: defaultdict(dict))
     for octave, kind, step, count in steps.groupBy(steps.columns).count().collect():
