@@ -1,4 +1,4 @@
-"""The cohort's events as the staff could see them: from their entry on, not from when they happened.
+"""The cohort's events as the staff could see them: only from their entry on.
 
 Some are entered days late. A model that is trained on them by event time learns from rows that it
 would not have at the bedside.
@@ -20,7 +20,7 @@ KNOWN_TIME = "known_time"
 
 
 def open_with_recording_times(spark: SparkSession, source: str, settings: Settings) -> Database:
-    """``open_database``, except that an extract keeps the recording times even if told otherwise."""
+    """``open_database``, except that an extract never drops the recording times."""
     db = open_database(spark, source, settings)
     if not isinstance(db, CohortExtract):
         return db

@@ -67,7 +67,7 @@ def stated_size(spark: SparkSession, content: Column) -> Column:
 
 
 def memory_needs(spark: SparkSession, content: Column, square: int) -> Column:
-    """The shape of a JPEG or PNG file, and the least ``max_bytes`` that ``jvm_decoder`` asks for it.
+    """The shape of a JPEG or PNG file, and the least ``max_bytes`` that ``jvm_decoder`` needs.
 
     That is ``whole_bytes`` without a ``square`` and ``square_bytes`` with it. Both are null for an
     image of 2 ** 31 pixels, which the codecs refuse, and all is null if the header is unreadable.

@@ -36,7 +36,7 @@ def aggregate_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[s
 
     Besides the ``keys``, a point has the integer ``position``. An interval has a ``value`` and
     covers the points of its keys from ``first`` to ``last``, both included. Repeated intervals all
-    count. One that ends before it starts covers nothing, and a null key or position matches nothing.
+    count. One that ends before it starts covers nothing, and null keys or ends match nothing.
     """
     ends = f"(first AS position, {_STARTS} AS role), (last AS position, {_ENDS} AS role)"
     level = "length(bin(first ^ last)) - 1 AS level"

@@ -78,7 +78,7 @@ def image_memory_needs(
     """Tell from each file's header how much memory its image needs, and whether it gets it.
 
     Other jobs treat an image that is over the budget like a damaged one. Here ``fits`` tells them
-    apart: it is ``whole``, ``square`` (enough for embedding), ``nothing``, or null without a header.
+    apart: ``whole``, ``square`` (enough for embedding), ``nothing``, or null without a header.
     """
     needs = memory_needs(spark, F.col("content"), pixels.INPUT_SIZE)
     fits = (

@@ -56,7 +56,7 @@ class ImageBuckets:
             self._write(files, [], buckets or self._buckets_for(files))
 
     def withdraw(self, paths: DataFrame) -> None:
-        """Hide the file of each ``path`` until an update brings it again. Unknown paths are ignored.
+        """Hide the file of each ``path`` until an update brings it again; ignore unknown paths.
 
         Only a mark is written. The bytes stay until ``compact`` has made their part ``superseded``
         and its owner has removed that.
