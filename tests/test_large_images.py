@@ -1,8 +1,10 @@
 """Decoding within a memory budget, and keeping only the square that a model needs."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
@@ -17,8 +19,9 @@ from tests.pictures import (
     png_chunk,
 )
 from wardset.imaging import pixels
-from wardset.imaging.arrays import unpack_images
+from wardset.imaging.arrays import pack_images, unpack_images
 from wardset.imaging.decoders import jvm_decoder, memory_needs
+from wardset.operators import images
 from wardset.operators.embeddings import Embedder
 from wardset.operators.images import decode_images
 from wardset.plans import images as jobs
@@ -142,3 +145,38 @@ def test_the_resizing_job_reports_the_crop_of_a_large_image(spark, table, tmp_pa
     square = expected_square(samples)
     expected = ("wide", 224, 337, 0, 56, square.mean(), square.diagonal().tolist())
     assert_rows(jobs.resize_crop_images(spark, str(tmp_path), 50_000), [expected], tolerance=0.01)
+
+
+@pytest.mark.parametrize("shape", [(200_000, 1, 4), (1, 200_000, 4), (900, 220, 1)])
+def test_a_sliver_becomes_the_model_input_in_little_memory(shape):
+    samples = noise(*shape)
+    tracemalloc.start()
+    square = pixels.model_input(samples)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 << 20
+    np.testing.assert_allclose(square[:, :, 0], expected_square(samples), atol=0.01)
+
+
+def test_an_image_that_resizing_would_blow_up_becomes_null(table):
+    shapes = [(10, 20, 3), (10, 21, 3), (200_000, 1, 1)]
+    files = table("id int, content binary", *enumerate(png_bytes(noise(*s)) for s in shapes))
+
+    def widths(**options):
+        return images.resize_images(decode_images(files), **options).select("id", "image.width")
+
+    assert_rows(widths(max_bytes=224 * 448 * 3 * 4), [(0, 448), (1, None), (2, None)])
+    assert_rows(widths(), [(0, 448), (1, 470), (2, None)])
+
+
+def test_large_results_leave_the_worker_a_few_at_a_time(table, monkeypatch):
+    def pack_group_sizes(group: list) -> pa.Array:
+        return pack_images([None if i is None else np.full((1, 1, 1), len(group)) for i in group])
+
+    monkeypatch.setattr(images, "pack_images", pack_group_sizes)
+    # As floats, three X-rays of this size are just over what a worker holds back.
+    large, small = png_bytes(np.zeros((3_056, 2_544, 1), np.uint8)), png_bytes(noise(2, 2))
+    contents = [large] * 4 + [None, small, large, large] + [small] * 65
+    files = table("id int, content binary", *enumerate(contents)).coalesce(1)
+    found = images.grayscale_images(decode_images(files)).selectExpr("id", "image.pixels[0]")
+    assert_rows(found, list(enumerate([3, 3, 3, 5, None, 5, 5, 5, *[64] * 64, 1])))

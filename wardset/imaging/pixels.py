@@ -58,7 +58,7 @@ def model_input(image: np.ndarray, size: int = INPUT_SIZE) -> np.ndarray:
 def _resample(image: np.ndarray, shape: tuple[int, int], indices: list[np.ndarray]) -> np.ndarray:
     """The given rows and columns of ``image`` resized to ``shape``."""
     # Whole rows are cheap to gather, so columns are done while there are few rows.
-    for axis in (0, 1) if image.shape[0] > shape[0] else (1, 0):
+    for axis in (0, 1) if len(image) > len(indices[0]) else (1, 0):
         length = image.shape[axis]
         position = np.clip((indices[axis] + 0.5) * length / shape[axis] - 0.5, 0, length - 1)
         lower = position.astype(np.intp)

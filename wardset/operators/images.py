@@ -4,8 +4,9 @@ An unreadable file has a null image, and whatever is derived from it is null too
 large, so chain steps inside one call where possible: each call is a trip to a Python worker.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,10 @@ from pyspark.sql.types import StructField, StructType
 from wardset.functions.vectors import channel_means
 from wardset.imaging import pixels
 from wardset.imaging.arrays import FLOAT_IMAGE, pack_images, unpack_images
-from wardset.imaging.decoders import Decoder, jvm_decoder
+from wardset.imaging.decoders import MAX_IMAGE_BYTES, Decoder, jvm_decoder
 from wardset.imaging.models import BATCH_SIZE, FeatureModel
 
-Step = Callable[[np.ndarray], np.ndarray]
+Step = Callable[[np.ndarray], np.ndarray | None]
 
 _FLOATS = pa.list_(pa.float32())
 
@@ -32,12 +33,19 @@ def decode_images(files: DataFrame, decoder: Decoder | None = None) -> DataFrame
 
 
 def transform_images(images: DataFrame, *steps: Step) -> DataFrame:
-    """Pass each image through ``steps``, such as those of ``imaging.pixels``, in one go."""
+    """Pass each image through ``steps``, such as those of ``imaging.pixels``, in one go.
 
-    def run(image: np.ndarray) -> np.ndarray:
-        return reduce(lambda result, step: step(result), steps, image)
+    A step that returns None makes the image null. A worker hands on its results as soon as they
+    fill ``MAX_IMAGE_BYTES``, so it holds only a few full-size X-rays at once.
+    """
+
+    def run(image: np.ndarray | None) -> np.ndarray | None:
+        for step in steps:
+            image = None if image is None else step(image)
+        return image
 
-    return _map_images(images, run, pack_images, pa.field("image", FLOAT_IMAGE))
+    result = pa.field("image", FLOAT_IMAGE)
+    return _map_images(images, run, pack_images, result, batch_bytes=MAX_IMAGE_BYTES)
 
 
 def grayscale_images(images: DataFrame) -> DataFrame:
@@ -50,9 +58,20 @@ def normalize_images(images: DataFrame, max_value: float = 255) -> DataFrame:
     return transform_images(images, partial(pixels.normalize, max_value=max_value))
 
 
-def resize_images(images: DataFrame, size: int = pixels.INPUT_SIZE) -> DataFrame:
-    """Bring each image's shorter side to ``size``, keeping its aspect ratio."""
-    return transform_images(images, partial(pixels.resize, size=size))
+def resize_images(
+    images: DataFrame, size: int = pixels.INPUT_SIZE, max_bytes: int = MAX_IMAGE_BYTES
+) -> DataFrame:
+    """Bring each image's shorter side to ``size``, keeping its aspect ratio.
+
+    That can blow a sliver up to gigabytes, so an image whose result would take over ``max_bytes``
+    becomes null. ``pixels.model_input`` computes only the central square and has no such limit.
+    """
+
+    def resize(image: np.ndarray) -> np.ndarray | None:
+        samples = math.prod(pixels.resized_shape(image, size)) * image.shape[2]
+        return pixels.resize(image, size) if samples * np.float32().nbytes <= max_bytes else None
+
+    return transform_images(images, resize)
 
 
 def center_crop_images(images: DataFrame, size: int = pixels.INPUT_SIZE) -> DataFrame:
@@ -110,11 +129,12 @@ def _map_images(
     finish: Callable[[list], pa.Array],
     result: pa.Field,
     batch_size: int = BATCH_SIZE,
+    batch_bytes: float = math.inf,
 ) -> DataFrame:
     """Replace ``image`` by ``result``: ``step`` takes each image, ``finish`` a batch of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, values in _regroup(batches, step, batch_size):
+        for rows, values in _regroup(batches, step, batch_size, batch_bytes):
             yield rows.append_column(result, finish(values))
 
     others = [field for field in images.schema if field.name != "image"]
@@ -123,23 +143,27 @@ def _map_images(
 
 
 def _regroup(
-    batches: Iterator[pa.RecordBatch], step: Callable[[np.ndarray], object], size: int
+    batches: Iterator[pa.RecordBatch], step: Callable[[np.ndarray], object], size: int, room: float
 ) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Groups of ``size`` rows without their images, and what ``step`` makes of each image.
+    """Groups of rows without their images, and what ``step`` makes of each image.
 
-    Spark's batches hold thousands of thumbnails or a handful of full-size X-rays. Shrinking each
-    image as it comes keeps memory low in the first case and a model's batches full in the second.
+    A group ends after ``size`` rows, or once its arrays fill ``room`` bytes. Spark's batches hold
+    thousands of thumbnails or a handful of full-size X-rays. Taking each image as it comes keeps
+    memory low in the first case and a model's batches full in the second.
     """
-    rows, values = [], []
+    rows, values, held = [], [], 0
     for batch in batches:
-        while batch.num_rows:
-            room = size - len(values)
-            part, batch = batch[:room], batch[room:]
-            values += [None if i is None else step(i) for i in unpack_images(part["image"])]
-            # This copies the other columns, which lets go of the buffer that holds the pixels.
-            rows = [pa.concat_batches([*rows, part.drop_columns("image")])]
-            if len(values) == size:
+        start = 0
+        for end, image in enumerate(unpack_images(batch["image"]), 1):
+            values.append(None if image is None else step(image))
+            held += getattr(values[-1], "nbytes", 0)
+            is_full = len(values) == size or held >= room
+            if is_full or end == batch.num_rows:
+                # This copies the other columns, which lets go of the buffer that holds the pixels.
+                rows = [pa.concat_batches([*rows, batch[start:end].drop_columns("image")])]
+                start = end
+            if is_full:
                 yield rows[0], values
-                rows, values = [], []
+                rows, values, held = [], [], 0
     if values:
         yield rows[0], values
