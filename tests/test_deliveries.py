@@ -121,3 +121,47 @@ def test_a_file_that_arrives_after_the_listing_waits_for_the_next_update(spark,
     deliver(pa.table({"itemid": [2]}), tmp_path / "d_items", "b")
     assert values(source["d_items"], "itemid") == [1]
     assert_rows(Source(spark, str(tmp_path)).delivered_since("d_items", listed), [(2,)])
+
+
+def test_a_corrected_or_withdrawn_file_leaves_the_deliveries_before_it_alone(spark, tmp_path):
+    items, folder = tmp_path / "d_items", tmp_path / "db"
+
+    def take_in(**files: list[int]) -> tuple:
+        for name, codes in files.items():
+            deliver(pa.table({"itemid": codes}), items, name)
+        report = append_deliveries(spark, str(tmp_path), str(folder), ITEMS_ONLY).first()
+        codes = values(Database.load(spark, str(folder))["d_items"], "itemid")
+        assert report.row_count == len(codes)
+        return codes, report.rows_added, report.rows_removed
+
+    for delivery in {"a": [1]}, {"b": [2]}, {"c": [3, 4]}, {"d": [5]}:
+        take_in(**delivery)
+    with unreadable([items / "a.parquet", items / "b.parquet"]):
+        assert take_in(c=[3, 6, 7]) == ([1, 2, 3, 5, 6, 7], 2, 1)
+        (items / "c.parquet").unlink()
+        assert take_in() == ([1, 2, 5], 0, 3)
+        (items / "d.parquet").unlink()
+        assert take_in() == ([1, 2], 0, 1)
+        assert take_in() == ([1, 2], 0, 0)
+        assert take_in(e=[2]) == ([1, 2, 2], 1, 0)
+    assert take_in(a=[0]) == ([0, 2, 2], 1, 1)
+
+
+@pytest.mark.parametrize("layout", ["parquet", "orc PARTITIONED BY (label)"])
+def test_a_catalog_table_is_appended_from_its_new_files(spark, tmp_path, layout):
+    namespace, items = f"delivered_{layout.split()[0]}", tmp_path / "raw files"
+    spark.sql(f"CREATE DATABASE {namespace}")
+    columns = "(itemid long, label string)"
+    spark.sql(f"CREATE TABLE {namespace}.d_items {columns} USING {layout} LOCATION '{items}'")
+
+    def take_in(mode: str, row: tuple) -> DataFrame:
+        spark.sql(f"INSERT {mode} {namespace}.d_items VALUES {row}")
+        build = DatabaseBuild(spark, f"catalog:{namespace}", tmp_path / "db", ITEMS_ONLY)
+        return build.run()["d_items"]
+
+    rows = [(1, "Scan"), (2, "Scan"), (3, "Dose [50%] {a} + é")]
+    assert_rows(take_in("INTO", rows[0]), rows[:1])
+    for count in (2, 3):
+        with unreadable(list(items.rglob("part-*"))):
+            assert_rows(take_in("INTO", rows[count - 1]), rows[:count])
+    assert_rows(take_in("OVERWRITE", rows[0]), rows[:1])

@@ -83,3 +83,22 @@ def test_a_table_is_reused_only_under_equal_settings(spark, store):
     assert materialize_table(store, pytest.fail, {"b": 2, "a": 1})
     assert not materialize_table(store, lambda: spark.range(2), {"a": 1, "b": 3})
     assert store.read().count() == 2
+
+
+def test_a_table_goes_on_from_an_earlier_part_and_tells_the_difference(table, store):
+    def difference(version: str) -> list[list]:
+        return [values(rows, "id") for rows in store.difference(version)]
+
+    for number in (1, 2, 3):
+        store.append(table(ROWS, (number, "a")), f"up to {number}")
+    first, _, third = store.parts
+    assert difference(first) == [[1], [], [2, 3]]
+    assert not store.extend(table("id string, note string"), "other columns", after=first)
+    assert store.extend(table(ROWS, (4, "a")), "corrected", after=first)
+    assert difference(third) == [[1], [2, 3], [4]]
+    store.revert(first)
+    assert (store.parts, store.tag) == ([first], "up to 1")
+    assert difference(third) == [[1], [2, 3], []]
+    store.upsert(table(ROWS, (1, "b")), ["id"])
+    assert difference(first) == [[], [1], [1]]
+    assert difference(store.version) == [[1], [], []]

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from contextvars import Context
 from dataclasses import asdict, dataclass
@@ -113,8 +114,9 @@ class DatabaseBuild(CohortExtract):
 
     A table that an earlier build finished there is reused if its source files, the cohort's keys
     and every setting that affects it are the same. If its source has merely gained files, only
-    these are read and their rows are appended. So running a build again resumes it, or brings it
-    up to date. ``reused`` tells for each table whether it was left as it was.
+    these are read and their rows are appended. If a file was corrected or withdrawn, the rows of
+    the deliveries before its own stay. So running a build again resumes it, or brings it up to
+    date. ``reused`` tells for each table whether it was left as it was.
 
     The files that were taken in are listed below ``source_files``, by raw table and signature. A
     table's record names that signature, so its rows and the note of their files count together.
@@ -187,17 +189,43 @@ class DatabaseBuild(CohortExtract):
             extended = name in _ROW_BY_ROW and self._append_new_files(name, table, inputs)
             reused = not extended and materialize_table(table, compute, inputs, is_current)
         self.reused[name] = reused
-        log.info("%s table %s", "Extended" if extended else "Reused" if reused else "Saved", name)
+        log.info("%s table %s", "Updated" if extended else "Reused" if reused else "Saved", name)
         return table.read()
 
     def _append_new_files(self, name: str, table: SavedTable, inputs: dict) -> bool:
-        """If new files of its raw table are all that has changed for a table, append their rows."""
-        raw, earlier = DATABASE_TABLES[name], json.loads(table.tag or "{}")
-        if {key for key in {*inputs, *earlier} if inputs.get(key) != earlier.get(key)} != {raw}:
+        """Keep a table's parts up to the last that stands, and append the other files' rows."""
+        raw, tag = DATABASE_TABLES[name], settings_tag(inputs)
+        if table.has_tag(tag) or not (part := self._last_standing_part(raw, table, inputs)):
             return False
-        taken = self._saved_listing(raw, earlier.get(raw))
-        rows = self.source.delivered_since(raw, Listing(taken.read())) if taken.exists() else None
-        return rows is not None and table.extend(self.cut(name, rows), settings_tag(inputs))
+        rows = self.source.delivered_since(raw, self._taken_in(raw, table.tag_of(part), inputs))
+        if rows is not None:
+            return table.extend(self.cut(name, rows), tag, after=part)
+        table.revert(part)
+        return True
+
+    def _last_standing_part(self, raw: str, table: SavedTable, inputs: dict) -> str | None:
+        """The newest part up to which no file that was taken in has changed or gone."""
+        listing, parts = self.source.listing(raw), table.parts
+
+        def is_outdated(part: str) -> bool:
+            taken = self._taken_in(raw, table.tag_of(part), inputs)
+            return not (taken and listing.includes(taken))
+
+        if not (listing and parts):
+            return None
+        if not is_outdated(parts[-1]):
+            return parts[-1]
+        # Each part adds files to those before it, so all that follow an outdated one are outdated.
+        standing = bisect_left(parts[:-1], True, key=is_outdated)
+        return parts[standing - 1] if standing else None
+
+    def _taken_in(self, raw: str, tag: str | None, inputs: dict) -> Listing | None:
+        """The files behind the rows saved under ``tag``, if its other inputs are still these."""
+        earlier = json.loads(tag or "{}")
+        if earlier | {raw: inputs[raw]} != inputs:
+            return None
+        taken = self._saved_listing(raw, earlier[raw])
+        return Listing(taken.read()) if taken.exists() else None
 
     def _saved_listing(self, raw: str, signature: str) -> SavedTable:
         return SavedTable(self.spark, f"{self.folder}/source_files/{raw}/{signature}")

@@ -33,17 +33,21 @@ def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")
 
 
-def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def count_changes(before: DataFrame, after: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """One row: ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_removed``.
 
     Whole rows are compared and repeats count. Null equals null, NaN equals NaN, and a column that
-    one side lacks is null there. Only a 128-bit digest of each row is shuffled.
+    one side lacks is null there. Only a 128-bit digest of each row is shuffled. ``kept`` holds
+    further rows that are known to be on both sides; they are only counted.
     """
     old, new = before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))
     rows = old.unionByName(new, allowMissingColumns=True)
     parts = [part for field in rows.drop("_old", "_new").schema for part in _hashable(field)]
     distinct = rows.groupBy(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2)))
-    return _changes(distinct.agg(F.count("_old").alias("_old"), F.count("_new").alias("_new")))
+    copies = distinct.agg(F.count("_old").alias("_old"), F.count("_new").alias("_new"))
+    if kept is not None:
+        copies = copies.select("_old", "_new").union(kept.selectExpr("1", "1"))
+    return _changes(copies)
 
 
 def count_additions(before: DataFrame, added: DataFrame) -> DataFrame:

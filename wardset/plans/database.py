@@ -89,9 +89,10 @@ def append_deliveries(
 ) -> DataFrame:
     """Take the files that have arrived in ``source`` into the database in ``output``, new or not.
 
-    While the cohort stands, only the new files are read and no saved row is rewritten. If they
-    change the cohort, all tables are cut to it again. Either way the database then equals a fresh
-    build. The result lists each table's size and changed rows, and the cut-offs.
+    While the cohort stands, only the new files are read and no saved row is rewritten. A corrected
+    or withdrawn file redoes its table from its own delivery on. If the cohort changes, all tables
+    are cut to it again. In each case the database then equals a fresh build. The result lists each
+    table's size and changed rows, and the cut-offs.
     """
     versions = read_manifest(spark, output)["tables"] if is_saved_database(spark, output) else {}
     db = DatabaseBuild(spark, source, output, settings, vectors).run()
@@ -180,8 +181,9 @@ def _changes(db: Database, folder: str, versions: Mapping[str, str]) -> DataFram
     def compare(name: str) -> DataFrame:
         if name not in versions:
             return count_additions(db[name].limit(0), db[name])
-        table = saved_table(db.spark, folder, name)
-        before, added = table.read(versions[name]), table.added_since(versions[name])
-        return count_changes(before, db[name]) if added is None else count_additions(before, added)
+        kept, dropped, added = saved_table(db.spark, folder, name).difference(versions[name])
+        if dropped.isEmpty():
+            return count_additions(kept, added)
+        return count_changes(dropped, added, kept)
 
     return stack_tables(run_concurrently(db.spark, compare, db), "table_name")

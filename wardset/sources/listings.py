@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ENTRY = ["path", "length", "modified_micros"]
 
+# Only a plain scan of files has this column.
+_FILE_PATH = "_metadata.file_path"
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -35,10 +40,12 @@ class Listing:
         """All paths, in the form that Spark's readers take."""
         return _paths(self.files)
 
-    def gained_since(self, earlier: Listing) -> list[str] | None:
-        """The paths of the new files, or None if an earlier one has changed or gone."""
-        if not earlier.files.join(self.files, _ENTRY, "left_anti").isEmpty():
-            return None
+    def includes(self, earlier: Listing) -> bool:
+        """Whether every earlier file is still there as it was."""
+        return earlier.files.join(self.files, _ENTRY, "left_anti").isEmpty()
+
+    def gained_since(self, earlier: Listing) -> list[str]:
+        """The paths of the new files."""
         return _paths(self.files.join(earlier.files, "path", "left_anti"))
 
 
@@ -47,6 +54,24 @@ def file_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def scanned_paths(table: DataFrame) -> list[str]:
+    """The paths of a table that is a plain scan of files. Any other, such as a view, has none."""
+    try:
+        return [_literal(unquote(uri)) for uri in table.select(_FILE_PATH).inputFiles()]
+    except AnalysisException:
+        return []
+
+
+def rows_of_files(table: DataFrame, paths: list[str]) -> DataFrame:
+    """The rows that a plain scan, of any format, has in these files. Spark opens no other."""
+    files = table.sparkSession.read.format("binaryFile").load(paths).select(_FILE_PATH)
+    return table.where(F.col(_FILE_PATH).isin([uri for (uri,) in files.collect()]))
+
+
 def _paths(files: DataFrame) -> list[str]:
+    return [_literal(row.path) for row in files.select("path").collect()]
+
+
+def _literal(path: str) -> str:
     """A reader takes a path for a pattern, so its wildcards are escaped."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,14 @@ class Versions:
         return [str(self.folder / name) for name in older if name not in record["parts"]]
 
 
+class Difference(NamedTuple):
+    """The rows of the parts that two versions of a table share, and of those that only one has."""
+
+    kept: DataFrame
+    dropped: DataFrame
+    added: DataFrame
+
+
 class SavedTable:
     """A table in a folder of its own.
 
@@ -85,6 +94,14 @@ class SavedTable:
         """The tag of the last finished write."""
         return (self._versions.record() or {}).get("tag")
 
+    @property
+    def parts(self) -> list[str]:
+        """The writes whose rows make up the table, oldest first."""
+        return (self._versions.record() or {}).get("parts", [])
+
+    def tag_of(self, version: str) -> str | None:
+        return self._versions.record(version)["tag"]
+
     def exists(self) -> bool:
         return self.version is not None
 
@@ -98,14 +115,20 @@ class SavedTable:
             raise MissingTableError(f"{self._versions.folder} holds no finished table")
         return self._combine(record["parts"], StructType.fromJson(record["schema"]), record["key"])
 
-    def added_since(self, version: str) -> DataFrame | None:
-        """The rows added after that write, or None if an earlier row may have changed since."""
-        earlier, record = self._versions.record(version)["parts"], self._versions.record()
-        kept, added = record["parts"][: len(earlier)], record["parts"][len(earlier) :]
-        if kept != earlier or (added and record["key"]):
-            return None
-        schema = StructType.fromJson(record["schema"])
-        return self._combine(added, schema, []) if added else self.read().limit(0)
+    def difference(self, version: str) -> Difference:
+        """What has become of the parts since that write. An upsert counts as replacing them all."""
+        earlier, record = self._versions.record(version), self._versions.record()
+        common = [part for part in earlier["parts"] if part in record["parts"]]
+        if (earlier["key"] or record["key"]) and earlier["parts"] != record["parts"]:
+            common = []
+
+        def rows(of: dict, parts: list[str]) -> DataFrame:
+            schema = StructType.fromJson(of["schema"])
+            found = self._combine(parts or of["parts"][-1:], schema, of["key"])
+            return found if parts else found.limit(0)
+
+        others = (rows(side, side["parts"][len(common) :]) for side in (earlier, record))
+        return Difference(rows(record, common), *others)
 
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None
@@ -122,14 +145,22 @@ class SavedTable:
         """Add the rows of ``df``."""
         self.upsert(df, [], tag)
 
-    def extend(self, df: DataFrame, tag: str) -> bool:
-        """``append`` that never rewrites a saved row. It declines rows that have other columns."""
-        record, saved = self._versions.record(), self.read()
+    def extend(self, df: DataFrame, tag: str, after: str) -> bool:
+        """Put ``df`` in place of the parts that follow ``after``, and rewrite no saved row.
+
+        Rows that have other columns are declined.
+        """
+        record, saved = self._versions.record(after), self.read(after)
         if dict(df.dtypes) != dict(saved.dtypes) or record["key"] or record["partition_by"]:
             return False
         self._write(_conform(df, saved.schema), record["parts"], [], tag)
         return True
 
+    def revert(self, part: str) -> None:
+        """Go back to the rows and the tag that the table had when one of its ``parts`` was new."""
+        name = self._versions.next_name()
+        self._versions.finish(name, self._versions.record(part) | {"version": name})
+
     def upsert(self, df: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
         """Add the rows of ``df``, one per non-null ``key``, in place of saved rows of that key.
 

@@ -1,16 +1,14 @@
 """Raw tables, found by name in a folder or a catalog."""
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardset.sources.filesystem import SharedPath
-from wardset.sources.listings import Listing, file_count
+from wardset.sources.listings import Listing, file_count, rows_of_files, scanned_paths
 
 CATALOG_PREFIX = "catalog:"
 
@@ -59,23 +57,19 @@ class Source:
         return listing.signature if listing else self._identity
 
     def delivered_since(self, name: str, earlier: Listing) -> DataFrame | None:
-        """The rows of the files that a folder has gained, or None if it has changed otherwise.
+        """The rows of the files that a table has gained, or None if it has gained none.
 
         No earlier file is opened, not even for its schema.
         """
-        if self.location.startswith(CATALOG_PREFIX):
-            return None
         paths = self.listing(name).gained_since(earlier)
+        if paths and self.location.startswith(CATALOG_PREFIX):
+            return rows_of_files(self[name], paths)
         return self._read_files(name, paths) if paths else None
 
     def _paths(self, name: str) -> list[str]:
-        if not self.location.startswith(CATALOG_PREFIX):
-            return [str(self._find(name))]
-        try:
-            # Only a plain scan of files has this column.
-            return list(map(unquote, self[name].select("_metadata.file_path").inputFiles()))
-        except AnalysisException:
-            return []
+        if self.location.startswith(CATALOG_PREFIX):
+            return scanned_paths(self[name])
+        return [str(self._find(name))]
 
     def _read_files(self, name: str, paths: list[str]) -> DataFrame:
         return self.spark.read.option("basePath", str(self._find(name))).parquet(*paths)
