@@ -116,3 +116,19 @@ def test_a_text_in_a_third_of_all_rows_is_solved_once(spark, table, monkeypatch,
 def test_prose_yields_hardly_any_tiles():
     tiles = cut_tiles(pa.array([prose(n, 1_000) for n in range(50)]), RunRule())
     assert sum(len(octave.words.values) for octave in tiles) < 100
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 100])
+def test_a_long_loop_is_not_tiled_again_in_every_higher_octave(period):
+    text = " ".join(f"w{at % period}" for at in range(100_000))
+    tiles = cut_tiles(pa.array([text]), RunRule())
+    assert sum(len(octave.words.values) for octave in tiles) < 6 * 100_000
+
+
+def test_a_run_whose_unit_is_a_long_loop_and_one_more_word_is_found(table):
+    units = [[*loop * turns, "x"] for loop in ("a", "ab", "aab") for turns in (15, 16, 63, 200)]
+    texts = [(unit * 6)[start : start + 4 * len(unit)] for unit in units for start in (0, 9)]
+    found = by_id(collapse_periodic_runs(table(TEXTS, *enumerate(map(" ".join, texts)))))
+    for number, words in enumerate(texts):
+        assert (0, len(words), len(words) // 4) in found[number].runs
+        assert found[number].runs == brute_force(words)

@@ -53,11 +53,15 @@ def cut_tiles(texts: pa.Array, rule: RunRule) -> Iterator[Tiles]:
         numbers = Ragged.counting(np.maximum(words.sizes - octave, 0) // stride)
         rows, boundaries = numbers.rows, (numbers.values + 1) * stride
         at, ends = words.bounds[rows] + boundaries, words.bounds[rows + 1]
-        kept = _promising(words.values, at, ends, octave, stride)
+        kept, divisors = _promising(words.values, at, ends, octave, stride)
         firsts = at[kept] - stride
         places = Ragged.counting(np.minimum(2 * (stride + octave) - 1, ends[kept] - firsts))
         tiles = places.holding(words.values[firsts[places.rows] + places.values])
-        yield Tiles(octave, rows[kept], boundaries[kept], tiles)
+        # In a tile that repeats a shorter period throughout, no period of this octave is the
+        # smallest (Fine and Wilf, 1965). So a long loop is not solved again in every higher octave.
+        is_open = (divisors >= octave) | ~_has_period(tiles, divisors)
+        tiles = Ragged.of_sizes(tiles.values[np.repeat(is_open, tiles.sizes)], tiles.sizes[is_open])
+        yield Tiles(octave, rows[kept[is_open]], boundaries[kept[is_open]], tiles)
 
 
 def solve_tile(words: list[int], octave: int, stride: int) -> Iterator[tuple[int, int, int]]:
@@ -104,8 +108,8 @@ def _word_numbers(texts: pa.Array) -> Ragged:
 
 def _promising(
     words: np.ndarray, boundaries: np.ndarray, ends: np.ndarray, octave: int, stride: int
-) -> np.ndarray:
-    """The tiles that may hold a fragment.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles that may hold a fragment, and the greatest common divisor of each one's periods.
 
     A fragment has half a stride of matched positions on one side of its boundary. Testing a few of
     them for every period rules out nearly all tiles of ordinary text, and never a fragment.
@@ -113,7 +117,7 @@ def _promising(
     periods = Ragged.counting(np.minimum(octave, ends - boundaries - octave + 1))
     owners, half = periods.rows, (stride + 1) // 2
     distances = np.unique(np.linspace(0, half - 1, 6).astype(int))
-    passed = []
+    divisors = np.zeros(len(boundaries), np.int64)
     for offsets in (distances, -1 - distances):
         tile, period = owners, periods.values + octave
         for offset in offsets:
@@ -121,5 +125,14 @@ def _promising(
             equal = words.take(at, mode="clip") == words.take(at + period, mode="clip")
             matched = equal & (at + period < ends[tile])
             tile, period = tile[matched], period[matched]
-        passed.append(tile)
-    return np.union1d(*passed)
+        np.gcd.at(divisors, tile, period)
+    kept = np.flatnonzero(divisors)
+    return kept, divisors[kept]
+
+
+def _has_period(tiles: Ragged, periods: np.ndarray) -> np.ndarray:
+    """Whether all words of each tile that lie its period apart are equal."""
+    shifts = np.repeat(periods, tiles.sizes)
+    earlier = tiles.values.take(np.arange(len(shifts)) - shifts, mode="clip")
+    differs = (tiles.values != earlier) & (tiles.places >= shifts)
+    return ~tiles.holding(differs).reduce(np.logical_or)
