@@ -57,9 +57,11 @@ def secret_findings(spark: SparkSession, source: str, vocabulary: str | None = N
     """Count and locate the secrets of every document, without showing them.
 
     ``spans`` lists all findings as ``kind:start:end``. ``base_sha256`` is the digest of that list
-    without the ``random`` ones, so it does not change with the tokenizer.
+    without the ``random`` ones, so it does not change with the tokenizer. An ``assign`` span is the
+    whole assignment, from its name to the end of its value.
     """
-    found = scan_secrets(scan_table(spark, source, "documents"), vocabulary=vocabulary)
+    docs = scan_table(spark, source, "documents")
+    found = scan_secrets(docs, vocabulary=vocabulary, with_names=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -61,6 +61,7 @@ class _Scanner:
     min_length: int
     max_chars_per_token: float
     known: frozenset[str]
+    with_names: bool
 
     @cached_property
     def _tokenize(self) -> Callable[[str], list[int]]:
@@ -73,12 +74,12 @@ class _Scanner:
         ).encode_ordinary
 
     def __call__(self, texts: pa.Array) -> list:
-        found = [[] for _ in range(len(texts))]
+        found, reported = [[] for _ in range(len(texts))], set()
         for kind, (pattern, least) in KNOWN_PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[1]) >= least:
-                    found[row].append((kind, *match.span(1)))
-        reported = {(row, *span[1:]) for row, spans in enumerate(found) for span in spans}
+                    found[row].append((kind, *match.span(0 if self.with_names else 1)))
+                    reported.add((row, *match.span(1)))
         for row, match in _matches(texts, f"({_KEY_CHARACTER}{{{self.min_length},}})=?=?"):
             if (row, *match.span()) not in reported and self._is_random(match[1]):
                 found[row].append((RANDOM, *match.span()))
@@ -105,12 +106,14 @@ def scan_secrets(
     min_length: int = 16,
     max_chars_per_token: float = 2.0,
     known: Collection[str] = (),
+    with_names: bool = False,
 ) -> DataFrame:
     """``docs`` with ``secrets``, a list of each text's findings: ``kind``, ``start`` and ``end``.
 
-    Positions count code points from 0, ends are exclusive, and a span covers the secret alone, not
-    the name it is assigned to. Spans are ordered by start, then as in ``KNOWN_PATTERNS``. Spans of
-    different kinds may overlap. Null and empty texts get an empty list, and repeated rows the same.
+    Positions count code points from 0 and ends are exclusive. A span covers the secret alone, or
+    ``with_names`` the whole match, from the name that the secret is assigned to. Spans are ordered
+    by start, then as in ``KNOWN_PATTERNS``. Spans of different kinds may overlap. Null and empty
+    texts get an empty list, and repeated rows the same.
 
     A tokenizer has long tokens for language and code but none for random keys. So a further
     ``random`` span marks each run of ``min_length`` or more key characters that has fewer than
@@ -126,7 +129,8 @@ def scan_secrets(
             raise ValueError("Pass the path of a tiktoken vocabulary, or set TOKENIZER_DIR")
         vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     exempt = frozenset(value.rstrip("=") for value in known)
-    scanner = _Scanner(Path(vocabulary).read_bytes(), min_length, max_chars_per_token, exempt)
+    ranks = Path(vocabulary).read_bytes()
+    scanner = _Scanner(ranks, min_length, max_chars_per_token, exempt, with_names)
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
     return add_text_columns(docs, scanner, schema, text_of(text_col))
 
