@@ -28,6 +28,7 @@ from wardset.operators.cohort import COHORT_KEYS
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder, attach_embeddings
 from wardset.operators.ranking import sort_table
 from wardset.session import run_concurrently, run_together
+from wardset.sources.buckets import Buckets
 from wardset.sources.listings import Listing
 from wardset.sources.saved import SavedTable, materialize_table, settings_tag
 from wardset.sources.tables import Source
@@ -68,7 +69,15 @@ class ComputedVectors:
     def attach(self, studies: DataFrame, source: Source, folder: str) -> DataFrame:
         vectors = self._refresh(studies, source, folder).select("study_id", VECTOR, VECTOR_OK)
         # Every study now has a row. Only an inner join lets Spark leave the vectors where they lie.
-        return studies.join(vectors, "study_id").select(*studies.columns, VECTOR, VECTOR_OK)
+        if buckets := self.buckets(source, folder):
+            joined = buckets.join(studies, vectors, "inner")
+        else:
+            joined = studies.join(vectors, "study_id")
+        return joined.select(*studies.columns, VECTOR, VECTOR_OK)
+
+    def buckets(self, source: Source, folder: str) -> Buckets | None:
+        """The buckets of the store, by which ``attach`` leaves the studies arranged."""
+        return self._store(source, folder).buckets()
 
     def signature(self, source: Source) -> list[str]:
         return [self.embedder.model.name, self.image_folder or source.signature("cxr_files")]
@@ -86,9 +95,12 @@ class ComputedVectors:
         return embedded.join(failed, "study_id", "left_semi").isEmpty()
 
     def _refresh(self, studies: DataFrame, source: Source, folder: str) -> DataFrame:
-        store = SavedTable(source.spark, f"{folder}/embeddings/{self.embedder.model.name}")
+        store = self._store(source, folder)
         refresh_study_vectors(studies, store, image_store(source, self.image_folder), self.embedder)
-        return store.read()
+        return store.read_in_buckets()
+
+    def _store(self, source: Source, folder: str) -> SavedTable:
+        return SavedTable(source.spark, f"{folder}/embeddings/{self.embedder.model.name}")
 
 
 @dataclass(frozen=True)
@@ -185,9 +197,10 @@ class DatabaseBuild(CohortExtract):
             return super()._provide(name)
         table, inputs = saved_table(self.spark, self.folder, name), self._inputs(name)
         compute, is_current = partial(self._finish, name), partial(self._is_current, name, table)
+        buckets = partial(self._buckets, name)
         with removing_intermediates():
             extended = name in _ROW_BY_ROW and self._append_new_files(name, table, inputs)
-            reused = not extended and materialize_table(table, compute, inputs, is_current)
+            reused = not extended and materialize_table(table, compute, inputs, is_current, buckets)
         self.reused[name] = reused
         log.info("%s table %s", "Updated" if extended else "Reused" if reused else "Saved", name)
         return table.read()
@@ -251,6 +264,11 @@ class DatabaseBuild(CohortExtract):
         rows = self.cut(name)
         return sort_table(rows, ["subject_id"]) if name == "icustays" else rows
 
+    def _buckets(self, name: str) -> Buckets | None:
+        if name == "studies" and isinstance(self.vectors, ComputedVectors):
+            return self.vectors.buckets(self.source, self.folder)
+        return None
+
     def _is_current(self, name: str, table: SavedTable) -> bool:
         if name != "studies" or not self.vectors:
             return True

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardset.functions.columns import select_columns
+from wardset.operators.joins import lookup
 from wardset.operators.splits import Cutoffs, split_cutoffs
 from wardset.session import run_concurrently
 from wardset.sources.saved import SavedTable, Versions
@@ -48,6 +50,10 @@ class Database(Mapping[str, DataFrame]):
         """The studies, for readers that can do without the image vectors."""
         return self["studies"]
 
+    def attach(self, rows: DataFrame, name: str, key: str, columns: Sequence[str]) -> DataFrame:
+        """``rows`` with these columns of a table, by its ``key``; null where it has no such row."""
+        return lookup(rows, self[name].select(key, *columns), [key])
+
     def save(self, folder: str) -> None:
         """Write each table to a folder of its name below ``folder``, and the cut-offs with them."""
         cutoffs = self.cutoffs if "studies" in self else self._cutoffs
@@ -61,12 +67,28 @@ class Database(Mapping[str, DataFrame]):
     @staticmethod
     def load(spark: SparkSession, folder: str) -> Database:
         """The database last saved or built in ``folder``. No raw table is needed."""
+        return _SavedDatabase(spark, folder)
+
+
+class _SavedDatabase(Database):
+    """The published versions of the tables, joined in their buckets where they have any."""
+
+    def __init__(self, spark: SparkSession, folder: str):
         manifest = read_manifest(spark, folder)
         versions, times = manifest["tables"], manifest["cutoffs"]
         tables = run_concurrently(
             spark, lambda name: saved_table(spark, folder, name).read(versions[name]), versions
         )
-        return Database(spark, tables, times and Cutoffs(*map(datetime.fromisoformat, times)))
+        super().__init__(spark, tables, times and Cutoffs(*map(datetime.fromisoformat, times)))
+        self._folder, self._versions = folder, versions
+
+    def attach(self, rows: DataFrame, name: str, key: str, columns: Sequence[str]) -> DataFrame:
+        table, version = saved_table(self.spark, self._folder, name), self._versions[name]
+        buckets = table.buckets(version)
+        if not buckets or buckets.key != key:
+            return super().attach(rows, name, key, columns)
+        joined = buckets.join(rows, table.read_in_buckets(version).select(key, *columns), "left")
+        return select_columns(joined, [*rows.columns, *columns])
 
 
 def saved_table(spark: SparkSession, folder: str, name: str) -> SavedTable:

@@ -17,7 +17,6 @@ from wardset.operators.annotations import TableKeys, annotate_table, detect_time
 from wardset.operators.cohort import COHORT_KEYS, enrich_stays, scope_to_cohort, select_cohort
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, attach_embeddings
 from wardset.operators.integrity import drop_orphans, integrity_report
-from wardset.operators.joins import lookup
 from wardset.sources.tables import CATALOG_PREFIX, Source
 from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 
@@ -119,7 +118,7 @@ def with_vectors(db: Database, studies: DataFrame) -> DataFrame:
         return attach_embeddings(studies, db.source["embedding_cache"], "study_id")
     if VECTOR not in db["studies"].columns:
         raise ValueError("The database was built without image vectors")
-    return lookup(studies, db["studies"].select("study_id", VECTOR, VECTOR_OK), ["study_id"])
+    return db.attach(studies, "studies", "study_id", [VECTOR, VECTOR_OK])
 
 
 def _keys(name: str, rows: DataFrame) -> TableKeys:

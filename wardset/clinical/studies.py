@@ -1,5 +1,6 @@
 """X-ray studies: which image stands for a study, when it was taken and what its vector is."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,15 @@ from wardset.functions.paths import image_path
 from wardset.functions.times import compose_timestamp
 from wardset.operators.embeddings import Embedder, refresh_embeddings, zero_fill_failures
 from wardset.operators.groups import earliest_per_group
+from wardset.sources.buckets import Buckets
 from wardset.sources.image_buckets import BUCKETS_PREFIX, ImageBuckets
 from wardset.sources.image_store import ImageFolder, ImageStore, ImageTable
 from wardset.sources.saved import SavedTable
 from wardset.sources.tables import Source
 
+# A task sorts its rows before it writes buckets or splits, so a bucket should fit in its memory.
+VECTOR_BUCKET_BYTES = 64 << 20
+
 
 def image_order() -> list[Column]:
     """The order of a study's images: by raw date, unrounded time of day and id."""
@@ -40,24 +45,48 @@ def image_store(source: Source, image_folder: str | None = None) -> ImageStore:
 
 
 def embed_studies(
-    studies: DataFrame, store: ImageStore, embedder: Embedder, only_wanted: bool = False
+    studies: DataFrame,
+    store: ImageStore,
+    embedder: Embedder,
+    only_wanted: bool = False,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """``study_id``, ``dicom_id``, vector and flag of each study.
 
     Files are embedded where they lie, among them perhaps a few that no study wants. With
     ``only_wanted`` no other file is decoded, at the price of moving the wanted ones. A folder and
     ``ImageBuckets`` do neither.
+
+    With ``buckets`` the rows come arranged by them. Files of a table that are smaller than their
+    vectors are moved there first, so that the vectors are never shuffled.
     """
     wanted = studies.select("study_id", "dicom_id", image_path().alias("path"))
+    is_table = isinstance(store, ImageTable)
+    if buckets and is_table and store.mean_file_bytes() < embedder.vector_bytes:
+        return embedder.embed(buckets.arrange(store.fetch(wanted)).drop("path"))
     if only_wanted:
-        return embedder.embed(store.fetch(wanted).drop("path"))
-    vectors = store.process(wanted, embedder.vectors).drop("path")
-    return zero_fill_failures(vectors, embedder.model.dimension)
+        vectors = embedder.embed(store.fetch(wanted).drop("path"))
+    else:
+        vectors = store.process(wanted, embedder.vectors).drop("path")
+        vectors = zero_fill_failures(vectors, embedder.model.dimension)
+    return buckets.arrange(vectors) if buckets else vectors
+
+
+def vector_buckets(studies: DataFrame, embedder: Embedder, least: int = 1) -> Buckets:
+    """Enough buckets by study to hold the vectors of ``studies``."""
+    needed = math.ceil(studies.count() * embedder.vector_bytes / VECTOR_BUCKET_BYTES)
+    return Buckets("study_id", max(needed, least))
 
 
 def refresh_study_vectors(
     studies: DataFrame, vectors: SavedTable, store: ImageStore, embedder: Embedder
 ) -> DataFrame:
-    """``refresh_embeddings`` for studies that are new, failed before or have a new first image."""
-    embed = partial(embed_studies, store=store, embedder=embedder, only_wanted=vectors.exists())
-    return refresh_embeddings(studies, "study_id", vectors, embed, image="dicom_id")
+    """``refresh_embeddings`` for studies that are new, failed before or have a new first image.
+
+    A new store of ``vectors`` is bucketed by study.
+    """
+    exists, cores = vectors.exists(), studies.sparkSession.sparkContext.defaultParallelism
+    buckets = vectors.buckets() if exists else vector_buckets(studies, embedder, least=cores)
+    options = {"only_wanted": exists, "buckets": buckets}
+    embed = partial(embed_studies, store=store, embedder=embedder, **options)
+    return refresh_embeddings(studies, "study_id", vectors, embed, "dicom_id", buckets)

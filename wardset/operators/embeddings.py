@@ -13,6 +13,7 @@ from wardset.imaging.models import BATCH_SIZE, EMBEDDING_DIMENSION, PATCH_MODEL,
 from wardset.imaging.pixels import model_input
 from wardset.operators.images import decode_images, infer_features
 from wardset.operators.joins import lookup
+from wardset.sources.buckets import Buckets
 from wardset.sources.saved import SavedTable
 from wardset.sources.workspace import checkpoint_table, temporary_table
 
@@ -33,6 +34,10 @@ class Embedder:
     decoder: Decoder | None = None
     max_image_bytes: int = MAX_IMAGE_BYTES
 
+    @property
+    def vector_bytes(self) -> int:
+        return 4 * self.model.dimension
+
     def embed(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by the vector and its flag, in one pass and without a shuffle.
 
@@ -72,9 +77,14 @@ def attach_embeddings(
     )
 
 
-def store_embeddings(df: DataFrame, key: str, store: SavedTable) -> None:
-    """Merge the vectors of ``df`` into ``store`` by ``key``. The first merge sets its columns."""
-    store.upsert(df.select(store.read().columns) if store.exists() else df, [key])
+def store_embeddings(
+    df: DataFrame, key: str, store: SavedTable, buckets: Buckets | None = None
+) -> None:
+    """Merge ``df`` into ``store`` by ``key``. The first merge sets its columns and ``buckets``."""
+    if store.exists():
+        store.upsert(df.select(store.read().columns), [key])
+    else:
+        store.rewrite(df, None, buckets)
 
 
 def refresh_embeddings(
@@ -83,6 +93,7 @@ def refresh_embeddings(
     store: SavedTable,
     embed: Callable[[DataFrame], DataFrame],
     image: str | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Run ``embed`` on just the rows that ``store`` has no usable vector for, and store the result.
 
@@ -103,6 +114,6 @@ def refresh_embeddings(
                 store_embeddings(gained, key, store)
     else:
         due = df.withColumn("_usable", F.lit(None))
-        store_embeddings(embed(df), key, store)
+        store_embeddings(embed(df), key, store, buckets)
     action = F.when(F.col("_usable").isNull(), "inserted").otherwise("retried")
     return due.select(key, action.alias("action"))

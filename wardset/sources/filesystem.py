@@ -27,6 +27,10 @@ class SharedPath:
         """The full address. A path without a scheme lies on the session's default file system."""
         return self._filesystem.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """Like ``uri``, but with no character escaped, as Spark's catalog expects a location."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wardset.operators.bloom import BloomFilter
 from wardset.sources.filesystem import SharedPath
-from wardset.sources.sizes import spread, will_broadcast
+from wardset.sources.sizes import estimated_bytes, spread, will_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,10 @@ class ImageTable:
         added = results.drop("path").columns
         return images.join(results, "path", "left").select(*images.columns, *added)
 
+    def mean_file_bytes(self) -> float:
+        """The room that an average file takes in the table. No file is read for this."""
+        return estimated_bytes(self.files) / max(self.files.count(), 1)
+
     def _likely_files(self, images: DataFrame) -> DataFrame:
         """The wanted files and a few others, picked during the scan."""
         wanted = BloomFilter(images, F.xxhash64("path"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardset.functions.columns import named, select_columns
+from wardset.sources.buckets import Buckets
 from wardset.sources.filesystem import SharedPath
 from wardset.sources.tables import MissingTableError
 from wardset.sources.workspace import output_folder
@@ -29,6 +30,9 @@ _RECORD = "_finished.json"
 # By default Parquet buffers 100 rows before it checks their size, too many for decoded X-rays.
 WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
+# Unless the session names a codec. Snappy finds only repeats, of which vectors have few.
+_CODEC = "zstd"
+
 
 class Versions:
     """The numbered subfolders of a folder, each finished by a JSON record. For one writer."""
@@ -77,6 +81,9 @@ class SavedTable:
     A write may carry a ``tag``, such as a digest of its settings or the number of a stream's
     batch. It is skipped if the last finished write had the same tag. Each file is sorted by
     ``sort_by``, so that readers who filter on those columns can skip most of it.
+
+    A table of wide rows can be written in ``Buckets``. Rows that are added later go into the same
+    ones, and make the fewest files if they come arranged by them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sort_by: Sequence[str] = ()):
@@ -102,6 +109,11 @@ class SavedTable:
     def tag_of(self, version: str) -> str | None:
         return self._versions.record(version)["tag"]
 
+    def buckets(self, version: str | None = None) -> Buckets | None:
+        """The buckets, if any, that the rows lay in after the given write, by default the last."""
+        layout = (self._versions.record(version) or {}).get("buckets")
+        return layout and Buckets(*layout)
+
     def exists(self) -> bool:
         return self.version is not None
 
@@ -115,6 +127,20 @@ class SavedTable:
             raise MissingTableError(f"{self._versions.folder} holds no finished table")
         return self._combine(record["parts"], StructType.fromJson(record["schema"]), record["key"])
 
+    def read_in_buckets(self, version: str | None = None) -> DataFrame:
+        """``read``, but a table that has buckets is opened through the catalog, for joins on them.
+
+        Later rows then win over earlier ones inside each bucket, without a shuffle.
+        """
+        record, buckets = self._versions.record(version), self.buckets(version)
+        if not buckets:
+            return self.read(version)
+        schema, key = StructType.fromJson(record["schema"]), record["key"]
+        rows = buckets.read(self._spark, self._versions.folder, record["parts"], schema)
+        if key and len(record["parts"]) > 1:
+            rows = _without_replaced(rows, key)
+        return _conform(rows, schema)
+
     def difference(self, version: str) -> Difference:
         """What has become of the parts since that write. An upsert counts as replacing them all."""
         earlier, record = self._versions.record(version), self._versions.record()
@@ -135,11 +161,11 @@ class SavedTable:
     ) -> None:
         """Make ``df`` the whole table. A partitioned table can only be replaced again."""
         if not self.has_tag(tag):
-            self._write(df, [], [], tag, partition_by)
+            self._write(df, [], [], tag, None, partition_by)
 
-    def rewrite(self, df: DataFrame, tag: str) -> None:
+    def rewrite(self, df: DataFrame, tag: str | None, buckets: Buckets | None = None) -> None:
         """``replace``, even if the last write had the same tag."""
-        self._write(df, [], [], tag)
+        self._write(df, [], [], tag, buckets)
 
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Add the rows of ``df``."""
@@ -153,7 +179,7 @@ class SavedTable:
         record, saved = self._versions.record(after), self.read(after)
         if dict(df.dtypes) != dict(saved.dtypes) or record["key"] or record["partition_by"]:
             return False
-        self._write(_conform(df, saved.schema), record["parts"], [], tag)
+        self._write(_conform(df, saved.schema), record["parts"], [], tag, self.buckets(after))
         return True
 
     def revert(self, part: str) -> None:
@@ -174,11 +200,9 @@ class SavedTable:
             if record["partition_by"] or (len(parts) > 1 and record["key"] != list(key)):
                 raise ValueError(f"{self._versions.folder} is partitioned or has another key")
             df = _conform(df, StructType.fromJson(record["schema"]))
-        parts = self._write(df, parts, key, tag)
+        parts = self._write(df, parts, key, tag, self.buckets())
         if len(parts) > MAX_PARTS:
-            kept = self._parts_to_keep(parts)
-            merged = self._combine(parts[kept:], df.schema, key).hint("rebalance")
-            self._write(merged, parts[:kept], key, tag)
+            self._merge_newest(parts, df.schema, key, tag)
 
     def compact(self) -> int:
         """Merge the newest parts, which ``extend`` lets pile up, and return how many are left.
@@ -189,31 +213,43 @@ class SavedTable:
         record = self._versions.record()
         parts, key = record["parts"], record["key"]
         if len(parts) > 2:
-            kept = self._parts_to_keep(parts)
-            merged = self._combine(parts[kept:], StructType.fromJson(record["schema"]), key)
-            parts = self._write(merged.hint("rebalance"), parts[:kept], key, record["tag"])
+            parts = self._merge_newest(parts, StructType.fromJson(record["schema"]), key, self.tag)
         return len(parts)
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to remove."""
         return self._versions.superseded()
 
+    def _merge_newest(
+        self, parts: list[str], schema: StructType, key: Sequence[str], tag: str | None
+    ) -> list[str]:
+        kept, buckets = self._parts_to_keep(parts), self.buckets()
+        merged = self._combine(parts[kept:], schema, key)
+        merged = buckets.arrange(merged) if buckets else merged.hint("rebalance")
+        return self._write(merged, parts[:kept], key, tag, buckets)
+
     def _write(
         self,
         df: DataFrame,
         earlier_parts: list[str],
         key: Sequence[str],
         tag: str | None,
+        buckets: Buckets | None,
         partition_by: Sequence[str] = (),
     ) -> list[str]:
         """Write ``df`` as the part after ``earlier_parts``, and return all parts."""
         name = self._versions.next_name()
         rows = df.sortWithinPartitions(self._sort_by) if self._sort_by else df
-        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
-        writer.parquet(str(self._versions.folder / name))
+        codec = self._spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        writer = rows.write.options(**WRITE_OPTIONS, compression=codec)
+        if buckets:
+            buckets.write(df.sparkSession, writer, self._versions.folder / name)
+        else:
+            writer.partitionBy(*partition_by).parquet(str(self._versions.folder / name))
         parts = [*earlier_parts, name]
         layout = {"parts": parts, "key": list(key), "partition_by": list(partition_by)}
-        self._versions.finish(name, {**layout, "tag": tag, "schema": df.schema.jsonValue()})
+        layout |= {"buckets": buckets, "schema": df.schema.jsonValue()}
+        self._versions.finish(name, {**layout, "tag": tag})
         return parts
 
     def _combine(self, parts: list[str], schema: StructType, key: Sequence[str]) -> DataFrame:
@@ -249,16 +285,17 @@ def materialize_table(
     compute: Callable[[], DataFrame],
     settings: dict,
     is_current: Callable[[], bool] = lambda: True,
+    buckets: Callable[[], Buckets | None] = lambda: None,
 ) -> bool:
     """Save ``compute()`` unless ``table`` can be reused, and tell whether it could.
 
     It can if it was finished under equal settings and ``is_current``, the test for what no setting
-    can show.
+    can show. ``buckets`` is asked after ``compute`` for the layout to save the rows in.
     """
     tag = settings_tag(settings)
     reused = table.has_tag(tag) and is_current()
     if not reused:
-        table.rewrite(compute(), tag)
+        table.rewrite(compute(), tag, buckets())
     return reused
 
 
@@ -275,6 +312,15 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*(named(f.name).alias(f.name, metadata=f.metadata) for f in schema))
 
 
+def _without_replaced(files: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a scan of several parts whose key is in no later part."""
+    rows = files.withColumn("_part", F.expr("split_part(_metadata.file_path, '/', -2)"))
+    later = rows.select(*(named(name).alias(f"_later{name}") for name in [*key, "_part"]))
+    replaces = [named(name) == named(f"_later{name}") for name in key]
+    replaces.append(F.col("_part") < F.col("_later_part"))
+    return rows.join(later.hint("shuffle_hash"), replaces, "left_anti").drop("_part")
+
+
 def _apply_changes(base: DataFrame, changes: list[DataFrame], key: list[str]) -> DataFrame:
     """Let later rows win. Only the changes are aggregated; ``base`` passes one anti join."""
     numbered = (part.withColumn("_order", F.lit(n)) for n, part in enumerate(changes))
