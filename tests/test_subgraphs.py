@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import datetime
 
 from tests.compare import assert_rows
+from tests.test_scale import shuffled_columns
 from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.subgraphs import TemporalGraph, index_nodes
 
@@ -62,3 +63,27 @@ def test_three_hops_through_a_common_node_equal_brute_force(table):
     starts = table("id long, at timestamp_ntz, person long", *seeds, (99, None, 0))
     found = TemporalGraph.of(nodes).sample(starts, "people", hops=3, neighbours=3)
     assert_rows(found, [(*key, *map(list, zip(*sorted(own)))) for key, own in expected.items()])
+
+
+def test_the_parents_of_a_node_are_shuffled_as_one_row(table):
+    events = table("node_index long, person long, code long", (0, 5, 7), (1, 5, None))
+    nodes = {
+        "people": annotate_table(table("node_index long, id long", (2, 5)), TableKeys("id")),
+        "codes": annotate_table(table("node_index long, id long", (3, 7)), TableKeys("id")),
+        "events": annotate_table(events, TableKeys(None, {"person": "people", "code": "codes"})),
+    }
+    starts = table("id long, at timestamp_ntz, event long", (8, day(1), 0), (9, day(1), 1))
+    found = TemporalGraph.of(nodes).sample(starts, "events", hops=1, neighbours=3)
+    expected = [(8, "people", [0], [2]), (8, "codes", [0], [3]), (9, "people", [1], [2])]
+    assert_rows(found.drop("hop", "src_table"), expected)
+    assert {"seed", "src_index", "parent_0", "parent_1"} in shuffled_columns(found)
+
+
+def test_a_table_that_points_twice_to_itself_lists_each_link_once(table):
+    rows = [(0, 0, None, None), (1, 1, 0, 0), (2, 2, 1, 0), (3, 3, 2, 9)]
+    people = table("node_index long, id long, first long, second long", *rows)
+    keys = TableKeys("id", {"first": "people", "second": "people"})
+    starts = table("id long, at timestamp_ntz, person long", *[(n, day(1), n) for n in range(4)])
+    graph = TemporalGraph.of({"people": annotate_table(people, keys)})
+    found = graph.sample(starts, "people", hops=1, neighbours=3).select("seed", "dst_indices")
+    assert_rows(found, [(0, [1, 2]), (1, [0, 2]), (2, [0, 1, 3]), (3, [2])])

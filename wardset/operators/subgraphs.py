@@ -3,14 +3,16 @@
 Every row of the annotated tables is a node, and foreign keys link nodes both ways. A node can have
 a huge number of children, as a code has measurements. So its children are never gathered or paired
 with those who ask for them. They are put in order of time once and cut into pages, and a request
-finds its place in that order and reads the two pages before it.
+finds its place in that order and reads one page. Pages overlap by as much as a request may pick.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
 
 _REQUEST = ["seed", "moment"]
 _LIST = ["src_table", "src_index", "dst_table"]
+_PICKS = ["seed", "hop", "src_table", "dst_table"]
+
+# A page is this many times as long as its overlap with the page before it.
+_PICKS_PER_PAGE = 8
 
 
 def borrow_time(tables: Mapping[str, DataFrame], name: str, key: str) -> DataFrame:
@@ -56,29 +62,36 @@ def index_nodes(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TemporalGraph:
-    """Saved ``links`` from ``child`` to ``parent``, with the table, index and time of both.
+    """The saved ``links`` of each table that has foreign keys, and the ``parents`` these point to.
 
-    A node of a table without a time column has the earliest possible time, so it is always visible.
-    One whose time is null never is, and has no links.
+    Links have a row per node: its ``node`` index and ``time``, and ``parent_N`` and ``time_N`` of
+    the node in the table's N-th parent. A node of a table without a time column has the earliest
+    possible time, so it is always visible. One whose time is null never is, and has no links.
     """
 
-    links: DataFrame
-    relations: frozenset[tuple[str, str]]
+    links: Mapping[str, DataFrame]
+    parents: Mapping[str, Sequence[str]]
 
     @staticmethod
     def of(nodes: Mapping[str, DataFrame]) -> TemporalGraph:
         """The graph of saved results of ``index_nodes``. A dangling key links nothing."""
-        keys = {name: table_keys(table) for name, table in nodes.items()}
-        relations = {(c, p) for c in nodes for p in keys[c].foreign_keys.values() if p in nodes}
-        children = {name: _pointers(nodes[name], keys[name]) for name, _ in sorted(relations)}
-        parents = {name: _targets(nodes[name], keys[name]) for _, name in sorted(relations)}
-        targets = checkpoint_if_large(stack_tables(parents, "parent_table").dropna())
-        pointers = stack_tables(children, "child_table").dropna()
-        links = lookup(pointers, targets, ["parent_table", "key"], "inner").drop("key")
-        if sum(len(own.foreign_keys) for own in keys.values()) > len(relations):
-            # Two keys of a row may point to the same parent.
-            links = links.distinct()
-        return TemporalGraph(checkpoint_table(links), frozenset(relations))
+        targets = cache(lambda name: checkpoint_if_large(_targets(nodes[name])))
+        links, parents = {}, {}
+        for name, table in nodes.items():
+            pointers = {k: p for k, p in table_keys(table).foreign_keys.items() if p in nodes}
+            if not pointers:
+                continue
+            rows, parents[name] = _pointers(table, pointers), list(pointers.values())
+            for n, parent in enumerate(parents[name]):
+                known = targets(parent).toDF(f"key_{n}", f"parent_{n}", f"time_{n}")
+                rows = lookup(rows, known, [f"key_{n}"]).drop(f"key_{n}")
+            links[name] = checkpoint_table(rows)
+        return TemporalGraph(links, parents)
+
+    @property
+    def relations(self) -> frozenset[tuple[str, str]]:
+        """The pairs of a child table and a parent table."""
+        return frozenset((child, p) for child, parents in self.parents.items() for p in parents)
 
     def sample(self, seeds: DataFrame, table: str, hops: int, neighbours: int) -> DataFrame:
         """The picks around ``seeds``, whose columns are an id, a moment and a node of ``table``.
@@ -94,42 +107,47 @@ class TemporalGraph:
         frontier = seeds.toDF(*_REQUEST, "src_index").dropna().withColumn("src_table", F.lit(table))
         reached, picks = {table}, {}
         for hop in range(1, hops + 1):
-            children = self._latest_children(frontier, reached, neighbours)
-            found = children.unionByName(self._parents(frontier))
-            picks[hop] = checkpoint_table(found) if hop < hops else found
-            frontier = picks[hop].select(*_REQUEST, F.explode("picked"), "dst_table")
-            frontier = frontier.toDF(*_REQUEST, "src_index", "src_table")
+            save = checkpoint_table if hop < hops else lambda rows: rows
+            children = save(self._latest_children(frontier, reached, neighbours))
+            lists = [_list_children(children)]
+            picked = [children.select(*_REQUEST, F.explode("picked"), "dst_table")]
+            for name in sorted(reached & self.links.keys()):
+                found = save(self._visible_parents(frontier, name))
+                lists.append(_list_parents(found, name, self.parents[name]))
+                picked.append(found.select(*_REQUEST, _each_parent(self.parents[name])).dropna())
+            picks[hop] = union_all(lists)
+            frontier = union_all(rows.toDF(*_REQUEST, "src_index", "src_table") for rows in picked)
             # Only from the second hop on can a node be picked by several others.
             frontier = frontier.distinct() if hop > 1 else frontier
             reached = {b for pair in self.relations for a, b in (pair, pair[::-1]) if a in reached}
-        return (
-            stack_tables(picks, "hop")
-            .groupBy("seed", "hop", "src_table", "dst_table")
-            .agg(F.expr("sort_array(collect_list((src_index, picked))) AS lists"))
-            .selectExpr(
-                "* EXCEPT (lists)",
-                "flatten(transform(lists, l -> array_repeat(l.src_index, size(l.picked))))",
-                "flatten(lists.picked)",
-            )
-            .toDF("seed", "hop", "src_table", "dst_table", "src_indices", "dst_indices")
-        )
-
-    def _parents(self, frontier: DataFrame) -> DataFrame:
-        """A foreign key leads to one node, which is picked if it is visible."""
-        found = lookup(frontier, self._edges("child", "parent"), _LIST[:2], "inner")
-        picked = F.array("dst_index").alias("picked")
-        return found.where("dst_time <= moment").select(*_REQUEST, *_LIST, picked)
+        rows = stack_tables(picks, "hop")
+        if any(pair[::-1] in self.relations for pair in self.relations):
+            # A node then picks both children and parents from one table.
+            pairs = F.sort_array(F.flatten(F.collect_list("pairs")))
+            rows = rows.groupBy(*_PICKS).agg(pairs.alias("pairs"))
+        return rows.selectExpr(*_PICKS, "pairs.src AS src_indices", "pairs.dst AS dst_indices")
+
+    def _visible_parents(self, frontier: DataFrame, table: str) -> DataFrame:
+        """The requests for nodes of ``table``, with each ``parent_N`` that is visible, or null."""
+        requests = frontier.where(F.col("src_table") == table).drop("src_table")
+        links = self.links[table].withColumnRenamed("node", "src_index")
+        numbers = range(len(self.parents[table]))
+        visible = (f"if(time_{n} <= moment, parent_{n}, NULL) AS parent_{n}" for n in numbers)
+        found = lookup(requests, links, ["src_index"], "inner")
+        return found.selectExpr(*_REQUEST, "src_index", *visible)
 
     def _latest_children(self, frontier: DataFrame, tables: set[str], most: int) -> DataFrame:
         """Number the children of all lists in one order, in which the requests stand by moment."""
         child_tables = (
             F.when(F.col("src_table") == parent, child) for child, parent in sorted(self.relations)
         )
-        requests = frontier.withColumn("dst_table", F.explode(F.array(*child_tables))).dropna()
-        edges = self._edges("parent", "child").where(F.col("src_table").isin(*tables))
+        has_children = F.col("src_table").isin(sorted(tables & {p for _, p in self.relations}))
+        requests = frontier.where(has_children)
+        requests = requests.withColumn("dst_table", F.explode(F.array(*child_tables))).dropna()
+        edges = self._edges_to_children().where(has_children)
         entries = union_all(
             [
-                edges.selectExpr(*_LIST, "dst_time AS moment", "dst_index", "NULL AS seed"),
+                edges.selectExpr(*_LIST, "time AS moment", "node AS dst_index", "NULL AS seed"),
                 requests.selectExpr(*_LIST, *_REQUEST, "NULL AS dst_index"),
             ]
         ).withColumn("child", F.isnull("seed").cast("long"))
@@ -137,38 +155,88 @@ class TemporalGraph:
         placed = running_totals(entries, [], [*map(F.col, _LIST), *order], ["child"])
         placed = placed.withColumn("place", F.col("running_child"))
 
+        size = most * _PICKS_PER_PAGE
+        own_pages = F.expr(f"sequence(place DIV {size}, (place + {most - 1}) DIV {size})")
         pages = (
             placed.where("child = 1")
-            .groupBy(*_LIST, F.expr(f"place DIV {most} AS page"))
-            .agg(F.expr("collect_list((place, dst_index)) AS children"))
+            .withColumn("page", F.explode(own_pages))
+            .groupBy(*_LIST, "page")
+            .agg(
+                F.min("place").alias("first"),
+                F.expr("sort_array(collect_list((place, dst_index))).dst_index AS children"),
+            )
         )
-        wanted = placed.where("child = 0").select(*_REQUEST, *_LIST, "place")
-        for back, name in enumerate(["own", "previous"]):
-            wanted = wanted.withColumn("page", F.expr(f"place DIV {most} - {back}"))
-            wanted = lookup(wanted, pages.withColumnRenamed("children", name), [*_LIST, "page"])
-        both = "concat(coalesce(previous, array()), coalesce(own, array()))"
-        latest = f"filter({both}, child -> place - child.place BETWEEN 0 AND {most - 1}).dst_index"
-        found = wanted.selectExpr(*_REQUEST, *_LIST, f"sort_array({latest}) AS picked")
-        return found.where("size(picked) > 0")
-
-    def _edges(self, src: str, dst: str) -> DataFrame:
-        ends = f"{src}_table", f"{src}_index", f"{dst}_table", f"{dst}_index", f"{dst}_time"
-        return self.links.select(*ends).toDF(*_LIST, "dst_index", "dst_time")
-
-
-def _pointers(nodes: DataFrame, keys: TableKeys) -> DataFrame:
-    """A row per node and foreign key."""
-    pointers = (
-        F.struct(F.lit(parent).alias("parent_table"), F.col(key).cast("long").alias("key"))
-        for key, parent in keys.foreign_keys.items()
+        wanted = placed.where("child = 0")
+        wanted = wanted.selectExpr(*_REQUEST, *_LIST, "place", f"place DIV {size} AS page")
+        found = lookup(wanted, pages, [*_LIST, "page"], "inner").where("place >= first")
+        count = f"least(place - first + 1, {most})"
+        latest = f"slice(children, int(place - first + 2 - {count}), int({count}))"
+        return found.selectExpr(*_REQUEST, *_LIST, f"sort_array({latest}) AS picked")
+
+    def _edges_to_children(self) -> DataFrame:
+        edges = {
+            name: links.select("node", "time", _each_parent(self.parents[name])).dropna()
+            for name, links in self.links.items()
+        }
+        return stack_tables(edges, "dst_table")
+
+
+def _each_parent(parents: Sequence[str]) -> Column:
+    """A row of ``src_index`` and ``src_table`` for each column ``parent_N``."""
+    nodes = (
+        F.struct(F.col(f"parent_{n}").alias("src_index"), F.lit(parent).alias("src_table"))
+        for n, parent in enumerate(parents)
     )
-    index, time = F.col("node_index").alias("child_index"), _time(keys).alias("child_time")
-    return nodes.select(index, time, F.inline(F.array(*pointers)))
+    return F.inline(F.array(*nodes))
+
+
+def _list_children(found: DataFrame) -> DataFrame:
+    """The ascending ``pairs`` of each seed, source table and child table."""
+    lists = _gather(found, ["seed", "src_table", "dst_table"], ["src_index", "picked"])
+    pairs = "flatten(transform(rows, r -> transform(r.picked, dst -> (r.src_index AS src, dst))))"
+    return lists.selectExpr("* EXCEPT (rows)", f"{pairs} AS pairs")
+
+
+def _list_parents(found: DataFrame, table: str, parents: Sequence[str]) -> DataFrame:
+    """Like ``_list_children``. A node's parents travel as one row and part only afterwards."""
+    columns = {f"parent_{n}": parent for n, parent in enumerate(parents)}
+
+    def picks(parent: str) -> Column:
+        by_key = [
+            F.expr(f"transform(filter(rows, r -> r.{c} IS NOT NULL), r -> (r.src_index, r.{c}))")
+            for c in columns
+            if columns[c] == parent
+        ]
+        first, *more = (pairs.cast("array<struct<src: long, dst: long>>") for pairs in by_key)
+        pairs = F.sort_array(F.concat(first, *more)) if more else first
+        return F.struct(F.lit(parent).alias("dst_table"), pairs.alias("pairs"))
+
+    lists = F.inline(F.array(*map(picks, dict.fromkeys(parents))))
+    nodes = _gather(found, ["seed"], ["src_index", *columns])
+    return nodes.select("seed", F.lit(table).alias("src_table"), lists).where("size(pairs) > 0")
+
+
+def _gather(df: DataFrame, by: list[str], columns: list[str]) -> DataFrame:
+    """Each group's sorted ``rows``. Collecting before the shuffle would only add a sort to it."""
+    rows = F.sort_array(F.collect_list(F.struct(*columns)))
+    return df.select(*by, *columns).repartition(*by).groupBy(*by).agg(rows.alias("rows"))
+
+
+def _pointers(nodes: DataFrame, pointers: Mapping[str, str]) -> DataFrame:
+    """Each timed node with its ``key_N``. A key that repeats another to the same parent is null."""
+    keys, earlier = [], defaultdict(list)
+    for n, (name, parent) in enumerate(pointers.items()):
+        key = F.col(name).cast("long")
+        keys.append(reduce(F.nullif, earlier[parent], key).alias(f"key_{n}"))
+        earlier[parent].append(key)
+    index, time = F.col("node_index").alias("node"), _time(table_keys(nodes)).alias("time")
+    return nodes.select(index, time, *keys).dropna(subset=["node", "time"])
 
 
-def _targets(nodes: DataFrame, keys: TableKeys) -> DataFrame:
+def _targets(nodes: DataFrame) -> DataFrame:
+    keys = table_keys(nodes)
     targets = nodes.select(F.col(keys.primary_key).cast("long"), "node_index", _time(keys))
-    return targets.toDF("key", "parent_index", "parent_time")
+    return targets.toDF("key", "node", "time").dropna()
 
 
 def _time(keys: TableKeys) -> Column:
