@@ -4,6 +4,7 @@ from datetime import datetime
 
 from tests.compare import assert_rows
 from tests.test_scale import shuffled_columns
+from wardset.clinical.recording import timed_by_recording
 from wardset.operators.annotations import TableKeys, annotate_table
 from wardset.operators.subgraphs import TemporalGraph, index_nodes
 
@@ -87,3 +88,19 @@ def test_a_table_that_points_twice_to_itself_lists_each_link_once(table):
     graph = TemporalGraph.of({"people": annotate_table(people, keys)})
     found = graph.sample(starts, "people", hops=1, neighbours=3).select("seed", "dst_indices")
     assert_rows(found, [(0, [1, 2]), (1, [0, 2]), (2, [0, 1, 3]), (3, [2])])
+
+
+def test_late_entries_are_picked_from_one_page_wherever_the_pages_end(table, large_scale):
+    rows = [(n, 0, day(1), day(30 - n)) for n in range(29)]
+    columns = "node_index long, person long, charttime timestamp_ntz, storetime timestamp_ntz"
+    keys = TableKeys(None, {"person": "people"}, "charttime")
+    events = {"chartevents": annotate_table(table(columns, *rows), keys)}
+    nodes = {
+        "people": annotate_table(table("node_index long, id long", (0, 0)), TableKeys("id")),
+        "events": timed_by_recording(events, "chartevents"),
+    }
+    starts = table("id long, at timestamp_ntz, node long", *[(n, day(n), 0) for n in range(1, 32)])
+    found = TemporalGraph.of(nodes).sample(starts, "people", hops=1, neighbours=3)
+    expected = [(n, [row[0] for row in rows if row[3] <= day(n)][:3]) for n in range(2, 32)]
+    assert_rows(found.select("seed", "dst_indices"), expected)
+    assert sum({"seed", "page"} <= columns for columns in shuffled_columns(found)) == 1
