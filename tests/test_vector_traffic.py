@@ -1,6 +1,6 @@
 """Image vectors are the bulk of a database: they are written once per table and not shuffled."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,8 +9,15 @@ from tests.compare import assert_rows
 from tests.test_scale import shuffled_columns
 from wardset.clinical.build import DatabaseBuild
 from wardset.clinical.database import Database
+from wardset.clinical.settings import Settings
+from wardset.operators.cohort import CohortRules
 from wardset.operators.embeddings import VECTOR, VECTOR_OK
+from wardset.plans.database import append_deliveries
 from wardset.plans.learning import ventilation_training_set
+from wardset.sources.saved import SavedTable
+
+STUDIES_ONLY = Settings(tables=["studies"])
+FEW_STUDIES = replace(STUDIES_ONLY, cohort=CohortRules(patients_limit=2))
 
 
 @dataclass
@@ -60,3 +67,23 @@ def test_labels_travel_to_the_vectors_of_a_saved_database(spark, built, watch, t
     rows = spark.read.parquet(str(tmp_path / "v00000001")).select("study_id", VECTOR, VECTOR_OK)
     studies = Database.load(spark, built)["studies"].where("study_time IS NOT NULL")
     assert_rows(rows, studies.select(rows.columns).collect(), tolerance=0)
+
+
+def test_new_patients_move_no_earlier_vector(spark, hospital, built, watch, tmp_path):
+    earlier = DatabaseBuild(spark, hospital, tmp_path, FEW_STUDIES).run()["studies"].count()
+    traffic = watch(append_deliveries, spark, hospital, str(tmp_path), STUDIES_ONLY)
+    assert traffic == Traffic(writes=2, shuffles=0)
+    fresh = Database.load(spark, built)["studies"].collect()
+    assert earlier < len(fresh)
+    assert_rows(Database.load(spark, str(tmp_path))["studies"], fresh, tolerance=0)
+
+
+def test_an_outgrown_store_gets_more_buckets(spark, hospital, built, tmp_path, monkeypatch):
+    DatabaseBuild(spark, hospital, tmp_path, FEW_STUDIES).run()
+    saved = SavedTable(spark, str(tmp_path / "studies"))
+    fresh, wanted = Database.load(spark, built)["studies"].collect(), 3 * saved.buckets().number
+    room = len(fresh) * 4096 / (wanted - 0.5)
+    monkeypatch.setattr("wardset.clinical.studies.VECTOR_BUCKET_BYTES", room)
+    DatabaseBuild(spark, hospital, tmp_path, STUDIES_ONLY).run()
+    assert saved.buckets().number == wanted
+    assert_rows(saved.read_in_buckets(), fresh, tolerance=0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardset.functions.numbers import nan_to_null
 from wardset.functions.paths import image_path
 from wardset.functions.times import compose_timestamp
-from wardset.operators.embeddings import Embedder, refresh_embeddings, zero_fill_failures
+from wardset.operators.embeddings import RETRIED, Embedder, refresh_embeddings, zero_fill_failures
 from wardset.operators.groups import earliest_per_group
 from wardset.sources.buckets import Buckets
 from wardset.sources.image_buckets import BUCKETS_PREFIX, ImageBuckets
@@ -51,7 +51,7 @@ def embed_studies(
     only_wanted: bool = False,
     buckets: Buckets | None = None,
 ) -> DataFrame:
-    """``study_id``, ``dicom_id``, vector and flag of each study.
+    """``study_id``, ``dicom_id``, vector and flag of each study, and ``RETRIED`` if it has that.
 
     Files are embedded where they lie, among them perhaps a few that no study wants. With
     ``only_wanted`` no other file is decoded, at the price of moving the wanted ones. A folder and
@@ -60,7 +60,8 @@ def embed_studies(
     With ``buckets`` the rows come arranged by them. Files of a table that are smaller than their
     vectors are moved there first, so that the vectors are never shuffled.
     """
-    wanted = studies.select("study_id", "dicom_id", image_path().alias("path"))
+    mark = [RETRIED] if RETRIED in studies.columns else []
+    wanted = studies.select("study_id", "dicom_id", *mark, image_path().alias("path"))
     is_table = isinstance(store, ImageTable)
     if buckets and is_table and store.mean_file_bytes() < embedder.vector_bytes:
         return embedder.embed(buckets.arrange(store.fetch(wanted)).drop("path"))
@@ -83,10 +84,16 @@ def refresh_study_vectors(
 ) -> DataFrame:
     """``refresh_embeddings`` for studies that are new, failed before or have a new first image.
 
-    A new store of ``vectors`` is bucketed by study.
+    A new store of ``vectors`` is bucketed by study. Once the studies need more than twice its
+    buckets it is rewritten into more, so it is shuffled at most once each time that it doubles.
     """
-    exists, cores = vectors.exists(), studies.sparkSession.sparkContext.defaultParallelism
-    buckets = vectors.buckets() if exists else vector_buckets(studies, embedder, least=cores)
+    exists, buckets = vectors.exists(), vectors.buckets()
+    if not exists:
+        cores = studies.sparkSession.sparkContext.defaultParallelism
+        buckets = vector_buckets(studies, embedder, least=cores)
+    elif buckets and (needed := vector_buckets(studies, embedder)).number > 2 * buckets.number:
+        buckets = needed
+        vectors.rewrite(buckets.arrange(vectors.read_in_buckets()), vectors.tag, buckets)
     options = {"only_wanted": exists, "buckets": buckets}
     embed = partial(embed_studies, store=store, embedder=embedder, **options)
     return refresh_embeddings(studies, "study_id", vectors, embed, "dicom_id", buckets)

@@ -15,11 +15,14 @@ from wardset.operators.images import decode_images, infer_features
 from wardset.operators.joins import lookup
 from wardset.sources.buckets import Buckets
 from wardset.sources.saved import SavedTable
-from wardset.sources.workspace import checkpoint_table, temporary_table
+from wardset.sources.workspace import checkpoint_table
 
 VECTOR = "image_embedding"
 VECTOR_OK = "embedding_ok"
 
+# Marks the rows of a refresh whose image has failed before.
+RETRIED = "_retried"
+
 
 @dataclass(frozen=True)
 class Embedder:
@@ -82,7 +85,7 @@ def store_embeddings(
 ) -> None:
     """Merge ``df`` into ``store`` by ``key``. The first merge sets its columns and ``buckets``."""
     if store.exists():
-        store.upsert(df.select(store.read().columns), [key])
+        store.upsert(df.select(store.read().columns), [key], skip_empty=True)
     else:
         store.rewrite(df, None, buckets)
 
@@ -100,18 +103,21 @@ def refresh_embeddings(
     If the store has the column ``image``, a vector that was made from another image is not usable.
     Returns the keys of the embedded rows and their ``action``: inserted, or retried after failing.
     A row that fails again is not written again, so a refresh that gains nothing changes nothing.
+    For that, ``embed`` should pass on the column ``RETRIED``. The new vectors then go straight into
+    the store, with no copy or shuffle on the way.
     """
     if store.exists():
-        saved = store.read()
+        saved = store.read_in_buckets()
         identity = [key, image] if image in saved.columns else [key]
         states = saved.select(*identity, has_signal(F.col(VECTOR)).alias("_usable"))
         # Usually few rows are due; once that is known, finding their files shuffles no image.
         due = checkpoint_table(lookup(df, states, identity).where("_usable IS NOT TRUE"))
-        with temporary_table(embed(due.drop("_usable")), df.sparkSession) as vectors:
-            tried = vectors.join(due.select(key, "_usable"), key)
-            gained = tried.where(F.col(VECTOR_OK) | F.isnull("_usable"))
-            if not gained.isEmpty():
-                store_embeddings(gained, key, store)
+        if not due.isEmpty():
+            marked = due.withColumn(RETRIED, F.isnotnull("_usable")).drop("_usable")
+            tried = embed(marked)
+            if RETRIED not in tried.columns:
+                tried = tried.join(marked.select(key, RETRIED), key)
+            store_embeddings(tried.where(F.col(VECTOR_OK) | ~F.col(RETRIED)), key, store)
     else:
         due = df.withColumn("_usable", F.lit(None))
         store_embeddings(embed(df), key, store, buckets)

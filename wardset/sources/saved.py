@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wardset.functions.columns import named, select_columns
 from wardset.sources.buckets import Buckets
-from wardset.sources.filesystem import SharedPath
+from wardset.sources.filesystem import ScratchFolder, SharedPath
 from wardset.sources.tables import MissingTableError
 from wardset.sources.workspace import output_folder
 
@@ -187,10 +187,13 @@ class SavedTable:
         name = self._versions.next_name()
         self._versions.finish(name, self._versions.record(part) | {"version": name})
 
-    def upsert(self, df: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
+    def upsert(
+        self, df: DataFrame, key: Sequence[str], tag: str | None = None, skip_empty: bool = False
+    ) -> None:
         """Add the rows of ``df``, one per non-null ``key``, in place of saved rows of that key.
 
-        Only the new rows are written; readers let them win over the older ones.
+        Only the new rows are written; readers let them win over the older ones. With ``skip_empty``
+        a ``df`` that turns out to have no rows leaves no trace, and is still computed only once.
         """
         if self.has_tag(tag):
             return
@@ -200,7 +203,7 @@ class SavedTable:
             if record["partition_by"] or (len(parts) > 1 and record["key"] != list(key)):
                 raise ValueError(f"{self._versions.folder} is partitioned or has another key")
             df = _conform(df, StructType.fromJson(record["schema"]))
-        parts = self._write(df, parts, key, tag, self.buckets())
+        parts = self._write(df, parts, key, tag, self.buckets(), skip_empty=skip_empty)
         if len(parts) > MAX_PARTS:
             self._merge_newest(parts, df.schema, key, tag)
 
@@ -236,22 +239,44 @@ class SavedTable:
         tag: str | None,
         buckets: Buckets | None,
         partition_by: Sequence[str] = (),
+        skip_empty: bool = False,
     ) -> list[str]:
         """Write ``df`` as the part after ``earlier_parts``, and return all parts."""
         name = self._versions.next_name()
         rows = df.sortWithinPartitions(self._sort_by) if self._sort_by else df
         codec = self._spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
         writer = rows.write.options(**WRITE_OPTIONS, compression=codec)
-        if buckets:
-            buckets.write(df.sparkSession, writer, self._versions.folder / name)
-        else:
-            writer.partitionBy(*partition_by).parquet(str(self._versions.folder / name))
+
+        def write(folder: SharedPath) -> None:
+            if buckets:
+                buckets.write(df.sparkSession, writer, folder)
+            else:
+                writer.partitionBy(*partition_by).parquet(str(folder))
+
+        if not skip_empty:
+            write(self._versions.folder / name)
+        elif not self._write_unless_empty(write, name, df.schema):
+            return earlier_parts
         parts = [*earlier_parts, name]
         layout = {"parts": parts, "key": list(key), "partition_by": list(partition_by)}
         layout |= {"buckets": buckets, "schema": df.schema.jsonValue()}
         self._versions.finish(name, {**layout, "tag": tag})
         return parts
 
+    def _write_unless_empty(
+        self, write: Callable[[SharedPath], None], name: str, schema: StructType
+    ) -> bool:
+        """Write a draft, which becomes the named part if it has a row, and tell whether it has."""
+        draft = ScratchFolder(self._versions.folder, "draft")
+        try:
+            write(draft / name)
+            if self._spark.read.schema(schema).parquet(str(draft / name)).isEmpty():
+                return False
+            (draft / name).rename(self._versions.folder / name)
+            return True
+        finally:
+            draft.remove()
+
     def _combine(self, parts: list[str], schema: StructType, key: Sequence[str]) -> DataFrame:
         paths = [str(self._versions.folder / part) for part in parts]
         reader = self._spark.read.schema(schema)
