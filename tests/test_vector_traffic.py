@@ -1,7 +1,9 @@
 """Image vectors are the bulk of a database: they are written once per table and not shuffled."""
 
+import shutil
 from dataclasses import dataclass, replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from wardset.clinical.database import Database
 from wardset.clinical.settings import Settings
 from wardset.operators.cohort import CohortRules
 from wardset.operators.embeddings import VECTOR, VECTOR_OK
-from wardset.plans.database import append_deliveries
+from wardset.plans.database import append_deliveries, refresh_database
 from wardset.plans.learning import ventilation_training_set
 from wardset.sources.saved import SavedTable
 
@@ -87,3 +89,17 @@ def test_an_outgrown_store_gets_more_buckets(spark, hospital, built, tmp_path, m
     DatabaseBuild(spark, hospital, tmp_path, STUDIES_ONLY).run()
     assert saved.buckets().number == wanted
     assert_rows(saved.read_in_buckets(), fresh, tolerance=0)
+
+
+def test_vectors_of_late_images_go_straight_into_the_store(spark, hospital, built, watch, tmp_path):
+    source, folder = shutil.copytree(hospital, tmp_path / "source"), tmp_path / "db"
+    files = pq.read_table(source / "cxr_files.parquet")
+    pq.write_table(files[: len(files) // 2], source / "cxr_files.parquet")
+    arguments = spark, str(source), str(folder), STUDIES_ONLY
+    DatabaseBuild(*arguments).run()
+    pq.write_table(files, source / "cxr_files.parquet")
+    assert watch(refresh_database, *arguments) == Traffic(writes=2, shuffles=0)
+    fresh = Database.load(spark, built)["studies"].collect()
+    assert_rows(Database.load(spark, str(folder))["studies"], fresh, tolerance=0)
+    [store] = (folder / "embeddings").iterdir()
+    assert sorted(part.name for part in store.iterdir()) == ["v00000001", "v00000002"]
