@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_rows
 from tests.test_scale import shuffled_columns
-from wardset.clinical.build import DatabaseBuild
+from wardset.clinical.build import ComputedVectors, DatabaseBuild
 from wardset.clinical.database import Database
 from wardset.clinical.settings import Settings
+from wardset.imaging.models import FeatureModel, patch_features
 from wardset.operators.cohort import CohortRules
-from wardset.operators.embeddings import VECTOR, VECTOR_OK
+from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder
 from wardset.plans.database import append_deliveries, refresh_database
 from wardset.plans.learning import ventilation_training_set
 from wardset.sources.saved import SavedTable
@@ -103,3 +104,23 @@ def test_vectors_of_late_images_go_straight_into_the_store(spark, hospital, buil
     assert_rows(Database.load(spark, str(folder))["studies"], fresh, tolerance=0)
     [store] = (folder / "embeddings").iterdir()
     assert sorted(part.name for part in store.iterdir()) == ["v00000001", "v00000002"]
+
+
+def test_a_build_moves_files_that_are_smaller_than_their_vectors(
+    spark, hospital, built, watch, tmp_path
+):
+    traffic = watch(DatabaseBuild(spark, hospital, tmp_path, STUDIES_ONLY).run)
+    assert traffic == Traffic(writes=2, shuffles=0)
+    fresh = Database.load(spark, built)["studies"].collect()
+    assert_rows(Database.load(spark, str(tmp_path))["studies"], fresh, tolerance=0)
+
+
+def test_a_build_moves_vectors_that_are_smaller_than_their_files(
+    spark, hospital, built, watch, tmp_path
+):
+    short = FeatureModel("short", lambda: lambda batch: patch_features(batch)[:, :2], dimension=2)
+    build = DatabaseBuild(spark, hospital, tmp_path, STUDIES_ONLY, ComputedVectors(Embedder(short)))
+    assert watch(build.run) == Traffic(writes=2, shuffles=2)
+    fresh = Database.load(spark, built)["studies"].collect()
+    found = Database.load(spark, str(tmp_path))["studies"].select("study_id", VECTOR, VECTOR_OK)
+    assert_rows(found, [(r.study_id, r[VECTOR][:2], r[VECTOR_OK]) for r in fresh], tolerance=0.01)
