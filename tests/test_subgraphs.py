@@ -104,3 +104,23 @@ def test_late_entries_are_picked_from_one_page_wherever_the_pages_end(table, lar
     expected = [(n, [row[0] for row in rows if row[3] <= day(n)][:3]) for n in range(2, 32)]
     assert_rows(found.select("seed", "dst_indices"), expected)
     assert sum({"seed", "page"} <= columns for columns in shuffled_columns(found)) == 1
+
+
+def test_children_that_nobody_picks_are_not_saved_again(spark, table, large_scale, monkeypatch):
+    events = spark.range(5_000).selectExpr("id AS node_index", "0L AS person")
+    nodes = {
+        "people": annotate_table(table("node_index long, id long", (0, 0)), TableKeys("id")),
+        "events": annotate_table(events, TableKeys(None, {"person": "people"})),
+    }
+    graph, written = TemporalGraph.of(nodes), []
+    write = type(events).write.fget
+
+    def record(df):
+        written.append(df.count())
+        return write(df)
+
+    monkeypatch.setattr(type(events), "write", property(record))
+    starts = table("id long, at timestamp_ntz, node long", (7, day(1), 0))
+    found = graph.sample(starts, "people", hops=1, neighbours=3)
+    assert_rows(found.select("seed", "dst_indices"), [(7, [4_997, 4_998, 4_999])])
+    assert sum(written) < 50

@@ -2,8 +2,8 @@
 
 Every row of the annotated tables is a node, and foreign keys link nodes both ways. A node can have
 a huge number of children, as a code has measurements. So its children are never gathered or paired
-with those who ask for them. They are put in order of time once and cut into pages, and a request
-finds its place in that order and reads one page. Pages overlap by as much as a request may pick.
+with those who ask for them. Children and requests are put in one order of time, which is cut into
+pages, and each request picks the children that stand just before it.
 """
 
 from __future__ import annotations
@@ -21,16 +21,14 @@ from wardset.functions.columns import named
 from wardset.functions.times import timestamp_literal
 from wardset.operators.annotations import TableKeys, annotate_table, table_keys
 from wardset.operators.joins import lookup, stack_tables, union_all
-from wardset.operators.ranking import number_rows, running_totals
-from wardset.sources.workspace import checkpoint_if_large, checkpoint_table
+from wardset.operators.preceding import preceding_values
+from wardset.operators.ranking import number_rows
+from wardset.sources.workspace import Save, checkpoint_if_large, checkpoint_table
 
 _REQUEST = ["seed", "moment"]
 _LIST = ["src_table", "src_index", "dst_table"]
 _PICKS = ["seed", "hop", "src_table", "dst_table"]
 
-# A page is this many times as long as its overlap with the page before it.
-_PICKS_PER_PAGE = 8
-
 
 def borrow_time(tables: Mapping[str, DataFrame], name: str, key: str) -> DataFrame:
     """The table ``name`` with the time column of the parent that its foreign ``key`` points to."""
@@ -108,7 +106,7 @@ class TemporalGraph:
         reached, picks = {table}, {}
         for hop in range(1, hops + 1):
             save = checkpoint_table if hop < hops else lambda rows: rows
-            children = save(self._latest_children(frontier, reached, neighbours))
+            children = self._latest_children(frontier, reached, neighbours, save)
             lists = [_list_children(children)]
             picked = [children.select(*_REQUEST, F.explode("picked"), "dst_table")]
             for name in sorted(reached & self.links.keys()):
@@ -136,8 +134,10 @@ class TemporalGraph:
         found = lookup(requests, links, ["src_index"], "inner")
         return found.selectExpr(*_REQUEST, "src_index", *visible)
 
-    def _latest_children(self, frontier: DataFrame, tables: set[str], most: int) -> DataFrame:
-        """Number the children of all lists in one order, in which the requests stand by moment."""
+    def _latest_children(
+        self, frontier: DataFrame, tables: set[str], most: int, save: Save
+    ) -> DataFrame:
+        """Put the children of all lists in one order, in which the requests stand by moment."""
         child_tables = (
             F.when(F.col("src_table") == parent, child) for child, parent in sorted(self.relations)
         )
@@ -150,28 +150,9 @@ class TemporalGraph:
                 edges.selectExpr(*_LIST, "time AS moment", "node AS dst_index", "NULL AS seed"),
                 requests.selectExpr(*_LIST, *_REQUEST, "NULL AS dst_index"),
             ]
-        ).withColumn("child", F.isnull("seed").cast("long"))
-        order = [F.col("moment"), F.asc_nulls_last("dst_index"), F.col("seed")]
-        placed = running_totals(entries, [], [*map(F.col, _LIST), *order], ["child"])
-        placed = placed.withColumn("place", F.col("running_child"))
-
-        size = most * _PICKS_PER_PAGE
-        own_pages = F.expr(f"sequence(place DIV {size}, (place + {most - 1}) DIV {size})")
-        pages = (
-            placed.where("child = 1")
-            .withColumn("page", F.explode(own_pages))
-            .groupBy(*_LIST, "page")
-            .agg(
-                F.min("place").alias("first"),
-                F.expr("sort_array(collect_list((place, dst_index))).dst_index AS children"),
-            )
         )
-        wanted = placed.where("child = 0")
-        wanted = wanted.selectExpr(*_REQUEST, *_LIST, "place", f"place DIV {size} AS page")
-        found = lookup(wanted, pages, [*_LIST, "page"], "inner").where("place >= first")
-        count = f"least(place - first + 1, {most})"
-        latest = f"slice(children, int(place - first + 2 - {count}), int({count}))"
-        return found.selectExpr(*_REQUEST, *_LIST, f"sort_array({latest}) AS picked")
+        order = [F.col("moment"), F.asc_nulls_last("dst_index"), F.col("seed")]
+        return preceding_values(entries, _LIST, order, "dst_index", most, save)
 
     def _edges_to_children(self) -> DataFrame:
         edges = {
@@ -192,6 +173,7 @@ def _each_parent(parents: Sequence[str]) -> Column:
 
 def _list_children(found: DataFrame) -> DataFrame:
     """The ascending ``pairs`` of each seed, source table and child table."""
+    found = found.withColumn("picked", F.sort_array("picked"))
     lists = _gather(found, ["seed", "src_table", "dst_table"], ["src_index", "picked"])
     pairs = "flatten(transform(rows, r -> transform(r.picked, dst -> (r.src_index AS src, dst))))"
     return lists.selectExpr("* EXCEPT (rows)", f"{pairs} AS pairs")
