@@ -6,7 +6,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection
 from contextvars import Context
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
 from threading import Lock
 from typing import Protocol
 
@@ -24,6 +24,7 @@ from wardset.clinical.extract import CohortExtract
 from wardset.clinical.schema import DATABASE_TABLES
 from wardset.clinical.settings import DEFAULT_SETTINGS, Settings
 from wardset.clinical.studies import image_store, refresh_study_vectors
+from wardset.functions.vectors import has_signal
 from wardset.operators.cohort import COHORT_KEYS
 from wardset.operators.embeddings import VECTOR, VECTOR_OK, Embedder, attach_embeddings
 from wardset.operators.ranking import sort_table
@@ -127,8 +128,9 @@ class DatabaseBuild(CohortExtract):
     A table that an earlier build finished there is reused if its source files, the cohort's keys
     and every setting that affects it are the same. If its source has merely gained files, only
     these are read and their rows are appended. If a file was corrected or withdrawn, the rows of
-    the deliveries before its own stay. So running a build again resumes it, or brings it up to
-    date. ``reused`` tells for each table whether it was left as it was.
+    the deliveries before its own stay. Late images rewrite only the studies that they belong to. So
+    running a build again resumes it, or brings it up to date. ``reused`` tells for each table
+    whether it was left as it was.
 
     The files that were taken in are listed below ``source_files``, by raw table and signature. A
     table's record names that signature, so its rows and the note of their files count together.
@@ -196,15 +198,36 @@ class DatabaseBuild(CohortExtract):
         if name not in self:
             return super()._provide(name)
         table, inputs = saved_table(self.spark, self.folder, name), self._inputs(name)
-        compute, is_current = partial(self._finish, name), partial(self._is_current, name, table)
-        buckets = partial(self._buckets, name)
+        compute, buckets = partial(self._finish, name), partial(self._buckets, name)
+        is_current = cache(partial(self._is_current, name, table))
         with removing_intermediates():
-            extended = name in _ROW_BY_ROW and self._append_new_files(name, table, inputs)
+            if name == "studies":
+                extended = self._add_late_vectors(table, inputs, is_current)
+            else:
+                extended = name in _ROW_BY_ROW and self._append_new_files(name, table, inputs)
             reused = not extended and materialize_table(table, compute, inputs, is_current, buckets)
         self.reused[name] = reused
         log.info("%s table %s", "Updated" if extended else "Reused" if reused else "Saved", name)
         return table.read()
 
+    def _add_late_vectors(
+        self, table: SavedTable, inputs: dict, is_current: Callable[[], bool]
+    ) -> bool:
+        """If only the images have changed, write just the studies that gain a vector from them."""
+        buckets, tag = self._buckets("studies"), settings_tag(inputs)
+        if not buckets or buckets != table.buckets():
+            return False
+        earlier = json.loads(table.tag or "{}")
+        if _without_images(earlier) != _without_images(inputs):
+            return False
+        if table.has_tag(tag) and is_current():
+            return False
+        lacking = table.read_in_buckets().where(~has_signal(F.col(VECTOR))).select("study_id")
+        embedded = self._finish("studies").where(VECTOR_OK)
+        gained = embedded.join(lacking.hint("shuffle_hash"), "study_id", "left_semi")
+        table.amend(gained, ["study_id"], tag)
+        return True
+
     def _append_new_files(self, name: str, table: SavedTable, inputs: dict) -> bool:
         """Keep a table's parts up to the last that stands, and append the other files' rows."""
         raw, tag = DATABASE_TABLES[name], settings_tag(inputs)
@@ -298,6 +321,11 @@ class DatabaseBuild(CohortExtract):
         return self._cohort
 
 
+def _without_images(inputs: dict) -> dict:
+    """The inputs of the studies, with only the model left of the computed vectors' signature."""
+    return inputs | {"vectors": inputs.get("vectors", [])[:1]}
+
+
 def _sources(name: str) -> Collection[str]:
     """The raw tables that the rows of a table depend on, other than through the cohort's keys."""
     if name in _COHORT_TABLES:

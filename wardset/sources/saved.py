@@ -125,21 +125,17 @@ class SavedTable:
         record = self._versions.record(version)
         if record is None:
             raise MissingTableError(f"{self._versions.folder} holds no finished table")
-        return self._combine(record["parts"], StructType.fromJson(record["schema"]), record["key"])
+        return self._read_parts(record, record["parts"])
 
     def read_in_buckets(self, version: str | None = None) -> DataFrame:
         """``read``, but a table that has buckets is opened through the catalog, for joins on them.
 
         Later rows then win over earlier ones inside each bucket, without a shuffle.
         """
-        record, buckets = self._versions.record(version), self.buckets(version)
-        if not buckets:
+        if not self.buckets(version):
             return self.read(version)
-        schema, key = StructType.fromJson(record["schema"]), record["key"]
-        rows = buckets.read(self._spark, self._versions.folder, record["parts"], schema)
-        if key and len(record["parts"]) > 1:
-            rows = _without_replaced(rows, key)
-        return _conform(rows, schema)
+        record = self._versions.record(version)
+        return self._read_parts(record, record["parts"], in_buckets=True)
 
     def difference(self, version: str) -> Difference:
         """What has become of the parts since that write. An upsert counts as replacing them all."""
@@ -149,8 +145,7 @@ class SavedTable:
             common = []
 
         def rows(of: dict, parts: list[str]) -> DataFrame:
-            schema = StructType.fromJson(of["schema"])
-            found = self._combine(parts or of["parts"][-1:], schema, of["key"])
+            found = self._read_parts(of, parts or of["parts"][-1:])
             return found if parts else found.limit(0)
 
         others = (rows(side, side["parts"][len(common) :]) for side in (earlier, record))
@@ -195,8 +190,13 @@ class SavedTable:
         Only the new rows are written; readers let them win over the older ones. With ``skip_empty``
         a ``df`` that turns out to have no rows leaves no trace, and is still computed only once.
         """
-        if self.has_tag(tag):
-            return
+        if not self.has_tag(tag):
+            self.amend(df, key, tag, skip_empty)
+
+    def amend(
+        self, df: DataFrame, key: Sequence[str], tag: str | None, skip_empty: bool = False
+    ) -> None:
+        """``upsert``, even if the last write had the same tag."""
         record = self._versions.record()
         parts = record["parts"] if record else []
         if record:
@@ -277,6 +277,15 @@ class SavedTable:
         finally:
             draft.remove()
 
+    def _read_parts(self, record: dict, parts: list[str], in_buckets: bool = False) -> DataFrame:
+        """Replaced rows are always dropped inside the buckets, if the table has any."""
+        schema, key = StructType.fromJson(record["schema"]), record["key"]
+        has_replaced = key and len(parts) > 1
+        if not (record.get("buckets") and (in_buckets or has_replaced)):
+            return self._combine(parts, schema, key)
+        rows = Buckets(*record["buckets"]).read(self._spark, self._versions.folder, parts, schema)
+        return _conform(_without_replaced(rows, key) if has_replaced else rows, schema)
+
     def _combine(self, parts: list[str], schema: StructType, key: Sequence[str]) -> DataFrame:
         paths = [str(self._versions.folder / part) for part in parts]
         reader = self._spark.read.schema(schema)
