@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardset.functions.numbers import nan_to_null
-from wardset.functions.paths import image_path
+from wardset.functions.paths import image_path, study_of_path
 from wardset.functions.times import compose_timestamp
 from wardset.operators.embeddings import RETRIED, Embedder, refresh_embeddings, zero_fill_failures
 from wardset.operators.groups import earliest_per_group
@@ -20,6 +20,9 @@ from wardset.sources.tables import Source
 # A task sorts its rows before it writes buckets or splits, so a bucket should fit in its memory.
 VECTOR_BUCKET_BYTES = 64 << 20
 
+# With ids of these types, the study can be read back from the path of its image.
+_WHOLE_IDS = {("subject_id", "bigint"), ("study_id", "bigint")}
+
 
 def image_order() -> list[Column]:
     """The order of a study's images: by raw date, unrounded time of day and id."""
@@ -64,7 +67,11 @@ def embed_studies(
     wanted = studies.select("study_id", "dicom_id", *mark, image_path().alias("path"))
     is_table = isinstance(store, ImageTable)
     if buckets and is_table and store.mean_file_bytes() < embedder.vector_bytes:
-        return embedder.embed(buckets.arrange(store.fetch(wanted)).drop("path"))
+        if buckets.key == "study_id" and _WHOLE_IDS <= set(studies.dtypes):
+            files = store.fetch_into(buckets, wanted, study_of_path())
+        else:
+            files = buckets.arrange(store.fetch(wanted))
+        return embedder.embed(files.drop("path"))
     if only_wanted:
         vectors = embedder.embed(store.fetch(wanted).drop("path"))
     else:

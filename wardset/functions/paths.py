@@ -13,3 +13,8 @@ def image_path(
     """Where an image lies, relative to the root of the store."""
     prefix = F.substring(F.col(subject).cast("string"), 1, 2)
     return F.format_string(IMAGE_PATH_FORMAT, prefix, subject, study, image)
+
+
+def study_of_path(path: str = "path") -> Column:
+    """The study that ``image_path`` puts into a path, for ids that are whole numbers, or null."""
+    return F.regexp_extract(path, r"^(?:[^/]*/){3}s(-?[0-9]+)/", 1).try_cast("long")

@@ -8,11 +8,12 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wardset.operators.bloom import BloomFilter
+from wardset.sources.buckets import Buckets
 from wardset.sources.filesystem import SharedPath
 from wardset.sources.sizes import estimated_bytes, spread, will_broadcast
 
@@ -57,6 +58,19 @@ class ImageTable:
         added = results.drop("path").columns
         return images.join(results, "path", "left").select(*images.columns, *added)
 
+    def fetch_into(self, buckets: Buckets, images: DataFrame, key_of_path: Column) -> DataFrame:
+        """``fetch``, arranged by ``buckets``, with a single shuffle of the wanted files.
+
+        ``key_of_path`` must give, for the ``path`` of each row of ``images``, that row's key.
+        """
+        files = self._likely_files(images).select(key_of_path.alias(buckets.key), "path", "content")
+        # Renamed last: a join of two bare shuffles would get the session's number of partitions.
+        files = buckets.arrange(files).toDF("_key", "_path", "content")
+        # An equality would make the path a join key, by which Spark would shuffle both sides again.
+        matches = [F.col(buckets.key) == F.col("_key"), F.expr("path <= _path AND path >= _path")]
+        joined = buckets.arrange(images).hint("shuffle_hash").join(files, matches, "left")
+        return joined.select(*images.columns, "content")
+
     def mean_file_bytes(self) -> float:
         """The room that an average file takes in the table. No file is read for this."""
         return estimated_bytes(self.files) / max(self.files.count(), 1)
